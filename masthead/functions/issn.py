@@ -4,7 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SHAPE = r"\A[0-9]{4,6}-[0-9]{3}[0-9X]\z"
-_MAX_DIGITS = 9
+
+# Where the characters other than the hyphen stand. Places that a shorter ISSN lacks count as 0.
+_PLACES_FROM_END = (1, 2, 3, 4, 6, 7, 8, 9, 10, 11)
 
 
 def has_issn_shape(text: Column) -> Column:
@@ -18,11 +20,10 @@ def is_valid_issn(text: Column) -> Column:
     The check character weighs 1, with X standing for 10, and the digits leftward weigh 2, 3 and
     so on. The weighted sum must be divisible by 11.
     """
-    characters = F.lpad(F.replace(text, F.lit("-")), _MAX_DIGITS + 1, "0")
-    total = F.lit(0)
-    for weight in range(1, _MAX_DIGITS + 2):
-        value = F.least(F.ascii(F.substring(characters, -weight, 1)) - ord("0"), F.lit(10))
-        total += value * weight
+    total = sum(
+        weight * (F.instr(F.lit("0123456789X"), F.substring(text, -place, 1)) - 1)
+        for weight, place in enumerate(_PLACES_FROM_END, start=1)
+    )
     return has_issn_shape(text) & (total % 11 == 0)
 
 

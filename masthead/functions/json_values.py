@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # The type that binds an object as a map from field name to value.
 FIELDS = "map<string, variant>"
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end-5d0c1b7e"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -24,10 +25,11 @@ def parse(text: Column) -> Column:
     Spark's parser stops after the first value and ignores whatever follows. Parsing
     ``[<text>, "<mark>"]`` instead reaches the mark only if nothing follows.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    marked = F.from_json(wrapped, "array<variant>", _STANDARD_JSON)
 
     def unwrap(pair: Column) -> Column:
-        return F.when(text_at(pair, 1) == _END_MARK, value_at(pair, 0))
+        return F.when(text_at(F.get(pair, 1)) == _END_MARK, F.get(pair, 0))
 
     # Passing through a one-element array lets both uses share a single parse.
     return F.get(F.transform(F.array(marked), unwrap), 0)

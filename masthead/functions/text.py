@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 # Unicode's control characters: U+0000-001F and U+007F-009F.
 CONTROL_CHARACTER = r"\p{Cc}"
 
-# Unicode's letters, marks and numbers.
-_WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
-
 # The Latin, Greek and Cyrillic blocks, whose accented letters fold to their base letter.
 _FOLDED_CODE_POINTS = range(0x00C0, 0x0500)
 
@@ -41,17 +38,13 @@ def register_sql_functions(spark: SparkSession) -> None:
 def title_key(title: Column) -> Column:
     """A title in lower case, with one space for each run of punctuation and white space."""
     lowered = F.replace(F.lower(title), F.lit("ς"), F.lit("σ"))
-    return F.trim(F.regexp_replace(lowered, f"[^{_WORD_CHARACTERS}]+", " "))
-
-
-def has_words(title: Column) -> Column:
-    """Whether a title's key is not empty."""
-    return title.rlike(f"[{_WORD_CHARACTERS}]")
+    return F.trim(F.regexp_replace(lowered, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def strip_accents(text: Column) -> Column:
     """Remove accents, whether they are part of a letter or separate marks."""
-    bases = {chr(point): unicodedata.normalize("NFD", chr(point))[0] for point in _FOLDED_CODE_POINTS}
+    letters = map(chr, _FOLDED_CODE_POINTS)
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
     accented = "".join(letter for letter, base in bases.items() if letter != base)
     plain = "".join(bases[letter] for letter in accented)
     return F.regexp_replace(F.translate(text, accented, plain), r"\p{M}", "")

@@ -7,7 +7,7 @@ from masthead.errors import LoadRefused
 from masthead.functions import json_values
 from masthead.jobs.outcome import report
 from masthead.operators import guards, merge
-from masthead.operators.grouping import no_rows
+from masthead.operators.frames import no_rows
 from masthead.plans import api_pages, catalogs, members
 from masthead.sources.web import DEFAULT_RETRIES
 from masthead.store import TableStore

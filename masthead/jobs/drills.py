@@ -14,7 +14,7 @@ from masthead.errors import LoadRefused
 from masthead.jobs import db_catalog, refresh
 from masthead.jobs.outcome import report
 from masthead.operators import guards
-from masthead.operators.grouping import union_all
+from masthead.operators.frames import union_all
 from masthead.plans import members
 from masthead.store import TableStore
 
@@ -31,21 +31,15 @@ def stopping_after(store: TableStore, table: str) -> Iterator[TableStore]:
         if written == table:
             raise Stopped(table)
 
+    doomed = store.reopened()
+    doomed.after_write = stop
     with suppress(Stopped):
-        yield TableStore(store.spark, store.root, name_prefix=store.name_prefix, after_write=stop)
-
-
-def _published_copy(spark: SparkSession, location: str) -> TableStore:
-    """A scratch store that publishes the given tables as they are, for other readers to open."""
-    store = TableStore.for_trial(spark, location)
-    with store.change() as change:
-        change.set_mark("drill on", location)
-    return store
+        yield doomed
 
 
 def resume_full_refresh(spark: SparkSession, location: str) -> DataFrame:
     """The master list from a refresh that was stopped in its metadata stage and then resumed."""
-    store = _published_copy(spark, location)
+    store = TableStore.for_trial(spark, location)
     run = partial(
         refresh.refresh_journals,
         lines=store.read("registry_lines"),
@@ -60,7 +54,7 @@ def resume_full_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 def recover_catalog_publish(spark: SparkSession, location: str) -> DataFrame:
     """What readers see before a sync, after it dies between its two writes, and after a retry."""
-    store = _published_copy(spark, location)
+    store = TableStore.for_trial(spark, location)
     floor = guards.half_of(store.read(db_catalog.MAP))
 
     def sync(target: TableStore) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masthead.errors import LoadRefused
-from masthead.operators.grouping import union_all
+from masthead.operators.frames import union_all
 from masthead.plans import api_pages, metadata
 from masthead.scratch import materialize
 from masthead.sources.web import WebClient, fetch, url_from
@@ -44,7 +44,6 @@ def fetch_metadata(
         return journals.where(is_wanted).select("issn_l", F.lit(provider).alias("provider"), url)
 
     answers = fetch(union_all(map(requests_to, urls)), client).drop("url")
-    store.reload()
     last_id = store.read("metadata_responses").agg(F.max("response_id")).first()[0] or 0
     response_id = F.monotonically_increasing_id() + (last_id + 1)
     with store.change() as change:
@@ -78,7 +77,6 @@ def crawl_catalog(
     while not waves or not wanted.isEmpty():
         waves.append(fetch(wanted.withColumn("url", page_url), client))
         wanted = materialize(_next_pages(waves[-1], client.retries))
-    store.reload()
     with store.change() as change:
         return change.append("api_pages", union_all(waves).drop("url", "fetched_at"))
 

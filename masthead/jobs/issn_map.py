@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from masthead.errors import LoadRefused
 from masthead.jobs.outcome import report
 from masthead.operators import guards
-from masthead.operators.grouping import latest
+from masthead.operators.frames import latest
 from masthead.plans import issn_map, registry
 from masthead.schemas import TABLES
 from masthead.sources.csv_files import read_csv, write_csv
@@ -52,7 +52,8 @@ def replay(
     unlogged = lines.select("feed_date").distinct().join(logged, "feed_date", "left_anti")
     waiting = sorted(row.feed_date for row in unlogged.collect())
     for start in range(0, len(waiting), snapshots_per_change):
-        snapshots = lines.where(F.col("feed_date").isin(waiting[start : start + snapshots_per_change]))
+        dates = waiting[start : start + snapshots_per_change]
+        snapshots = lines.where(F.col("feed_date").isin(dates))
         with store.change() as change:
             verdicts = registry.judge_snapshots(snapshots, floor)
             accepted = registry.accepted_dates(change.append("registry_snapshot_log", verdicts))
@@ -70,10 +71,11 @@ def _require_accepted(snapshot: DataFrame, floor: int) -> None:
     judged = registry.judge_snapshots(snapshot, floor).first()
     if judged is None:
         raise LoadRefused("there is no registry snapshot")
-    guards.require_at_least(judged.line_count, floor, f"lines in the snapshot of {judged.feed_date}")
+    name = f"the snapshot of {judged.feed_date}"
+    guards.require_at_least(judged.line_count, floor, f"lines in {name}")
     if judged.verdict != registry.ACCEPTED:
         raise LoadRefused(
-            f"the snapshot of {judged.feed_date} has {judged.malformed_lines} malformed lines,"
+            f"{name} has {judged.malformed_lines} malformed lines,"
             f" {judged.null_keys} null ISSNs and {judged.repeated_keys} repeated ISSNs"
         )
 

@@ -13,7 +13,8 @@ from masthead.errors import LoadRefused
 from masthead.jobs import api_catalog, db_catalog, issn_map, journals
 from masthead.jobs.outcome import Outcome, report
 from masthead.operators import guards, merge
-from masthead.operators.grouping import best_per_key, no_rows, union_all
+from masthead.operators.frames import no_rows, union_all
+from masthead.operators.grouping import best_per_key
 from masthead.plans import members, metadata
 from masthead.sources.csv_files import handed_over
 from masthead.store import Change, TableStore
@@ -52,9 +53,9 @@ def refresh_journals(
     The middle stages write only what they change, so the wide journals table is written once.
     A refused snapshot leaves the map as it is, and the later stages still run.
     """
+    store.require(*_INPUTS)
     run = _open_run(store, run_id)
     if store.mark(f"run {run_id}") != _FINISHED:
-        store.require(*_INPUTS)
         stages: dict[str, Callable[[Change], None]] = {
             "map": partial(_refresh_map, lines=lines, floor=floor),
             "members": _stage_lists,
@@ -66,10 +67,7 @@ def refresh_journals(
                 with run.change() as change:
                     stage(change)
                     change.set_mark(f"stage {name}", _FINISHED)
-        store.reload()
-        with store.change() as change:
-            change.adopt(run, _PUBLISHED)
-            change.set_mark(f"run {run_id}", _FINISHED)
+        store.adopt(run, _PUBLISHED, marks={f"run {run_id}": _FINISHED})
     if not run.mark(_REFUSAL):
         store.expose(issn_map.MIRROR)
     return report(REFRESH, run.mark(_REFUSAL))
@@ -90,8 +88,10 @@ def _refresh_map(change: Change, lines: DataFrame, floor: int) -> None:
 
 def _stage_lists(change: Change) -> None:
     run = change.store
-    with handed_over(members.used_pairs(run.read("doi_issns")), journals.USED_PAIR_COLUMNS) as used:
-        lists = members.set_members(run.read("journals", "issn_l", "issns"), used, run.read("issn_map"))
+    pairs = members.used_pairs(run.read("doi_issns"))
+    stored = run.read("journals", "issn_l", "issns")
+    with handed_over(pairs, journals.USED_PAIR_COLUMNS) as used:
+        lists = members.set_members(stored, used, run.read("issn_map"))
         change.replace("staged_lists", lists.where(F.col("list_from") != members.STORED))
 
 
@@ -103,10 +103,11 @@ def _stage_responses(change: Change) -> None:
 def _write_journals(change: Change) -> None:
     run = change.store
     stored, lists = run.read("journals"), run.read("staged_lists", "issn_l", "issns")
-    # Unlike a full join, inserting and then updating leaves the rows partitioned for the next joins.
+    # Unlike a full join, inserting and then updating keeps the rows partitioned for later joins.
     all_journals = merge.insert_absent(stored, lists, ["issn_l"])
     listed = merge.update_from(all_journals, lists, ["issn_l"])
-    journals.write_titled_journals(change, metadata.set_payloads(listed, run.read("staged_responses")))
+    fetched = metadata.set_payloads(listed, run.read("staged_responses"))
+    journals.write_titled_journals(change, fetched)
 
 
 def refresh_everything(

@@ -17,7 +17,8 @@ steps AS (
 periods AS (
     SELECT
         *,
-        max(feed_date) FILTER (NOT continues) OVER (PARTITION BY issn ORDER BY feed_date) AS valid_from
+        max(feed_date) FILTER (NOT continues)
+            OVER (PARTITION BY issn ORDER BY feed_date) AS valid_from
     FROM steps
 )
 SELECT

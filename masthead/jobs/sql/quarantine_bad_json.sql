@@ -5,7 +5,9 @@ WITH cells AS (
     UNION
     SELECT 'catalog_issns', journal_id::VARCHAR, issns FROM db_catalog
     UNION
-    SELECT 'response_body', response_id::VARCHAR, body FROM metadata_responses WHERE http_status = 200
+    SELECT 'response_body', response_id::VARCHAR, body
+    FROM metadata_responses
+    WHERE http_status = 200
 )
 SELECT place, row_key, if(document IS NULL, 'invalid', 'wrong_shape') AS reason
 FROM (SELECT *, TRY_CAST(raw AS JSON) AS document FROM cells WHERE raw IS NOT NULL)

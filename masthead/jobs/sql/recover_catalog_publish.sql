@@ -2,7 +2,8 @@ WITH passes AS (
     SELECT count(*) * 2 >= (SELECT count(*) FROM db_catalog_map) FROM {{dump_db_catalog_claims}}
 ),
 versions AS (
-    SELECT false AS is_new, 'db_catalog_map' AS table_name, issn_l, [issn] AS issns FROM db_catalog_map
+    SELECT false AS is_new, 'db_catalog_map' AS table_name, issn_l, [issn] AS issns
+    FROM db_catalog_map
     UNION ALL
     SELECT false, 'journals', issn_l, issns FROM journals
     UNION ALL

@@ -2,7 +2,9 @@ WITH accepted AS (
     SELECT feed_date FROM {{validate_registry_snapshots}} WHERE verdict = 'accepted'
 ),
 layers AS (
-    SELECT issn, issn_l, NULL::DATE AS feed_date, 1 AS layer FROM manual_map WHERE EXISTS (FROM accepted)
+    SELECT issn, issn_l, NULL::DATE AS feed_date, 1 AS layer
+    FROM manual_map
+    WHERE EXISTS (FROM accepted)
     UNION ALL
     SELECT issn, issn_l, feed_date, 2 FROM {{registry_data_lines}} JOIN accepted USING (feed_date)
     UNION ALL

@@ -1,6 +1,6 @@
 WITH newest AS (SELECT max(crawl_date) FROM api_pages),
 records AS (
-    SELECT listing_id, page_no, generate_subscripts(results, 1) AS record_no, unnest(results) AS record
+    SELECT *, generate_subscripts(results, 1) AS record_no, unnest(results) AS record
     FROM {{api_pages_read}}
     WHERE crawl_date = (FROM newest)
 )

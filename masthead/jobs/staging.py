@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masthead.functions import json_values
-from masthead.functions.choice import all_labels
-from masthead.operators.grouping import union_all
+from masthead.operators.frames import keep_where, union_all
 from masthead.plans import registry, titles
 from masthead.sources import registry_files
 from masthead.sources.web import HTTP_OK
@@ -61,13 +60,12 @@ def quarantine_json(store: TableStore) -> DataFrame:
 
 
 def _failures(place: str, rows: DataFrame, key: str, column: str, has_shape: Column) -> DataFrame:
-    parsed = rows.where(F.isnotnull(column)).withColumn("document", json_values.parse(F.col(column)))
-    is_valid = F.isnotnull("document")
-    reasons = all_labels({"invalid": ~is_valid, "wrong_shape": is_valid & ~has_shape})
-    return parsed.select(
+    filled = rows.where(F.isnotnull(column))
+    parsed = filled.withColumn("document", json_values.parse(F.col(column)))
+    return keep_where(parsed, ~has_shape).select(
         F.lit(place).alias("place"),
         F.col(key).cast("string").alias("row_key"),
-        F.explode(reasons).alias("reason"),
+        F.when(F.isnull("document"), "invalid").otherwise("wrong_shape").alias("reason"),
         F.col(column).alias("raw_text"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masthead.functions.dates import utc_date
-from masthead.operators.grouping import union_all
+from masthead.operators.frames import union_all
 from masthead.sources import named_tables
 from masthead.store import TableStore
 

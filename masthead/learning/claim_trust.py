@@ -31,24 +31,23 @@ FEATURES = (
 
 def claim_evidence(live: DataFrame, api_catalog_map: DataFrame) -> DataFrame:
     """``journal_id``, ``issn`` and ``issn_l`` of every distinct claim, with its ``FEATURES``."""
-    members = F.array_distinct(F.array_compact(catalogs.listed_issns()))
-    lists = materialize(live.where(F.isnotnull("issn_l")).select("journal_id", "issn_l", members.alias("issns")))
-    claims = lists.select(
-        "journal_id",
-        "issn_l",
-        F.array_contains("issns", F.col("issn_l")).alias("issn_l_is_listed"),
-        F.try_element_at("issns", F.lit(-1)).alias("last_issn"),
-        "issns",
-    ).withColumn("issn", F.explode("issns")).drop("issns")
+    members = F.array_distinct(F.array_compact(catalogs.listed_issns())).alias("issns")
+    lists = materialize(live.where(F.isnotnull("issn_l")).select("journal_id", "issn_l", members))
+    about_list = {
+        "issn_l_is_listed": F.array_contains("issns", F.col("issn_l")),
+        "last_issn": F.try_element_at("issns", F.lit(-1)),
+    }
+    claims = lists.withColumns(about_list).withColumn("issn", F.explode("issns")).drop("issns")
 
     issn, issn_l = F.col("issn"), F.col("issn_l")
     disputes = claims.groupBy("issn").agg(
         (F.min(issn_l) != F.max(issn_l)).alias("contested"),
         F.bool_or(issn == issn_l).alias("heads_a_journal"),
     )
-    about_issn = disputes.join(api_catalog_map.select(issn, issn_l.alias("api_link")), "issn", "left")
-    about_issn_l = api_catalog_map.select(issn.alias("issn_l"), issn_l.alias("api_head"))
-    joined = lookup(lookup(claims, materialize(about_issn), ["issn"]), about_issn_l, ["issn_l"])
+    api_links = api_catalog_map.select("issn", "issn_l")
+    about_issn = materialize(disputes.join(api_links.toDF("issn", "api_link"), "issn", "left"))
+    about_issn_l = api_links.toDF("issn_l", "api_head")
+    joined = lookup(lookup(claims, about_issn, ["issn"]), about_issn_l, ["issn_l"])
     features = {
         "claims_own_issn_l": issn == issn_l,
         "listed_last": issn == F.col("last_issn"),
@@ -64,7 +63,7 @@ def claim_evidence(live: DataFrame, api_catalog_map: DataFrame) -> DataFrame:
 def score_claims(store: TableStore) -> DataFrame:
     """Train and save the model, then give the ``trust`` of every claim it was not trained on.
 
-    Those are the claims that the registry cannot judge, and the claims of every fifth journal id.
+    Those are the claims that the registry cannot label, and the claims of every fifth journal id.
     """
     live = catalogs.live_journals(store.read("db_catalog"))
     feed = registry.newest_feed(store.read("registry_lines"))

@@ -8,6 +8,7 @@ so carries little weight.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masthead.operators.frames import union_all
 from masthead.operators.grouping import best_per_key
 from masthead.operators.skew import lookup
 from masthead.scratch import materialize
@@ -35,9 +36,9 @@ def prefix_usage(doi_issns: DataFrame) -> DataFrame:
         .count()
     )
     totals = counts.groupBy("issn_l").agg(F.sum("count").alias("total"))
-    real = lookup(counts, totals, ["issn_l"]).select("issn_l", "prefix", F.col("count") / F.col("total"))
-    imagined = totals.select("issn_l", F.lit(ANY_PREFIX), F.lit(ANY_PREFIX_WEIGHT))
-    return real.union(imagined).toDF("issn_l", "prefix", "weight")
+    real = lookup(counts, totals, ["issn_l"]).withColumn("weight", F.col("count") / F.col("total"))
+    imagined = totals.withColumns({"prefix": F.lit(ANY_PREFIX), "weight": F.lit(ANY_PREFIX_WEIGHT)})
+    return union_all([real, imagined]).select("issn_l", "prefix", "weight")
 
 
 def fit(labelled_usage: DataFrame) -> DataFrame:
@@ -47,7 +48,9 @@ def fit(labelled_usage: DataFrame) -> DataFrame:
     )
     leader = F.max(F.struct("support", "publisher"))
     share = leader["support"].cast("double") / (F.sum("support").cast("double") + _DOUBT)
-    return support.groupBy("prefix").agg(leader["publisher"].alias("publisher"), share.alias("share"))
+    return support.groupBy("prefix").agg(
+        leader["publisher"].alias("publisher"), share.alias("share")
+    )
 
 
 def predict(model: DataFrame, usage: DataFrame) -> DataFrame:
@@ -69,7 +72,8 @@ def propose_publishers(store: TableStore) -> DataFrame:
     """
     labels = store.read("journals", "issn_l", "publisher")
     usage = materialize(lookup(prefix_usage(store.read("doi_issns")), labels, ["issn_l"], "inner"))
-    is_target = (F.coalesce("publisher", F.lit("")) == "") | F.right("issn_l", F.lit(1)).isin("0", "1")
+    is_unlabelled = F.coalesce("publisher", F.lit("")) == ""
+    is_target = is_unlabelled | F.right("issn_l", F.lit(1)).isin("0", "1")
     with store.change() as change:
         folder = change.export(MODEL_EXPORT, fit(usage.where(~is_target)).write.parquet)
     saved = store.spark.read.schema(MODEL_COLUMNS).parquet(folder)

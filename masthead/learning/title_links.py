@@ -50,8 +50,11 @@ def signatures(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     def fold(text: Column) -> Column:
         return title_key(strip_accents(F.upper(text)))
 
+    def toggle(signature: Column, word: Column) -> Column:
+        return signature.bitwiseXOR(F.xxhash64(word))
+
     def digest(words: Column) -> Column:
-        return F.aggregate(words, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(F.xxhash64(b)))
+        return F.aggregate(words, F.lit(0).cast("bigint"), toggle)
 
     def form(kind: str, signature: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), signature.alias("signature"))
@@ -61,10 +64,11 @@ def signatures(rows: DataFrame, id_column: str, text_column: str) -> DataFrame:
     long_words = F.filter(words, lambda word: F.length(word) >= SHORTEST_CORE_WORD)
     stems = F.array_distinct(F.transform(core, lambda word: F.left(word, F.lit(STEM_LENGTH))))
     literal = F.array(
-        form(EXACT, F.xxhash64(F.lit(EXACT), text)), form(WORDS, F.xxhash64(F.lit(WORDS), fold(text)))
+        form(EXACT, F.xxhash64(F.lit(EXACT), text)),
+        form(WORDS, F.xxhash64(F.lit(WORDS), fold(text))),
     )
     loose = F.array(form(CORE, whole), form(STEMS, F.xxhash64(digest(stems))))
-    partial = F.transform(core, lambda word: form(CORE_LESS_ONE, whole.bitwiseXOR(F.xxhash64(word))))
+    partial = F.transform(core, lambda word: form(CORE_LESS_ONE, toggle(whole, word)))
     forms = (
         F.when(F.array_size(core) > 1, F.concat(literal, loose, partial))
         .when(F.array_size(core) == 1, F.concat(literal, loose))
@@ -90,8 +94,8 @@ def agreements(names: DataFrame, journals: DataFrame) -> DataFrame:
     entry = F.struct("title_has_other_word", "issn_l", "journals")
     index = sharers.groupBy("signature").agg(F.collect_list(entry).alias("entries"))
     asked = materialize(signatures(names, "journal_id", "display_name"))
-    matched = lookup(asked, materialize(index), ["signature"], "inner").select("*", F.inline("entries"))
-    return matched.select(
+    matched = lookup(asked, materialize(index), ["signature"], "inner")
+    return matched.select("*", F.inline("entries")).select(
         "journal_id",
         "issn_l",
         (F.col("kind") == EXACT).alias("same_text"),
@@ -111,15 +115,17 @@ def link_by_name(store: TableStore) -> DataFrame:
     """
     named = store.read("db_catalog").where(F.isnull("merge_into_id") & F.isnotnull("display_name"))
     is_target = F.isnull("issn") | (F.col("journal_id") % 5 == 0)
-    agreed = materialize(agreements(named.select("journal_id", "display_name"), store.read("journals")))
+    agreed = materialize(agreements(named, store.read("journals")))
 
     answers = named.where(~is_target).select("journal_id", F.col("issn").alias("answer"))
-    examples = agreed.join(answers, "journal_id").withColumn("is_right", F.col("issn_l") == F.col("answer"))
+    is_right = F.col("issn_l") == F.col("answer")
+    examples = agreed.join(answers, "journal_id").withColumn("is_right", is_right)
     model = classifier.fit(examples, FEATURES, "is_right")
     with store.change() as change:
         saved = LogisticRegressionModel.load(change.export(MODEL_EXPORT, model.save))
 
-    scored = named.where(is_target).select("journal_id").join(agreed, "journal_id", "left").select(
+    targets = named.where(is_target).select("journal_id")
+    scored = targets.join(agreed, "journal_id", "left").select(
         "journal_id",
         F.col("issn_l").alias("predicted_issn_l"),
         F.coalesce(classifier.probability(saved, FEATURES), F.lit(0.0)).alias("score"),

@@ -36,8 +36,8 @@ def top_partners(items: DataFrame, partners: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("votes"))
     )
     if not wide.isEmpty():
-        in_wide = [materialize(lookup(rows, wide, ["group"], "left_semi")) for rows in (items, partners)]
-        votes = _add_wide_votes(votes, *in_wide)
+        in_wide = (lookup(rows, wide, ["group"], "left_semi") for rows in (items, partners))
+        votes = _add_wide_votes(votes, *map(materialize, in_wide))
     return best_per_key(votes, ["item"], ["votes", "partner"])
 
 

@@ -3,13 +3,11 @@
 Every pass is written to the shared scratch folder, so a lost executor costs at most one pass.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masthead.operators import merge
-from masthead.operators.skew import lookup
+from masthead.operators.skew import fits_broadcast, lookup
 from masthead.scratch import materialize
 
 ENDED, DANGLING, CYCLE = "ended", "dangling", "cycle"
@@ -82,34 +80,42 @@ def connected_components(ties: DataFrame) -> DataFrame:
     "In-database connected component analysis", 2020).
 
     Args:
-        ties: Non-null ``a`` and ``b``. Direction does not affect the result, but the first pass
-            renames ``a`` to ``b``, so ties that point from members to hubs collapse at once.
+        ties: Nodes ``a`` and ``b``; a null ``b`` only declares ``a``. Direction does not affect
+            the result, but the first pass renames ``a`` to ``b``, so ties that point from members
+            to hubs collapse at once.
 
     Returns:
-        ``node`` and ``component``, the id of some member. A node that is not listed has its own
-        id as its component.
+        Every ``node`` with its ``component``, which is the id of some member.
     """
-    ties = ties.where(F.col("a") != F.col("b"))
-    names = materialize(ties.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
-    renamings = [names]
-    for pass_no in count():
+    hub = F.when(F.col("b") != F.col("node"), F.col("b"))
+    names = materialize(
+        ties.select(F.explode(F.array_compact(F.array("a", "b"))).alias("node"), "b")
+        .groupBy("node")
+        .agg(F.coalesce(F.min(hub), "node").alias("component"))
+    )
+    ties, renamings = ties.where(F.col("a") != F.col("b")), [names]
+    while True:
         ties = materialize(_contract(ties, names))
         if ties.isEmpty():
-            break
-        names = materialize(_choose_neighbors(ties, seed=pass_no))
+            return _compose(renamings)
+        names = materialize(_choose_neighbors(ties, seed=len(renamings)))
         renamings.append(names)
 
-    components = renamings.pop()
-    for earlier in reversed(renamings):
-        renamed = _rename(earlier, "component", components)
-        components = materialize(merge.upsert(components, renamed, ["node"]))
+
+def _compose(renamings: list[DataFrame]) -> DataFrame:
+    """Apply ever smaller renamings to the first one, which is shuffled at most once."""
+    components, *later = renamings
+    if len(later) > 1 and not fits_broadcast(later[0]):
+        later = [materialize(_compose(later))]
+    for names in later:
+        components = _rename(components, "component", names)
     return components
 
 
 def _choose_neighbors(ties: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = ties.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
+    ends = ties.withColumn("node", F.explode(F.array("a", "b")))
+    return ends.groupBy("node").agg(F.min(F.least(*ranked))["id"].alias("component"))
 
 
 def _contract(ties: DataFrame, names: DataFrame) -> DataFrame:
@@ -119,4 +125,5 @@ def _contract(ties: DataFrame, names: DataFrame) -> DataFrame:
 
 def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     table = names.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    return lookup(rows, table, [column]).withColumn(column, F.coalesce("_name", column)).drop("_name")
+    named = lookup(rows, table, [column])
+    return named.withColumn(column, F.coalesce("_name", column)).drop("_name")

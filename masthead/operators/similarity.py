@@ -1,98 +1,136 @@
 """Nearly equal texts, found without comparing every text to every other."""
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from masthead.functions.text import grams
+from masthead.operators.frames import keep_where
 from masthead.operators.skew import lookup
 from masthead.scratch import materialize
 
-# Two texts of similarity s share a bucket with probability 1 - (1 - s^6)^16: 99.2% at s = 0.8.
-BANDS = 16
-HASHES_PER_BAND = 6
+# The sketching code travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Two texts of similarity s share a bucket with probability 1 - (1 - s^8)^26: 99.2% at s = 0.8.
+BANDS = 26
+HASHES_PER_BAND = 8
 
 # Buckets with more texts than this are split before any pair is formed.
-CROWDED_BUCKET = 16
+CROWDED_BUCKET = 64
+
+_SKETCH = "struct<size: int, bits_low: bigint, bits_high: bigint, buckets: array<bigint>>"
 
 
 def similar_pairs(texts: DataFrame, column: str, gram_length: int, threshold: float) -> DataFrame:
     """Pairs of distinct texts whose sets of grams have a Jaccard similarity of ``threshold`` up.
 
-    MinHash bands propose candidates, tuned for thresholds from 0.8. Texts that share boilerplate
-    crowd into the same buckets; those are split by their texts' rarest grams in a way that keeps
-    every qualifying pair together. Each candidate is then measured exactly.
+    MinHash bands propose candidates, tuned for thresholds from 0.8. That is the only step that
+    can miss a pair. Texts that share boilerplate crowd into the same buckets; those are split by
+    their texts' rarest grams in a way that keeps every qualifying pair together. Candidates that
+    a cheap bound does not rule out are measured exactly.
 
     Returns:
         ``text_a`` and ``text_b``, in code point order, and their ``similarity``.
     """
+    gram_hashes = F.transform(grams(F.col("text"), gram_length), lambda gram: F.xxhash64(gram))
     distinct = texts.select(F.col(column).alias("text")).distinct()
     texts = materialize(
-        distinct.where(F.length("text") >= gram_length).withColumn("id", F.xxhash64("text"))
+        keep_where(distinct, F.length("text") >= gram_length)
+        .withColumn("sketch", F.arrow_udf(_sketch, _SKETCH)(gram_hashes))
+        .select(F.xxhash64("text").alias("id"), "text", "sketch.*")
     )
-    members = materialize(_shared_buckets(_gram_rows(texts, gram_length)))
-    crowded = members.where("crowded")
-    crowded_texts = texts.join(crowded.select("id").distinct(), "id", "left_semi")
-    rare = _rare_grams(_gram_rows(crowded_texts, gram_length), threshold)
-    split = crowded.join(rare, "id").withColumn("bucket", F.xxhash64("bucket", "gram")).drop("gram")
-    pairs = materialize(_candidates(members.where(~F.col("crowded")).unionByName(split), threshold))
+    members = _split_crowded(_shared_buckets(texts), texts, gram_hashes, threshold)
+    pairs = materialize(_candidates(members, threshold))
 
     for side in ("a", "b"):
         named = texts.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(side))
         pairs = lookup(pairs, named, [f"id_{side}"], "inner")
-    return pairs.select(
+    grams_a, grams_b = grams(F.col("a"), gram_length), grams(F.col("b"), gram_length)
+    shared, either = F.array_intersect(grams_a, grams_b), F.array_union(grams_a, grams_b)
+    measured = pairs.select(
         F.least("a", "b").alias("text_a"),
         F.greatest("a", "b").alias("text_b"),
-        _jaccard(grams(F.col("a"), gram_length), grams(F.col("b"), gram_length)).alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
-
-
-def _jaccard(left: Column, right: Column) -> Column:
-    return F.array_size(F.array_intersect(left, right)) / F.array_size(F.array_union(left, right))
-
-
-def _gram_rows(texts: DataFrame, gram_length: int) -> DataFrame:
-    exploded = texts.select("id", F.explode(grams(F.col("text"), gram_length)).alias("gram"))
-    return exploded.withColumn("gram", F.xxhash64("gram"))
+        (F.array_size(shared) / F.array_size(either)).alias("similarity"),
+    )
+    return keep_where(measured, F.col("similarity") >= threshold)
+
+
+def _sketch(gram_hashes: pa.Array) -> pa.Array:
+    """For each non-empty list of gram hashes: its size, 128 parity bits, and a bucket per band."""
+    sizes = gram_hashes.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    hashes = gram_hashes.flatten().to_numpy()
+
+    bits, is_high = np.left_shift(1, hashes & 63), hashes < 0
+    parities = [np.bitwise_xor.reduceat(bits * half, starts) for half in (~is_high, is_high)]
+
+    # Multiplying by an odd number, with overflow, shuffles the 64-bit hashes.
+    multipliers = np.random.default_rng(0).integers(1 << 63, size=(BANDS, HASHES_PER_BAND)) | 1
+    bands = [
+        sum(np.minimum.reduceat(hashes * multiplier, starts) for multiplier in band)
+        for band in multipliers
+    ]
+    offsets = np.arange(len(sizes) + 1) * BANDS
+    buckets = pa.ListArray.from_arrays(offsets, np.stack(bands, axis=1).ravel())
+    return pa.StructArray.from_arrays(
+        [sizes, *parities, buckets], names=["size", "bits_low", "bits_high", "buckets"]
+    )
 
 
-def _shared_buckets(gram_rows: DataFrame) -> DataFrame:
+def _shared_buckets(texts: DataFrame) -> DataFrame:
     """One row per text and bucket that holds another text too."""
-
-    def band(band_no: int) -> str:
-        seeds = range(band_no * HASHES_PER_BAND, (band_no + 1) * HASHES_PER_BAND)
-        return "xxhash64({})".format(", ".join(f"min(hash({seed}, gram))" for seed in seeds))
-
-    buckets = F.array(*(F.expr(band(band_no)) for band_no in range(BANDS)))
-    signatures = gram_rows.groupBy("id").agg(F.count("*").alias("size"), buckets.alias("buckets"))
-    members = materialize(signatures).select("id", "size", F.explode("buckets").alias("bucket"))
+    members = texts.withColumn("bucket", F.explode("buckets")).drop("text", "buckets")
     counts = members.groupBy("bucket").count().where(F.col("count") > 1)
     shared = counts.select("bucket", (F.col("count") > CROWDED_BUCKET).alias("crowded"))
-    return lookup(members, materialize(shared), ["bucket"], "inner")
+    return materialize(lookup(members, materialize(shared), ["bucket"], "inner"))
 
 
-def _rare_grams(gram_rows: DataFrame, threshold: float) -> DataFrame:
-    """Enough of each text's rarest grams that any two similar texts have one in common.
+def _split_crowded(
+    members: DataFrame, texts: DataFrame, gram_hashes: Column, threshold: float
+) -> DataFrame:
+    """Replace each crowded bucket with one for each of the rarest grams of its texts.
 
-    A text of n grams shares at least ``threshold * n`` with a partner. So the rarest gram they
-    share is among the ``n - threshold * n + 1`` rarest of each.
+    A text of n grams shares at least ``threshold * n`` with a partner. So the rarest gram that
+    they share is among the ``n - threshold * n + 1`` rarest of each, and they meet under it.
     """
+    crowded = members.where("crowded")
+    if crowded.isEmpty():
+        return members
+    affected = texts.join(crowded.select("id").distinct(), "id", "left_semi")
+    gram_rows = materialize(affected.select("id", "size", F.explode(gram_hashes).alias("gram")))
     frequencies = materialize(gram_rows.groupBy("gram").count())
-    in_text = Window.partitionBy("id")
-    ranked = lookup(gram_rows, frequencies, ["gram"], "inner").select(
-        "id",
-        "gram",
-        F.row_number().over(in_text.orderBy("count", "gram")).alias("rank"),
-        F.count("*").over(in_text).alias("size"),
+    rarer = F.row_number().over(Window.partitionBy("id").orderBy("count", "gram")) - 1
+    rare = (
+        lookup(gram_rows, frequencies, ["gram"], "inner")
+        .withColumn("share_left", (F.col("size") - rarer) / F.col("size"))
+        .where(F.col("share_left") >= threshold)
+        .select("id", "gram")
     )
-    remaining_share = (F.col("size") - F.col("rank") + 1) / F.col("size")
-    return ranked.where(remaining_share >= threshold).select("id", "gram")
+    split = crowded.join(rare, "id").withColumn("bucket", F.xxhash64("bucket", "gram"))
+    return members.where(~F.col("crowded")).unionByName(split.drop("gram"))
 
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    left, right = (
-        members.select("bucket", F.col("id").alias(f"id_{side}"), F.col("size").alias(side))
-        for side in ("a", "b")
+    """The ids of texts that meet in a bucket and may differ in few enough grams.
+
+    Every gram flips one parity bit, so two texts differ in at least as many grams as bits.
+    """
+    size_a, size_b = F.col("a.size"), F.col("b.size")
+    bits_apart = sum(
+        F.bit_count(F.col(f"a.{bits}").bitwiseXOR(F.col(f"b.{bits}")))
+        for bits in ("bits_low", "bits_high")
+    )
+    apart = F.greatest(bits_apart, F.abs(size_a - size_b))
+    at_best = (size_a + size_b - apart) / (size_a + size_b + apart)
+    return (
+        members.alias("a")
+        .join(members.alias("b"), "bucket")
+        .where((F.col("a.id") < F.col("b.id")) & (at_best >= threshold))
+        .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
+        .distinct()
     )
-    sizes_allow = F.least("a", "b") / F.greatest("a", "b") >= threshold
-    paired = left.join(right, "bucket").where((F.col("id_a") < F.col("id_b")) & sizes_allow)
-    return paired.select("id_a", "id_b").distinct()

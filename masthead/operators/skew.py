@@ -10,10 +10,10 @@ HOT_KEYS = 100
 SAMPLE_FRACTION = 0.01
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` is within the session's broadcast limit."""
+def fits_broadcast(table: DataFrame, parts: int = 1) -> bool:
+    """Whether ``table``, or one of its even ``parts``, is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * parts
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -40,6 +40,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     salted = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    if fits_broadcast(table, parts=salts):
+        # Each task can hold its part of the table in memory, so the rows need no sorting.
+        copied = copied.hint("shuffle_hash")
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 

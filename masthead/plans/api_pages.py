@@ -5,12 +5,12 @@ page that says it is the last. One listing may hold most of the catalog, so that
 worked out with aggregates, never by walking a listing in one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masthead.errors import LoadRefused
 from masthead.functions import json_values
-from masthead.operators.grouping import latest
+from masthead.operators.frames import latest, union_all
 from masthead.operators.skew import lookup
 from masthead.scratch import materialize
 from masthead.sources.web import DEFAULT_RETRIES, HTTP_OK
@@ -25,54 +25,62 @@ RECORD_COLUMNS = (
 RECORD_FIELDS = "struct<id: string, issn_l: string, issns: array<string>>"
 
 
-def page_document() -> Column:
-    """A page's parsed ``body``, with ids spelled as the service spelled them."""
-    return json_values.parse(json_values.keep_number_spelling(F.col("body")))
+def first_answers(api_pages: DataFrame, retries: int | None = None) -> DataFrame:
+    """Every requested page with the parsed ``document`` of its first successful attempt.
 
-
-def stated_pages(document: Column) -> Column:
-    """The number of pages that a page announces; null unless it is a JSON integer."""
-    written = F.to_json(json_values.value_at(document, "pagination", "pages"))
-    return written.try_cast("decimal(38, 0)")
-
-
-def first_answers(api_pages: DataFrame) -> DataFrame:
-    """The parsed ``document`` of each page's first successful attempt."""
-    succeeded = api_pages.where(F.col("http_status") == HTTP_OK)
-    bodies = succeeded.groupBy(*LISTING, "page_no").agg(F.min_by("body", "attempt").alias("body"))
-    return bodies.select(*LISTING, "page_no", page_document().alias("document"))
+    The document is null if that is invalid, or if there was none within ``retries``.
+    """
+    succeeded = F.col("http_status") == HTTP_OK
+    if retries is not None:
+        succeeded &= F.col("attempt") <= retries + 1
+    body = F.min_by("body", F.when(succeeded, F.col("attempt"))).alias("body")
+    document = json_values.parse(json_values.keep_number_spelling(F.col("body")))
+    pages = api_pages.groupBy(*LISTING, "page_no").agg(body)
+    return pages.select(*LISTING, "page_no", document.alias("document"))
 
 
 def parse_pages(api_pages: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
-    """``stated_pages`` and ``results`` of the pages answered within the allowed retries."""
-    allowed = api_pages.where((F.col("attempt") <= retries + 1) & (F.col("page_no") >= 1))
+    """Every requested page's ``results``, and ``stated_pages`` if it gives a JSON integer."""
     document = F.col("document")
-    return first_answers(allowed).select(
+    page_count = F.to_json(json_values.value_at(document, "pagination", "pages"))
+    return first_answers(api_pages, retries).select(
         *LISTING,
         "page_no",
-        stated_pages(document).alias("stated_pages"),
+        page_count.try_cast("decimal(38, 0)").alias("stated_pages"),
         json_values.elements_at(document, "results", as_type=RECORD_FIELDS).alias("results"),
     )
 
 
-def pages_read(parsed: DataFrame) -> DataFrame:
-    """Those of ``parse_pages`` that reading from page 1 reaches, with ``is_last``.
+def listing_progress(pages: DataFrame) -> DataFrame:
+    """For each listing in ``parse_pages``, the number of ``pages_read`` and if it is ``complete``.
 
-    Reading stops after the last page, or before a page that is missing or states no page count.
+    Reading stops after the last page, or before one that is missing or states no page count. So
+    it ends at the lowest page that is a last one or has no good successor, counting from page 0.
     """
-    good = materialize(parsed).where(F.isnotnull("stated_pages"))
-    good = good.withColumn("is_last", F.col("page_no") >= F.col("stated_pages"))
-    followed = good.select(*LISTING, (F.col("page_no") - 1).alias("page_no"), F.lit(True).alias("more"))
-    stops = F.col("is_last") | F.isnull("more")
-    reach = (
-        good.join(followed, [*LISTING, "page_no"], "left")
+    page_no = F.col("page_no")
+    good = pages.where((page_no >= 1) & F.isnotnull("stated_pages"))
+    facts = union_all(
+        [
+            pages.select(*LISTING, F.lit(0).alias("page_no"), F.lit(False).alias("is_last")),
+            good.select(*LISTING, page_no, (page_no >= F.col("stated_pages")).alias("is_last")),
+            good.select(*LISTING, (page_no - 1).alias("page_no"), F.lit(True).alias("has_next")),
+        ]
+    )
+    return (
+        facts.groupBy(*LISTING, "page_no")
+        .agg(F.bool_or("is_last").alias("is_last"), F.bool_or("has_next").alias("has_next"))
+        .where(F.col("is_last") | F.isnull("has_next"))
         .groupBy(*LISTING)
-        .agg(F.min("page_no").alias("first"), F.min(F.when(stops, F.col("page_no"))).alias("reach"))
-        .where(F.col("first") == 1)
-        .drop("first")
+        .agg(
+            F.min(page_no).cast("bigint").alias("pages_read"),
+            F.min_by("is_last", page_no).alias("complete"),
+        )
     )
-    reached = lookup(good, materialize(reach), LISTING, "inner")
-    return reached.where(F.col("page_no") <= F.col("reach")).drop("reach")
+
+
+def reached_pages(pages: DataFrame, progress: DataFrame) -> DataFrame:
+    """Those of ``parse_pages`` that reading reaches, given their ``listing_progress``."""
+    return lookup(pages, progress, LISTING).where(F.col("page_no").between(1, F.col("pages_read")))
 
 
 def newest_records(api_pages: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
@@ -81,20 +89,24 @@ def newest_records(api_pages: DataFrame, retries: int = DEFAULT_RETRIES) -> Data
     Raises:
         LoadRefused: A listing cannot be read to its last page, so records would be missing.
     """
-    crawl = latest(api_pages, "crawl_date")
-    pages = pages_read(parse_pages(crawl, retries))
-    listings = crawl.select(*LISTING).distinct()
-    unfinished = listings.join(pages.where("is_last"), list(LISTING), "left_anti").first()
-    if unfinished:
+    pages = materialize(parse_pages(latest(api_pages, "crawl_date"), retries))
+    progress = materialize(listing_progress(pages))
+    broken = progress.where(~F.col("complete")).orderBy("listing_id").first()
+    if broken:
         raise LoadRefused(
-            f"listing {unfinished.listing_id} of the crawl of {unfinished.crawl_date}"
-            " has a missing or unreadable page"
+            f"page {broken.pages_read + 1} of listing {broken.listing_id} is missing or unreadable"
+            f" in the crawl of {broken.crawl_date}"
+        )
+    records = F.posexplode("results").alias("position", "record")
+    return (
+        reached_pages(pages, progress)
+        .select("listing_id", "page_no", records)
+        .select(
+            "listing_id",
+            "page_no",
+            (F.col("position") + 1).alias("record_no"),
+            F.col("record.id").alias("catalog_id"),
+            "record.issn_l",
+            "record.issns",
         )
-    return pages.select("*", F.posexplode("results").alias("position", "record")).select(
-        "listing_id",
-        "page_no",
-        (F.col("position") + 1).alias("record_no"),
-        F.col("record.id").alias("catalog_id"),
-        "record.issn_l",
-        "record.issns",
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from masthead.functions import delimited
 from masthead.functions.choice import first_label
-from masthead.operators.grouping import latest
+from masthead.operators.frames import latest
 from masthead.operators.skew import lookup
 from masthead.scratch import materialize
 
@@ -57,7 +57,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def newest_feed(lines: DataFrame) -> DataFrame:
     """``issn`` and ``issn_l`` of the ISSNs that the newest snapshot lists exactly once."""
     listed = listings(latest(lines, "feed_date"))
-    by_issn = listed.groupBy("issn").agg(F.max("issn_l").alias("issn_l"), F.count("*").alias("lines"))
+    by_issn = listed.groupBy("issn").agg(
+        F.max("issn_l").alias("issn_l"), F.count("*").alias("lines")
+    )
     return by_issn.where(F.col("lines") == 1).drop("lines")
 
 

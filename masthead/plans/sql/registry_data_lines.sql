@@ -2,7 +2,9 @@
 WITH matched AS (
     SELECT
         *,
-        regexp_full_match(line_text, '("(?:[^"]|"")*"|[^"\t]*)\t("(?:[^"]|"")*"|[^"\t]*)') AS is_pair,
+        regexp_full_match(
+            line_text, '("(?:[^"]|"")*"|[^"\t]*)\t("(?:[^"]|"")*"|[^"\t]*)'
+        ) AS is_pair,
         regexp_extract(
             line_text, '^("(?:[^"]|"")*"|[^"\t]*)\t("(?:[^"]|"")*"|[^"\t]*)$', ['issn', 'issn_l']
         ) AS raw

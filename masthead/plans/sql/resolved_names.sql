@@ -1,6 +1,8 @@
 -- Every journal's next title and publisher, with their sources.
 WITH manual AS (
-    SELECT issn_l, max(title) AS title, max(publisher) AS publisher FROM manual_props GROUP BY issn_l
+    SELECT issn_l, max(title) AS title, max(publisher) AS publisher
+    FROM manual_props
+    GROUP BY issn_l
 )
 SELECT
     issn_l,

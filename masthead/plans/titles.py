@@ -68,7 +68,8 @@ def registry_title(labels: Column) -> Column:
 
 def has_broken_graph(document: Column) -> Column:
     """Whether a registry payload has a graph that is not an array."""
-    return F.isnotnull(json_values.value_at(document, GRAPH)) & ~json_values.is_array(document, GRAPH)
+    graph = json_values.value_at(document, GRAPH)
+    return ~json_values.is_array(document, GRAPH) & F.isnotnull(graph)
 
 
 def is_test_publisher(publisher: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masthead.operators.cooccurrence import shared_groups, top_partners
-from masthead.operators.grouping import union_all
+from masthead.operators.frames import union_all
 from masthead.operators.skew import lookup
 from masthead.scratch import materialize
 from masthead.store import TableStore

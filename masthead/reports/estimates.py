@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from masthead.operators.grouping import union_all
+from masthead.operators.frames import union_all
 from masthead.store import TableStore
 
 ISSN_SOURCES = ("issn_map", "db_catalog_map", "api_catalog_map", "seen_issns", "doi_issns")

@@ -8,8 +8,9 @@ from masthead.functions import json_values
 from masthead.jobs.outcome import report
 from masthead.jobs.refresh import Floors
 from masthead.operators import guards
-from masthead.operators.grouping import latest, no_rows, union_all
+from masthead.operators.frames import latest, no_rows, union_all
 from masthead.plans import api_pages, catalogs, registry
+from masthead.scratch import materialize
 from masthead.sources.web import HTTP_OK
 from masthead.store import TableStore
 
@@ -75,16 +76,24 @@ def find_key_violations(spark: SparkSession, location: str) -> DataFrame:
 def audit_api_crawls(spark: SparkSession, location: str) -> DataFrame:
     """For each crawled listing: its requests, how far paging got, and whether its size moved."""
     requests = TableStore(spark, location).read("api_pages")
-    effort = requests.groupBy(*api_pages.LISTING).agg(
+    listing = list(api_pages.LISTING)
+    effort = requests.groupBy(*listing).agg(
         F.count("*").alias("requests"),
         F.count_if(~F.col("http_status").eqNullSafe(HTTP_OK)).alias("failed_requests"),
     )
-    read = api_pages.pages_read(api_pages.parse_pages(requests))
-    progress = read.groupBy(*api_pages.LISTING).agg(
-        F.count("*").alias("pages_read"),
-        F.sum(F.array_size("results")).alias("records"),
-        F.bool_or("is_last").alias("complete"),
-        (F.min("stated_pages") != F.max("stated_pages")).alias("count_changed"),
+    pages = materialize(api_pages.parse_pages(requests))
+    progress = materialize(api_pages.listing_progress(pages))
+    contents = (
+        api_pages.reached_pages(pages, progress)
+        .groupBy(*listing)
+        .agg(
+            F.sum(F.array_size("results")).alias("records"),
+            (F.min("stated_pages") != F.max("stated_pages")).alias("count_changed"),
+        )
+    )
+    return (
+        effort.join(progress, listing)
+        .join(contents, listing, "left")
+        .fillna({"records": 0, "count_changed": False})
+        .select(*effort.columns, "pages_read", "records", "complete", "count_changed")
     )
-    nothing_read = {"pages_read": 0, "records": 0, "complete": False, "count_changed": False}
-    return effort.join(progress, list(api_pages.LISTING), "left").fillna(nothing_read)

@@ -1,13 +1,13 @@
 """Which ISSNs belong where, and where the sources disagree about that."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masthead.functions.choice import differs, first_label
 from masthead.functions.issn import has_issn_shape, is_valid_issn, respell_issn
-from masthead.operators.grouping import union_all
+from masthead.operators.frames import keep_where, union_all
 from masthead.operators.skew import lookup
-from masthead.plans import catalogs, members
+from masthead.plans import catalogs, dois, members
 from masthead.scratch import materialize
 from masthead.store import TableStore
 
@@ -27,7 +27,8 @@ def reconcile_issn_sources(spark: SparkSession, location: str) -> DataFrame:
     """The ISSN-L that the registry and each catalog give an ISSN, and how far they agree."""
     store = TableStore(spark, location)
     sources = ("issn_map", "manual_map", "db_catalog_map", "api_catalog_map")
-    links = union_all(store.read(name).select("issn", F.struct("issn_l").alias(name)) for name in sources)
+    link = F.struct("issn_l")
+    links = union_all(store.read(name).select("issn", link.alias(name)) for name in sources)
     opinions = (
         links.groupBy("issn")
         .agg(*(F.max(name).alias(name) for name in sources))
@@ -101,9 +102,13 @@ def stale_member_lists(spark: SparkSession, location: str) -> DataFrame:
     presence = sides.groupBy("issn_l", "issn").agg(
         F.bool_or("from_map").alias("in_map"), F.bool_or(~F.col("from_map")).alias("in_list")
     )
+
+    def absent(side: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(~F.col(side), F.col("issn"))))
+
     differences = presence.groupBy("issn_l").agg(
-        F.sort_array(F.collect_list(F.when(~F.col("in_list"), F.col("issn")))).alias("missing_issns"),
-        F.sort_array(F.collect_list(F.when(~F.col("in_map"), F.col("issn")))).alias("extra_issns"),
+        absent("in_list").alias("missing_issns"),
+        absent("in_map").alias("extra_issns"),
         (~F.bool_or("in_map")).alias("orphaned"),
     )
     return differences.where(F.array_size("missing_issns") + F.array_size("extra_issns") > 0)
@@ -112,26 +117,19 @@ def stale_member_lists(spark: SparkSession, location: str) -> DataFrame:
 def audit_issn_syntax(spark: SparkSession, location: str) -> DataFrame:
     """The invalid ISSNs on DOIs, in the seen set and in the map, repaired where that is safe."""
     store = TableStore(spark, location)
-    issn_map = store.read("issn_map")
-    values = union_all(
-        [store.read("doi_issns", "issn", "doi"), store.read("seen_issns"), issn_map.select("issn")]
-    )
-    invalid = (
-        values.where(~is_valid_issn(F.col("issn")))
-        .groupBy("issn")
-        .agg(F.count_distinct("doi").alias("doi_count"))
-        .withColumn("respelled", respell_issn(F.col("issn")))
-    )
-    respelled = F.col("respelled")
+    values = union_all(store.read(name, "issn") for name in ("doi_issns", "seen_issns", "issn_map"))
+    issn, respelled = F.col("issn"), F.col("respelled")
     problems = {"format": is_valid_issn(respelled), "check_character": has_issn_shape(respelled)}
-    judged = invalid.select(
-        "issn",
-        first_label(problems, "unreadable").alias("problem"),
-        F.when(problems["format"], respelled).alias("repaired_issn"),
-        "doi_count",
+    invalid = materialize(
+        keep_where(values.distinct(), ~is_valid_issn(issn))
+        .withColumn("respelled", respell_issn(issn))
+        .withColumn("problem", first_label(problems, "unreadable"))
+        .withColumn("repaired_issn", F.when(F.col("problem") == "format", respelled))
     )
-    links = issn_map.select(
-        F.col("issn").alias("repaired_issn"), F.col("issn_l").alias("repaired_issn_l")
+    links = store.read("issn_map", "issn", "issn_l").toDF("repaired_issn", "repaired_issn_l")
+    counts = dois.with_doi_count(invalid.select("issn"), store.read("doi_issns"), "issn")
+    return (
+        lookup(invalid, links, ["repaired_issn"])
+        .join(counts, "issn")
+        .select("issn", "problem", "repaired_issn", "repaired_issn_l", "doi_count")
     )
-    linked = lookup(materialize(judged), links, ["repaired_issn"])
-    return linked.select("issn", "problem", "repaired_issn", "repaired_issn_l", "doi_count")

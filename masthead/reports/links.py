@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masthead.operators import graph
-from masthead.operators.grouping import union_all
+from masthead.operators.frames import union_all
 from masthead.operators.skew import lookup
 from masthead.plans.issn_map import with_overrides
 from masthead.scratch import materialize
@@ -48,25 +48,15 @@ def resolve_issn_l_chains(spark: SparkSession, location: str) -> DataFrame:
 def cluster_journal_identities(spark: SparkSession, location: str) -> DataFrame:
     """Every identifier's cluster under the ties of all four maps, and the journals in it."""
     store = TableStore(spark, location)
-    links = union_all(store.read(name, "issn", "issn_l") for name in _MAPS)
-    components = graph.connected_components(links.where(F.isnotnull("issn_l")).toDF("a", "b"))
-
-    mentions = union_all(
-        [
-            links.select(F.explode(F.array("issn", "issn_l")).alias("node")).dropna(),
-            store.read("journals").select(F.col("issn_l").alias("node"), F.lit(1).alias("journal")),
-        ]
-    )
-    identifiers = mentions.groupBy("node").agg(F.count("journal").alias("journals"))
-    placed = materialize(
-        identifiers.join(components, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-    )
+    journals = store.read("journals").select(F.col("issn_l").alias("issn"))
+    ties = union_all([*(store.read(name, "issn", "issn_l") for name in _MAPS), journals])
+    components = graph.connected_components(ties.toDF("a", "b"))
+    flags = journals.select(F.col("issn").alias("node"), F.lit(True).alias("is_journal"))
+    placed = materialize(components.join(flags, "node", "left"))
     clusters = placed.groupBy("component").agg(
         F.min("node").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
-        F.sum("journals").alias("journal_count"),
+        F.count("is_journal").alias("journal_count"),
     )
     return lookup(placed, materialize(clusters), ["component"]).select(
         F.col("node").alias("issn"), "cluster_id", "cluster_size", "journal_count"

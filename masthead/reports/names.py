@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from masthead.functions import json_values, text
 from masthead.functions.choice import first_label
+from masthead.operators.frames import keep_where
 from masthead.operators.runs import value_runs
 from masthead.operators.similarity import similar_pairs
 from masthead.plans import dois, titles
@@ -62,12 +63,13 @@ def list_purged_journals(spark: SparkSession, location: str) -> DataFrame:
 def publisher_history(spark: SparkSession, location: str) -> DataFrame:
     """Each journal's succession of publishers, as seen in repeated Crossref fetches."""
     responses = TableStore(spark, location).read("metadata_responses")
-    answered = responses.where((F.col("provider") == "crossref") & (F.col("http_status") == HTTP_OK))
-    stated = json_values.value_at(json_values.parse(F.col("body")), "message", "publisher")
-    if_string = F.filter(F.array(stated), lambda value: json_values.type_of(value) == "string")
+    answered = responses.where(F.col("http_status") == HTTP_OK).where("provider = 'crossref'")
+    value = json_values.value_at(json_values.parse(F.col("body")), "message", "publisher")
+    stated = answered.select("issn_l", "fetched_at", "response_id", value.alias("publisher"))
+    publisher = F.col("publisher")
     observations = (
-        answered.select("issn_l", "fetched_at", "response_id", F.explode(if_string).alias("publisher"))
-        .withColumn("publisher", text.clean_name(F.trim(json_values.text_at(F.col("publisher")))))
+        keep_where(stated, json_values.type_of(publisher) == "string")
+        .withColumn("publisher", text.clean_name(F.trim(json_values.text_at(publisher))))
         .distinct()
     )
     periods = value_runs(observations, "issn_l", "publisher", "fetched_at", "response_id")
@@ -79,7 +81,7 @@ def duplicate_journal_titles(spark: SparkSession, location: str) -> DataFrame:
     journals = TableStore(spark, location).read("journals")
     keyed = journals.withColumn("title_key", text.title_key(F.col("title")))
     groups = (
-        keyed.where(text.has_words(F.col("title")))
+        keep_where(keyed, F.col("title_key") != "")
         .groupBy("title_key")
         .agg(
             F.count("*").alias("journal_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from masthead.functions import json_values
 from masthead.functions.choice import all_labels
-from masthead.operators.grouping import union_all
+from masthead.operators.frames import keep_where, union_all
 from masthead.plans import dois, metadata, titles
 from masthead.store import TableStore
 
@@ -16,17 +16,18 @@ def _parsed_journals(spark: SparkSession, location: str) -> DataFrame:
 
 def extract_crossref_info(spark: SparkSession, location: str) -> DataFrame:
     """The title and publisher in every journal's Crossref payload, before cleaning."""
-    fields = [titles.crossref_text(F.col("crossref"), name).alias(name) for name in ("title", "publisher")]
-    return _parsed_journals(spark, location).select("issn_l", *fields)
+    return _parsed_journals(spark, location).select(
+        "issn_l",
+        titles.crossref_text(F.col("crossref"), "title").alias("title"),
+        titles.crossref_text(F.col("crossref"), "publisher").alias("publisher"),
+    )
 
 
 def extract_registry_titles(spark: SparkSession, location: str) -> DataFrame:
     """The registry's titles of each journal that its payload has a node about, before cleaning."""
     labels = titles.own_labels(F.col("registry"))
-    # A where clause would be pushed below the parsing and repeat it.
-    if_any = F.filter(F.array(labels), lambda found: F.array_size(found) > 0)
-    described = _parsed_journals(spark, location).select("issn_l", F.explode(if_any).alias("labels"))
-    return described.select(
+    labelled = _parsed_journals(spark, location).withColumn("labels", labels)
+    return keep_where(labelled, F.array_size("labels") > 0).select(
         "issn_l",
         F.array_min("labels.main_title").alias("main_title"),
         F.array_min("labels.name").alias("name"),
@@ -55,10 +56,9 @@ def explode_registry_nodes(spark: SparkSession, location: str) -> DataFrame:
 def profile_payload_fields(spark: SparkSession, location: str) -> DataFrame:
     """How often each field occurs with each JSON type, which shows a provider's format changing."""
     journals = _parsed_journals(spark, location)
-    objects = {
-        "crossref": F.array(json_values.value_at(F.col("crossref"), "message", as_type=json_values.FIELDS)),
-        "registry": json_values.elements_at(F.col("registry"), titles.GRAPH, as_type=json_values.FIELDS),
-    }
+    message = json_values.value_at(F.col("crossref"), "message", as_type=json_values.FIELDS)
+    nodes = json_values.elements_at(F.col("registry"), titles.GRAPH, as_type=json_values.FIELDS)
+    objects = {"crossref": F.array(message), "registry": nodes}
     found = union_all(
         journals.select(F.lit(payload).alias("payload"), _typed_fields(maps).alias("fields"))
         for payload, maps in objects.items()
@@ -90,12 +90,13 @@ def _typed_fields(objects: Column) -> Column:
 def metadata_fetch_worklist(spark: SparkSession, location: str) -> DataFrame:
     """The payloads that are neither stored nor fetched, with DOI counts and the last attempt."""
     store = TableStore(spark, location)
+    payloads = metadata.PAYLOAD_COLUMNS
     stored = store.read("journals").select(
-        "issn_l",
-        *(F.isnotnull(column).alias(provider) for provider, column in metadata.PAYLOAD_COLUMNS.items()),
+        "issn_l", *(F.isnotnull(column).alias(provider) for provider, column in payloads.items())
     )
-    lacking = {provider: ~F.col(provider).eqNullSafe(True) for provider in metadata.PAYLOAD_COLUMNS}
-    wanted = stored.join(dois.doi_counts(store.read("doi_issns"), "issn_l"), "issn_l", "full").select(
+    doi_counts = dois.doi_counts(store.read("doi_issns"), "issn_l")
+    lacking = {provider: ~F.col(provider).eqNullSafe(True) for provider in payloads}
+    wanted = stored.join(doi_counts, "issn_l", "full").select(
         "issn_l", F.explode(all_labels(lacking)).alias("provider"), "doi_count"
     )
     responses = store.read("metadata_responses").select(

@@ -67,5 +67,6 @@ def detect_splits_and_merges(spark: SparkSession, location: str) -> DataFrame:
         fan = flows.groupBy(side).agg((F.count("*") > 1).alias(has_several_flows))
         moves = lookup(moves, fan, [side])
     divides, gathers = F.col("divides"), F.col("gathers")
-    kind = first_label({"reshuffle": divides & gathers, "split": divides, "merge": gathers}, "rename")
+    kinds = {"reshuffle": divides & gathers, "split": divides, "merge": gathers}
+    kind = first_label(kinds, otherwise="rename")
     return moves.select("old_issn_l", "new_issn_l", "issn_count", kind.alias("kind"))

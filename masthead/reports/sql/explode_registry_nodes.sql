@@ -1,6 +1,7 @@
 -- node_json is the same JSON value as the query's, but its fields may be in another order.
 WITH graphs AS (
-    SELECT issn_l, json_extract(TRY_CAST(api_raw_issn AS JSON), '$."@graph"[*]') AS nodes FROM journals
+    SELECT issn_l, json_extract(TRY_CAST(api_raw_issn AS JSON), '$."@graph"[*]') AS nodes
+    FROM journals
 )
 SELECT
     issn_l,

@@ -7,6 +7,10 @@ WITH own AS (
     FROM {{explode_registry_nodes}}
     WHERE is_own
 )
-SELECT issn_l, min(labels[1]) AS main_title, min(labels[2]) AS name, coalesce(main_title, name) AS title
+SELECT
+    issn_l,
+    min(labels[1]) AS main_title,
+    min(labels[2]) AS name,
+    coalesce(main_title, name) AS title
 FROM own
 GROUP BY issn_l

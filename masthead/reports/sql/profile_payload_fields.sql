@@ -1,5 +1,8 @@
 WITH objects AS (
-    SELECT 'crossref' AS payload, issn_l, TRY_CAST(api_raw_crossref AS JSON) -> '$.message' AS content
+    SELECT
+        'crossref' AS payload,
+        issn_l,
+        TRY_CAST(api_raw_crossref AS JSON) -> '$.message' AS content
     FROM journals
     UNION ALL
     SELECT 'registry', issn_l, node_json::JSON FROM {{explode_registry_nodes}}

@@ -3,8 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,20 +24,19 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _folder_prefix(spark: SparkSession, purpose: str) -> str:
+    return f"{_shared_folder(spark)}/masthead-{spark.sparkContext.applicationId}/{purpose}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder in this application's part of the cluster's shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/masthead-{application}/{purpose}-{uuid.uuid4().hex}"
-
-
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Lend a new scratch folder and remove it afterwards, also after a failure."""
-    folder = new_folder(spark, purpose)
-    try:
-        yield folder
-    finally:
-        FileSystem(spark, folder).remove(folder)
+    return f"{_folder_prefix(spark, purpose)}-{uuid.uuid4().hex}"
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Lend a new, empty scratch folder and remove it afterwards, also after a failure."""
+    prefix = _folder_prefix(spark, purpose)
+    return FileSystem(spark, prefix).temporary_folder(prefix)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Preferences that give way to anything set by the caller, spark-submit or spark-defaults.conf.
+# Preferences only. Memory, parallelism and the shared folder are the cluster's to set.
 DEFAULT_SETTINGS = {
     "spark.app.name": "masthead",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -26,8 +26,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session with ``settings`` on top of the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for name, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(name, value)
-    return configure(SparkSession.builder.config(conf=conf).getOrCreate())
+    """Start a session with ``settings`` on top of the defaults, or add them to the running one."""
+    defaults = {} if SparkSession.getActiveSession() else DEFAULT_SETTINGS
+    builder = SparkSession.builder.config(map={**defaults, **(settings or {})})
+    return configure(builder.getOrCreate())

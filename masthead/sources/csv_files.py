@@ -19,13 +19,16 @@ _UNUSED_TEXT = uuid.uuid4().hex
 
 def write_csv(rows: DataFrame, folder: str, *, header: bool = True) -> None:
     """Write ``rows`` as CSV files in a new folder."""
-    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
-        folder,
+    writer = rows.write.options(
+        maxRecordsPerFile=ROWS_PER_FILE,
         header=header,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        # A row that starts with this is quoted, so that no reader takes it for a byte order mark.
+        comment="\ufeff",
         **_DIALECT,
     )
+    writer.csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, columns: str, *, header: bool = True) -> DataFrame:
@@ -47,5 +50,5 @@ def handed_over(rows: DataFrame, columns: str, *, header: bool = True) -> Iterat
     """
     spark = rows.sparkSession
     with scratch.temporary_folder(spark, "dump") as folder:
-        write_csv(rows, folder, header=header)
-        yield read_csv(spark, folder, columns, header=header)
+        write_csv(rows, f"{folder}/csv", header=header)
+        yield read_csv(spark, f"{folder}/csv", columns, header=header)

@@ -1,10 +1,15 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_MOVING = threading.Lock()
+
 
 class FileSystem:
     """The Hadoop file system that holds ``path``, with the session's settings and credentials."""
@@ -51,11 +56,24 @@ class FileSystem:
         self._system.mkdirs(self._path(path))
 
     def move(self, source: str, target: str) -> bool:
-        """Rename a file or folder; false if the target exists."""
+        """Rename a file or folder; false if the target exists.
+
+        Between applications, only a file system whose rename refuses an existing target, such as
+        HDFS, makes this safe. Between the threads of one application any file system will do.
+        """
+        with _MOVING:
+            if not self.exists(target) and self._system.rename(*map(self._path, (source, target))):
+                return True
         if self.exists(target):
             return False
-        return self._system.rename(self._path(source), self._path(target))
+        raise OSError(f"cannot rename {source} to {target}")
 
-    def remove(self, folder: str) -> None:
-        """Remove a scratch folder that this run made."""
-        self._system.delete(self._path(folder), True)
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a folder named ``prefix`` plus a unique suffix, lend it, and remove it again."""
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

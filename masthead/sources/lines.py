@@ -10,8 +10,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from masthead.errors import LoadRefused
 from masthead.scratch import materialize
@@ -20,7 +21,6 @@ from masthead.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LINES_PER_CHUNK = 20_000
-_CHUNK_COLUMNS = "archive string, member string, lines_before bigint, lines array<string>, fault string"
 _CHUNK_SCHEMA = pa.schema(
     [
         ("archive", pa.string()),
@@ -32,9 +32,12 @@ _CHUNK_SCHEMA = pa.schema(
 )
 
 
-def read_text_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+def read_text_lines(
+    spark: SparkSession, path: str, name_pattern: str, **file_columns: Column
+) -> DataFrame:
     """Read matching text files as ``file_name``, ``line_no`` from 1, and ``line_text``.
 
+    ``file_columns`` are further columns derived from ``file_name``, not computed for every line.
     A large file is read in parallel splits. Each split numbers its own lines, and only the
     splits' line counts are added up to turn those numbers into positions in the file.
     """
@@ -51,13 +54,15 @@ def read_text_lines(spark: SparkSession, path: str, name_pattern: str = "*") ->
         F.count("*").alias("lines"), F.max("serial").alias("last_serial")
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line_no - F.col("last_serial")).alias("shift"))
-    return lines.join(materialize(shifts), ["file_name", "split"]).select(
-        "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    shifts = splits.withColumns({"shift": last_line_no - F.col("last_serial"), **file_columns})
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    numbered = lines.join(materialize(shifts), ["file_name", "split"])
+    return numbered.select("file_name", line_no, *file_columns, "line_text")
 
 
-def read_archive_lines(spark: SparkSession, path: str, member_pattern: str) -> DataFrame:
+def read_archive_lines(
+    spark: SparkSession, path: str, member_pattern: str, **file_columns: Column
+) -> DataFrame:
     """Read the one matching member of each ZIP archive, with ``read_text_lines``' columns.
 
     ``file_name`` is the archive's path followed by the member's. Archives are unpacked on the
@@ -74,22 +79,25 @@ def read_archive_lines(spark: SparkSession, path: str, member_pattern: str) -> D
                 for chunk in _member_chunks(content.as_py(), member_pattern):
                     yield pa.RecordBatch.from_pylist([{"archive": archive, **chunk}], _CHUNK_SCHEMA)
 
-    unpacked = archives.select("path", "content").mapInArrow(unpack, _CHUNK_COLUMNS)
+    contents = archives.select("path", "content")
+    unpacked = contents.mapInArrow(unpack, from_arrow_schema(_CHUNK_SCHEMA))
     chunks = materialize(unpacked.repartition("archive", "lines_before"))
     faulty = chunks.where(F.isnotnull("fault")).select("archive", "fault").first()
     if faulty:
         raise LoadRefused(f"{faulty.archive}: {faulty.fault}")
-    return chunks.select("*", F.posexplode("lines").alias("position", "line_text")).select(
-        F.concat_ws("/", "archive", "member").alias("file_name"),
-        (F.col("lines_before") + F.col("position") + 1).alias("line_no"),
-        "line_text",
+    named = chunks.withColumn("file_name", F.concat_ws("/", "archive", "member"))
+    line_no = (F.col("lines_before") + F.col("position") + 1).alias("line_no")
+    return (
+        named.withColumns(file_columns)
+        .select("*", F.posexplode("lines").alias("position", "line_text"))
+        .select("file_name", line_no, *file_columns, "line_text")
     )
 
 
 def _member_chunks(content: bytes, member_pattern: str) -> Iterator[dict]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            members = [name for name in archive.namelist() if fnmatch.fnmatchcase(name, member_pattern)]
+            members = fnmatch.filter(archive.namelist(), member_pattern)
             if len(members) != 1:
                 yield {"fault": f"{len(members)} members match {member_pattern}, expected one"}
                 return

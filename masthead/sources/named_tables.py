@@ -1,14 +1,15 @@
 """Tables in Spark's catalog, for readers who use SQL."""
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masthead import scratch
+from masthead.operators.frames import union_all
 
 
 def register(spark: SparkSession, name: str, folder: str, columns: str) -> None:
@@ -30,7 +31,7 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
     with scratch.temporary_folder(spark, "table") as folder:
         try:
-            rows.write.saveAsTable(name, format="parquet", path=folder)
+            rows.write.saveAsTable(name, format="parquet", path=f"{folder}/{name}")
             yield spark.table(name)
         finally:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -44,7 +45,7 @@ def analyze(spark: SparkSession, name: str) -> None:
 def column_statistics(spark: SparkSession, name: str) -> DataFrame:
     """The statistics that the catalog holds for an analyzed table, one row per column."""
     details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name})
-    row_count = details.select(F.get_json_object("json_metadata", "$.statistics.num_rows")).first()[0]
+    row_count = json.loads(details.first().json_metadata)["statistics"]["num_rows"]
 
     def describe(column: str) -> DataFrame:
         statement = f"DESCRIBE TABLE EXTENDED IDENTIFIER(:name) `{column}`"
@@ -54,7 +55,7 @@ def column_statistics(spark: SparkSession, name: str) -> DataFrame:
         value = F.col("info_value").try_cast("bigint")
         return F.max(F.when(F.col("info_name") == statistic, value))
 
-    described = reduce(DataFrame.union, map(describe, spark.table(name).columns))
+    described = union_all(map(describe, spark.table(name).columns))
     return described.groupBy("column_name").agg(
         F.lit(row_count).cast("bigint").alias("row_count"),
         number("num_nulls").alias("null_count"),

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masthead.errors import LoadRefused
@@ -13,19 +13,25 @@ MAPPING_FILE = "*.ISSN-to-ISSN-L.txt"
 
 
 def read_files(spark: SparkSession, path: str, feed_date: date | None = None) -> DataFrame:
-    """Read the mapping files under ``path`` as rows of ``registry_lines``."""
-    return _dated(read_text_lines(spark, path, MAPPING_FILE), feed_date)
+    """Read the mapping files under ``path`` as rows of ``registry_lines``.
+
+    Each file's date comes from its name, unless ``feed_date`` gives one for all of them.
+    """
+    return _require_dates(read_text_lines(spark, path, MAPPING_FILE, feed_date=_date(feed_date)))
 
 
 def read_archives(spark: SparkSession, path: str, feed_date: date | None = None) -> DataFrame:
-    """Read the mapping file of each archive under ``path`` as rows of ``registry_lines``."""
-    return _dated(read_archive_lines(spark, path, MAPPING_FILE), feed_date)
+    """Like ``read_files``, for the mapping file inside each ZIP archive under ``path``."""
+    return _require_dates(read_archive_lines(spark, path, MAPPING_FILE, feed_date=_date(feed_date)))
+
+
+def _date(given: date | None) -> Column:
+    stamp = F.regexp_extract("file_name", r"/(\d{8})[^/]*$", 1)
+    return F.lit(given) if given else F.try_to_date(stamp, "yyyyMMdd")
 
 
-def _dated(lines: DataFrame, feed_date: date | None) -> DataFrame:
-    stamp = F.substring(F.substring_index("file_name", "/", -1), 1, len("yyyyMMdd"))
-    day = F.lit(feed_date) if feed_date else F.try_to_date(stamp, "yyyyMMdd")
-    undated = lines.groupBy("file_name").agg(F.isnull(day).alias("undated")).where("undated").first()
+def _require_dates(lines: DataFrame) -> DataFrame:
+    undated = lines.where(F.isnull("feed_date")).select("file_name").first()
     if undated:
         raise LoadRefused(f"{undated.file_name}: the name does not start with a date")
-    return lines.select("file_name", "line_no", day.alias("feed_date"), "line_text")
+    return lines

@@ -76,8 +76,8 @@ class WebClient:
             if attempt > 1:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 2))
             status, body = self.get(url)
-            fetched_at = datetime.now(timezone.utc)
-            yield {"attempt": attempt, "fetched_at": fetched_at, "http_status": status, "body": body}
+            now = datetime.now(timezone.utc)
+            yield {"attempt": attempt, "fetched_at": now, "http_status": status, "body": body}
             if status not in TRANSIENT_STATUSES:
                 return
 

@@ -17,9 +17,10 @@ import copy
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from masthead import scratch
-from masthead.errors import ConcurrentChange, MissingTable
+from masthead.errors import ConcurrentChange, MastheadError, MissingTable
 from masthead.operators import merge
-from masthead.operators.grouping import best_per_key, no_rows
+from masthead.operators.frames import no_rows
+from masthead.operators.grouping import best_per_key
 from masthead.schemas import DERIVED_TABLES, TABLES
 from masthead.session import configure
 from masthead.sources import named_tables
@@ -37,7 +39,7 @@ from masthead.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
 
-# A table is rewritten whole once this many upserts have piled up on top of it.
+# A table is rewritten whole once more upserts than this have piled up on top of it.
 MAX_PATCHES = 16
 
 
@@ -48,21 +50,21 @@ class TableFiles(TypedDict):
     patches: list[str]
 
 
-@dataclass
+@dataclass(frozen=True)
 class Manifest:
     """One version of a store. ``forked_from`` holds the tables that a branch started with."""
 
     inputs: str
     version: int = 0
-    tables: dict[str, TableFiles] = field(default_factory=dict)
-    forked_from: dict[str, TableFiles] = field(default_factory=dict)
-    marks: dict[str, str] = field(default_factory=dict)
+    tables: Mapping[str, TableFiles] = field(default_factory=dict)
+    forked_from: Mapping[str, TableFiles] = field(default_factory=dict)
+    marks: Mapping[str, str] = field(default_factory=dict)
 
 
 class TableStore:
     """One consistent version of the tables under ``root``.
 
-    The view moves on only when this object commits a change or is reloaded.
+    The view moves on only when this object commits a change; ``reopened`` gives the newest one.
 
     Args:
         spark: The session to read and write with.
@@ -89,44 +91,34 @@ class TableStore:
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
         self._inputs = inputs and FileSystem(spark, inputs).qualify(inputs)
-        self._manifest = Manifest(inputs=self.root)
-        self.reload()
+        self.manifest = self._newest_manifest()
 
     @classmethod
     def for_trial(cls, spark: SparkSession, location: str) -> TableStore:
         """Open a scratch branch of the tables at ``location``, so a job runs without effect."""
-        origin = cls(spark, location, name_prefix="trial_")
-        return origin.branch(scratch.new_folder(spark, "trial"))
-
-    def reload(self) -> None:
-        """Move on to the newest published version."""
-        newest = self._files.last_match(f"{self.root}/_versions/*.json")
-        if newest:
-            self._manifest = Manifest(**json.loads(self._files.read_text(newest)))
-        self._manifest.inputs = self._inputs or self._manifest.inputs
-
-    def branch(self, root: str) -> TableStore:
-        """Open a store at ``root`` that starts with these tables, or resume the one there."""
-        branch = TableStore(
-            self.spark, root, name_prefix=self.name_prefix, after_write=self.after_write
-        )
-        if branch.version == 0:
-            tables = copy.deepcopy(self._manifest.tables)
-            branch._manifest = replace(self._manifest, version=0, forked_from=tables)
-        return branch
-
-    @property
-    def version(self) -> int:
-        """The number of changes committed so far."""
-        return self._manifest.version
+        return cls(spark, location, name_prefix="trial_").branch()
+
+    def reopened(self) -> TableStore:
+        """A separate view of this store, at its newest version."""
+        store = copy.copy(self)
+        store.manifest = self._newest_manifest()
+        return store
+
+    def branch(self, root: str | None = None) -> TableStore:
+        """Start a store with these tables at ``root`` or in scratch, or resume the one there."""
+        root = root or scratch.new_folder(self.spark, "branch")
+        start = Manifest(self.manifest.inputs, 0, self.manifest.tables, self.manifest.tables)
+        _create_manifest(FileSystem(self.spark, root), root, start)
+        settings = {"name_prefix": self.name_prefix, "after_write": self.after_write}
+        return TableStore(self.spark, root, **settings)
 
     def mark(self, name: str) -> str | None:
         """The progress note that was committed under ``name``, if any."""
-        return self._manifest.marks.get(name)
+        return self.manifest.marks.get(name)
 
     def has(self, name: str) -> bool:
-        """Whether a table can be read."""
-        if name in self._manifest.tables or name in DERIVED_TABLES:
+        """Whether a table or export can be read."""
+        if name in self.manifest.tables or name in DERIVED_TABLES:
             return True
         path = self._input_path(name)
         return FileSystem(self.spark, path).exists(path)
@@ -135,26 +127,32 @@ class TableStore:
         """Raise ``MissingTable`` unless all the tables can be read."""
         missing = [name for name in names if not self.has(name)]
         if missing:
-            raise MissingTable(f"no table {', '.join(missing)} in {self._manifest.inputs}")
+            raise MissingTable(f"no table {', '.join(missing)} in {self.manifest.inputs}")
+
+    def files(self, name: str) -> TableFiles:
+        """Where a table or export is stored."""
+        if name in self.manifest.tables:
+            return self.manifest.tables[name]
+        self.require(name)
+        folders = [] if name in DERIVED_TABLES else [self._input_path(name)]
+        return TableFiles(folders=folders, patches=[])
+
+    def folder(self, name: str) -> str:
+        """The one folder of an export, or of a table that was last written whole."""
+        files = self.files(name)
+        if len(files["folders"]) != 1 or files["patches"]:
+            raise MastheadError(f"{name} is not stored as one folder; compact it first")
+        return files["folders"][0]
 
     def read(self, name: str, *columns: str) -> DataFrame:
         """Read a table under its declared schema: all columns, or the named ones."""
-        table, files = TABLES[name], self._files_of(name)
-        rows = self._scan(files["folders"], table.columns)
-        if files["patches"]:
-            patches = self._scan(files["patches"], f"{table.columns}, patch_no int")
-            if columns:
-                needed = list(dict.fromkeys([*table.key, *columns]))
-                rows, patches = rows.select(*needed), patches.select(*needed, "patch_no")
-            newest = best_per_key(patches, table.key, ["patch_no"]).drop("patch_no")
-            rows = merge.upsert(rows, newest, table.key)
-        return rows.select(*columns) if columns else rows
+        return _read_table(self.spark, name, self.files(name), columns)
 
-    def folder(self, name: str) -> str:
-        """The current folder of an export, or of a table that was last written whole."""
-        files = self._files_of(name)
-        (folder,) = files["folders"] + files["patches"]
-        return folder
+    def keys(self, name: str) -> DataFrame:
+        """A table's keys, some perhaps repeated. Enough for a membership test, and no shuffle."""
+        table, files = TABLES[name], self.files(name)
+        rows = _scan(self.spark, files["folders"] + files["patches"], table.columns)
+        return rows.select(*table.key)
 
     def expose(self, name: str) -> str:
         """Point a table in Spark's catalog at the current folder, and return its name there."""
@@ -164,15 +162,14 @@ class TableStore:
 
     @contextmanager
     def change(self) -> Iterator[Change]:
-        """Gather writes, and publish all of them if the block ends without an error."""
-        manifest = copy.deepcopy(self._manifest)
-        manifest.version += 1
-        yield Change(self, manifest)
-        path = f"{self.root}/_versions/{manifest.version:010d}.json"
-        if not self._files.create_text(path, json.dumps(asdict(manifest), indent=1)):
-            raise ConcurrentChange(f"another writer published version {manifest.version} first")
-        self._manifest = manifest
-        log.info("published version %d of %s", manifest.version, self.root)
+        """Gather writes, and publish all of them if the block ends without an error.
+
+        Raises:
+            ConcurrentChange: Another writer changed one of the same tables in the meantime.
+        """
+        change = Change(self)
+        yield change
+        self._commit(change.tables, change.marks, expected=self.manifest.tables)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a change of its own, and return the rows as written."""
@@ -183,20 +180,41 @@ class TableStore:
         """Rewrite a table, with all that was appended or upserted, as one folder."""
         self.publish(name, self.read(name))
 
-    def _input_path(self, name: str) -> str:
-        return f"{self._manifest.inputs}/{name}.parquet"
+    def adopt(self, branch: TableStore, names: Sequence[str], marks: Mapping[str, str]) -> None:
+        """Publish those of the named tables that ``branch`` changed, without copying files."""
+        theirs, original = branch.manifest.tables, branch.manifest.forked_from
+        changed = {name: theirs[name] for name in names if theirs.get(name) != original.get(name)}
+        self._commit(changed, marks, expected=original)
 
-    def _files_of(self, name: str) -> TableFiles:
-        if name in self._manifest.tables:
-            return copy.deepcopy(self._manifest.tables[name])
-        self.require(name)
-        folders = [] if name in DERIVED_TABLES else [self._input_path(name)]
-        return TableFiles(folders=folders, patches=[])
+    def _commit(
+        self,
+        tables: Mapping[str, TableFiles],
+        marks: Mapping[str, str],
+        expected: Mapping[str, TableFiles],
+    ) -> None:
+        while True:
+            newest = self._newest_manifest()
+            clashes = [name for name in tables if newest.tables.get(name) != expected.get(name)]
+            if clashes:
+                raise ConcurrentChange(f"another writer has changed {', '.join(clashes)}")
+            manifest = replace(
+                newest,
+                version=newest.version + 1,
+                tables={**newest.tables, **tables},
+                marks={**newest.marks, **marks},
+            )
+            if _create_manifest(self._files, self.root, manifest):
+                self.manifest = manifest
+                log.info("published version %d of %s", manifest.version, self.root)
+                return
+
+    def _newest_manifest(self) -> Manifest:
+        path = self._files.last_match(f"{self.root}/_versions/*.json")
+        fields = json.loads(self._files.read_text(path)) if path else {"inputs": self.root}
+        return Manifest(**{**fields, "inputs": self._inputs or fields["inputs"]})
 
-    def _scan(self, folders: Sequence[str], columns: str) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, columns)
-        return self.spark.read.schema(columns).parquet(*folders)
+    def _input_path(self, name: str) -> str:
+        return f"{self.manifest.inputs}/{name}.parquet"
 
 
 class Change:
@@ -207,59 +225,46 @@ class Change:
     from, stay in the files and in the returned rows; ``TableStore.read`` leaves them out.
     """
 
-    def __init__(self, store: TableStore, manifest: Manifest) -> None:
+    def __init__(self, store: TableStore) -> None:
         self.store = store
-        self._manifest = manifest
+        self.tables: dict[str, TableFiles] = {}
+        self.marks: dict[str, str] = {}
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole contents of a table."""
         folder, written = self._write(name, rows, partition_by)
-        self._manifest.tables[name] = TableFiles(folders=[folder], patches=[])
+        self.tables[name] = TableFiles(folders=[folder], patches=[])
         return written
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table."""
+        files = self._files(name)
         folder, written = self._write(name, rows)
-        self._files_of(name)["folders"].append(folder)
+        self.tables[name] = {**files, "folders": [*files["folders"], folder]}
         return written
 
     def upsert(self, name: str, rows: DataFrame) -> DataFrame:
         """Insert or replace whole rows by the table's key, writing only those rows."""
-        patches = self._files_of(name)["patches"]
-        folder, written = self._write(name, rows.withColumn("patch_no", F.lit(len(patches))))
-        written = written.drop("patch_no")
-        patches.append(folder)
-        if len(patches) > MAX_PATCHES:
-            patched = copy.copy(self.store)
-            patched._manifest = self._manifest
-            self.replace(name, patched.read(name))
-        return written
+        files = self._files(name)
+        patch_no = len(files["patches"])
+        folder, written = self._write(name, rows.withColumn("patch_no", F.lit(patch_no)))
+        self.tables[name] = {**files, "patches": [*files["patches"], folder]}
+        if patch_no >= MAX_PATCHES:
+            self.replace(name, _read_table(self.store.spark, name, self.tables[name]))
+        return written.drop("patch_no")
 
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder that supersedes the last export of this name."""
         folder = self._fill_folder(name, write)
-        self._manifest.tables[name] = TableFiles(folders=[folder], patches=[])
+        self.tables[name] = TableFiles(folders=[folder], patches=[])
         return folder
 
-    def adopt(self, branch: TableStore, names: Sequence[str]) -> None:
-        """Take over those of the named tables that ``branch`` changed, without copying files."""
-        theirs = branch._manifest
-        for name in names:
-            original = theirs.forked_from.get(name)
-            if theirs.tables.get(name) == original:
-                continue
-            if self._manifest.tables.get(name) != original:
-                raise ConcurrentChange(f"{name} has changed since {branch.root} was started")
-            self._manifest.tables[name] = branch._files_of(name)
-
     def set_mark(self, name: str, value: str) -> None:
         """Commit a progress note along with the tables."""
-        self._manifest.marks[name] = value
+        self.marks[name] = value
 
-    def _files_of(self, name: str) -> TableFiles:
-        if name not in self._manifest.tables:
-            self._manifest.tables[name] = self.store._files_of(name)
-        return self._manifest.tables[name]
+    def _files(self, name: str) -> TableFiles:
+        return self.tables.get(name) or self.store.files(name)
 
     def _fill_folder(self, name: str, write: Callable[[str], None]) -> str:
         folder = f"{self.store.root}/{name}/{uuid.uuid4().hex}"
@@ -276,5 +281,29 @@ class Change:
         lacking = {(c.name, c.dataType.simpleString()) for c in declared} - set(rows.dtypes)
         if lacking:
             raise ValueError(f"rows for {name} lack the columns {sorted(lacking)}")
-        folder = self._fill_folder(name, lambda to: rows.write.parquet(to, partitionBy=partition_by))
+        folder = self._fill_folder(name, partial(rows.write.parquet, partitionBy=partition_by))
         return folder, self.store.spark.read.schema(rows.schema).parquet(folder)
+
+
+def _create_manifest(files: FileSystem, root: str, manifest: Manifest) -> bool:
+    path = f"{root}/_versions/{manifest.version:010d}.json"
+    return files.create_text(path, json.dumps(asdict(manifest), indent=1))
+
+
+def _scan(spark: SparkSession, folders: Sequence[str], columns: str) -> DataFrame:
+    return spark.read.schema(columns).parquet(*folders) if folders else no_rows(spark, columns)
+
+
+def _read_table(
+    spark: SparkSession, name: str, files: TableFiles, columns: Sequence[str] = ()
+) -> DataFrame:
+    table = TABLES[name]
+    rows = _scan(spark, files["folders"], table.columns)
+    columns = columns or rows.columns
+    if files["patches"]:
+        needed = list(dict.fromkeys([*table.key, *columns]))
+        patches = _scan(spark, files["patches"], f"{table.columns}, patch_no int")
+        newest = best_per_key(patches.select(*needed, "patch_no"), table.key, ["patch_no"])
+        untouched = merge.unknown(rows.select(*needed), patches, table.key)
+        rows = untouched.unionByName(newest.drop("patch_no"))
+    return rows.select(*columns)

@@ -29,7 +29,8 @@ def stream(
     recognized in ``counted_deposits``, of which a batch reads only the days that it touches.
     """
     count = partial(_count_deposits, allowed_delay_hours=allowed_delay_hours)
-    return runner.commit_batches(runner.arrivals(store, inbox, "doi_issns"), store, "deposits", count)
+    rows = runner.arrivals(store, inbox, "doi_issns")
+    return runner.commit_batches(rows, store, "deposits", count)
 
 
 def _count_deposits(change: Change, rows: DataFrame, allowed_delay_hours: int) -> None:
@@ -63,4 +64,4 @@ def stream_daily_deposits(spark: SparkSession, location: str) -> DataFrame:
     """The on-time deposits per journal and UTC day, once all DOI rows have arrived."""
     store = TableStore.for_trial(spark, location)
     runner.replay(store.read("doi_issns"), F.unix_seconds("loaded_at"), partial(stream, store))
-    return store.read("daily_deposits")
+    return store.reopened().read("daily_deposits")

@@ -32,8 +32,8 @@ def apply_overrides(store: TableStore) -> None:
 
 def _upsert_lines(change: Change, lines: DataFrame) -> None:
     store = change.store
-    faulty = registry.parse_lines(lines).where(F.col("status").isin(registry.MALFORMED, registry.NULL_KEY))
-    change.append("registry_stream_quarantine", faulty)
+    is_faulty = F.col("status").isin(registry.MALFORMED, registry.NULL_KEY)
+    change.append("registry_stream_quarantine", registry.parse_lines(lines).where(is_faulty))
 
     precedence = ["last_feed_date", "issn_l"]
     listed = registry.listings(lines).withColumnRenamed("feed_date", "last_feed_date")
@@ -52,4 +52,4 @@ def stream_issn_map_upserts(spark: SparkSession, location: str) -> DataFrame:
     store = TableStore.for_trial(spark, location)
     apply_overrides(store)
     runner.replay(store.read("registry_lines"), F.unix_date("feed_date"), partial(stream, store))
-    return store.read("issn_map")
+    return store.reopened().read("issn_map")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from masthead.operators import merge
-from masthead.operators.grouping import sorted_members, union_all
+from masthead.operators.frames import union_all
+from masthead.operators.grouping import sorted_members
 from masthead.operators.skew import lookup
 from masthead.plans import members
 from masthead.scratch import materialize
@@ -32,14 +33,14 @@ def _earliest_uses(uses: DataFrame) -> DataFrame:
 
 def _create_journals(change: Change, uses: DataFrame) -> None:
     store, key = change.store, ["issn_l"]
-    created = store.read("created_journals")
-    others = merge.unknown(store.read("journals", "issn_l"), created, key)
+    others = merge.unknown(store.keys("journals"), store.keys("created_journals"), key)
     arrived = materialize(_earliest_uses(lookup(uses, others, key, "left_anti")))
     if arrived.isEmpty():
         return
 
     touched = arrived.select("issn_l").distinct()
-    earlier = merge.known(created, touched, key).withColumn("issn", F.explode("issns"))
+    created = merge.known(store.read("created_journals"), touched, key)
+    earlier = created.withColumn("issn", F.explode("issns"))
     from_use = (
         _earliest_uses(union_all([arrived, earlier]))
         .groupBy("issn_l")
@@ -61,4 +62,4 @@ def stream_journal_members(spark: SparkSession, location: str) -> DataFrame:
     """The journals that were created once all DOI rows have arrived."""
     store = TableStore.for_trial(spark, location)
     runner.replay(store.read("doi_issns"), F.unix_seconds("loaded_at"), partial(stream, store))
-    return store.read("created_journals")
+    return store.reopened().read("created_journals")

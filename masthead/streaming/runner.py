@@ -31,9 +31,9 @@ def commit_batches(
     mark = f"stream {name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.reload()
-        if store.mark(mark) != str(batch_id):
-            with store.change() as change:
+        current = store.reopened()
+        if current.mark(mark) != str(batch_id):
+            with current.change() as change:
                 apply(change, batch)
                 change.set_mark(mark, str(batch_id))
 

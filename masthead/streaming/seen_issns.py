@@ -26,4 +26,4 @@ def stream_seen_issns(spark: SparkSession, location: str) -> DataFrame:
     """The log of new ISSNs after all DOI rows have arrived."""
     store = TableStore.for_trial(spark, location)
     runner.replay(store.read("doi_issns"), F.unix_seconds("loaded_at"), partial(stream, store))
-    return store.read("new_issn_log")
+    return store.reopened().read("new_issn_log")

@@ -32,7 +32,8 @@ def _update_journals(change: Change, responses: DataFrame) -> None:
         .where(F.isnull("applied") | (recency > F.col("applied")))
         .drop("applied")
     )
-    news = change.upsert("applied_responses", merge.known(newer, store.read("journals", "issn_l"), ["issn_l"]))
+    about_journals = merge.known(newer, store.keys("journals"), ["issn_l"])
+    news = change.upsert("applied_responses", about_journals)
 
     touched = merge.known(store.read("journals"), news, ["issn_l"])
     updated = titles.resolve_names(metadata.set_payloads(touched, news), store.read("manual_props"))
@@ -43,6 +44,7 @@ def stream_journal_titles(spark: SparkSession, location: str) -> DataFrame:
     """The title and publisher of each journal that a response reached, once all have arrived."""
     store = TableStore.for_trial(spark, location)
     runner.replay(store.read("metadata_responses"), F.col("response_id"), partial(stream, store))
-    journals = store.read("journals", "issn_l", "title", "publisher")
-    reached = merge.known(journals, store.read("applied_responses", "issn_l"), ["issn_l"])
+    final = store.reopened()
+    journals = final.read("journals", "issn_l", "title", "publisher")
+    reached = merge.known(journals, final.keys("applied_responses"), ["issn_l"])
     return reached.withColumn("is_test", titles.is_test_publisher(F.col("publisher")))

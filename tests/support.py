@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,12 +37,32 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows as tuples in a fixed order."""
     selected = result.select(*columns) if columns else result
     return sorted(map(tuple, selected.collect()), key=repr)
 
 
+def plan_of(result: DataFrame) -> str:
+    """A DataFrame's formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(statement: str, location: str) -> pa.Table:
     """Run SQL in DuckDB over the tables at ``location``."""
     with duckdb.connect() as connection:
@@ -52,6 +74,12 @@ def run_sql(statement: str, location: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(statement: str, location: str) -> list[tuple]:
+    """The rows of ``run_sql``, in the order of ``rows_of``."""
+    columns = run_sql(statement, location).columns
+    return sorted(zip(*(column.to_pylist() for column in columns)), key=repr)
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Check that two tables have the same columns, types and rows, in any row order."""
     assert _column_types(actual) == _column_types(expected), (actual.schema, expected.schema)
