@@ -285,8 +285,8 @@ def _stage_api_documents(store: TableStore, args: Namespace) -> None:
 @command("accumulate-seen", option("--issns", "CSV of ISSNs, in place of doi_issns"))
 def _accumulate_seen(store: TableStore, args: Namespace) -> None:
     """Add the ISSNs now on DOIs to the set of all ISSNs ever seen."""
-    columns = TABLES["seen_issns"].columns
-    dois.accumulate_seen(store, read_csv(store.spark, args.issns, columns) if args.issns else None)
+    feed = dois.read_seen_feed(store.spark, args.issns) if args.issns else None
+    dois.accumulate_seen(store, feed)
 
 
 @command("relink-dois")
@@ -366,6 +366,14 @@ def _locate(store: TableStore, args: Namespace) -> list[Outcome]:
     return []
 
 
+@command("list-superseded")
+def _list_superseded(store: TableStore, args: Namespace) -> list[Outcome]:
+    """Print the folders that the newest version no longer uses. Nothing is removed."""
+    for folder in store.superseded_folders():
+        print(folder)
+    return []
+
+
 @command(
     "show",
     option("name", "one of: %(choices)s", choices=[*QUERIES, *TABLES], metavar="name"),

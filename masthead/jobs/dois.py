@@ -6,25 +6,37 @@ from pyspark.sql import functions as F
 from masthead.operators import guards, merge
 from masthead.plans import dois, issn_map
 from masthead.schemas import TABLES
-from masthead.sources.csv_files import handed_over
+from masthead.sources.csv_files import handed_over, read_csv
 from masthead.store import TableStore
 
+_SEEN_COLUMNS = TABLES["seen_issns"].columns
+
 
 def accumulate_seen(store: TableStore, feed: DataFrame | None = None) -> DataFrame:
     """Append unseen ISSNs to ``seen_issns`` and return them. Nothing is ever removed.
 
-    ``feed`` holds the ISSNs now on DOIs, as loaded from a warehouse's export. Without it, they
+    ``feed`` holds the ISSNs now on DOIs, as ``read_seen_feed`` loads them. Without it, they
     are exported from ``doi_issns``.
     """
     if feed is None:
         found = store.read("doi_issns", "issn").dropna().distinct()
-        with handed_over(found, TABLES["seen_issns"].columns) as loaded:
+        with handed_over(found, _SEEN_COLUMNS) as loaded:
             return accumulate_seen(store, loaded)
     guards.require_unique_key(feed, ["issn"])
     with store.change() as change:
         return change.append("seen_issns", merge.unknown(feed, store.read("seen_issns"), ["issn"]))
 
 
+def read_seen_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Load a warehouse's CSV export of ISSNs.
+
+    In a file of one column a null is a blank line, which Spark's CSV reader skips. Those are put
+    back, so that the feed is refused for them.
+    """
+    blank_lines = spark.read.text(path).where(F.col("value") == "")
+    return read_csv(spark, path, _SEEN_COLUMNS).union(blank_lines.select(F.lit(None)))
+
+
 def relink(store: TableStore) -> DataFrame:
     """Rewrite ``doi_issns`` with the ISSN-Ls that the map and the overrides give now."""
     links = issn_map.with_overrides(store.read("issn_map"), store.read("manual_map"))

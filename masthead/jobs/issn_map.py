@@ -23,6 +23,10 @@ EXPORT, MIRROR = "issn_map_csv", "issn_map_mirror"
 def refresh(store: TableStore, lines: DataFrame, floor: int = REGISTRY_FLOOR) -> DataFrame:
     """Load the newest snapshot in ``lines``, apply the overrides, and mirror the new map.
 
+    ``lines`` is the ``registry_lines`` table, or what ``masthead.sources.registry_files`` reads
+    from tab-separated files or ZIP archives. The snapshot is refused if it has fewer lines than
+    ``floor``, a malformed line, or a null or repeated ISSN.
+
     The map, its CSV export and the mirror table loaded from that export appear together.
     """
     with store.change() as change:

@@ -164,6 +164,13 @@ def full_journal_refresh(spark: SparkSession, location: str) -> DataFrame:
     return members.master_list(store.read("journals"))
 
 
+def preview_refresh_changes(spark: SparkSession, location: str) -> DataFrame:
+    """The journals that a whole refresh would add, remove or change, with old and new values."""
+    stored = members.master_list(TableStore(spark, location).read("journals"))
+    compared = merge.compare(stored, full_journal_refresh(spark, location), ["issn_l"])
+    return compared.where(F.col("outcome") != merge.SAME)
+
+
 def refresh_from_all_sources(spark: SparkSession, location: str) -> DataFrame:
     """The master list after the refresh and both syncs, with the job that set each list."""
     store = TableStore.for_trial(spark, location)

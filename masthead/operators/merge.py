@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from masthead.functions.choice import first_label
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
+ADDED, REMOVED, SAME, CHANGED = "added", "removed", "same", "changed"
 
 
 def known(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -24,6 +25,15 @@ def unknown(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     return _filter_by_key(rows, other, key, "left_anti")
 
 
+def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``stored`` lacks, in a single shuffle."""
+    both = rows.withColumn("_stored", F.lit(False)).unionByName(
+        stored.withColumn("_stored", F.lit(True))
+    )
+    distinct = both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored"))
+    return distinct.where(~F.col("_stored")).drop("_stored")
+
+
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert new keys, replace the rows of matched keys and keep the rest."""
     return unknown(target, source, key).unionByName(source)
@@ -65,19 +75,16 @@ def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     values = [column for column in new.columns if column not in key]
     before = old.select(*key, F.struct(*values).alias("before"))
     after = new.select(*key, F.struct(*values).alias("after"))
-    outcome = first_label(
-        {
-            "added": F.isnull("before"),
-            "removed": F.isnull("after"),
-            "same": F.equal_null("before", "after"),
-        },
-        otherwise="changed",
-    )
+    outcomes = {
+        ADDED: F.isnull("before"),
+        REMOVED: F.isnull("after"),
+        SAME: F.equal_null("before", "after"),
+    }
     return after.join(before, list(key), "full").select(
         *key,
         "after.*",
         *(F.col("before")[column].alias(f"old_{column}") for column in values),
-        outcome.alias("outcome"),
+        first_label(outcomes, CHANGED).alias("outcome"),
     )
 
 

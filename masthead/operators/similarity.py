@@ -23,6 +23,9 @@ HASHES_PER_BAND = 8
 # Buckets with more texts than this are split before any pair is formed.
 CROWDED_BUCKET = 64
 
+# Keeps floating-point error from excluding a share that is exactly on a bound.
+_SLACK = 1e-9
+
 _SKETCH = "struct<size: int, bits_low: bigint, bits_high: bigint, buckets: array<bigint>>"
 
 
@@ -96,9 +99,10 @@ def _split_crowded(
     """Replace each crowded bucket with one for each of the rarest grams of its texts.
 
     A text of n grams shares at least ``threshold * n`` with a partner. So the rarest gram that
-    they share is among the ``n - threshold * n + 1`` rarest of each, and they meet under it.
+    they share is among the ``n - threshold * n + 1`` rarest of each, and they meet under it. The
+    smaller of the two shares even more of its grams, so only its very rarest ``lead`` a pair.
     """
-    crowded = members.where("crowded")
+    crowded, members = members.where("crowded"), members.withColumn("leads", F.lit(True))
     if crowded.isEmpty():
         return members
     affected = texts.join(crowded.select("id").distinct(), "id", "left_semi")
@@ -109,10 +113,11 @@ def _split_crowded(
         lookup(gram_rows, frequencies, ["gram"], "inner")
         .withColumn("share_left", (F.col("size") - rarer) / F.col("size"))
         .where(F.col("share_left") >= threshold)
-        .select("id", "gram")
+        .withColumn("leads", F.col("share_left") >= 2 * threshold / (1 + threshold) - _SLACK)
+        .select("id", "gram", "leads")
     )
     split = crowded.join(rare, "id").withColumn("bucket", F.xxhash64("bucket", "gram"))
-    return members.where(~F.col("crowded")).unionByName(split.drop("gram"))
+    return members.where(~F.col("crowded")).unionByName(materialize(split.drop("gram")))
 
 
 def _candidates(members: DataFrame, threshold: float) -> DataFrame:
@@ -127,10 +132,12 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     )
     apart = F.greatest(bits_apart, F.abs(size_a - size_b))
     at_best = (size_a + size_b - apart) / (size_a + size_b + apart)
+    a_is_smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("a.id") < F.col("b.id")))
     return (
-        members.alias("a")
+        members.where("leads")
+        .alias("a")
         .join(members.alias("b"), "bucket")
-        .where((F.col("a.id") < F.col("b.id")) & (at_best >= threshold))
+        .where(a_is_smaller & (at_best >= threshold))
         .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
         .distinct()
     )

@@ -77,19 +77,24 @@ def is_test_publisher(publisher: Column) -> Column:
     return publisher.rlike(TEST_PUBLISHER).eqNullSafe(True)
 
 
+def curated_names(manual_props: DataFrame) -> DataFrame:
+    """One ``title`` and ``publisher`` per journal. Where curators gave several, the greatest."""
+    return manual_props.groupBy("issn_l").agg(
+        F.max("title").alias("title"), F.max("publisher").alias("publisher")
+    )
+
+
 def resolve_names(journals: DataFrame, manual_props: DataFrame) -> DataFrame:
     """Replace every journal's ``title`` and ``publisher`` with the best value on offer.
 
-    Curators' values come first and are taken as they are; where they gave several, the greatest
-    counts. Crossref comes next and then, for titles, the registry, both cleaned. The empty string
-    is a value. What was stored before is not a source.
+    Curators' values come first and are taken as they are. Crossref comes next and then, for
+    titles, the registry, both cleaned. The empty string is a value. What was stored before is not
+    a source.
 
     Adds ``title_from`` and ``publisher_from``, and ``payload_problems``, which lists what made
     a payload unreadable.
     """
-    manual = manual_props.groupBy("issn_l").agg(
-        F.max("title").alias("manual_title"), F.max("publisher").alias("manual_publisher")
-    )
+    manual = curated_names(manual_props).toDF("issn_l", "manual_title", "manual_publisher")
     sources = {"title": ("manual", "crossref", "registry"), "publisher": ("manual", "crossref")}
     columns, offers = {}, []
     for field, ranked in sources.items():

@@ -33,6 +33,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 TRIALS: tuple[Query, ...] = (
     refresh.full_journal_refresh,
+    refresh.preview_refresh_changes,
     refresh.refresh_from_all_sources,
     issn_map.refresh_issn_map,
     issn_map.replay_registry_snapshots,
@@ -89,6 +90,7 @@ REPORTS: tuple[Query, ...] = (
     payloads.metadata_fetch_worklist,
     names.clean_stored_names,
     names.trace_title_sources,
+    names.audit_manual_names,
     names.list_purged_journals,
     names.publisher_history,
     names.duplicate_journal_titles,

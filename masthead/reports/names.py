@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from masthead.functions import json_values, text
 from masthead.functions.choice import first_label
+from masthead.operators import merge
 from masthead.operators.frames import keep_where
 from masthead.operators.runs import value_runs
 from masthead.operators.similarity import similar_pairs
@@ -50,6 +51,28 @@ def trace_title_sources(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def audit_manual_names(spark: SparkSession, location: str) -> DataFrame:
+    """What each curated title or publisher still does against the journal's payloads."""
+    store = TableStore(spark, location)
+    manual_props, fields = store.read("manual_props"), ["title", "publisher"]
+    curated = titles.curated_names(manual_props)
+    journals = merge.known(store.read("journals"), curated, ["issn_l"])
+    offered = titles.resolve_names(journals, manual_props.limit(0)).withColumn("known", F.lit(True))
+    effects = {
+        "no_journal": F.isnull("known"),
+        "fills": F.isnull("payload_value"),
+        "redundant": F.col("manual_value") == F.col("payload_value"),
+    }
+    manual_values = curated.unpivot("issn_l", fields, "field_name", "manual_value")
+    payload_values = offered.unpivot(["issn_l", "known"], fields, "field_name", "payload_value")
+    return (
+        manual_values.where(F.isnotnull("manual_value"))
+        .join(payload_values, ["issn_l", "field_name"], "left")
+        .withColumn("effect", first_label(effects, "overrides"))
+        .drop("known")
+    )
+
+
 def list_purged_journals(spark: SparkSession, location: str) -> DataFrame:
     """The test journals that a title run deletes, and whether DOIs would bring them back."""
     store = TableStore(spark, location)

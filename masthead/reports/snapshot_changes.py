@@ -15,8 +15,9 @@ def preview_feed_upsert(spark: SparkSession, location: str) -> DataFrame:
     """The ISSNs that the snapshot adds, relinks or no longer lists."""
     store = TableStore(spark, location)
     feed = registry.newest_feed(store.read("registry_lines"))
-    changes = merge.compare(store.read("issn_map"), feed, ["issn"]).where("outcome != 'same'")
-    actions = {"added": "insert", "removed": "unlisted", "changed": "update"}
+    compared = merge.compare(store.read("issn_map"), feed, ["issn"])
+    changes = compared.where(F.col("outcome") != merge.SAME)
+    actions = {merge.ADDED: "insert", merge.REMOVED: "unlisted", merge.CHANGED: "update"}
     overrides = store.read("manual_map", "issn").withColumn("override", F.lit(True))
     return (
         changes.replace(actions, subset=["outcome"])
@@ -62,11 +63,13 @@ def detect_splits_and_merges(spark: SparkSession, location: str) -> DataFrame:
         .groupBy("old_issn_l", "new_issn_l")
         .agg(F.count("*").alias("issn_count"))
     )
+    # Each row counts the flows of one ISSN-L on one side, and is null on the other side.
+    fans = flows.groupingSets([["old_issn_l"], ["new_issn_l"]], "old_issn_l", "new_issn_l").count()
+    forks = materialize(fans.where(F.col("count") > 1))
     moves = flows.where(F.col("old_issn_l") != F.col("new_issn_l"))
-    for side, has_several_flows in (("old_issn_l", "divides"), ("new_issn_l", "gathers")):
-        fan = flows.groupBy(side).agg((F.count("*") > 1).alias(has_several_flows))
-        moves = lookup(moves, fan, [side])
-    divides, gathers = F.col("divides"), F.col("gathers")
+    for side, count in (("old_issn_l", "outflows"), ("new_issn_l", "inflows")):
+        moves = lookup(moves, forks.select(side, F.col("count").alias(count)).dropna(), [side])
+    divides, gathers = F.isnotnull("outflows"), F.isnotnull("inflows")
     kinds = {"reshuffle": divides & gathers, "split": divides, "merge": gathers}
     kind = first_label(kinds, otherwise="rename")
     return moves.select("old_issn_l", "new_issn_l", "issn_count", kind.alias("kind"))

@@ -31,6 +31,11 @@ class FileSystem:
         matches = self._system.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def matches(self, pattern: str) -> list[str]:
+        """All paths that match a glob pattern, sorted."""
+        found = self._system.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in found]
+
     def read_text(self, path: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

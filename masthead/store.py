@@ -42,6 +42,8 @@ log = logging.getLogger(__name__)
 # A table is rewritten whole once more upserts than this have piled up on top of it.
 MAX_PATCHES = 16
 
+_INPUT_SUFFIX = ".parquet"
+
 
 class TableFiles(TypedDict):
     """Folders whose rows add up to a table, and later folders that replace rows by key."""
@@ -186,6 +188,21 @@ class TableStore:
         changed = {name: theirs[name] for name in names if theirs.get(name) != original.get(name)}
         self._commit(changed, marks, expected=original)
 
+    def superseded_folders(self) -> list[str]:
+        """The store's own folders that only earlier versions use.
+
+        They are left in place, for an operator to expire once no reader of those versions remains.
+        """
+        paths = self._files.matches(f"{self.root}/_versions/*.json")
+        versions = [json.loads(self._files.read_text(path))["tables"].values() for path in paths]
+        used = [
+            {folder for files in tables for folder in files["folders"] + files["patches"]}
+            for tables in versions
+        ]
+        unused = set().union(*used[:-1]).difference(*used[-1:])
+        own = (folder for folder in unused if folder.startswith(f"{self.root}/"))
+        return sorted(folder for folder in own if not folder.endswith(_INPUT_SUFFIX))
+
     def _commit(
         self,
         tables: Mapping[str, TableFiles],
@@ -214,7 +231,7 @@ class TableStore:
         return Manifest(**{**fields, "inputs": self._inputs or fields["inputs"]})
 
     def _input_path(self, name: str) -> str:
-        return f"{self.manifest.inputs}/{name}.parquet"
+        return f"{self.manifest.inputs}/{name}{_INPUT_SUFFIX}"
 
 
 class Change:

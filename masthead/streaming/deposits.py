@@ -15,7 +15,6 @@ from masthead.streaming import runner
 ALLOWED_DELAY_HOURS = 168
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
-_DEPOSIT = ["issn_l", "doi", "deposited_at"]
 _JOURNAL_DAY = ["issn_l", "deposit_date"]
 
 
@@ -46,9 +45,9 @@ def _count_deposits(change: Change, rows: DataFrame, allowed_delay_hours: int) -
     is_touched = F.col("deposit_date").between(first_day, last_day)
 
     mapped = with_mapped_issn_l(on_time.drop("loaded_at"), store.read("issn_map"))
-    deposits = mapped.select(*_DEPOSIT, "deposit_date").distinct()
     counted = store.read("counted_deposits").where(is_touched)
-    new = change.append("counted_deposits", merge.unknown(deposits, counted, _DEPOSIT))
+    uncounted = merge.unseen_rows(mapped.select(*counted.columns), counted)
+    new = change.append("counted_deposits", uncounted)
 
     so_far = store.read("daily_deposits").where(is_touched).withColumn("is_new", F.lit(False))
     additions = new.select(*_JOURNAL_DAY, F.lit(1).alias("deposits"), F.lit(True).alias("is_new"))

@@ -18,7 +18,7 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
 
 
 def _add_unseen(change: Change, issns: DataFrame) -> None:
-    unseen = merge.unknown(issns.distinct(), change.store.read("seen_issns"), ["issn"])
+    unseen = merge.unseen_rows(issns, change.store.read("seen_issns"))
     change.append("new_issn_log", change.append("seen_issns", unseen))
 
 

@@ -55,7 +55,7 @@ JOURNALS = [
     ("L6", ["z"], "οδοσ", '"', '{"message": {"title": "cut', registry("L6", {"mainTitle": None})),
     ("", [ASTRAL], "\x00", " ", crossref(title="T") + " x", json.dumps(ODD_GRAPH)),
     ("issn_l", ['q"'], "İz", "\\N", "[]", registry("issn_l", {"mainTitle": True, "name": 3})),
-    ("P1", ["p"], "i̇z", None, crossref(publisher="crossref\t test"), '{"@graph": null}'),
+    ("P1", ["p"], "i\u0307z", None, crossref(publisher="crossref\t test"), '{"@graph": null}'),
     ("P2", ["p"], None, None, crossref(publisher="Crossref Test", title=None), "{'a': 1}"),
     ("P3", None, "-", "\xa0P\xa0", "", registry("P3", {"mainTitle": []}, {"mainTitle": [None]})),
 ]
@@ -175,5 +175,5 @@ AWKWARD_TABLES = {
     "db_catalog": DB_CATALOG,
     "api_pages": API_PAGES,
     "db_catalog_map": [("a", "L1", -7), ("b", "L1", 11), ("alone", None, 10), ("old", None, None)],
-    "api_catalog_map": [("a", "L1", "10"), ("b", "L2", "10"), ("solo", None, None), ("old", "", "")],
+    "api_catalog_map": [("a", "L1", "10"), ("b", "L2", "10"), ("solo",), ("old", "", "")],
 }

@@ -13,7 +13,13 @@ from masthead.sources.web import WebClient
 from tests.builders import day, page_body, record
 from tests.support import frame, rows_of
 
-CLAIMS = [(10, "L1", ["a", "b"]), (9, "L2", ["b", "c"]), (1, "L0", ["c"]), (4, "L4", []), (5, None, None)]
+CLAIMS = [
+    (10, "L1", ["a", "b"]),
+    (9, "L2", ["b", "c"]),
+    (1, "L0", ["c"]),
+    (4, "L4", []),
+    (5, None, None),
+]
 JOURNALS = [("L0", ["c"], "T0"), ("L1", ["x"], "T1")]
 SYNCED = [("L0", ["c"], "T0"), ("L1", ["a"], "T1"), ("L2", ["b", "c"], None)]
 
@@ -32,7 +38,8 @@ def store(store_with):
 
 def test_database_sync_takes_each_maximum_separately(spark, store):
     db_catalog.sync(store, db_catalog.stored_live_journals(store), floor=5)
-    assert rows_of(store.read("db_catalog_map")) == [("a", "L1", 10), ("b", "L2", 10), ("c", "L2", 9)]
+    expected = [("a", "L1", 10), ("b", "L2", 10), ("c", "L2", 9)]
+    assert rows_of(store.read("db_catalog_map")) == expected
     assert rows_of(store.read("journals"), "issn_l", "issns", "title") == SYNCED
     assert rows_of(store.read("db_catalog_issues")) == [(5, "null_issn_l"), (5, "unreadable_list")]
     statistics = named_tables.column_statistics(spark, "db_catalog_map")
@@ -85,7 +92,8 @@ def test_staging_keeps_earlier_crawls_and_splits_long_listings(spark, store, mon
     monkeypatch.setattr(api_catalog, "PAGES_PER_DOCUMENT", 2)
     api_catalog.stage_documents(store, store.read("api_pages"))
     later = [(1, day(2), n, 1, 200, page_body(3, [record(n, "L", ["i"])])) for n in (1, 2, 3)]
-    api_catalog.stage_documents(store, store.read("api_pages").union(frame(spark, "api_pages", later)))
+    both_crawls = store.read("api_pages").union(frame(spark, "api_pages", later))
+    api_catalog.stage_documents(store, both_crawls)
 
     counts = store.read("api_catalog_staging").groupBy("crawl_date").count()
     assert rows_of(counts) == [(day(1), 5), (day(2), 3)]

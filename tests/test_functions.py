@@ -36,7 +36,7 @@ def is_standard_json(candidate):
 def damaged_documents():
     """Every truncation of a document, and the document with random pieces swapped in."""
     document = '{"a": [1, -2.50e3, "x\\n\\u00e9", null], "b": {"c": true}, "d": 0.5}'
-    pieces = [*'{}[]",:\\ \t\n\'0-.e', "", "NaN", "/**/", "null", "\x00", "﻿"]
+    pieces = [*'{}[]",:\\ \t\n\'0-.e', "", "NaN", "/**/", "null", "\x00", "\ufeff"]
     generator = random.Random(1)
     yield from (document[:end] for end in range(len(document) + 1))
     yield from (document + piece for piece in pieces)
@@ -54,8 +54,11 @@ def test_parse_accepts_exactly_standard_json(spark, prepare):
 
 def test_the_last_of_repeated_fields_counts(spark):
     documents = ['{"a": {"b": 1}, "a": {"b": 2, "b": 3}}', '{"a": {"b": 1}, "a": null}']
-    found = evaluate(spark, lambda v: json_values.text_at(json_values.parse(v), "a", "b"), documents)
-    assert found == ["3", None]
+
+    def inner_field(value):
+        return json_values.text_at(json_values.parse(value), "a", "b")
+
+    assert evaluate(spark, inner_field, documents) == ["3", None]
 
 
 def test_numbers_can_keep_their_spelling(spark):
@@ -123,7 +126,7 @@ def test_title_keys(spark):
     expected = {
         ' "The  TIDE," (Online) ': "the tide online",
         "ΟΔΟΣ οδος": "οδοσ οδοσ",
-        "Größe_2²": "größe 2²",
+        "Gro\u0308ße_2²": "gro\u0308ße 2²",
         "...": "",
     }
     assert evaluate(spark, text.title_key, expected) == list(expected.values())
@@ -135,7 +138,7 @@ def test_grams_count_code_points(spark):
 
 
 def test_accents_are_stripped_in_both_unicode_forms(spark):
-    assert evaluate(spark, text.strip_accents, ["études", "études"]) == ["etudes"] * 2
+    assert evaluate(spark, text.strip_accents, ["études", "e\u0301tudes"]) == ["etudes"] * 2
 
 
 def test_each_issn_has_one_valid_check_character(spark):

@@ -67,7 +67,10 @@ def test_the_purge_goes_by_the_resolved_publisher(store_with):
         "none": None,
     }
     store = store_with(
-        journals=[(k, ["a"], None, "crossref test", crossref(publisher=p)) for k, p in publishers.items()],
+        journals=[
+            (issn_l, ["a"], None, "crossref test", crossref(publisher=publisher))
+            for issn_l, publisher in publishers.items()
+        ],
         manual_props=[("rescued", None, "Harbor Press"), ("condemned", None, "crossref test")],
     )
     journals.resolve_titles(store)
@@ -103,7 +106,7 @@ def test_fetched_records_become_payloads(store_with, tmp_path):
 
     payloads = dict(rows_of(store.read("journals"), "issn_l", "api_raw_crossref"))
     assert payloads == {"L1": fresh, "L2": stored, "L3": None}
-    ids = [response_id for (response_id,) in rows_of(store.read("metadata_responses", "response_id"))]
+    ids = [row.response_id for row in store.read("metadata_responses").collect()]
     assert len(set(ids)) == len(ids) == 4
     assert min(ids) == 41
 
@@ -118,6 +121,14 @@ def test_seen_issns_only_grow(spark, store_with):
     assert rows_of(store.reopened().read("seen_issns")) == [("a",), ("b",), ("c",)]
 
 
+def test_a_blank_line_in_an_export_of_issns_is_a_null(spark, store_with, tmp_path):
+    (tmp_path / "issns.csv").write_text('issn\na\n\n""\n')
+    feed = dois.read_seen_feed(spark, str(tmp_path / "issns.csv"))
+    assert rows_of(feed) == [("",), ("a",), (None,)]
+    with pytest.raises(LoadRefused):
+        dois.accumulate_seen(store_with(), feed)
+
+
 def test_relinking_twice_changes_nothing_more(store_with):
     store = store_with(doi_issns=[("10.1/a", "a", "old", at(0), at(1))], issn_map=[("a", None)])
     assert rows_of(dois.relink(store), "issn_l", "changed") == [(None, True)]

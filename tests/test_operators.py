@@ -138,10 +138,10 @@ def test_components_match_a_merging_of_sets(spark, broadcast_limit):
 def test_runs_are_joined_up_across_blocks(spark):
     generator = random.Random(5)
     values = {
-        "hot": [value for _ in range(40) for value in generator.choice("ab") * generator.randint(1, 30)],
-        "steady": ["a"] * 400,
-        "restless": list("ab" * 100),
-        "single": ["a"],
+        "hot": "".join(generator.choice("ab") * generator.randint(1, 30) for _ in range(40)),
+        "steady": "a" * 400,
+        "restless": "ab" * 100,
+        "single": "a",
     }
     rows = [(key, value, n // 3, n) for key in values for n, value in enumerate(values[key])]
     expected = []

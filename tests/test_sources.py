@@ -1,4 +1,4 @@
-"""Round trips through files, archives, a database and web addresses. No server is started."""
+"""Reading and writing files, archives, a database and web addresses. No server is started."""
 
 import itertools
 import uuid
@@ -20,7 +20,7 @@ from tests.support import frame, plan_of, rows_of, session_settings
 
 TRICKY_TEXTS = [
     *("", " ", " x ", "a,b", 'x"y', '"', '""', "a\nb", "a\rb", "a\r\nb", "\r", "\n", "\t"),
-    *("a\\", '\\"', "\\N", "#c", "\x00", "﻿z", " ", "\x85", "a", "null", "\U00020bb7"),
+    *("a\\", '\\"', "\\N", "#c", "\x00", "\ufeffz", "\u2028", "\x85", "a", "null", "\U00020bb7"),
 ]
 MAPPING = "20250301.ISSN-to-ISSN-L.txt"
 
@@ -66,7 +66,7 @@ def write_archive(path: Path, members: dict[str, str | bytes]) -> None:
 
 
 def test_only_the_mapping_member_of_an_archive_is_read(spark, tmp_path):
-    lines = ["é \x85", "", *map(str, range(45_000))]
+    lines = ["é\u2028\x85", "", *map(str, range(45_000))]
     write_archive(tmp_path / "a.zip", {MAPPING: "\r\n".join(lines), "other.txt": "x\ty\n"})
     read = registry_files.read_archives(spark, str(tmp_path)).orderBy("line_no")
     expected = [(line_no, day(1), text) for line_no, text in enumerate(lines, start=1)]

@@ -85,6 +85,16 @@ def test_a_trial_leaves_its_origin_alone(spark, store):
     assert rows_of(store.reopened().read("seen_issns")) == [("published",)]
 
 
+def test_only_replaced_folders_of_the_store_itself_are_superseded(spark, store):
+    assert store.superseded_folders() == []
+    with store.change() as change:
+        change.append("seen_issns", seen(spark, "added"))
+        change.replace("new_issn_log", seen(spark, "kept"))
+    _, appended = store.files("seen_issns")["folders"]
+    store.compact("seen_issns")
+    assert store.superseded_folders() == [appended]
+
+
 def test_rows_must_fit_the_declared_columns(spark, store):
     with pytest.raises(ValueError, match="lack the columns"):
         store.publish("seen_issns", spark.range(1).toDF("issn"))

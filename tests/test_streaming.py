@@ -90,7 +90,8 @@ def test_a_batch_delivered_again_after_a_crash_counts_once(
     store_with, tmp_path, monkeypatch, after_commit
 ):
     store, inbox, commit = store_with(), tmp_path / "inbox", TableStore._commit
-    deliver(inbox, "doi_issns", [("10.1/a", "a", None, at(0), at(1)), ("10.1/b", "a", None, None, at(1))])
+    rows = [("10.1/a", "a", None, at(0), at(1)), ("10.1/b", "a", None, None, at(1))]
+    deliver(inbox, "doi_issns", rows)
 
     def crash(*args, **kwargs):
         if after_commit:
