@@ -1,4 +1,4 @@
-"""The command line: one command per job, plus ``stream`` and ``show``.
+"""Run the jobs, streams and reports that keep a master list of journals current.
 
 Every job prints its outcome as a line of JSON. The exit status is 0 on success, 3 if a feed was
 refused, and 1 for any other expected failure.

@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 FIELDS = "map<string, variant>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end-5d0c1b7e"
+
+# Spark decodes a variant's strings in the JVM's default charset. The mark's last letter reveals
+# one other than UTF-8, which would otherwise garble every accent without a word.
+_END_MARK = "end-5d0c1b7e-é"
+_WRONG_CHARSET = "JSON needs JVMs that default to UTF-8: start them with -Dfile.encoding=UTF-8"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,37}+)(?![\d.eE])"
@@ -29,7 +33,9 @@ def parse(text: Column) -> Column:
     marked = F.from_json(wrapped, "array<variant>", _STANDARD_JSON)
 
     def unwrap(pair: Column) -> Column:
-        return F.when(text_at(F.get(pair, 1)) == _END_MARK, F.get(pair, 0))
+        mark = text_at(F.get(pair, 1))
+        garbled = F.when(mark.startswith(_END_MARK[:-1]), F.raise_error(_WRONG_CHARSET))
+        return F.when(mark == _END_MARK, F.get(pair, 0)).otherwise(garbled)
 
     # Passing through a one-element array lets both uses share a single parse.
     return F.get(F.transform(F.array(marked), unwrap), 0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from masthead.errors import LoadRefused
 from masthead.functions import json_values
-from masthead.jobs.outcome import report
+from masthead.jobs.outcome import report, report_issues
 from masthead.operators import guards, merge
 from masthead.operators.frames import no_rows
 from masthead.plans import api_pages, catalogs, members
@@ -51,7 +51,7 @@ def sync(store: TableStore, records: DataFrame, floor: int = RECORDS_FLOOR) -> D
     issues = catalogs.record_issues(records, "listing_id", "page_no", "record_no", "catalog_id")
     with store.change() as change:
         rebuilt = change.replace(MAP, _build_map(records))
-        change.replace("api_catalog_issues", issues)
+        report_issues(change, "api_catalog_issues", issues)
         return change.replace("journals", catalogs.set_lists(store.read("journals"), rebuilt))
 
 
@@ -89,7 +89,7 @@ def _merge_pages(pages: DataFrame) -> DataFrame:
     lines = api_pages.first_answers(pages).select(
         *api_pages.LISTING,
         F.floor((F.col("page_no") - 1) / PAGES_PER_DOCUMENT).alias("volume"),
-        F.explode(F.transform(results, lambda record: F.to_json(record))).alias("line"),
+        F.explode_outer(F.transform(results, lambda record: F.to_json(record))).alias("line"),
     )
     records = F.array_join(F.collect_list("line"), ",\n")
     document = F.concat(F.lit('{"journals": [\n'), records, F.lit("\n]}")).alias("document")

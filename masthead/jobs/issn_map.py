@@ -95,18 +95,23 @@ def _write_mirror(change: Change, refreshed: DataFrame) -> None:
     change.replace(MIRROR, read_csv(change.store.spark, export, TABLES[MIRROR].columns))
 
 
-def refresh_issn_map(spark: SparkSession, location: str) -> DataFrame:
-    """The map after the newest snapshot and the overrides, with the origin of each link."""
-    store = TableStore.for_trial(spark, location)
+def refresh_or_keep(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Try ``refresh`` with a trial's floor, and return the map as it is afterwards either way."""
     stored = store.read("issn_map")
     try:
-        refreshed = refresh(store, store.read("registry_lines"), guards.half_of(stored))
+        refreshed = refresh(store, lines, guards.half_of(stored))
     except LoadRefused as refusal:
         report("refresh_issn_map", refusal)
         refreshed = stored.withColumn("origin", F.lit(issn_map.STORED))
     return refreshed.select("issn", "issn_l", "origin")
 
 
+def refresh_issn_map(spark: SparkSession, location: str) -> DataFrame:
+    """The map after the newest snapshot and the overrides, with the origin of each link."""
+    store = TableStore.for_trial(spark, location)
+    return refresh_or_keep(store, store.read("registry_lines"))
+
+
 def replay_registry_snapshots(spark: SparkSession, location: str) -> DataFrame:
     """The map after every waiting snapshot, with the last date each ISSN was listed."""
     store = TableStore.for_trial(spark, location)

@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masthead.jobs.outcome import report_issues
 from masthead.operators import merge
 from masthead.plans import members, metadata, titles
 from masthead.sources.csv_files import handed_over
@@ -45,7 +46,7 @@ def write_titled_journals(change: Change, journals: DataFrame) -> DataFrame:
     kept = merge.delete_where(named, titles.is_test_publisher(F.col("publisher")))
     written = change.replace("journals", kept)
     problems = written.select("issn_l", F.explode("payload_problems").alias("problem"))
-    change.replace("payload_issues", problems)
+    report_issues(change, "payload_issues", problems)
     return written
 
 

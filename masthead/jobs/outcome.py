@@ -1,9 +1,12 @@
-"""How a job ended, for callers that carry on after a refusal."""
+"""Telling operators how a job ended and what it had to pass over."""
 
 import logging
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from masthead.errors import LoadRefused
+from masthead.store import Change
 
 log = logging.getLogger(__name__)
 
@@ -23,3 +26,10 @@ def report(job: str, refusal: LoadRefused | str | None = None) -> Outcome:
         return Outcome(job, str(refusal))
     log.info("%s finished", job)
     return Outcome(job)
+
+
+def report_issues(change: Change, table: str, issues: DataFrame) -> None:
+    """Write the rows that a job could not use to ``table``, and warn if there are any."""
+    count = change.replace(table, issues).count()
+    if count:
+        log.warning("%d issues found; they are listed in %s", count, table)

@@ -35,6 +35,15 @@ class Floors:
     db_claims: int = db_catalog.CLAIMS_FLOOR
     api_records: int = api_catalog.RECORDS_FLOOR
 
+    @classmethod
+    def relative_to(cls, store: TableStore) -> "Floors":
+        """For each feed, half the size of the map that it last filled."""
+        return cls(
+            registry_lines=guards.half_of(store.read("issn_map")),
+            db_claims=guards.half_of(store.read(db_catalog.MAP)),
+            api_records=guards.half_of(store.read(api_catalog.MAP)),
+        )
+
 
 def new_run_id() -> str:
     """An id that no earlier run has."""
@@ -174,7 +183,6 @@ def preview_refresh_changes(spark: SparkSession, location: str) -> DataFrame:
 def refresh_from_all_sources(spark: SparkSession, location: str) -> DataFrame:
     """The master list after the refresh and both syncs, with the job that set each list."""
     store = TableStore.for_trial(spark, location)
-    maps = ("issn_map", db_catalog.MAP, api_catalog.MAP)
-    floors = Floors(*(guards.half_of(store.read(name)) for name in maps))
+    floors = Floors.relative_to(store)
     traced, _ = refresh_everything(store, store.read("registry_lines"), new_run_id(), floors=floors)
     return members.master_list(traced, "list_from")

@@ -1,21 +1,16 @@
 """Sort raw input into rows that can be loaded and rows set aside with a reason."""
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masthead.functions import json_values
+from masthead.jobs.outcome import report_issues
 from masthead.operators.frames import keep_where, union_all
 from masthead.plans import registry, titles
 from masthead.sources import registry_files
 from masthead.sources.web import HTTP_OK
 from masthead.store import TableStore
 
-log = logging.getLogger(__name__)
-
-QUARANTINED_LINE = ("file_name", "line_no", "feed_date", "line_text", "status")
-
 
 def stage_lines(store: TableStore, lines: DataFrame) -> DataFrame:
     """Stage the good registry lines by date and quarantine the rest. Returns all with a status."""
@@ -34,10 +29,9 @@ def unpack_archives(store: TableStore, path: str) -> DataFrame:
     Keys are not judged here. Malformed lines go to ``registry_quarantine``.
     """
     parsed = registry.parse_lines(registry_files.read_archives(store.spark, path))
-    malformed = parsed.where(F.col("status") == registry.MALFORMED).select(*QUARANTINED_LINE)
-    count = store.publish("registry_quarantine", malformed).count()
-    if count:
-        log.warning("%d malformed lines under %s are in registry_quarantine", count, path)
+    malformed = parsed.where(F.col("status") == registry.MALFORMED)
+    with store.change() as change:
+        report_issues(change, "registry_quarantine", malformed)
     well_formed = parsed.where(F.col("status").isin(registry.OK, registry.NULL_KEY))
     return well_formed.select("feed_date", "issn", "issn_l")
 

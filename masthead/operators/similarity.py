@@ -51,14 +51,14 @@ def similar_pairs(texts: DataFrame, column: str, gram_length: int, threshold: fl
     pairs = materialize(_candidates(members, threshold))
 
     for side in ("a", "b"):
-        named = texts.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(side))
+        named = texts.select("id", "text", "size").toDF(f"id_{side}", side, f"size_{side}")
         pairs = lookup(pairs, named, [f"id_{side}"], "inner")
     grams_a, grams_b = grams(F.col("a"), gram_length), grams(F.col("b"), gram_length)
-    shared, either = F.array_intersect(grams_a, grams_b), F.array_union(grams_a, grams_b)
+    shared = F.array_size(F.array_intersect(grams_a, grams_b))
     measured = pairs.select(
         F.least("a", "b").alias("text_a"),
         F.greatest("a", "b").alias("text_b"),
-        (F.array_size(shared) / F.array_size(either)).alias("similarity"),
+        (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("similarity"),
     )
     return keep_where(measured, F.col("similarity") >= threshold)
 

@@ -1,5 +1,6 @@
-"""Quick estimates from summaries of fixed size, without shuffling the rows."""
+"""Quick answers from summaries of fixed size, without shuffling the rows."""
 
+import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,20 +14,34 @@ ISSN_SOURCES = ("issn_map", "db_catalog_map", "api_catalog_map", "seen_issns", "
 # A theta sketch keeps 2^15 hashes, for a standard error of 0.6%.
 THETA_PRECISION = 15
 
+# The tasks' sketches are merged in this many groups first, so that no task receives them all.
+MERGE_GROUPS = 256
+
+# The count-min sketch has this many rows, each with this many counters per possible heavy value.
+COUNTER_ROWS = 2
+COUNTERS_PER_HEAVY_VALUE = 16
+
 
 def approx_source_overlap(spark: SparkSession, location: str) -> DataFrame:
     """For each two sources, their estimated numbers of ISSNs: each, together and in common."""
     store = TableStore(spark, location)
-    # Sketches skip the empty string, but not its hash.
-    sketch = F.theta_sketch_agg(F.xxhash64("issn"), THETA_PRECISION)
-    sketches = union_all(
-        store.read(source).where(F.isnotnull("issn")).agg(sketch.alias(source))
+    issns = union_all(
+        store.read(source, "issn").dropna().withColumn("source", F.lit(source))
         for source in ISSN_SOURCES
     )
-    side_by_side = sketches.agg(*(F.max(source).alias(source) for source in ISSN_SOURCES))
+    partial_sketches = (
+        issns.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("source", "merge_group")
+        # Sketches skip the empty string, but not its hash.
+        .agg(F.theta_sketch_agg(F.xxhash64("issn"), THETA_PRECISION).alias("sketch"))
+    )
+
+    def merged(source: str) -> Column:
+        own = F.when(F.col("source") == source, F.col("sketch"))
+        return F.theta_union_agg(own, THETA_PRECISION).alias(source)
 
-    def size(of: Column | str) -> Column:
-        return F.theta_sketch_estimate(of).cast("bigint")
+    def size(sketch: Column | str) -> Column:
+        return F.theta_sketch_estimate(sketch).cast("bigint")
 
     pairs = [
         F.struct(
@@ -39,23 +54,31 @@ def approx_source_overlap(spark: SparkSession, location: str) -> DataFrame:
         )
         for a, b in combinations(sorted(ISSN_SOURCES), 2)
     ]
-    return side_by_side.select(F.inline(F.array(*pairs)))
+    return partial_sketches.agg(*map(merged, ISSN_SOURCES)).select(F.inline(F.array(*pairs)))
 
 
 def approx_heavy_issns(spark: SparkSession, location: str, share: float = 0.001) -> DataFrame:
     """The ISSN values that are on more than ``share`` of all DOI rows.
 
-    A first pass keeps ``1 / share`` counters per task and cannot miss such a value. A second
-    counts only those suspects, which clears the false ones and makes the counts exact.
+    A first pass fills a count-min sketch, whose size depends only on ``share``. It cannot miss a
+    heavy value, as all of that value's counters are heavy too. A second pass counts only such
+    suspects, which clears the false ones and makes the counts exact.
     """
-    issns = TableStore(spark, location).read("doi_issns", "issn").where(F.isnotnull("issn"))
-    hashed = issns.withColumn("issn_hash", F.xxhash64("issn"))
-    (suspects,) = hashed.freqItems(["issn_hash"], share).first()
-    suspect = F.when(F.col("issn_hash").isin(suspects), F.col("issn")).alias("issn")
-    counts = hashed.groupBy(suspect).agg(F.count("*").alias("approx_rows"))
-    summary = counts.agg(
-        F.collect_list(F.struct("issn", "approx_rows")).alias("counts"),
-        F.sum("approx_rows").alias("total_rows"),
-    )
-    is_heavy = F.isnotnull("issn") & (F.col("approx_rows") > F.col("total_rows") * share)
-    return summary.select(F.inline("counts"), "total_rows").where(is_heavy)
+    issns = TableStore(spark, location).read("doi_issns", "issn").dropna()
+    total_rows = issns.count()
+    is_heavy = F.col("count") > total_rows * share
+
+    width = math.ceil(COUNTERS_PER_HEAVY_VALUE / share)
+    counters = [
+        F.pmod(F.xxhash64(F.lit(row), "issn"), F.lit(width)) + row * width
+        for row in range(COUNTER_ROWS)
+    ]
+    sketch = issns.select(F.explode(F.array(*counters)).alias("counter")).groupBy("counter").count()
+    # Fewer than 1 / share counters of a row can be heavy.
+    heavy_counters = [row.counter for row in sketch.where(is_heavy).collect()]
+
+    suspects = issns
+    for counter in counters:
+        suspects = suspects.where(counter.isin(heavy_counters))
+    heavy = suspects.groupBy("issn").count().where(is_heavy).toDF("issn", "approx_rows")
+    return heavy.withColumn("total_rows", F.lit(total_rows).cast("bigint"))

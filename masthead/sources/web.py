@@ -26,6 +26,9 @@ DEFAULT_RETRIES = 5
 # Statuses that are worth another try. None stands for a timeout or a broken connection.
 TRANSIENT_STATUSES = frozenset({None, 408, 429, 500, 502, 503, 504})
 
+# About this many requests make up one connection's part of a wave.
+REQUESTS_PER_TASK = 50_000
+
 _REQUESTS_PER_BATCH = 256
 _ANSWER_COLUMNS = "attempt int, fetched_at timestamp, http_status int, body string"
 _ANSWER_SCHEMA = pa.schema(
@@ -97,7 +100,8 @@ def fetch(requests: DataFrame, client: WebClient) -> DataFrame:
     """Request every row's ``url``, giving one row per attempt.
 
     Each has the request's columns plus ``attempt``, ``fetched_at``, ``http_status`` and ``body``.
-    The answers are stored at once, because asking again could give different ones.
+    The answers are stored at once, because asking again could give different ones. Many requests
+    are sent in waves, so that a lost executor has only a bounded number to repeat.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +109,14 @@ def fetch(requests: DataFrame, client: WebClient) -> DataFrame:
             for start in range(0, batch.num_rows, _REQUESTS_PER_BATCH):
                 yield _answer(batch.slice(start, _REQUESTS_PER_BATCH), client)
 
-    spread = requests.repartition(client.connections, "url")
-    return materialize(spread.mapInArrow(send, f"{requests.schema.toDDL()}, {_ANSWER_COLUMNS}"))
+    waves = requests.count() // (client.connections * REQUESTS_PER_TASK) + 1
+
+    def fetch_wave(wave_no: int) -> DataFrame:
+        wave = requests.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == wave_no)
+        spread = wave.repartition(client.connections, "url")
+        return materialize(spread.mapInArrow(send, f"{requests.schema.toDDL()}, {_ANSWER_COLUMNS}"))
+
+    return union_all(map(fetch_wave, range(waves)))
 
 
 def _answer(requests: pa.RecordBatch, client: WebClient) -> pa.RecordBatch:

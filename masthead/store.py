@@ -97,8 +97,11 @@ class TableStore:
 
     @classmethod
     def for_trial(cls, spark: SparkSession, location: str) -> TableStore:
-        """Open a scratch branch of the tables at ``location``, so a job runs without effect."""
-        return cls(spark, location, name_prefix="trial_").branch()
+        """Open a scratch branch of the tables at ``location``, so a job runs without effect.
+
+        What the job registers in Spark's catalog gets a name of its own, starting with ``trial_``.
+        """
+        return cls(spark, location, name_prefix=f"trial_{uuid.uuid4().hex[:8]}_").branch()
 
     def reopened(self) -> TableStore:
         """A separate view of this store, at its newest version."""

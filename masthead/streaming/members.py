@@ -27,22 +27,19 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
     return runner.commit_batches(uses, store, "members", _create_journals)
 
 
-def _earliest_uses(uses: DataFrame) -> DataFrame:
-    return uses.groupBy("issn_l", "issn").agg(F.min("first_loaded_at").alias("first_loaded_at"))
-
-
 def _create_journals(change: Change, uses: DataFrame) -> None:
     store, key = change.store, ["issn_l"]
     others = merge.unknown(store.keys("journals"), store.keys("created_journals"), key)
-    arrived = materialize(_earliest_uses(lookup(uses, others, key, "left_anti")))
-    if arrived.isEmpty():
+    touched = materialize(merge.unseen_rows(uses.select("issn_l"), others))
+    if touched.isEmpty():
         return
 
-    touched = arrived.select("issn_l").distinct()
     created = merge.known(store.read("created_journals"), touched, key)
-    earlier = created.withColumn("issn", F.explode("issns"))
+    earlier_uses = created.withColumn("issn", F.explode("issns"))
     from_use = (
-        _earliest_uses(union_all([arrived, earlier]))
+        union_all([lookup(uses, touched, key, "left_semi"), earlier_uses])
+        .groupBy("issn_l", "issn")
+        .agg(F.min("first_loaded_at").alias("first_loaded_at"))
         .groupBy("issn_l")
         .agg(
             sorted_members("issn").alias("issns"),
@@ -54,7 +51,7 @@ def _create_journals(change: Change, uses: DataFrame) -> None:
     from_map = members.member_lists(links).withColumn("list_from", F.lit(members.MAP))
     lists = change.upsert("created_journals", merge.update_from(from_use, from_map, key))
 
-    current = merge.known(store.read("journals"), lists, key)
+    current = merge.known(store.read("journals"), touched, key)
     change.upsert("journals", merge.upsert_columns(current, lists.select("issn_l", "issns"), key))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from masthead import LoadRefused
 from masthead.jobs import db_catalog
 from masthead.plans import catalogs
-from masthead.sources import named_tables, registry_files
+from masthead.sources import named_tables, registry_files, web
 from masthead.sources.csv_files import read_csv, write_csv
 from masthead.sources.jdbc import DatabaseTable, read_in_slices
 from masthead.sources.web import WebClient, fetch, url_from
@@ -159,6 +159,13 @@ def test_only_transient_failures_are_retried(statuses, tries):
     assert [attempt["http_status"] for attempt in client.attempts("url")] == statuses[:tries]
 
 
+def test_waves_send_every_request_once(spark, monkeypatch):
+    monkeypatch.setattr(web, "REQUESTS_PER_TASK", 200)
+    requests = spark.range(1000).select(F.col("id").cast("string").alias("url"))
+    answers = fetch(requests, WebClient(connections=2, get=lambda url: (200, url)))
+    assert rows_of(answers, "url", "body") == rows_of(requests, "url", "url")
+
+
 def test_fetching_records_every_attempt(spark, tmp_path):
     (tmp_path / "here.json").write_text('{"é": 1}', encoding="utf-8")
     urls = [(name, (tmp_path / f"{name}.json").as_uri()) for name in ("here", "gone")]
