@@ -30,7 +30,7 @@ from masthead.jobs import (
     staging,
     statistics,
 )
-from masthead.jobs.outcome import Outcome, report
+from masthead.jobs.outcome import Outcome, report_outcome
 from masthead.learning import claim_trust, publishers, title_links
 from masthead.queries import QUERIES
 from masthead.schemas import CORE_TABLES, TABLES
@@ -419,12 +419,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         store = TableStore(spark, args.store, args.inputs, name_prefix=args.name_prefix)
         outcomes = args.run(store, args)
     except LoadRefused as refusal:
-        outcomes = [report(args.command, refusal)]
+        outcomes = [report_outcome(args.command, refusal)]
     except (MastheadError, ValueError) as error:
         print(f"masthead: {error}", file=sys.stderr)
         return EXIT_FAILED
     if outcomes is None:
-        outcomes = [report(args.command)]
+        outcomes = [report_outcome(args.command)]
     for outcome in outcomes:
         print(json.dumps(asdict(outcome)))
     return EXIT_REFUSED if any(outcome.refusal for outcome in outcomes) else 0

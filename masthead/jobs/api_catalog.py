@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from masthead.errors import LoadRefused
 from masthead.functions import json_values
-from masthead.jobs.outcome import report, report_issues
+from masthead.jobs.outcome import report_issues, report_outcome
 from masthead.operators import guards, merge
 from masthead.operators.frames import no_rows
 from masthead.plans import api_pages, catalogs, members
@@ -106,7 +106,7 @@ def retrieve_api_catalog(spark: SparkSession, location: str) -> DataFrame:
     try:
         return retrieve(store, store.read("api_pages"))
     except LoadRefused as refusal:
-        report("retrieve_api_catalog", refusal)
+        report_outcome("retrieve_api_catalog", refusal)
         return no_rows(spark, api_pages.RECORD_COLUMNS)
 
 
@@ -123,7 +123,7 @@ def replace_api_catalog_map(spark: SparkSession, location: str) -> DataFrame:
     try:
         return replace_map(store, api_pages.newest_records(store.read("api_pages")))
     except LoadRefused as refusal:
-        report("replace_api_catalog_map", refusal)
+        report_outcome("replace_api_catalog_map", refusal)
         return merge.compare(store.read(MAP), store.read(MAP), ["issn"])
 
 
@@ -134,6 +134,6 @@ def sync_api_catalog(spark: SparkSession, location: str) -> DataFrame:
         records = retrieve(store, store.read("api_pages"))
         journals = sync(store, records, guards.half_of(store.read(MAP)))
     except LoadRefused as refusal:
-        report("sync_api_catalog", refusal)
+        report_outcome("sync_api_catalog", refusal)
         journals = store.read("journals").withColumn("action", F.lit(merge.KEPT))
     return members.master_list(journals, "action")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from masthead.errors import LoadRefused
 from masthead.jobs import db_catalog, refresh
-from masthead.jobs.outcome import report
+from masthead.jobs.outcome import report_outcome
 from masthead.operators import guards
 from masthead.operators.frames import union_all
 from masthead.plans import members
@@ -61,7 +61,7 @@ def recover_catalog_publish(spark: SparkSession, location: str) -> DataFrame:
         try:
             db_catalog.sync(target, db_catalog.stored_live_journals(target), floor)
         except LoadRefused as refusal:
-            report("recover_catalog_publish", refusal)
+            report_outcome("recover_catalog_publish", refusal)
 
     def look(moment: str) -> DataFrame:
         reader = TableStore(spark, store.root)

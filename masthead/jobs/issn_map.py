@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masthead.errors import LoadRefused
-from masthead.jobs.outcome import report
+from masthead.jobs.outcome import report_outcome
 from masthead.operators import guards
 from masthead.operators.frames import latest
 from masthead.plans import issn_map, registry
@@ -101,7 +101,7 @@ def refresh_or_keep(store: TableStore, lines: DataFrame) -> DataFrame:
     try:
         refreshed = refresh(store, lines, guards.half_of(stored))
     except LoadRefused as refusal:
-        report("refresh_issn_map", refusal)
+        report_outcome("refresh_issn_map", refusal)
         refreshed = stored.withColumn("origin", F.lit(issn_map.STORED))
     return refreshed.select("issn", "issn_l", "origin")
 

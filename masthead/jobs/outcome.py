@@ -19,7 +19,7 @@ class Outcome:
     refusal: str | None = None
 
 
-def report(job: str, refusal: LoadRefused | str | None = None) -> Outcome:
+def report_outcome(job: str, refusal: LoadRefused | str | None = None) -> Outcome:
     """Log how a job ended."""
     if refusal:
         log.warning("%s refused its feed: %s", job, refusal)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from masthead.errors import LoadRefused
 from masthead.jobs import api_catalog, db_catalog, issn_map, journals
-from masthead.jobs.outcome import Outcome, report
+from masthead.jobs.outcome import Outcome, report_outcome
 from masthead.operators import guards, merge
 from masthead.operators.frames import no_rows, union_all
 from masthead.operators.grouping import best_per_key
@@ -79,7 +79,7 @@ def refresh_journals(
         store.adopt(run, _PUBLISHED, marks={f"run {run_id}": _FINISHED})
     if not run.mark(_REFUSAL):
         store.expose(issn_map.MIRROR)
-    return report(REFRESH, run.mark(_REFUSAL))
+    return report_outcome(REFRESH, run.mark(_REFUSAL))
 
 
 def _open_run(store: TableStore, run_id: str) -> TableStore:
@@ -141,7 +141,7 @@ def refresh_everything(
         try:
             outcome, lists = _run_job(job, store, lines, run_id, floors)
         except LoadRefused as refusal:
-            outcomes.append(report(job, refusal))
+            outcomes.append(report_outcome(job, refusal))
             continue
         outcomes.append(outcome)
         lists_set.append(lists.withColumns({"turn": F.lit(turn), "list_from": F.lit(job)}))
@@ -160,9 +160,9 @@ def _run_job(
     if job == API_SYNC:
         records = api_catalog.retrieve(store, store.read("api_pages"))
         api_catalog.sync(store, records, floors.api_records)
-        return report(job), store.read(api_catalog.MAP, "issn_l")
+        return report_outcome(job), store.read(api_catalog.MAP, "issn_l")
     db_catalog.sync(store, db_catalog.stored_live_journals(store), floors.db_claims)
-    return report(job), store.read(db_catalog.MAP, "issn_l")
+    return report_outcome(job), store.read(db_catalog.MAP, "issn_l")
 
 
 def full_journal_refresh(spark: SparkSession, location: str) -> DataFrame:

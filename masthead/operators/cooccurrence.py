@@ -1,6 +1,6 @@
 """Values that occur in the same groups, where a single group may be very large."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masthead.operators.grouping import best_per_key
@@ -47,8 +47,7 @@ def _add_wide_votes(votes: DataFrame, items: DataFrame, partners: DataFrame) ->
     Items that are in the same wide groups get the same votes from them, so those are counted
     once per such profile. An item's winner either has narrow votes too, or is its profile's best.
     """
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in range(2)]
-    profiles = materialize(items.groupBy("item").agg(F.array(*digests).alias("profile")))
+    profiles = materialize(items.groupBy("item").agg(_set_digest("group").alias("profile")))
     delegates = profiles.groupBy("profile").agg(F.min("item").alias("item"))
     tallies = materialize(
         lookup(items, delegates, ["item"], "inner")
@@ -68,16 +67,23 @@ def _add_wide_votes(votes: DataFrame, items: DataFrame, partners: DataFrame) ->
 def shared_groups(memberships: DataFrame) -> DataFrame:
     """Count the groups that each two items have in common, given ``group`` and ``item`` rows.
 
-    Nearly all groups hold one item and are set aside after counting. The pairs formed from the
-    others are not candidates: each is a row of the result.
+    Nearly all groups hold one item and are set aside after counting. Groups with the same items
+    are counted together. The pairs formed from the rest are not candidates: each is in the result.
 
     Returns:
         ``item_a`` and ``item_b`` in ascending order, ``shared``, and the number of groups that
         each is in, ``groups_a`` and ``groups_b``.
     """
     distinct = materialize(memberships.select("group", "item").distinct())
-    sizes = distinct.groupBy("group").agg(F.count("*").alias("size"))
-    mixed = materialize(sizes.where(F.col("size") > 1))
+    profiles = distinct.groupBy("group").agg(
+        F.count("*").alias("size"), _set_digest("item").alias("profile")
+    )
+    mixed = materialize(
+        profiles.where(F.col("size") > 1)
+        .groupBy("profile", "size")
+        .agg(F.min("group").alias("group"), F.count("*").alias("copies"))
+        .drop("profile")
+    )
     members = materialize(lookup(distinct, mixed, ["group"], "inner"))
 
     # A wide group is dealt into blocks, and each two blocks meet in a task of their own.
@@ -87,17 +93,23 @@ def shared_groups(memberships: DataFrame) -> DataFrame:
         "item",
         F.pmod(F.xxhash64("item"), blocks).alias("own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+        "copies",
     )
-    left = dealt.toDF("group", "item_a", "block_a", "block_b")
-    right = dealt.toDF("group", "item_b", "block_b", "block_a")
+    left = dealt.toDF("group", "item_a", "block_a", "block_b", "copies")
+    right = dealt.drop("copies").toDF("group", "item_b", "block_b", "block_a")
     pairs = materialize(
         left.join(right, ["group", "block_a", "block_b"])
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("copies").alias("shared"))
     )
 
     totals = materialize(distinct.groupBy("item").count())
     for side in ("a", "b"):
         pairs = lookup(pairs, totals.toDF(f"item_{side}", f"groups_{side}"), [f"item_{side}"])
     return pairs.select("item_a", "item_b", "shared", "groups_a", "groups_b")
+
+
+def _set_digest(column: str) -> Column:
+    """Aggregate distinct values into 128 bits that identify their set, however large it is."""
+    return F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), column)) for seed in range(2)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from masthead.errors import LoadRefused
 from masthead.functions import json_values
-from masthead.jobs.outcome import report
+from masthead.jobs.outcome import report_outcome
 from masthead.jobs.refresh import Floors
 from masthead.operators import guards
 from masthead.operators.frames import latest, no_rows, union_all
@@ -60,7 +60,7 @@ def find_key_violations(spark: SparkSession, location: str) -> DataFrame:
     try:
         records = api_pages.newest_records(store.read("api_pages"))
     except LoadRefused as refusal:
-        report("find_key_violations", refusal)
+        report_outcome("find_key_violations", refusal)
         records = no_rows(spark, api_pages.RECORD_COLUMNS)
     datasets = {
         "manual_props": (store.read("manual_props"), "issn_l", ["title", "publisher"]),

@@ -57,6 +57,38 @@ def test_publishers_beat_always_naming_the_commonest(spark, sample):
     assert sum(answer == guess for answer, guess in held_out) >= commonest + 0.3 * len(held_out)
 
 
+def test_title_links_see_through_common_rewritings(spark, tables):
+    rewritings = [
+        str.upper,
+        "The {} (Online)".format,
+        lambda title: " ".join(f"{word[:5]}." for word in title.split() if len(word) > 3),
+        lambda title: title.replace("Études", "E\u0301tudes"),
+        lambda title: title.replace("Journal", "Jornal"),
+    ]
+    titles = {number: f"Journal of {number:05d}ology Études" for number in range(100)}
+    location = tables(
+        journals=[(f"L{number}", None, title) for number, title in titles.items()],
+        db_catalog=[
+            (number, f"L{number}", None, None, rewritings[number // 20](title))
+            for number, title in titles.items()
+        ],
+    )
+    links = title_links.learn_catalog_title_links(spark, location)
+    expected = {number: f"L{number}" for number in range(0, 100, 5)}
+    assert dict(rows_of(links, "journal_id", "predicted_issn_l")) == expected
+
+
+def test_a_publishers_own_prefix_outweighs_a_platforms(spark, tables):
+    owners = {"L2": "Big", "L3": "Big", "L4": "Small", "L5": "Tiny", "L6": None, "L7": ""}
+    prefixes = {"L2": "bp", "L3": "b", "L4": "sp", "L5": "p", "L6": "spp", "L7": "n"}
+    location = tables(
+        journals=[(issn_l, None, None, owner) for issn_l, owner in owners.items()],
+        doi_issns=[(f"10.{p}/x", None, issn_l) for issn_l in prefixes for p in prefixes[issn_l]],
+    )
+    proposed = publishers.learn_missing_publishers(spark, location)
+    assert rows_of(proposed, "issn_l", "predicted_publisher") == [("L6", "Small"), ("L7", "Big")]
+
+
 def test_held_out_answers_do_not_reach_the_predictions(spark, sample):
     altered = TableStore.for_trial(spark, sample)
     catalog, journals = altered.read("db_catalog"), altered.read("journals")
