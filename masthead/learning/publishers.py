@@ -1,8 +1,8 @@
 """Propose a journal's publisher from the prefixes of its DOIs.
 
 A prefix belongs to a publisher or to a hosting platform. The model holds, for each prefix, the
-publisher that uses it most and that publisher's share. A platform's prefix has a small share, and
-so carries little weight.
+publisher that uses it most and the odds that a journal on it is that publisher's. A platform's
+prefix has low odds, so even a few DOIs on a publisher's own prefix outweigh it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,14 @@ from masthead.scratch import materialize
 from masthead.store import TableStore
 
 MODEL_EXPORT = "publisher_model"
-MODEL_COLUMNS = "prefix string, publisher string, share double"
+MODEL_COLUMNS = "prefix string, publisher string, odds double"
 
 # Every journal uses this imagined prefix a little, so the commonest publisher is the fallback.
 # No real prefix contains a slash.
 ANY_PREFIX, ANY_PREFIX_WEIGHT = "/", 1e-4
 
 # Weights are added as decimals, whose sum does not depend on the order of rows.
-_WEIGHT = "decimal(18, 9)"
+_WEIGHT = "decimal(28, 9)"
 
 # Doubt about a prefix, measured in journals. It matters only where few journals use the prefix.
 _DOUBT = 0.1
@@ -47,20 +47,19 @@ def fit(labelled_usage: DataFrame) -> DataFrame:
         F.sum(F.col("weight").cast(_WEIGHT)).alias("support")
     )
     leader = F.max(F.struct("support", "publisher"))
-    share = leader["support"].cast("double") / (F.sum("support").cast("double") + _DOUBT)
-    return support.groupBy("prefix").agg(
-        leader["publisher"].alias("publisher"), share.alias("share")
-    )
+    in_favor, total = leader["support"].cast("double"), F.sum("support").cast("double")
+    odds = in_favor / (total - in_favor + _DOUBT)
+    return support.groupBy("prefix").agg(leader["publisher"].alias("publisher"), odds.alias("odds"))
 
 
 def predict(model: DataFrame, usage: DataFrame) -> DataFrame:
     """Each journal's ``predicted_publisher`` and ``score``, by a weighted vote of its prefixes."""
-    vote = (F.col("weight") * F.col("share")).cast(_WEIGHT)
-    score = F.least(F.coalesce(F.sum(vote).cast("double"), F.lit(0.0)), F.lit(1.0))
+    vote = (F.col("weight") * F.col("odds")).cast(_WEIGHT)
+    odds = F.coalesce(F.sum(vote).cast("double"), F.lit(0.0))
     tallies = (
         lookup(usage, model, ["prefix"])
         .groupBy("issn_l", F.col("publisher").alias("predicted_publisher"))
-        .agg(score.alias("score"))
+        .agg((odds / (1 + odds)).alias("score"))
     )
     return best_per_key(tallies, ["issn_l"], ["score"])
 

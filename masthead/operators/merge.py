@@ -34,6 +34,15 @@ def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return distinct.where(~F.col("_stored")).drop("_stored")
 
 
+def outranking(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], rank: Sequence[str]
+) -> DataFrame:
+    """The rows whose key is new, or whose ``rank`` columns are greater than the stored row's."""
+    to_beat = stored.select(*key, F.struct(*rank).alias("_to_beat"))
+    wins = F.isnull("_to_beat") | (F.struct(*rank) > F.col("_to_beat"))
+    return rows.join(to_beat, list(key), "left").where(wins).drop("_to_beat")
+
+
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert new keys, replace the rows of matched keys and keep the rest."""
     return unknown(target, source, key).unionByName(source)

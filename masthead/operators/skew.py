@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold most of the rows."""
+"""Joins for lopsided data: a few keys that hold most rows, or one side far smaller."""
 
 from collections.abc import Sequence
 
@@ -16,6 +16,16 @@ def fits_broadcast(table: DataFrame, parts: int = 1) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * parts
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop rows whose key is not in ``wanted``, if that is small enough to do it while scanning.
+
+    Otherwise the table is returned whole. Use it before a join that ignores such rows anyway, to
+    keep them out of its shuffle. ``wanted`` should be stored or materialized, for a true size.
+    """
+    keys = wanted.select(*key)
+    return table.join(keys, list(key), "left_semi") if fits_broadcast(keys) else table
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from masthead.functions.choice import differs
 from masthead.operators.grouping import best_per_key
-from masthead.operators.skew import fits_broadcast, lookup
+from masthead.operators.skew import lookup, narrowed
 from masthead.scratch import materialize
 
 
@@ -24,14 +24,9 @@ def doi_counts(doi_issns: DataFrame, key: str) -> DataFrame:
 
 
 def with_doi_count(rows: DataFrame, doi_issns: DataFrame, key: str) -> DataFrame:
-    """Add ``doi_count``, possibly 0, to rows that are stored or materialized.
-
-    If they are few, the DOI rows of all other keys are dropped before the shuffle.
-    """
-    wanted = rows.select(key)
-    if fits_broadcast(wanted):
-        doi_issns = doi_issns.join(wanted, key, "left_semi")
-    return rows.join(doi_counts(doi_issns, key), key, "left").fillna({"doi_count": 0})
+    """Add ``doi_count``, possibly 0, to rows that are stored or materialized."""
+    counts = doi_counts(narrowed(doi_issns, rows, [key]), key)
+    return rows.join(counts, key, "left").fillna({"doi_count": 0})
 
 
 def relink(doi_issns: DataFrame, links: DataFrame) -> DataFrame:

@@ -116,7 +116,9 @@ def _with_offers(journals: DataFrame) -> DataFrame:
     offers = {
         "crossref_title": clean_name(crossref_text(crossref, "title")),
         "crossref_publisher": clean_name(crossref_text(crossref, "publisher")),
-        "registry_title": clean_name(registry_title(own_labels(registry))),
         "payload_problems": all_labels(problems),
     }
-    return with_documents(journals).withColumns(offers).drop("crossref", "registry")
+    # Searching the graph is the costliest step, and most journals do not need it.
+    fallback = F.when(F.isnull("crossref_title"), clean_name(registry_title(own_labels(registry))))
+    offered = with_documents(journals).withColumns(offers).withColumn("registry_title", fallback)
+    return offered.drop("crossref", "registry")

@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import groupby
 from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from pyspark.sql.types import StructType
 from masthead import scratch
 from masthead.errors import ConcurrentChange, MastheadError, MissingTable
 from masthead.operators import merge
-from masthead.operators.frames import no_rows
+from masthead.operators.frames import no_rows, union_all
 from masthead.operators.grouping import best_per_key
 from masthead.schemas import DERIVED_TABLES, TABLES
 from masthead.session import configure
@@ -311,7 +312,11 @@ def _create_manifest(files: FileSystem, root: str, manifest: Manifest) -> bool:
 
 
 def _scan(spark: SparkSession, folders: Sequence[str], columns: str) -> DataFrame:
-    return spark.read.schema(columns).parquet(*folders) if folders else no_rows(spark, columns)
+    if not folders:
+        return no_rows(spark, columns)
+    # An input may be laid out in partition folders, which cannot share a scan with plain ones.
+    groups = groupby(folders, key=lambda folder: folder.endswith(_INPUT_SUFFIX))
+    return union_all(spark.read.schema(columns).parquet(*group) for _, group in groups)
 
 
 def _read_table(

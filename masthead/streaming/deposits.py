@@ -8,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from masthead.functions.dates import utc_date
 from masthead.operators import merge
+from masthead.operators.skew import narrowed
 from masthead.plans.dois import with_mapped_issn_l
+from masthead.scratch import materialize
 from masthead.store import Change, TableStore
 from masthead.streaming import runner
 
@@ -39,12 +41,15 @@ def _count_deposits(change: Change, rows: DataFrame, allowed_delay_hours: int) -
     change.append("late_deposits", merge.delete_where(rows, is_on_time))
 
     on_time = rows.where(is_on_time).withColumn("deposit_date", utc_date(F.col("deposited_at")))
-    first_day, last_day = on_time.agg(F.min("deposit_date"), F.max("deposit_date")).first()
+    span = F.min("deposit_date").alias("first"), F.max("deposit_date").alias("last")
+    issns = materialize(on_time.groupBy("issn").agg(*span))
+    first_day, last_day = issns.agg(F.min("first"), F.max("last")).first()
     if first_day is None:
         return
     is_touched = F.col("deposit_date").between(first_day, last_day)
 
-    mapped = with_mapped_issn_l(on_time.drop("loaded_at"), store.read("issn_map"))
+    links = narrowed(store.read("issn_map"), issns, ["issn"])
+    mapped = with_mapped_issn_l(on_time.drop("loaded_at"), links)
     counted = store.read("counted_deposits").where(is_touched)
     uncounted = merge.unseen_rows(mapped.select(*counted.columns), counted)
     new = change.append("counted_deposits", uncounted)

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from masthead.operators import merge
 from masthead.operators.grouping import best_per_key
+from masthead.operators.skew import narrowed
 from masthead.plans import registry
+from masthead.scratch import materialize
 from masthead.store import Change, TableStore
 from masthead.streaming import runner
 
@@ -35,16 +37,14 @@ def _upsert_lines(change: Change, lines: DataFrame) -> None:
     is_faulty = F.col("status").isin(registry.MALFORMED, registry.NULL_KEY)
     change.append("registry_stream_quarantine", registry.parse_lines(lines).where(is_faulty))
 
-    precedence = ["last_feed_date", "issn_l"]
+    key, precedence = ["issn"], ["last_feed_date", "issn_l"]
     listed = registry.listings(lines).withColumnRenamed("feed_date", "last_feed_date")
-    stored = store.read("issn_map").select("issn", F.struct(*precedence).alias("stored"))
-    newer = (
-        best_per_key(listed, ["issn"], precedence)
-        .join(stored, "issn", "left")
-        .where(F.isnull("stored") | (F.struct(*precedence) > F.col("stored")))
-        .drop("stored")
+    arrived = materialize(best_per_key(listed, key, precedence))
+    stored, overrides = (
+        narrowed(store.read(name), arrived, key) for name in ("issn_map", "manual_map")
     )
-    change.upsert("issn_map", merge.update_from(newer, store.read("manual_map"), ["issn"]))
+    newer = merge.outranking(arrived, stored, key, precedence)
+    change.upsert("issn_map", merge.update_from(newer, overrides, key))
 
 
 def stream_issn_map_upserts(spark: SparkSession, location: str) -> DataFrame:

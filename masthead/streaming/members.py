@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from masthead.operators import merge
 from masthead.operators.frames import union_all
 from masthead.operators.grouping import sorted_members
-from masthead.operators.skew import lookup
+from masthead.operators.skew import lookup, narrowed
 from masthead.plans import members
 from masthead.scratch import materialize
 from masthead.store import Change, TableStore
@@ -29,8 +29,11 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
 
 def _create_journals(change: Change, uses: DataFrame) -> None:
     store, key = change.store, ["issn_l"]
-    others = merge.unknown(store.keys("journals"), store.keys("created_journals"), key)
-    touched = materialize(merge.unseen_rows(uses.select("issn_l"), others))
+    used = materialize(uses.select("issn_l").distinct())
+    journals, own = (
+        narrowed(store.keys(name), used, key) for name in ("journals", "created_journals")
+    )
+    touched = materialize(merge.unknown(used, merge.unknown(journals, own, key), key))
     if touched.isEmpty():
         return
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from masthead.operators import merge
+from masthead.operators.skew import narrowed
+from masthead.scratch import materialize
 from masthead.store import Change, TableStore
 from masthead.streaming import runner
 
@@ -18,7 +20,9 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
 
 
 def _add_unseen(change: Change, issns: DataFrame) -> None:
-    unseen = merge.unseen_rows(issns, change.store.read("seen_issns"))
+    arrived = materialize(issns.distinct())
+    seen = narrowed(change.store.read("seen_issns"), arrived, ["issn"])
+    unseen = merge.unknown(arrived, seen, ["issn"])
     change.append("new_issn_log", change.append("seen_issns", unseen))
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from masthead.operators import merge
+from masthead.operators.skew import narrowed
 from masthead.plans import metadata, titles
+from masthead.scratch import materialize
 from masthead.store import Change, TableStore
 from masthead.streaming import runner
 
@@ -23,21 +25,16 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
 
 
 def _update_journals(change: Change, responses: DataFrame) -> None:
-    store, key = change.store, list(metadata.RESPONSE_KEY)
-    recency = F.struct(*metadata.RESPONSE_ORDER)
-    applied = store.read("applied_responses").select(*key, recency.alias("applied"))
-    newer = (
-        metadata.newest_responses(responses)
-        .join(applied, key, "left")
-        .where(F.isnull("applied") | (recency > F.col("applied")))
-        .drop("applied")
-    )
-    about_journals = merge.known(newer, store.keys("journals"), ["issn_l"])
+    store, key = change.store, ["issn_l"]
+    arrived = materialize(metadata.newest_responses(responses))
+    applied = narrowed(store.read("applied_responses"), arrived, key)
+    newer = merge.outranking(arrived, applied, metadata.RESPONSE_KEY, metadata.RESPONSE_ORDER)
+    about_journals = merge.known(newer, narrowed(store.keys("journals"), arrived, key), key)
     news = change.upsert("applied_responses", about_journals)
 
-    touched = merge.known(store.read("journals"), news, ["issn_l"])
-    updated = titles.resolve_names(metadata.set_payloads(touched, news), store.read("manual_props"))
-    change.upsert("journals", updated)
+    touched = metadata.set_payloads(merge.known(store.read("journals"), news, key), news)
+    manual_props = narrowed(store.read("manual_props"), news, key)
+    change.upsert("journals", titles.resolve_names(touched, manual_props))
 
 
 def stream_journal_titles(spark: SparkSession, location: str) -> DataFrame:

@@ -10,7 +10,7 @@ from masthead import store as store_module
 from masthead.jobs import maintenance
 from masthead.schemas import CORE_TABLES
 from masthead.sources.files import FileSystem
-from tests.builders import day
+from tests.builders import day, snapshot
 from tests.support import frame, rows_of
 
 
@@ -77,6 +77,14 @@ def test_upserts_replace_by_key_and_are_folded_in(spark, store, monkeypatch):
     assert len(store.files("daily_deposits")["patches"]) == 1
 
 
+def test_rows_can_be_appended_to_a_partitioned_input(spark, tmp_path):
+    first, second = (frame(spark, "registry_lines", snapshot(number)) for number in (1, 2))
+    first.write.parquet(str(tmp_path / "registry_lines.parquet"), partitionBy="feed_date")
+    store = TableStore(spark, str(tmp_path))
+    maintenance.load_table(store, "registry_lines", second, append=True)
+    assert rows_of(store.read("registry_lines", "feed_date")) == [(day(1),), (day(2),)]
+
+
 def test_a_trial_leaves_its_origin_alone(spark, store):
     store.publish("seen_issns", seen(spark, "published"))
     trial = TableStore.for_trial(spark, store.root)
