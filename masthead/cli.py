@@ -182,6 +182,12 @@ def _replay_snapshots(store: TableStore, args: Namespace) -> None:
     issn_map.replay(store, _registry_lines(store, args), args.min_lines)
 
 
+@command("apply-overrides")
+def _apply_overrides(store: TableStore, args: Namespace) -> None:
+    """Put the curators' links on the map without waiting for a snapshot."""
+    issn_map.apply_overrides(store)
+
+
 @command("write-map-history", *REGISTRY_FEED, MIN_LINES)
 def _write_map_history(store: TableStore, args: Namespace) -> None:
     """Work out when each ISSN had each ISSN-L."""

@@ -14,8 +14,8 @@ _PAIR = rf"\A{_FIELD}\t{_FIELD}\z"
 
 def is_pair(line: Column) -> Column:
     """Whether a line is exactly two well-formed fields. Only lines with quotes need the regex."""
-    tabs = F.octet_length(line) - F.octet_length(F.replace(line, F.lit("\t")))
-    return F.when(line.contains('"'), line.rlike(_PAIR)).otherwise(tabs == 1)
+    has_one_tab = line.contains("\t") & (F.substring_index(line, "\t", 2) == line)
+    return F.when(line.contains('"'), line.rlike(_PAIR)).otherwise(has_one_tab)
 
 
 def first_field(line: Column) -> Column:

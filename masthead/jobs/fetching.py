@@ -16,7 +16,7 @@ from masthead.store import TableStore
 # Asks the API catalog for one page of 100 records, with only the fields that are kept.
 PAGE_QUERY = "attrs=id,issn_l,issns&page={page_no}&per-page=100"
 
-# A listing's pages are requested this many at a time, so a failure is noticed early.
+# A listing's pages are requested this many at a time, so an absurd page count does no harm.
 PAGES_PER_WAVE = 10_000
 
 

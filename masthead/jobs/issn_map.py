@@ -9,6 +9,7 @@ from masthead.errors import LoadRefused
 from masthead.jobs.outcome import report_outcome
 from masthead.operators import guards
 from masthead.operators.frames import latest
+from masthead.operators.skew import narrowed
 from masthead.plans import issn_map, registry
 from masthead.schemas import TABLES
 from masthead.sources.csv_files import read_csv, write_csv
@@ -65,6 +66,14 @@ def replay(
                 _write_map(change, snapshots.where(F.col("feed_date").isin(accepted)))
 
 
+def apply_overrides(store: TableStore) -> None:
+    """Put the manual overrides on the map now, without waiting for a snapshot."""
+    manual_map = store.read("manual_map")
+    dates = narrowed(store.read("issn_map", "issn", "last_feed_date"), manual_map, ["issn"])
+    with store.change() as change:
+        change.upsert("issn_map", manual_map.join(dates, "issn", "left"))
+
+
 def write_history(store: TableStore, lines: DataFrame, floor: int = REGISTRY_FLOOR) -> DataFrame:
     """Publish ``issn_map_history``: when each ISSN had each ISSN-L in accepted snapshots."""
     accepted = registry.accepted_dates(registry.judge_snapshots(lines, floor))

@@ -63,11 +63,9 @@ def upsert_columns(
     return _assign(target, source, key, "full", action)
 
 
-def update_from(
-    target: DataFrame, source: DataFrame, key: Sequence[str], action: str | None = None
-) -> DataFrame:
-    """Like ``upsert_columns``, but source keys that the target lacks are ignored."""
-    return _assign(target, source, key, "left", action)
+def update_from(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Set the source's columns on matched rows, and ignore keys that the target lacks."""
+    return _assign(target, source, key, "left", action=None)
 
 
 def delete_where(target: DataFrame, condition: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from masthead.operators import merge
 from masthead.operators.grouping import sorted_members
+from masthead.operators.skew import lookup
 
 STORED, USED, MAP = "stored", "used", "map"
 
@@ -27,14 +28,16 @@ def set_members(journals: DataFrame, used: DataFrame, issn_map: DataFrame) -> Da
     the map does not know gets its used ISSNs, or else keeps its list. ``list_from`` and
     ``created`` say what happened. All other columns pass through a single shuffle unchanged.
     """
-    from_use = member_lists(used).withColumns({"list_from": F.lit(USED), "is_used": F.lit(True)})
-    from_map = member_lists(issn_map).withColumn("list_from", F.lit(MAP))
-    lists = merge.upsert_columns(from_use, from_map, ["issn_l"])
-
-    stored = journals.withColumns({"list_from": F.lit(STORED), "is_used": F.lit(False)})
-    merged = merge.upsert_columns(stored, lists, ["issn_l"], action="action")
-    merged = merged.withColumn("created", F.col("action") == merge.INSERTED)
-    return merged.where(~F.col("created") | F.col("is_used")).drop("is_used", "action")
+    key = ["issn_l"]
+    all_journals = journals.select(*key).union(used.select(*key)).distinct()
+    links = lookup(issn_map.select("issn", "issn_l"), all_journals, key, "left_semi")
+    from_use = member_lists(used).withColumn("list_from", F.lit(USED))
+    from_map = member_lists(links).withColumn("list_from", F.lit(MAP))
+    lists = merge.upsert_columns(from_use, from_map, key)
+
+    stored = journals.withColumn("list_from", F.lit(STORED))
+    merged = merge.upsert_columns(stored, lists, key, action="action")
+    return merged.withColumn("created", F.col("action") == merge.INSERTED).drop("action")
 
 
 def master_list(journals: DataFrame, *extra_columns: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 # Preferences only. Memory, parallelism and the shared folder are the cluster's to set.
 DEFAULT_SETTINGS = {
     "spark.app.name": "masthead",
-    "spark.executor.defaultJavaOptions": "-Dfile.encoding=UTF-8",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

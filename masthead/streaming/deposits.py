@@ -28,6 +28,7 @@ def stream(
     A row is late if it was loaded more than the allowed delay after its deposit. That depends on
     the row alone, whereas a watermark would let one misdated row push others out. Repeats are
     recognized in ``counted_deposits``, of which a batch reads only the days that it touches.
+    A deposit counts under the ISSN-L that the map gives when it arrives, and is not moved later.
     """
     count = partial(_count_deposits, allowed_delay_hours=allowed_delay_hours)
     rows = runner.arrivals(store, inbox, "doi_issns")

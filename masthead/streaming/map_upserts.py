@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from masthead.jobs.issn_map import apply_overrides
 from masthead.operators import merge
 from masthead.operators.grouping import best_per_key
 from masthead.operators.skew import narrowed
@@ -20,18 +21,12 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
 
     Snapshots are not judged whole. The newest listing of an ISSN wins, then the greatest ISSN-L,
     so a late file never undoes a newer one. Faulty lines go to ``registry_stream_quarantine``.
+    Overrides of ISSNs that do not arrive are left to ``apply_overrides``.
     """
     lines = runner.arrivals(store, inbox, "registry_lines")
     return runner.commit_batches(lines, store, "issn_map", _upsert_lines)
 
 
-def apply_overrides(store: TableStore) -> None:
-    """Put all manual overrides on the map. The stream does so only for ISSNs that arrive."""
-    dates = store.read("issn_map", "issn", "last_feed_date")
-    with store.change() as change:
-        change.upsert("issn_map", store.read("manual_map").join(dates, "issn", "left"))
-
-
 def _upsert_lines(change: Change, lines: DataFrame) -> None:
     store = change.store
     is_faulty = F.col("status").isin(registry.MALFORMED, registry.NULL_KEY)

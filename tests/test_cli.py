@@ -63,6 +63,7 @@ def test_showing_a_report_leaves_no_store_behind(masthead, awkward, tmp_path):
     [
         ("refresh-all --run-id x --order db api --min-claims 1 --min-records 1", "journals"),
         ("replay-snapshots --min-lines 5", "registry_snapshot_log"),
+        ("apply-overrides", "issn_map"),
         ("write-map-history --min-lines 5", "issn_map_history"),
         ("stage-lines", "registry_staging"),
         ("store-responses", "journals"),

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from masthead import TableStore
+from masthead.operators import merge
 from masthead.operators.frames import latest
 from masthead.plans import catalogs, dois, issn_map, metadata, registry, titles
 from masthead.reports import payloads
@@ -22,7 +23,8 @@ def steps(plan, name):
 
 
 def test_titles_take_one_scan_and_one_parse_per_payload(store):
-    plan = plan_of(titles.resolve_names(store.read("journals"), store.read("manual_props")))
+    named = titles.resolve_names(store.read("journals"), store.read("manual_props"))
+    plan = plan_of(merge.delete_where(named, titles.is_test_publisher(named.publisher)))
     assert plan.count("journals.parquet") == 1
     assert plan.count("from_json(") == 2
     assert steps(plan, "Exchange") == 2

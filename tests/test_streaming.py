@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from masthead import TableStore
+from masthead.jobs.issn_map import apply_overrides
 from masthead.schemas import CORE_TABLES
 from masthead.sqlspec import expand_sql
 from masthead.streaming import deposits, map_upserts, members, seen_issns, titles
@@ -56,7 +57,7 @@ def test_each_issn_is_announced_once(scrambled, check):
 
 
 def test_late_registry_lines_undo_nothing(scrambled, check):
-    store = scrambled(map_upserts, "registry_lines", map_upserts.apply_overrides)
+    store = scrambled(map_upserts, "registry_lines", apply_overrides)
     check(store.read("issn_map"), "FROM {{stream_issn_map_upserts}}")
 
 
