@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from masthead.errors import LoadRefused
 from masthead.operators.frames import union_all
 from masthead.plans import api_pages, metadata
 from masthead.scratch import materialize
@@ -62,11 +61,9 @@ def crawl_catalog(
         store: The tables.
         listings: One row per ``listing_id``.
         url: A listing's address, as a template that may contain ``{listing_id}``.
-        crawl_date: The date to file the crawl under. A second crawl for a date is refused.
+        crawl_date: The date to file the crawl under. It replaces an earlier crawl of that date.
         client: The connection and retry settings.
     """
-    if not store.read("api_pages").where(F.col("crawl_date") == crawl_date).isEmpty():
-        raise LoadRefused(f"there already is a crawl of {crawl_date}")
     page_url = url_from(f"{url}{'&' if '?' in url else '?'}{PAGE_QUERY}")
     wanted = listings.select(
         F.lit(crawl_date).alias("crawl_date"),
@@ -77,7 +74,10 @@ def crawl_catalog(
     while not waves or not wanted.isEmpty():
         waves.append(fetch(wanted.withColumn("url", page_url), client))
         wanted = materialize(_next_pages(waves[-1], client.retries))
+    stored, same_date = store.read("api_pages"), F.col("crawl_date") == crawl_date
     with store.change() as change:
+        if not stored.where(same_date).isEmpty():
+            change.replace("api_pages", stored.where(~same_date))
         return change.append("api_pages", union_all(waves).drop("url", "fetched_at"))
 
 

@@ -34,10 +34,12 @@ def write_csv(rows: DataFrame, folder: str, *, header: bool = True) -> None:
 def read_csv(spark: SparkSession, path: str, columns: str, *, header: bool = True) -> DataFrame:
     """Load CSV files, binding fields to the declared ``columns`` by position.
 
-    A header is skipped unread. A row that does not fit fails the load.
+    A header's names are ignored, but its line end shows whether the file uses LF or CRLF. A row
+    that does not fit fails the load.
     """
+    dialect = {**_DIALECT, "lineSep": None} if header else _DIALECT
     return spark.read.schema(columns).csv(
-        path, header=header, multiLine=True, nullValue=_UNUSED_TEXT, mode="FAILFAST", **_DIALECT
+        path, header=header, multiLine=True, nullValue=_UNUSED_TEXT, mode="FAILFAST", **dialect
     )
 
 

@@ -13,6 +13,8 @@ from masthead.store import Change, TableStore
 
 REPLAY_DELIVERIES = 4
 
+_MIN_ROWS_PER_FILE = 10_000
+
 
 def arrivals(store: TableStore, inbox: str, table: str) -> DataFrame:
     """Stream the Parquet files that appear under ``inbox``, with a table's declared schema."""
@@ -55,21 +57,28 @@ def replay(
         stream: Builds the stream, given the inbox that it should read.
         deliveries: The number of deliveries. Each one becomes a batch.
     """
-    spark = rows.sparkSession
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    delivery = F.width_bucket(arrival, F.lit(first or 0), F.lit((last or 0) + 1), deliveries)
-    with scratch.temporary_folder(spark, "replay") as folder:
-        files, waiting, inbox = FileSystem(spark, folder), f"{folder}/waiting", f"{folder}/inbox"
-        numbered = rows.withColumn("delivery", F.least(delivery, F.lit(deliveries)))
-        numbered.write.parquet(waiting, partitionBy="delivery")
+    with scratch.temporary_folder(rows.sparkSession, "replay") as folder:
+        files, inbox = FileSystem(rows.sparkSession, folder), f"{folder}/inbox"
         files.make_folder(inbox)
-        numbers = range(1, deliveries + 1)
-        for leg in (numbers[: deliveries // 2], numbers[deliveries // 2 :]):
+        packed = _pack_deliveries(rows, arrival, deliveries, f"{folder}/waiting")
+        waiting = list(enumerate(filter(files.exists, packed)))
+        midway = len(waiting) // 2
+        for leg in (waiting[:midway], waiting[midway:]):
             query = stream(inbox).start()
             try:
-                for number in leg:
-                    if files.exists(f"{waiting}/delivery={number}"):
-                        files.move(f"{waiting}/delivery={number}", f"{inbox}/{number}")
-                        query.processAllAvailable()
+                for number, delivery in leg:
+                    files.move(delivery, f"{inbox}/{number}")
+                    query.processAllAvailable()
             finally:
                 query.stop()
+
+
+def _pack_deliveries(rows: DataFrame, arrival: Column, deliveries: int, folder: str) -> list[str]:
+    """Write each delivery in enough files to occupy all cores. An empty one gets no folder."""
+    first, last, count = rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first()
+    bucket = F.width_bucket(arrival, F.lit(first or 0), F.lit((last or 0) + 1), deliveries)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = max(count // (deliveries * cores), _MIN_ROWS_PER_FILE)
+    writer = rows.withColumn("delivery", F.least(bucket, F.lit(deliveries))).write
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy="delivery")
+    return [f"{folder}/delivery={number}" for number in range(1, deliveries + 1)]

@@ -80,12 +80,12 @@ def test_a_crawl_follows_a_catalog_that_grows(spark, store):
         return 200, bodies[int(query["page"][0])]
 
     listings = frame(spark, "listing_id int", [(1,)])
-    crawl = (store, listings, "https://catalog.example/journals", day(2), WebClient(2, get=get))
-    fetching.crawl_catalog(*crawl)
+    # The date is that of the stored crawl, so this one also has to take its place.
+    url, client = "https://catalog.example/journals", WebClient(connections=2, get=get)
+    fetching.crawl_catalog(store, listings, url, day(1), client)
     records = api_catalog.retrieve(store, store.read("api_pages"))
     assert rows_of(records, "catalog_id") == [("1",), ("2",), ("3",), ("4",)]
-    with pytest.raises(LoadRefused, match="already is a crawl"):
-        fetching.crawl_catalog(*crawl)
+    assert store.read("api_pages").count() == 4
 
 
 def test_staging_keeps_earlier_crawls_and_splits_long_listings(spark, store, monkeypatch):

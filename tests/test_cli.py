@@ -42,6 +42,35 @@ def test_a_master_list_is_built_from_deliveries(spark, masthead, tables, tmp_pat
     assert rows_of(shown, "issns", "title", "publisher") == expected
 
 
+def test_feeds_can_come_as_plain_files(spark, masthead, tables, tmp_path):
+    (tmp_path / "latest.ISSN-to-ISSN-L.txt").write_text("ISSN\tISSN-L\na\tL1\nb\tL1\n")
+    (tmp_path / "used.csv").write_text("issn,issn_l\r\na,L1\r\n")
+    (tmp_path / "seen.csv").write_text("issn\r\na\r\n")
+    feed = ["--feed", tmp_path, "--feed-format", "tsv", "--feed-date", "2025-03-01"]
+    for arguments in (
+        ["--inputs", tables(), "refresh-map", *feed, "--min-lines", 3],
+        ["update-members", "--used", tmp_path / "used.csv"],
+        ["accumulate-seen", "--issns", tmp_path / "seen.csv"],
+    ):
+        assert masthead(*arguments)[0] == 0
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert rows_of(store.read("journals", "issn_l", "issns")) == [("L1", ["a", "b"])]
+    assert rows_of(store.read("seen_issns")) == [("a",)]
+
+
+def test_exports_can_be_located_and_old_ones_listed(masthead, awkward):
+    masthead("--inputs", awkward, "export-journals")
+    _, first = masthead("locate", "journals_csv")
+    masthead("export-journals")
+    assert masthead("locate", "journals_csv")[1] != first
+    assert masthead("list-superseded") == (0, first)
+
+
+def test_analyzed_tables_can_be_queried_by_name(spark, masthead, awkward):
+    assert masthead("--inputs", awkward, "--name-prefix", "my_", "analyze", "seen_issns")[0] == 0
+    assert spark.table("my_seen_issns").count() == 3
+
+
 def test_a_refusal_has_its_own_exit_status(masthead, awkward):
     status, printed = masthead("--inputs", awkward, "refresh-map")
     assert status == cli.EXIT_REFUSED

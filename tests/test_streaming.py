@@ -11,10 +11,10 @@ from masthead import TableStore
 from masthead.jobs.issn_map import apply_overrides
 from masthead.schemas import CORE_TABLES
 from masthead.sqlspec import expand_sql
-from masthead.streaming import deposits, map_upserts, members, seen_issns, titles
+from masthead.streaming import deposits, map_upserts, members, runner, seen_issns, titles
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.builders import at, day, snapshot
-from tests.support import arrow_table, assert_same_rows, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, frame, rows_of, run_sql
 
 
 def deliver(inbox: Path, table: str, rows) -> None:
@@ -79,6 +79,20 @@ def test_each_deposit_is_counted_once(scrambled, check):
     check(scrambled(deposits, "doi_issns").read("daily_deposits"), "FROM {{stream_daily_deposits}}")
 
 
+def test_a_replay_delivers_every_row_once_and_in_order(spark, store_with):
+    store, batches, starts = store_with(), [], []
+    responses = frame(spark, "metadata_responses", [(number,) for number in (7, 0, 1, 2, 6)])
+
+    def stream(inbox):
+        starts.append(len(batches))
+        ids = runner.arrivals(store, inbox, "metadata_responses").select("response_id")
+        return runner.commit_batches(ids, store, "ids", lambda _, ids: batches.append(rows_of(ids)))
+
+    runner.replay(responses, responses.response_id, stream)
+    assert batches == [[(0,), (1,)], [(2,)], [(6,), (7,)]]
+    assert starts == [0, 1]
+
+
 def test_faulty_lines_are_quarantined(store_with, tmp_path):
     deliver(tmp_path / "inbox", "registry_lines", snapshot(1, "a\tL1", "oops", "\tL1"))
     store = catch_up(map_upserts, store_with(), tmp_path / "inbox")
