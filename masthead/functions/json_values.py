@@ -20,6 +20,8 @@ _WRONG_CHARSET = "JSON needs JVMs that default to UTF-8: start them with -Dfile.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,37}+)(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
+# From the previous match on: skip strings, punctuation and plain integers, then take a number.
 _NEXT_OTHER_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_PLAIN_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 

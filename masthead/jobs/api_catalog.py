@@ -86,14 +86,18 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def _merge_pages(pages: DataFrame) -> DataFrame:
     results = json_values.elements_at(F.col("document"), "results")
-    lines = api_pages.first_answers(pages).select(
-        *api_pages.LISTING,
-        F.floor((F.col("page_no") - 1) / PAGES_PER_DOCUMENT).alias("volume"),
-        F.explode_outer(F.transform(results, lambda record: F.to_json(record))).alias("line"),
+    record_lines = F.transform(results, lambda record: F.to_json(record))
+    page = F.struct("page_no", F.coalesce(record_lines, F.array()).alias("lines"))
+    volume = F.floor((F.col("page_no") - 1) / PAGES_PER_DOCUMENT)
+    all_lines = F.flatten(F.sort_array(F.collect_list("page"))["lines"])
+    document = F.concat(F.lit('{"journals": [\n'), F.array_join(all_lines, ",\n"), F.lit("\n]}"))
+    return (
+        api_pages.first_answers(pages)
+        .withColumns({"page": page, "volume": volume})
+        .groupBy(*api_pages.LISTING, "volume")
+        .agg(document.alias("text"))
+        .drop("volume")
     )
-    records = F.array_join(F.collect_list("line"), ",\n")
-    document = F.concat(F.lit('{"journals": [\n'), records, F.lit("\n]}")).alias("document")
-    return lines.groupBy(*api_pages.LISTING, "volume").agg(document).drop("volume")
 
 
 def _build_map(records: DataFrame) -> DataFrame:
@@ -128,7 +132,10 @@ def replace_api_catalog_map(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sync_api_catalog(spark: SparkSession, location: str) -> DataFrame:
-    """The journals after a sync with the API catalog, with the action taken on each."""
+    """The journals after a sync with the API catalog, with the action taken on each.
+
+    The action is updated, inserted or kept. After a refusal every journal is kept.
+    """
     store = TableStore.for_trial(spark, location)
     try:
         records = retrieve(store, store.read("api_pages"))

@@ -53,7 +53,11 @@ def resume_full_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 
 def recover_catalog_publish(spark: SparkSession, location: str) -> DataFrame:
-    """What readers see before a sync, after it dies between its two writes, and after a retry."""
+    """What readers see before a sync, after it dies between its two writes, and after a retry.
+
+    Each of the three moments has a row per table with its numbers of rows, ISSN-Ls and ISSNs. The
+    first two moments must agree, or readers could see one table new and the other old.
+    """
     store = TableStore.for_trial(spark, location)
     floor = guards.half_of(store.read(db_catalog.MAP))
 

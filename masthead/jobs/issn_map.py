@@ -116,7 +116,10 @@ def refresh_or_keep(store: TableStore, lines: DataFrame) -> DataFrame:
 
 
 def refresh_issn_map(spark: SparkSession, location: str) -> DataFrame:
-    """The map after the newest snapshot and the overrides, with the origin of each link."""
+    """The map after the newest snapshot and the overrides, with the origin of each link.
+
+    ``origin`` is manual, feed or stored. After a refusal it is stored for every link.
+    """
     store = TableStore.for_trial(spark, location)
     return refresh_or_keep(store, store.read("registry_lines"))
 

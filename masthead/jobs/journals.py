@@ -51,7 +51,10 @@ def write_titled_journals(change: Change, journals: DataFrame) -> DataFrame:
 
 
 def update_journal_members(spark: SparkSession, location: str) -> DataFrame:
-    """The journals after a membership update, with the source of each list."""
+    """The journals after a membership update, with the source of each list.
+
+    ``list_from`` is map, used or stored, and ``created`` marks the new journals.
+    """
     updated = update_members(TableStore.for_trial(spark, location))
     return members.master_list(updated, "list_from", "created")
 

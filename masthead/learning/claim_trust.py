@@ -68,11 +68,8 @@ def score_claims(store: TableStore) -> DataFrame:
     live = catalogs.live_journals(store.read("db_catalog"))
     feed = registry.newest_feed(store.read("registry_lines"))
     evidence = materialize(claim_evidence(live, store.read("api_catalog_map")))
-    claims = materialize(
-        lookup(evidence, feed.withColumnRenamed("issn_l", "registered"), ["issn"]).withColumn(
-            "is_right", F.col("registered") == F.col("issn_l")
-        )
-    )
+    checked = lookup(evidence, feed.withColumnRenamed("issn_l", "registered"), ["issn"])
+    claims = materialize(checked.withColumn("is_right", F.col("registered") == F.col("issn_l")))
     trains = F.isnotnull("is_right") & (F.col("journal_id") % 5 != 0)
     model = classifier.fit(claims.where(trains), FEATURES, "is_right")
     with store.change() as change:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 HOT_KEYS = 100
 SAMPLE_FRACTION = 0.01
 
+# Salts are hashed to partitions, so it takes several for each to fill them evenly.
+SALTS_PER_PARTITION = 8
+
 
 def fits_broadcast(table: DataFrame, parts: int = 1) -> bool:
     """Whether ``table``, or one of its even ``parts``, is within the session's broadcast limit."""
@@ -42,7 +45,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     """
     if fits_broadcast(table):
         return rows.join(table, list(key), how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = partitions * SALTS_PER_PARTITION
     is_hot = F.xxhash64(*key).isin(_hot_key_hashes(rows, key))
     # A retried task must salt as before, so nothing random is used. The partition number
     # separates exact copies, which the contents alone would not.
@@ -50,7 +54,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     salted = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    if fits_broadcast(table, parts=salts):
+    if fits_broadcast(table, parts=partitions):
         # Each task can hold its part of the table in memory, so the rows need no sorting.
         copied = copied.hint("shuffle_hash")
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")

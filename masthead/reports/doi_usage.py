@@ -19,7 +19,11 @@ def _issns_on_dois(store: TableStore) -> DataFrame:
 
 
 def unmapped_doi_issns(spark: SparkSession, location: str) -> DataFrame:
-    """ISSNs on DOIs that the map cannot link, with the ISSN-L that their DOIs point to most."""
+    """ISSNs on DOIs that the map cannot link, with the ISSN-L that their DOIs point to most.
+
+    Each DOI of such an ISSN casts one vote for every journal that its other ISSNs lead to.
+    ``votes`` close to ``doi_count`` make the suggestion a good candidate for a manual override.
+    """
     store = TableStore(spark, location)
     rows, links = _issns_on_dois(store).withColumnRenamed("doi", "group"), _links(store)
     unlinked = lookup(rows, links, ["issn"], "left_anti")
@@ -40,7 +44,11 @@ def unmapped_doi_issns(spark: SparkSession, location: str) -> DataFrame:
 
 
 def journals_sharing_dois(spark: SparkSession, location: str) -> DataFrame:
-    """Pairs of ISSN-Ls that occur on the same DOIs, which suggests that they are one journal."""
+    """Pairs of ISSN-Ls that occur on the same DOIs, which suggests that they are one journal.
+
+    ``overlap`` is the shared DOIs' part of the smaller journal, so 1 means that it has none of its
+    own.
+    """
     store = TableStore(spark, location)
     linked = lookup(_issns_on_dois(store), _links(store), ["issn"], "inner")
     pairs = shared_groups(linked.select(F.col("doi").alias("group"), F.col("issn_l").alias("item")))

@@ -23,7 +23,10 @@ COUNTERS_PER_HEAVY_VALUE = 16
 
 
 def approx_source_overlap(spark: SparkSession, location: str) -> DataFrame:
-    """For each two sources, their estimated numbers of ISSNs: each, together and in common."""
+    """For each two sources, their estimated numbers of ISSNs: each, together and in common.
+
+    A sudden drop in what a catalog shares with the registry is a reason to hold its sync back.
+    """
     store = TableStore(spark, location)
     issns = union_all(
         store.read(source, "issn").dropna().withColumn("source", F.lit(source))

@@ -16,7 +16,12 @@ from masthead.store import TableStore
 
 
 def check_feed_floors(spark: SparkSession, location: str, floors: Floors = Floors()) -> DataFrame:
-    """The size of each of the three incoming feeds, against its floor."""
+    """The size of each of the three incoming feeds, against its floor.
+
+    Run it before the loads: a feed that does not pass would be refused. The registry is measured in
+    lines of its newest snapshot, the database catalog in listed ISSNs, and the API catalog in
+    records of its latest crawl.
+    """
     store = TableStore(spark, location)
     answers = api_pages.first_answers(latest(store.read("api_pages"), "crawl_date"))
     results = json_values.elements_at(F.col("document"), "results", as_type="struct<>")
@@ -55,7 +60,12 @@ def validate_registry_snapshots(
 
 
 def find_key_violations(spark: SparkSession, location: str) -> DataFrame:
-    """The null and repeated keys in the curators' titles and in both outside catalogs."""
+    """The null and repeated keys in the curators' titles and in both outside catalogs.
+
+    A merge on such a key would have no single right answer. A ``variant_count`` of 1 means harmless
+    copies, and more means that the rows contradict each other. The API catalog is left out if its
+    latest crawl is incomplete.
+    """
     store = TableStore(spark, location)
     try:
         records = api_pages.newest_records(store.read("api_pages"))
@@ -74,7 +84,12 @@ def find_key_violations(spark: SparkSession, location: str) -> DataFrame:
 
 
 def audit_api_crawls(spark: SparkSession, location: str) -> DataFrame:
-    """For each crawled listing: its requests, how far paging got, and whether its size moved."""
+    """For each crawled listing: its requests, how far paging got, and whether its size moved.
+
+    A sync refuses a crawl unless every listing is ``complete``; page ``pages_read + 1`` is where an
+    incomplete one broke off. If ``count_changed``, the catalog was edited during the crawl and
+    records may have slipped between pages.
+    """
     requests = TableStore(spark, location).read("api_pages")
     listing = list(api_pages.LISTING)
     effort = requests.groupBy(*listing).agg(

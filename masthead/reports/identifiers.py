@@ -13,7 +13,11 @@ from masthead.store import TableStore
 
 
 def invert_issn_map(spark: SparkSession, location: str) -> DataFrame:
-    """Every ISSN-L of the map with all its ISSNs, whether or not it is a journal."""
+    """Every ISSN-L of the map with all its ISSNs, whether or not it is a journal.
+
+    An ISSN-L is normally one of its own ISSNs, so a false ``lists_itself`` hints at an outdated
+    link.
+    """
     lists = members.member_lists(TableStore(spark, location).read("issn_map"))
     return lists.withColumns(
         {
@@ -24,7 +28,12 @@ def invert_issn_map(spark: SparkSession, location: str) -> DataFrame:
 
 
 def reconcile_issn_sources(spark: SparkSession, location: str) -> DataFrame:
-    """The ISSN-L that the registry and each catalog give an ISSN, and how far they agree."""
+    """The ISSN-L that the registry and each catalog give an ISSN, and how far they agree.
+
+    The registry's opinion includes the manual overrides, and each non-null opinion is a vote. The
+    ``verdict`` is none, single, agree, majority or conflict. ``agreed_issn_l`` is the winner, if
+    there is one.
+    """
     store = TableStore(spark, location)
     sources = ("issn_map", "manual_map", "db_catalog_map", "api_catalog_map")
     link = F.struct("issn_l")
@@ -57,7 +66,11 @@ def reconcile_issn_sources(spark: SparkSession, location: str) -> DataFrame:
 
 
 def catalog_claim_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    """ISSNs that several live catalog journals claim, and whether the sync's choice mixes two."""
+    """ISSNs that several live catalog journals claim, and whether the sync's choice mixes two.
+
+    A sync takes the greatest id and the greatest ISSN-L separately. ``mixed`` is true if the chosen
+    id's journal has another ISSN-L than the chosen one.
+    """
     live = catalogs.live_journals(TableStore(spark, location).read("db_catalog"))
     claims = catalogs.db_claims(live).where(F.isnotnull("issn"))
     claimed = claims.groupBy("issn").agg(
@@ -71,7 +84,11 @@ def catalog_claim_conflicts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def issns_in_many_journals(spark: SparkSession, location: str) -> DataFrame:
-    """ISSNs that several journals list, and the journal that the map favors."""
+    """ISSNs that several journals list, and the journal that the map favors.
+
+    Lists are replaced journal by journal, so an ISSN that moves can linger in its old list.
+    ``owner_listed`` says whether the map's choice is among the journals that list it.
+    """
     store = TableStore(spark, location)
     shared = (
         store.read("journals")
@@ -115,7 +132,12 @@ def stale_member_lists(spark: SparkSession, location: str) -> DataFrame:
 
 
 def audit_issn_syntax(spark: SparkSession, location: str) -> DataFrame:
-    """The invalid ISSNs on DOIs, in the seen set and in the map, repaired where that is safe."""
+    """The invalid ISSNs on DOIs, in the seen set and in the map, repaired where that is safe.
+
+    The ``problem`` is format if respelling gives a valid ISSN, which is then offered with its
+    ISSN-L; check_character if it gives one with a wrong sum; and otherwise unreadable.
+    ``doi_count`` shows what a repair is worth.
+    """
     store = TableStore(spark, location)
     values = union_all(store.read(name, "issn") for name in ("doi_issns", "seen_issns", "issn_map"))
     issn, respelled = F.col("issn"), F.col("respelled")

@@ -14,7 +14,11 @@ _MAPS = ("issn_map", "manual_map", "db_catalog_map", "api_catalog_map")
 
 
 def resolve_catalog_redirects(spark: SparkSession, location: str) -> DataFrame:
-    """The surviving journal of every database catalog row, through any number of merges."""
+    """The surviving journal of every database catalog row, through any number of merges.
+
+    A row is live, merged into a live row ``hops`` merges away, dangling because its chain ends at a
+    missing id, or caught in a cycle. Only the first two have a final journal.
+    """
     catalog = TableStore(spark, location).read("db_catalog", "journal_id", "merge_into_id", "issn")
     walks = graph.follow_links(catalog.toDF("node", "next", "label"))
     ended = F.col("outcome") == graph.ENDED
@@ -29,7 +33,11 @@ def resolve_catalog_redirects(spark: SparkSession, location: str) -> DataFrame:
 
 
 def resolve_issn_l_chains(spark: SparkSession, location: str) -> DataFrame:
-    """The final ISSN-L of every ISSN, where ISSN-Ls themselves link to others."""
+    """The final ISSN-L of every ISSN, where ISSN-Ls themselves link to others.
+
+    Manual overrides count. A chain is rooted if it ends at an ISSN-L that links to itself, unlinked
+    if at one with a null link, and dangling if at one that the map lacks. A cycle has no end.
+    """
     store = TableStore(spark, location)
     links = with_overrides(store.read("issn_map"), store.read("manual_map")).select(
         F.col("issn").alias("node"),
@@ -46,7 +54,11 @@ def resolve_issn_l_chains(spark: SparkSession, location: str) -> DataFrame:
 
 
 def cluster_journal_identities(spark: SparkSession, location: str) -> DataFrame:
-    """Every identifier's cluster under the ties of all four maps, and the journals in it."""
+    """Every identifier's cluster under the ties of all four maps, and the journals in it.
+
+    A cluster is named after its least identifier. A ``journal_count`` above 1 means that the master
+    list holds one journal several times, or that a wrong link joins two.
+    """
     store = TableStore(spark, location)
     journals = store.read("journals").select(F.col("issn_l").alias("issn"))
     ties = union_all([*(store.read(name, "issn", "issn_l") for name in _MAPS), journals])

@@ -19,7 +19,10 @@ NEAR_DUPLICATE_SIMILARITY = 0.8
 
 
 def clean_stored_names(spark: SparkSession, location: str) -> DataFrame:
-    """The stored titles and publishers that the cleaning rules would change."""
+    """The stored titles and publishers that the cleaning rules would change.
+
+    The rules trim outer spaces, then outer quotes, then remove control characters, once each.
+    """
     text.register_sql_functions(spark)
     journals = TableStore(spark, location).read("journals")
     names = journals.unpivot("issn_l", ["title", "publisher"], "field_name", "old_value")
@@ -33,7 +36,11 @@ def clean_stored_names(spark: SparkSession, location: str) -> DataFrame:
 
 
 def trace_title_sources(spark: SparkSession, location: str) -> DataFrame:
-    """Where each journal's next title and publisher come from, and what happens to the old."""
+    """Where each journal's next title and publisher come from, and what happens to the old.
+
+    A source is manual, crossref, registry or none. The stored value stays the same, or is filled,
+    erased or changed. Many erased titles mean that payloads have gone missing.
+    """
     store = TableStore(spark, location)
     journals = store.read("journals").withColumn("stored", F.struct("title", "publisher"))
 
@@ -52,7 +59,11 @@ def trace_title_sources(spark: SparkSession, location: str) -> DataFrame:
 
 
 def audit_manual_names(spark: SparkSession, location: str) -> DataFrame:
-    """What each curated title or publisher still does against the journal's payloads."""
+    """What each curated title or publisher still does against the journal's payloads.
+
+    ``payload_value`` is what the journal would get without it. By its ``effect`` a curated value
+    fills a gap, overrides the payloads, is redundant, or belongs to no_journal.
+    """
     store = TableStore(spark, location)
     manual_props, fields = store.read("manual_props"), ["title", "publisher"]
     curated = titles.curated_names(manual_props)
@@ -74,7 +85,11 @@ def audit_manual_names(spark: SparkSession, location: str) -> DataFrame:
 
 
 def list_purged_journals(spark: SparkSession, location: str) -> DataFrame:
-    """The test journals that a title run deletes, and whether DOIs would bring them back."""
+    """The test journals that a title run deletes, and whether DOIs would bring them back.
+
+    A journal whose ISSN-L is still on DOIs is created again by the next membership update, so it
+    ``comes_back``.
+    """
     store = TableStore(spark, location)
     resolved = titles.resolve_names(store.read("journals"), store.read("manual_props"))
     purged = resolved.where(titles.is_test_publisher(F.col("publisher")))
@@ -84,7 +99,11 @@ def list_purged_journals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def publisher_history(spark: SparkSession, location: str) -> DataFrame:
-    """Each journal's succession of publishers, as seen in repeated Crossref fetches."""
+    """Each journal's succession of publishers, as seen in repeated Crossref fetches.
+
+    A period is an unbroken run of responses that name the same cleaned publisher. It lasts until
+    the next period's first response. Failed fetches neither end nor extend one.
+    """
     responses = TableStore(spark, location).read("metadata_responses")
     answered = responses.where(F.col("http_status") == HTTP_OK).where("provider = 'crossref'")
     value = json_values.value_at(json_values.parse(F.col("body")), "message", "publisher")
@@ -100,7 +119,11 @@ def publisher_history(spark: SparkSession, location: str) -> DataFrame:
 
 
 def duplicate_journal_titles(spark: SparkSession, location: str) -> DataFrame:
-    """Groups of journals whose titles differ only in case, spacing and punctuation."""
+    """Groups of journals whose titles differ only in case, spacing and punctuation.
+
+    A group with a single publisher is probably one journal held twice. Many publishers point to a
+    generic title instead.
+    """
     journals = TableStore(spark, location).read("journals")
     keyed = journals.withColumn("title_key", text.title_key(F.col("title")))
     groups = (
@@ -116,7 +139,12 @@ def duplicate_journal_titles(spark: SparkSession, location: str) -> DataFrame:
 
 
 def near_duplicate_titles(spark: SparkSession, location: str) -> DataFrame:
-    """Pairs of nearly equal titles, such as typos and edition suffixes."""
+    """Pairs of nearly equal titles, such as typos and edition suffixes.
+
+    Titles are compared by their keys, as in ``duplicate_journal_titles``. ``similarity`` is the
+    exact share of four-character substrings that two keys have in common. Under 1% of the pairs are
+    expected to be missed.
+    """
     journals = TableStore(spark, location).read("journals")
     keys = journals.select(text.title_key(F.col("title")).alias("key"))
     pairs = similar_pairs(keys, "key", GRAM_LENGTH, NEAR_DUPLICATE_SIMILARITY)

@@ -15,7 +15,10 @@ def _parsed_journals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def extract_crossref_info(spark: SparkSession, location: str) -> DataFrame:
-    """The title and publisher in every journal's Crossref payload, before cleaning."""
+    """The title and publisher in every journal's Crossref payload, before cleaning.
+
+    Outer spaces are trimmed. A field that is missing, or a payload that is unreadable, gives null.
+    """
     return _parsed_journals(spark, location).select(
         "issn_l",
         titles.crossref_text(F.col("crossref"), "title").alias("title"),
@@ -24,7 +27,11 @@ def extract_crossref_info(spark: SparkSession, location: str) -> DataFrame:
 
 
 def extract_registry_titles(spark: SparkSession, location: str) -> DataFrame:
-    """The registry's titles of each journal that its payload has a node about, before cleaning."""
+    """The registry's titles of each journal that its payload has a node about, before cleaning.
+
+    ``main_title`` and ``name`` are each the least among those nodes, and ``title`` is the one that
+    a title run would use.
+    """
     labels = titles.own_labels(F.col("registry"))
     labelled = _parsed_journals(spark, location).withColumn("labels", labels)
     return keep_where(labelled, F.array_size("labels") > 0).select(
@@ -36,7 +43,11 @@ def extract_registry_titles(spark: SparkSession, location: str) -> DataFrame:
 
 
 def explode_registry_nodes(spark: SparkSession, location: str) -> DataFrame:
-    """One row per node of every registry payload's graph."""
+    """One row per node of every registry payload's graph.
+
+    ``is_own`` marks the nodes about the journal itself, ``title_type`` is the JSON type of a node's
+    main title, and ``node_json`` holds the whole node for further digging.
+    """
     graph = json_values.elements_at(F.col("registry"), titles.GRAPH)
     nodes = _parsed_journals(spark, location).select(
         "issn_l", F.posexplode(graph).alias("position", "node")
@@ -54,7 +65,11 @@ def explode_registry_nodes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def profile_payload_fields(spark: SparkSession, location: str) -> DataFrame:
-    """How often each field occurs with each JSON type, which shows a provider's format changing."""
+    """How often each field occurs with each JSON type, which shows a provider's format changing.
+
+    It covers the direct fields of Crossref's message and of the registry's nodes. ``occurrences``
+    counts those objects, and ``journal_count`` the journals that they belong to.
+    """
     journals = _parsed_journals(spark, location)
     message = json_values.value_at(F.col("crossref"), "message", as_type=json_values.FIELDS)
     nodes = json_values.elements_at(F.col("registry"), titles.GRAPH, as_type=json_values.FIELDS)
@@ -88,7 +103,11 @@ def _typed_fields(objects: Column) -> Column:
 
 
 def metadata_fetch_worklist(spark: SparkSession, location: str) -> DataFrame:
-    """The payloads that are neither stored nor fetched, with DOI counts and the last attempt."""
+    """The payloads that are neither stored nor fetched, with DOI counts and the last attempt.
+
+    There is one row per journal and provider. ISSN-Ls that so far occur only on DOIs are included,
+    since the next refresh makes them journals.
+    """
     store = TableStore(spark, location)
     payloads = metadata.PAYLOAD_COLUMNS
     stored = store.read("journals").select(

@@ -12,7 +12,11 @@ from masthead.store import TableStore
 
 
 def preview_feed_upsert(spark: SparkSession, location: str) -> DataFrame:
-    """The ISSNs that the snapshot adds, relinks or no longer lists."""
+    """The ISSNs that the snapshot adds, relinks or no longer lists.
+
+    ``action`` is insert, update or unlisted; a load keeps unlisted ISSNs. Where ``overridden`` is
+    true, a curator's link wins whatever the snapshot says.
+    """
     store = TableStore(spark, location)
     feed = registry.newest_feed(store.read("registry_lines"))
     compared = merge.compare(store.read("issn_map"), feed, ["issn"])
@@ -33,7 +37,11 @@ def preview_feed_upsert(spark: SparkSession, location: str) -> DataFrame:
 
 
 def audit_manual_overrides(spark: SparkSession, location: str) -> DataFrame:
-    """What each manual override still does against the snapshot, and how many DOIs it touches."""
+    """What each manual override still does against the snapshot, and how many DOIs it touches.
+
+    By its ``effect`` an override adds an ISSN that the registry lacks, unlinks or relinks one that
+    it has, or is redundant and can be retired.
+    """
     store = TableStore(spark, location)
     feed = registry.newest_feed(store.read("registry_lines"))
     listed = feed.select("issn", F.struct("issn_l").alias("listing"))
@@ -53,7 +61,12 @@ def audit_manual_overrides(spark: SparkSession, location: str) -> DataFrame:
 
 
 def detect_splits_and_merges(spark: SparkSession, location: str) -> DataFrame:
-    """How ISSNs move between ISSN-Ls: by a rename, a merge, a split or a reshuffle."""
+    """How ISSNs move between ISSN-Ls: by a rename, a merge, a split or a reshuffle.
+
+    There is one row per stored ISSN-L and different new one that ISSNs move between. It is a split
+    if the old ISSN-L's ISSNs end up in several places, a merge if the new one's come from several,
+    and a reshuffle if both. ISSNs that stay where they are count as one of those places.
+    """
     store = TableStore(spark, location)
     stored = store.read("issn_map").select("issn", F.col("issn_l").alias("old_issn_l"))
     feed = registry.newest_feed(store.read("registry_lines"))

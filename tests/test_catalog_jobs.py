@@ -98,4 +98,5 @@ def test_staging_keeps_earlier_crawls_and_splits_long_listings(spark, store, mon
     counts = store.read("api_catalog_staging").groupBy("crawl_date").count()
     assert rows_of(counts) == [(day(1), 5), (day(2), 3)]
     files = Path(urlsplit(store.folder(api_catalog.DOCUMENTS_EXPORT)).path).rglob("part-*")
-    assert sorted(len(json.loads(file.read_text())["journals"]) for file in files) == [1, 2]
+    documents = [json.loads(file.read_text())["journals"] for file in files]
+    assert sorted([entry["id"] for entry in entries] for entries in documents) == [[1, 2], [3]]
