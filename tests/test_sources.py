@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from masthead import LoadRefused
+from masthead import LoadRefused, TableStore, cli
 from masthead.jobs import db_catalog
 from masthead.plans import catalogs
 from masthead.sources import named_tables, registry_files, web
@@ -122,6 +122,15 @@ def test_the_copy_of_a_database_does_not_depend_on_slicing(store_with, catalog_t
     assert rows_of(copied) == sorted((row[:3] for row in CATALOG if row[3] is None), key=repr)
 
 
+def test_a_sync_can_read_straight_from_the_database(spark, catalog_table, empty, tmp_path):
+    (tmp_path / "properties.json").write_text('{"fetchsize": "50"}')
+    root = str(tmp_path / "store")
+    command = ["--store", root, "--inputs", empty, "sync-db-catalog", "--min-claims", "0"]
+    database = ["--jdbc-url", catalog_table.url, "--jdbc-properties", f"{tmp_path}/properties.json"]
+    assert cli.main([*command, *database]) == 0
+    assert TableStore(spark, root).read("remote_catalog").count() == len(CATALOG) - 1
+
+
 def test_slices_are_even_although_ids_are_not(spark, catalog_table):
     rows = read_in_slices(spark, catalog_table, "journal_id", 4)
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]

@@ -79,6 +79,18 @@ def test_each_deposit_is_counted_once(scrambled, check):
     check(scrambled(deposits, "doi_issns").read("daily_deposits"), "FROM {{stream_daily_deposits}}")
 
 
+def test_streams_on_different_tables_can_run_at_once(spark, awkward, tmp_path, check):
+    store, inbox = TableStore(spark, str(tmp_path / "store"), awkward), tmp_path / "inbox"
+    deliver(inbox, "doi_issns", AWKWARD_TABLES["doi_issns"])
+    writers = [module.stream(store, str(inbox)) for module in (seen_issns, members, deposits)]
+    for query in [writer.trigger(availableNow=True).start() for writer in writers]:
+        query.awaitTermination()
+    store = store.reopened()
+    check(store.read("new_issn_log"), "FROM {{stream_seen_issns}}")
+    check(store.read("created_journals"), "FROM {{stream_journal_members}}")
+    check(store.read("daily_deposits"), "FROM {{stream_daily_deposits}}")
+
+
 def test_a_replay_delivers_every_row_once_and_in_order(spark, store_with):
     store, batches, starts = store_with(), [], []
     responses = frame(spark, "metadata_responses", [(number,) for number in (7, 0, 1, 2, 6)])
