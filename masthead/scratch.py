@@ -3,7 +3,10 @@
 import re
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from masthead.sources.files import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -25,7 +30,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def _folder_prefix(spark: SparkSession, purpose: str) -> str:
-    return f"{_shared_folder(spark)}/masthead-{spark.sparkContext.applicationId}/{purpose}"
+    own_part = f"{_shared_folder(spark)}/masthead-{spark.sparkContext.applicationId}"
+    return f"{_SCOPE_FOLDER.get() or own_part}/{purpose}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -49,3 +55,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, all scratch files that this thread made inside it.
+
+    Yields:
+        A ``materialize`` for results that must outlast the block.
+    """
+    keep = partial(copy_context().run, materialize)
+    with temporary_folder(spark, "scope") as folder:
+        outer = _SCOPE_FOLDER.set(folder)
+        try:
+            yield keep
+        finally:
+            _SCOPE_FOLDER.reset(outer)
