@@ -4,15 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masthead.operators.grouping import best_per_key
-from masthead.operators.skew import lookup
+from masthead.operators.skew import join_in_blocks, lookup
 from masthead.scratch import materialize
 
 # A group with more partners than this is never held in one row or multiplied by its items.
 WIDE_GROUP = 32
 
-# About this many items of a group are paired with as many others at a time.
-PAIRING_BLOCK = 512
-
 
 def top_partners(items: DataFrame, partners: DataFrame) -> DataFrame:
     """For each item, the partner that shares the most groups with it.
@@ -49,9 +46,9 @@ def _add_wide_votes(votes: DataFrame, items: DataFrame, partners: DataFrame) ->
     """
     profiles = materialize(items.groupBy("item").agg(_set_digest("group").alias("profile")))
     delegates = profiles.groupBy("profile").agg(F.min("item").alias("item"))
+    groups = materialize(lookup(items, delegates, ["item"], "inner").drop("item"))
     tallies = materialize(
-        lookup(items, delegates, ["item"], "inner")
-        .join(partners, "group")
+        join_in_blocks(groups, partners, ["group"])
         .groupBy("profile", "partner")
         .agg(F.count("*").alias("wide_votes"))
     )
@@ -85,20 +82,10 @@ def shared_groups(memberships: DataFrame) -> DataFrame:
         .drop("profile")
     )
     members = materialize(lookup(distinct, mixed, ["group"], "inner"))
-
-    # A wide group is dealt into blocks, and each two blocks meet in a task of their own.
-    blocks = F.ceil(F.col("size") / PAIRING_BLOCK)
-    dealt = members.select(
-        "group",
-        "item",
-        F.pmod(F.xxhash64("item"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
-        "copies",
-    )
-    left = dealt.toDF("group", "item_a", "block_a", "block_b", "copies")
-    right = dealt.drop("copies").toDF("group", "item_b", "block_b", "block_a")
+    left = members.select("group", F.col("item").alias("item_a"), "copies")
+    right = members.select("group", F.col("item").alias("item_b"))
     pairs = materialize(
-        left.join(right, ["group", "block_a", "block_b"])
+        join_in_blocks(left, right, ["group"])
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.sum("copies").alias("shared"))

@@ -1,16 +1,25 @@
 """Joins for lopsided data: a few keys that hold most rows, or one side far smaller."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The commonest keys in a sample are spread out. Any other key has under 1% of the rows.
+from masthead.scratch import materialize
+
+# The commonest keys in a sample are spread out. Any other key has under 1% of the rows, or too
+# few rows to matter.
 HOT_KEYS = 100
 SAMPLE_FRACTION = 0.01
+MIN_SAMPLED_ROWS = 3
 
 # Salts are hashed to partitions, so it takes several for each to fill them evenly.
-SALTS_PER_PARTITION = 8
+SALTS_PER_PARTITION = 16
+
+# In a many-to-many join, about this many rows of a key meet as many of the other side at a time.
+BLOCK_ROWS = 128
+JOINED_ROWS_PER_TASK = 20_000_000
 
 
 def fits_broadcast(table: DataFrame, parts: int = 1) -> bool:
@@ -33,7 +42,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     """Join ``rows`` to a ``table`` that has at most one row per key.
 
     Spark broadcasts a table that is within the session's limit, and no key matters then. Beyond
-    the limit, the rows of each hot key, null included, are salted over all shuffle partitions and
+    the limit, each hot key, null included, gets salts in proportion to its share of the rows, and
     the table's row for that key is copied to each. Finding those keys reads ``rows`` a second
     time, so pass stored or materialized rows rather than a costly plan.
 
@@ -45,22 +54,58 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     """
     if fits_broadcast(table):
         return rows.join(table, list(key), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = partitions * SALTS_PER_PARTITION
-    is_hot = F.xxhash64(*key).isin(_hot_key_hashes(rows, key))
+    partitions = _shuffle_partitions(rows)
+    salts = _salts_per_key(rows, key, partitions * SALTS_PER_PARTITION)
     # A retried task must salt as before, so nothing random is used. The partition number
     # separates exact copies, which the contents alone would not.
-    spread = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    salted = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     if fits_broadcast(table, parts=partitions):
         # Each task can hold its part of the table in memory, so the rows need no sorting.
         copied = copied.hint("shuffle_hash")
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+def join_in_blocks(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The inner join of two stored or materialized tables in both of which keys repeat.
+
+    Such a join can make far more rows than it reads, so Spark, which sizes tasks by their input,
+    would leave a wide key to one task. Here each side of a key is dealt into blocks, and the pairs
+    of blocks are spread over a number of partitions that is set from the size of the result.
+    """
+    keys = left.select(*key, F.lit(True).alias("is_left")).union(right.select(*key, F.lit(False)))
+    counts = F.count_if("is_left").alias("_left"), F.count_if(~F.col("is_left")).alias("_right")
+    joined_rows = F.col("_left").cast("double") * F.col("_right")
+    sizes = materialize(keys.groupBy(*key).agg(*counts).where(joined_rows > 0))
+    tasks = math.ceil((sizes.agg(F.sum(joined_rows)).first()[0] or 0) / JOINED_ROWS_PER_TASK)
+    cell = [*key, "_left_block", "_right_block"]
+
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_blocks, other_blocks = (F.ceil(F.col(side) / BLOCK_ROWS) for side in (own, other))
+        dealt = lookup(rows, sizes, key, "inner").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), own_blocks).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"{other}_block"),
+        )
+        return dealt.repartition(max(tasks, _shuffle_partitions(rows)), *cell)
+
+    joined = deal(left, "_left", "_right").join(deal(right, "_right", "_left").hint("merge"), cell)
+    return joined.drop("_left_block", "_right_block")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _salts_per_key(rows: DataFrame, key: Sequence[str], all_salts: int) -> Column:
+    """A key's share of ``all_salts``, going by a sample of the rows; 1 unless the key is hot."""
     sample = rows.select(*key).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(F.xxhash64(*key).alias("key_hash")).count()
-    return [row.key_hash for row in counts.orderBy(F.desc("count")).take(HOT_KEYS)]
+    # The rollup's extra row, which has no hash, holds the size of the sample.
+    counts = sample.select(F.xxhash64(*key).alias("key_hash")).rollup("key_hash").count()
+    frequent = counts.where(F.col("count") >= MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
+    sampled = dict(frequent.take(HOT_KEYS + 1))
+    size = sampled.pop(None, 0)
+    if not sampled:
+        return F.lit(1)
+    entries = (f"{hashed}L, {math.ceil(all_salts * n / size)}" for hashed, n in sampled.items())
+    return F.coalesce(F.expr(f"map({', '.join(entries)})")[F.xxhash64(*key)], F.lit(1))

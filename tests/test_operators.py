@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from masthead import LoadRefused
-from masthead.operators import cooccurrence, graph, guards, merge, similarity
+from masthead.operators import cooccurrence, graph, guards, merge, similarity, skew
 from masthead.operators.grouping import best_per_key, sorted_members
 from masthead.operators.runs import value_runs
 from masthead.operators.skew import lookup
@@ -182,7 +182,7 @@ def test_top_partners_are_exact_with_wide_groups(spark):
 
 
 def test_shared_groups_are_exact_when_groups_are_dealt_into_blocks(spark, monkeypatch):
-    monkeypatch.setattr(cooccurrence, "PAIRING_BLOCK", 7)
+    monkeypatch.setattr(skew, "BLOCK_ROWS", 7)
     memberships = random_memberships(random.Random(7), 80)
     groups = defaultdict(set)
     for group, item in memberships:
@@ -196,6 +196,42 @@ def test_shared_groups_are_exact_when_groups_are_dealt_into_blocks(spark, monkey
     assert rows_of(found) == sorted(expected, key=repr)
 
 
+@pytest.fixture
+def joined_rows_per_task(spark, monkeypatch):
+    """Fills with the number of rows that each task of a many-to-many join makes."""
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    sizes = []
+
+    def measured_join(*sides_and_key):
+        joined = skew.join_in_blocks(*sides_and_key)
+        sizes.extend(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    monkeypatch.setattr(cooccurrence, "join_in_blocks", measured_join)
+    return sizes
+
+
+def test_the_pairs_of_one_huge_group_are_spread_over_tasks(spark, joined_rows_per_task):
+    pairs = cooccurrence.shared_groups(spark.range(3000).selectExpr("0 AS group", "id AS item"))
+    assert rows_of(pairs.groupBy("shared", "groups_a", "groups_b").count()) == [(1, 1, 1, 4_498_500)]
+    assert max(joined_rows_per_task) < sum(joined_rows_per_task) / 4
+
+
+def test_the_votes_of_a_few_huge_groups_are_spread_over_tasks(spark, joined_rows_per_task):
+    def in_groups_of_its_bits(numbers):
+        return [(bit, number) for number in numbers for bit in range(14) if number >> bit & 1]
+
+    generator = random.Random(10)
+    items, partners = (generator.sample(range(1, 2**14), size) for size in (2500, 400))
+    found = cooccurrence.top_partners(
+        frame(spark, "group int, item int", in_groups_of_its_bits(items)),
+        frame(spark, "group int, partner int", in_groups_of_its_bits(partners)),
+    )
+    best = [(item, *max(((item & p).bit_count(), p) for p in partners)[::-1]) for item in items]
+    assert rows_of(found) == sorted(best, key=repr)
+    assert max(joined_rows_per_task) < sum(joined_rows_per_task) / 4
+
+
 def test_splitting_crowded_buckets_loses_no_pair(spark, monkeypatch):
     generator = random.Random(8)
     words = ["".join(generator.choices("abc", k=generator.randint(2, 7))) for _ in range(200)]
