@@ -177,6 +177,22 @@ class TableStore:
         yield change
         self._commit(change.tables, change.marks, expected=self.manifest.tables)
 
+    def change_once(self, mark: str, value: str, apply: Callable[[Change], None]) -> bool:
+        """Have ``apply`` change the newest version and set ``mark``, unless that has ``value``.
+
+        If another writer changes one of the same tables first, ``apply`` runs again on top of that
+        change. Its scratch files are removed afterwards. Returns whether a change was made.
+        """
+        while (current := self.reopened()).mark(mark) != value:
+            try:
+                with scratch.scope(self.spark), current.change() as change:
+                    apply(change)
+                    change.set_mark(mark, value)
+                return True
+            except ConcurrentChange as clash:
+                log.info("%s; applying %s again", clash, mark)
+        return False
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a change of its own, and return the rows as written."""
         with self.change() as change:
