@@ -48,15 +48,18 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
 
-def letter_grams(words: pa.Array, orders: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+def letter_grams(
+    words: pa.Array, orders: Sequence[int], prefix_orders: Sequence[int] = ()
+) -> tuple[np.ndarray, np.ndarray]:
     """Hash the character n-grams of each word's lower-cased runs of letters.
 
     An n-gram may begin or end with the blank beside a run, which marks prefixes and suffixes.
+    Of the lengths in ``prefix_orders``, only the n-grams that begin with it are taken.
 
     Returns:
         The hashes, word by word, and the bounds of each word's share of them.
     """
-    lowered = pc.utf8_lower(words)
+    lowered, orders = pc.utf8_lower(words), [*orders, *prefix_orders]
     joined = " " + " ".join(lowered.to_numpy(zero_copy_only=False)) + " " * max(orders)
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     spelled = np.bincount(points) > 0
@@ -77,6 +80,7 @@ def letter_grams(words: pa.Array, orders: Sequence[int]) -> tuple[np.ndarray, np
             hashes[:, column], is_gram[:, column] = rolling, unbroken & lettered
         if last:
             unbroken &= is_letter[last : last + size]
+    is_gram[:, len(orders) - len(prefix_orders) :] &= ~is_letter[:size, None]
     places = np.flatnonzero(is_gram)
     return scramble(hashes.ravel()[places]), np.searchsorted(places, starts * len(orders))
 

@@ -2,7 +2,8 @@
 
 Each word enters the network as its own embedding beside the maximum over the embeddings of its
 character n-grams, so unseen spellings of a known insult are still recognized. A text is read in
-overlapping windows and scores as its worst one.
+overlapping windows. Its score weighs its worst window, the number of toxic windows and its length,
+since a word that is only sometimes an insult means little once and much when it recurs.
 
 Labels say only that a text is toxic somewhere, so each training step learns from the window of each
 text that scores highest. To get started, embeddings carry their feature's log odds where those are
@@ -29,13 +30,20 @@ from masthead.llm.arrays import (
 )
 
 GRAM_ORDERS = (3, 4, 5)
+PREFIX_ORDERS = (6, 7, 8, 9)
 OUTER_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…"
 
-# Log odds count in part from the first of these z-scores, and in full from the second.
+# Log odds count in part from the first of these z-scores, and in full from the second. Up to
+# the floor they are put down to topic or language.
 SIGNIFICANT_Z = 4.0, 6.0
+LOG_ODDS_FLOOR = 1.0
+
+# Each toxic text is also shown inside a clean one, with this weight, so that length hides nothing.
+DILUTED_WEIGHT = 0.1
 
 _WINDOWS_PER_PASS = 256
 _WORDS_PER_PASS = 20_000
+_NEWTON_STEPS = 25
 _UNKNOWN = 0
 
 
@@ -48,7 +56,7 @@ class Network:
         stride: The words from one window's start to the next; less than ``window``.
         embedding: The length of a word's vector, and of its characters' vector.
         hidden: The length of each direction's state.
-        min_documents: Words and n-grams in fewer training texts count as unknown.
+        min_uses: Words and n-grams that the training texts use less often count as unknown.
         steps: Training steps.
         batch: The toxic texts in a step, and as many others.
         rate: Adam's initial step size for the network.
@@ -58,13 +66,13 @@ class Network:
     """
 
     window: int = 32
-    stride: int = 24
+    stride: int = 28
     embedding: int = 8
     hidden: int = 8
-    min_documents: int = 3
+    min_uses: int = 3
     steps: int = 200
     batch: int = 16
-    rate: float = 0.02
+    rate: float = 0.005
     embedding_rate: float = 0.2
     seed: int = 0
 
@@ -85,12 +93,21 @@ class _Reading(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Row 0 of ``embeddings`` stands for unknown features, and the others for ``features``."""
+    """A trained model.
+
+    Attributes:
+        network: Its sizes.
+        features: The hashes of the known words and n-grams.
+        embeddings: A row for unknown features, and then one for each of ``features``.
+        weights: Those of the network that scores a window.
+        text_weights: Those that turn the summary of a text's windows into its logit.
+    """
 
     network: Network
     features: np.ndarray
     embeddings: np.ndarray
     weights: Weights
+    text_weights: np.ndarray
 
     @classmethod
     def fit(
@@ -101,18 +118,18 @@ class ToxicityModel:
         Without examples of both kinds, the model gives that share to every text.
         """
         random, reading = np.random.default_rng(network.seed), _read(texts)
-        features, log_odds = _significant_odds(reading, is_toxic, network.min_documents)
+        features, log_odds = _significant_odds(reading, is_toxic, network.min_uses)
         embeddings = random.normal(0, 0.05, (len(features) + 1, network.embedding))
         embeddings[1:, 0], embeddings[_UNKNOWN] = log_odds / 2, 0
         weights = recurrent.initial_weights(2 * network.embedding + 1, network.hidden, random)
-        model = cls(network, features, embeddings.astype(np.float32), weights)
+        model = cls(network, features, embeddings.astype(np.float32), weights, np.zeros(4))
         if is_toxic.any() and not is_toxic.all():
-            model._train(model._looked_up(reading), is_toxic, random)
-        else:
-            weights["output"][:] = 0
-        # Batches were half toxic, so the corpus's own odds are still to be added.
+            reading = model._looked_up(reading)
+            model._train(reading, is_toxic, random)
+            model.text_weights[:] = _fit_text_weights(model._summarize(reading)[0], is_toxic, random)
+        # Training weighed both kinds equally, so the corpus's own odds are still to be added.
         share = np.clip(toxic_share, 1e-6, 1 - 1e-6)
-        weights["bias"] += np.log(share / (1 - share))
+        model.text_weights[-1] += np.log(share / (1 - share))
         return model
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,15 +138,26 @@ class ToxicityModel:
         A text without words has probability 0.
         """
         reading = self._looked_up(_read(texts))
-        starts, ends, bounds = self._windows(reading.bounds)
-        inputs = self._inputs(reading, np.arange(len(reading.words)))
-        logits = self._logits(inputs, reading.codes, starts, ends)
         scores, worst = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        has_words, top = np.diff(bounds) > 0, _top_of_each(logits, bounds)
-        scores[has_words] = recurrent.sigmoid(logits[top].astype(np.float64))
-        worst[has_words] = starts[top] - reading.bounds[:-1][has_words]
+        has_words = np.diff(reading.bounds) > 0
+        summaries, worst[has_words] = self._summarize(reading)
+        scores[has_words] = recurrent.sigmoid(_text_features(summaries) @ self.text_weights)
         return scores, worst
 
+    def _summarize(self, reading: _Reading) -> tuple[np.ndarray, np.ndarray]:
+        """Score all windows of the texts that have words.
+
+        Returns:
+            Each text's highest logit, expected number of toxic windows and number of windows; and
+            the word at which its worst window starts.
+        """
+        starts, ends, bounds = self._windows(reading.bounds)
+        inputs = self._inputs(reading, np.arange(len(reading.words)))
+        logits, bounds = self._logits(inputs, reading.codes, starts, ends), np.unique(bounds)
+        top, toxic = _top_of_each(logits, bounds), recurrent.sigmoid(logits)
+        summaries = logits[top], reduce_runs(np.add, toxic, bounds), np.diff(bounds)
+        return np.column_stack(summaries), starts[top] - starts[bounds[:-1]]
+
     def _looked_up(self, reading: _Reading) -> _Reading:
         """Replace feature hashes with their rows of ``embeddings``."""
         hashes = np.concatenate([reading.words, reading.grams])
@@ -209,35 +237,67 @@ class ToxicityModel:
 def _read(texts: pa.Array) -> _Reading:
     words = split_words(texts)
     plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), OUTER_PUNCTUATION).dictionary_encode()
-    codes, grams = plain.indices.to_numpy()[words.codes], letter_grams(plain.dictionary, GRAM_ORDERS)
+    codes = plain.indices.to_numpy()[words.codes]
+    grams = letter_grams(plain.dictionary, GRAM_ORDERS, PREFIX_ORDERS)
     return _Reading(codes, words.bounds, hash_strings(plain.dictionary), *grams)
 
 
 def _top_of_each(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The place of the first greatest value in each run that is not empty."""
+    """The place of the first greatest value in each run; none may be empty."""
     counts = np.diff(bounds)
     tops = np.flatnonzero(values == np.repeat(reduce_runs(np.maximum, values, bounds), counts))
-    return tops[np.searchsorted(tops, bounds[:-1][counts > 0])]
+    return tops[np.searchsorted(tops, bounds[:-1])]
+
+
+def _text_features(summaries: np.ndarray) -> np.ndarray:
+    worst, toxic_windows, windows = summaries.T
+    return np.column_stack([worst, np.log1p(toxic_windows), np.log(windows), np.ones_like(worst)])
+
+
+def _fit_text_weights(
+    summaries: np.ndarray, is_toxic: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
+    """Logistic regression by Newton's method, with both kinds of text weighing the same."""
+    toxic, clean = summaries[is_toxic], summaries[~is_toxic]
+    hosts = random.choice(clean, len(toxic), p=clean[:, -1] / clean[:, -1].sum())
+    diluted = np.column_stack([np.maximum(toxic, hosts)[:, 0], (toxic + hosts)[:, 1:]])
+    features = _text_features(np.concatenate([toxic, diluted, clean]))
+    sizes = len(toxic), len(toxic), len(clean)
+    labels = np.repeat([1, 1, 0], sizes)
+    importance = np.repeat(np.divide([1 - DILUTED_WEIGHT, DILUTED_WEIGHT, 1], sizes), sizes)
+
+    weights, penalty = np.zeros(features.shape[1]), 1 / len(summaries)
+    for _ in range(_NEWTON_STEPS):
+        predicted = recurrent.sigmoid(features @ weights)
+        slope = features.T @ (importance * (predicted - labels)) + penalty * weights
+        curvature = (features.T * importance * predicted * (1 - predicted)) @ features
+        weights -= np.linalg.solve(curvature + penalty * np.eye(len(weights)), slope)
+    return weights
 
 
 def _significant_odds(
-    reading: _Reading, is_toxic: np.ndarray, min_documents: int
+    reading: _Reading, is_toxic: np.ndarray, min_uses: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent features and their log odds ratios, or 0 where a G-test finds them doubtful."""
-    present = [np.empty(0, np.uint64)]
-    for start, end in zip(reading.bounds, reading.bounds[1:]):
-        codes = np.unique(reading.codes[start:end])
-        hashes = np.sort(np.concatenate([reading.words[codes], reading.grams_of(codes)[0]]))
-        present.append(hashes[run_bounds(hashes)[:-1]])
-    features, documents = np.unique(np.concatenate(present), return_counts=True)
-    features, documents = features[documents >= min_documents], documents[documents >= min_documents]
-    toxic = np.sort(np.concatenate([present[0], *(present[1 + i] for i in np.flatnonzero(is_toxic))]))
-    in_toxic = np.searchsorted(toxic, features, "right") - np.searchsorted(toxic, features)
-
-    having = np.array([in_toxic, documents - in_toxic])
-    lacking = np.array([[is_toxic.sum()], [(~is_toxic).sum()]]) - having
-    cells = np.array([having, lacking]) + 0.1
-    expected = cells.sum(0, keepdims=True) * cells.sum(1, keepdims=True) / cells.sum((0, 1))
-    z_scores = np.sqrt(np.abs(2 * (cells * np.log(cells / expected)).sum((0, 1))))
-    log_odds = np.log(cells[0, 0] * cells[1, 1] / (cells[0, 1] * cells[1, 0]))
-    return features, log_odds * np.interp(z_scores, SIGNIFICANT_Z, (0, 1))
+    """The known features, and how much likelier each is in toxic texts, if a G-test confirms it.
+
+    A use is a distinct word of a text that has the feature.
+    """
+    texts = np.repeat(np.arange(len(is_toxic)), np.diff(reading.bounds))
+    pairs = np.sort(texts << 32 | reading.codes)
+    texts, codes = np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << 32)
+    features = pa.array(np.concatenate([reading.words, reading.grams])).dictionary_encode()
+
+    def uses_in(is_counted: np.ndarray) -> np.ndarray:
+        of_words = np.bincount(codes[is_counted[texts]], minlength=len(reading.words))
+        of_grams = np.repeat(of_words, np.diff(reading.gram_bounds))
+        return np.bincount(features.indices, np.concatenate([of_words, of_grams]))
+
+    uses = np.array([uses_in(is_toxic), uses_in(~is_toxic)])
+    shares = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
+    is_known = uses.sum(axis=0) >= min_uses
+    uses = uses[:, is_known] + shares
+    log_rates = np.log(uses / (uses.sum(axis=0) * shares))
+    z_scores = np.sqrt(np.abs(2 * (uses * log_rates).sum(axis=0)))
+    log_odds = np.maximum(log_rates[0] - log_rates[1] - LOG_ODDS_FLOOR, 0)
+    confidence = np.interp(z_scores, SIGNIFICANT_Z, (0, 1))
+    return features.dictionary.to_numpy()[is_known], log_odds * confidence
