@@ -1,6 +1,7 @@
 """Vectorized helpers for the Arrow batches that a task works through."""
 
 import unicodedata
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ import xxhash
 
 # A task's working memory is a small multiple of this, or of its longest text.
 SLICE_BYTES = 4 << 20
+READ_AHEAD_BYTES = 96 << 20
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -27,9 +29,26 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def read_ahead(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, taken from the JVM up to ``READ_AHEAD_BYTES`` before they are needed.
+
+    A worker that writes a large result while its socket is full of unread input can stall for good
+    on some Linux kernels. Most tasks have thus read all their input before they write anything.
+    """
+    waiting, size = deque(), 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        while size > READ_AHEAD_BYTES:
+            size -= waiting[0].nbytes
+            yield waiting.popleft()
+    while waiting:
+        yield waiting.popleft()
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices of about ``SLICE_BYTES`` of the column ``text``."""
-    for batch in batches:
+    for batch in read_ahead(batches):
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         cuts = run_bounds(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)
         for start, stop in zip(cuts, cuts[1:]):
@@ -144,4 +163,4 @@ def deal(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(narrow, kind="stable")
     bounds = run_bounds(narrow[order])
     lists = {name: as_lists(values[order], bounds) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int64), **lists})
+    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int32), **lists})

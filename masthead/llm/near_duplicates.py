@@ -22,9 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from masthead.llm.arrays import deal, flat, run_bounds, scramble, text_slices
+from masthead.llm.arrays import deal, flat, read_ahead, run_bounds, scramble, text_slices
 from masthead.llm.signatures import Similarity, shingle_sets, signatures
-from masthead.llm.tables import one_row_per_id, read_table, workspace
+from masthead.llm.tables import by_bucket, one_row_per_id, read_table, workspace
 from masthead.operators.graph import connected_components
 from masthead.operators.skew import join_in_blocks, lookup
 from masthead.scratch import materialize
@@ -158,8 +158,8 @@ def _shared_tokens(texts: DataFrame, survey: DataFrame, similarity: Similarity)
         uses[is_hot] = hot_uses[np.searchsorted(hot_tokens, tokens[is_hot])]
         return pa.table({"doc_id": owners, "token": tokens, "uses": uses}).filter(uses > 1)
 
-    postings = texts.mapInArrow(post, "bucket long, tokens array<long>, owners array<long>")
-    return postings.groupBy("bucket").applyInArrow(count, "doc_id long, token long, uses long")
+    postings = texts.mapInArrow(post, "bucket int, tokens array<long>, owners array<long>")
+    return by_bucket(postings, buckets).applyInArrow(count, "doc_id long, token long, uses long")
 
 
 def _is_among(tokens: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -187,7 +187,7 @@ def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in read_ahead(batches):
             found, leads, typical = [], [], []
             sizes = batch["size"].to_pylist()
             for size, tokens, uses in zip(sizes, batch["tokens"], batch["uses"]):

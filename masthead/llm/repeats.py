@@ -23,10 +23,19 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from masthead.llm.arrays import GOLDEN, as_lists, bounds_of, deal, flat, run_bounds, text_slices
+from masthead.llm.arrays import (
+    GOLDEN,
+    as_lists,
+    bounds_of,
+    deal,
+    flat,
+    read_ahead,
+    run_bounds,
+    text_slices,
+)
 from masthead.llm.columns import or_empty
 from masthead.llm.suffix_array import suffix_array
-from masthead.llm.tables import one_row_per_id, read_table, workspace
+from masthead.llm.tables import by_bucket, one_row_per_id, read_table, workspace
 from masthead.operators.frames import union_all
 from masthead.operators.skew import lookup
 from masthead.scratch import materialize
@@ -155,18 +164,18 @@ def _suspect_segments(texts: DataFrame, min_bytes: int, places: int) -> DataFram
 
     postings = texts.mapInArrow(
         post,
-        "bucket long, keys array<long>, doc_id array<long>,"
+        "bucket int, keys array<long>, doc_id array<long>,"
         " start array<int>, windows array<int>, lead array<int>",
     )
     columns = "doc_id long, start int, windows int, lead int"
-    return postings.groupBy("bucket").applyInArrow(keep_shared, columns)
+    return by_bucket(postings, tasks).applyInArrow(keep_shared, columns)
 
 
 def _first_occurrences(segments: DataFrame, min_bytes: int, places: int) -> DataFrame:
     """``doc_id``, ``start`` and ``windows`` of the runs of windows that occur nowhere earlier."""
 
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in read_ahead(batches):
             # The windows of one segment differ in where their anchor lies, so none are equal.
             is_alone = pc.equal(batch["segments"].value_lengths(), 1)
             alone = pa.RecordBatch.from_struct_array(batch["segments"].filter(is_alone).flatten())
@@ -259,7 +268,7 @@ def _removed_spans(runs: DataFrame, min_bytes: int) -> DataFrame:
         return spans[is_edge]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in read_ahead(batches):
             cuts = np.cumsum(batch["start"].value_lengths())[:-1]
             starts = flat(batch["start"])
             ends = starts + flat(batch["windows"])

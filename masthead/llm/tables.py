@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from masthead import scratch
@@ -15,6 +15,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 SMALLEST_SCAN_BYTES = 4 << 20
 SMALLEST_TASK_BYTES = 512 << 10
 
+BUCKET_TASKS_PER_PARTITION = 8
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table ``<location>/<name>.parquet``."""
@@ -47,6 +49,13 @@ def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max(value).alias(value))
 
 
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """Group rows by their ``bucket`` number, dealing buckets to tasks in turn rather than by hash."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(buckets, partitions * BUCKET_TASKS_PER_PARTITION)
+    return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``scratch.scope`` in which each pass frees its shuffle files as soon as it is written.
