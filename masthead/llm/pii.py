@@ -8,7 +8,7 @@ Finding spans and redacting them are plain column expressions, so a second scan
 the JVM and shuffles nothing. Positions count code points from 0, and ends are exclusive.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 from itertools import chain
 from operator import add
@@ -16,7 +16,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from masthead.llm.columns import indices, let
+from masthead.functions.arrays import let, running
+from masthead.llm.columns import indices
 from masthead.llm.pii_rules import BASE_RULES, KINDS, MARKS, PROPOSERS
 from masthead.llm.tables import read_table, spread
 from masthead.llm.weak_labels import VoteClassifier
@@ -72,7 +73,7 @@ def personal_spans(text: Column, model: SpanModel, min_score: float = MIN_SCORE)
 
     def without_nested(spans: Column) -> Column:
         return let(
-            _running(F.transform(spans, lambda span: -span["negated_end"]), F.greatest),
+            running(F.transform(spans, lambda span: -span["negated_end"]), F.greatest),
             lambda reach: F.filter(
                 spans, lambda span, at: ~span["is_added"] | (-span["negated_end"] > reach[at])
             ),
@@ -113,7 +114,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
     def if_any(found: Column) -> Column:
         parts = F.struct(
-            _running(found["end"], F.greatest).alias("reach"),
+            running(found["end"], F.greatest).alias("reach"),
             F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}+"), 0).alias("chunks"),
         )
         rewritten = let(parts, lambda bound: rewrite(found, bound["reach"], bound["chunks"]))
@@ -187,12 +188,13 @@ def _candidates(text: Column) -> Column:
 
 def _score(candidate: Column, model: SpanModel) -> Column:
     votes = candidate["votes"]
+    all_abstain = F.size(F.array_remove(votes, 0)) == 0
 
     def logit(classifier: VoteClassifier) -> Column:
         shapes = F.create_map(*map(F.lit, chain(*classifier.shape_weights.items())))
         of_shape = shapes.cast("map<string, double>")[candidate["shape"]]
-        unopposed = F.coalesce(F.when(F.array_min(votes) >= 0, of_shape), F.lit(0))
-        return sum((votes[at] * w for at, w in enumerate(classifier.vote_weights)), unopposed)
+        fallback = F.coalesce(F.when(all_abstain, of_shape), F.lit(0))
+        return sum((votes[at] * w for at, w in enumerate(classifier.vote_weights)), fallback)
 
     return 1 / (1 + F.exp(-_by_kind(candidate, {kind: logit(model[kind]) for kind in KINDS})))
 
@@ -220,7 +222,7 @@ def _matches(text: Column, patterns: Mapping[str, tuple[str, bool]]) -> Column:
         values, gaps = found["values"], found["gaps"]
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
         return let(
-            _running(steps, add),
+            running(steps, add),
             lambda ends: F.transform(
                 values,
                 lambda value, at: F.struct(
@@ -240,16 +242,3 @@ def _split(text: Column, kind: str, pattern: str) -> Column:
     values, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
     found = F.struct(F.lit(kind).alias("kind"), values.alias("values"), gaps.alias("gaps"))
     return F.when(text.rlike(pattern), found)
-
-
-def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """0, and then the running sums or maxima of non-negative numbers, in about n log n steps."""
-
-    def double_reach(so_far: Column, power: Column) -> Column:
-        reach = F.pow(2, power).cast("int")
-        return F.transform(
-            so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - reach), F.lit(0)))
-        )
-
-    powers = F.sequence(F.lit(0), F.length(F.bin(F.size(numbers))) - 1)
-    return F.aggregate(powers, F.array_prepend(numbers, 0), double_reach)

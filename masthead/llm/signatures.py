@@ -49,7 +49,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     # Zeros after each text keep shingles from running on into the next one.
     padding = np.repeat(words.bounds[1:], width - 1)
     hashes = np.insert(hash_strings(words.vocabulary)[words.codes], padding, 0)
-    rolling = np.zeros(len(hashes) - width + 1, np.uint64)
+    rolling = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
     for step in range(width):
         rolling = rolling * GOLDEN + hashes[step : step + len(rolling)]
     tokens = scramble(rolling).view(np.int64)

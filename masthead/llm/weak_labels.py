@@ -26,7 +26,7 @@ ROUNDS = 100
 class VoteClassifier:
     """A candidate's logit is the sum of its votes times their weights.
 
-    If no labeler votes against it, the weight of its ``shape`` is added.
+    If all labelers abstain, it is the weight of its ``shape`` instead.
     """
 
     reliabilities: tuple[float, ...]
@@ -50,7 +50,7 @@ class VoteClassifier:
             if any(votes):
                 cast = dict(enumerate(votes))
                 label = _probability(odds, cast)
-                examples.append((cast | {shape: int(min(votes) >= 0)}, label, count))
+                examples.append((cast, label, count))
                 examples.append(({shape: 1}, label, count))
         weights = _logistic_regression(examples, odds)
         return cls(reliabilities, tuple(map(weights.pop, odds)), dict(weights))
