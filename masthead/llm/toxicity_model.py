@@ -62,6 +62,8 @@ class Network:
         rate: Adam's initial step size for the network.
         embedding_rate: The step size of plain gradient descent for the embeddings, under which
             rare words hardly move and so are not memorized.
+        word_dropout: The share of words that a step sees by their characters alone, as it will
+            later see unknown words.
         seed: Chooses initial weights and batches.
     """
 
@@ -74,6 +76,7 @@ class Network:
     batch: int = 16
     rate: float = 0.005
     embedding_rate: float = 0.2
+    word_dropout: float = 0.5
     seed: int = 0
 
 
@@ -217,11 +220,14 @@ class ToxicityModel:
             inside = self._gather(codes, starts[top], ends[top])
             is_real = inside >= 0
 
-            run = recurrent.forward(self.weights, inputs[inside], is_real)
+            is_seen = np.ones(inputs.shape, bool)
+            is_seen[random.random(len(inputs)) < network.word_dropout, : network.embedding] = False
+            run = recurrent.forward(self.weights, (inputs * is_seen)[inside], is_real)
             d_logits = (recurrent.sigmoid(run.logits) - is_toxic[texts]) / len(texts)
             gradients, d_windows = recurrent.backward(self.weights, run, d_logits)
             optimizer.step(gradients, network.rate * (1 - step / network.steps))
-            self._update_embeddings(reading, words[inside[is_real]], d_windows[is_real])
+            d_inputs = (d_windows * is_seen[inside])[is_real]
+            self._update_embeddings(reading, words[inside[is_real]], d_inputs)
 
     def _update_embeddings(self, reading: _Reading, codes: np.ndarray, d_inputs: np.ndarray) -> None:
         d_words, d_spelling = np.split(d_inputs[:, :-1] * self.network.embedding_rate, 2, axis=1)
