@@ -2,53 +2,145 @@
 
 Documents are text at rest and variants while a query runs. A path is a series of field names
 and array positions. A step that does not fit the value gives null, never an error.
+
+A variant does not remember how it was written: it sorts field names and turns ``1.50`` into
+``1.5``. Where that would show in a result, or where nesting is too deep for the parser, a document
+takes a slower path on which such values are *sealed*: carried as marked strings that hold their
+source text. ``text_at``, ``json_text`` and ``type_of`` see through the seal.
 """
 
+import uuid
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from masthead.functions.arrays import let, running
+
 # The type that binds an object as a map from field name to value.
 FIELDS = "map<string, variant>"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NO_LIMIT = str(2**31 - 1)
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _NO_LIMIT,
+}
+_ANY_SIZE = {**_STANDARD_JSON, "maxNestingDepth": _NO_LIMIT, "maxNumLen": _NO_LIMIT}
 
-# Spark decodes a variant's strings in the JVM's default charset. The mark's last letter reveals
-# one other than UTF-8, which would otherwise garble every accent without a word.
-_END_MARK = "end-5d0c1b7e-é"
 _WRONG_CHARSET = "JSON needs JVMs that default to UTF-8: start them with -Dfile.encoding=UTF-8"
+_UNREADABLE = "valid JSON cannot be read; it exceeds 128 MB or has a name of over 50,000 characters"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_TOKEN = rf'{_STRING}|[\[\]{{}},:]|[^\s"\[\]{{}},:]++'
 _PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,37}+)(?![\d.eE])"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_OTHER_NUMBER = rf"(?=[-\d])(?!{_PLAIN_INTEGER})"
+_PLAIN_SCALAR = rf"(?:{_STRING}|{_PLAIN_INTEGER}|true|false|null)"
+_RESPELLED = rf"(?!\s*+(?:{_PLAIN_SCALAR}|\[(?:\s*+{_PLAIN_SCALAR}\s*+,?)*+\s*+\]))"
+
+# Patterns for ``parse``: the document itself, or any number in it, must stay as written.
+WHOLE_VALUE = rf"\A{_RESPELLED}"
+ANY_NUMBER = rf"[:,\[]\s*+{_OTHER_NUMBER}"
+
+# These marks are new in every process, so no stored text contains them.
+_SEAL, _QUOTE, _BACKSLASH = (f"<{uuid.uuid4().hex[:16]}>" for _ in range(3))
+
+# An object counts as deep as this many arrays, so that one number tells when to seal either.
+_OBJECT_DEPTH = 100
 
-# From the previous match on: skip strings, punctuation and plain integers, then take a number.
-_NEXT_OTHER_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_PLAIN_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
+def fields_named(*names: str) -> str:
+    """A pattern for ``parse``: the values of fields with these ASCII names must stay as written."""
+    return rf'"(?:{"|".join(names)})"\s*+:{_RESPELLED}|\\u00[4-7]'
 
-def parse(text: Column) -> Column:
+
+def parse(text: Column, as_written: str | None = None, object_levels: int = 2) -> Column:
     """The value of ``text``, or null unless it is exactly one standard JSON value.
 
-    Spark's parser stops after the first value and ignores whatever follows. Parsing
-    ``[<text>, "<mark>"]`` instead reaches the mark only if nothing follows.
+    Valid JSON is never null, however long or deep. What no variant can hold fails the query.
+
+    Args:
+        text: The document.
+        as_written: Which values will be turned back into text; a pattern from this module.
+        object_levels: How many nested objects a path passes through. Deeper ones may be sealed.
+    """
+    quick = _variant(text)
+    if as_written:
+        quick = F.when(~text.rlike(as_written), quick)
+    careful = F.coalesce(_variant(_sealed(text, object_levels)), F.raise_error(_UNREADABLE))
+    return F.coalesce(quick, F.when(_is_valid(text), careful))
+
+
+def _variant(text: Column) -> Column:
+    """Spark's parser ignores whatever follows the first value, so parse ``[<text>, "<mark>"]``.
+
+    The mark is the text's hash, which the text cannot contain. Spark decodes a variant's strings in
+    the JVM's default charset, and the mark's accent reveals one that would garble them.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    marked = F.from_json(wrapped, "array<variant>", _STANDARD_JSON)
+    digest = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('é"]'))
 
     def unwrap(pair: Column) -> Column:
-        mark = text_at(F.get(pair, 1))
-        garbled = F.when(mark.startswith(_END_MARK[:-1]), F.raise_error(_WRONG_CHARSET))
-        return F.when(mark == _END_MARK, F.get(pair, 0)).otherwise(garbled)
+        mark = value_at(F.get(pair, 1), as_type="string")
+        value = F.when(mark.endswith("é"), pair[0]).otherwise(F.raise_error(_WRONG_CHARSET))
+        return F.when(mark.startswith(digest), value)
 
-    # Passing through a one-element array lets both uses share a single parse.
-    return F.get(F.transform(F.array(marked), unwrap), 0)
+    return let(F.from_json(wrapped, "array<variant>", _STANDARD_JSON), unwrap)
 
 
-def keep_number_spelling(text: Column) -> Column:
-    """Quote the numbers in a JSON array or object that parsing would respell, such as ``1.50``.
+def _is_valid(text: Column) -> Column:
+    """Have the parser skip the text, which needs no recursion and builds nothing.
 
-    Use it before ``parse`` where numbers serve as identifiers. Plain integers stay numbers.
+    Only a single value fits both as a field's value and as an array's contents.
     """
-    return F.regexp_replace(text, _NEXT_OTHER_NUMBER, '$1"$2"')
+    bare = F.regexp_replace(text, rf'\G([^"]*+){_STRING}', '$1""')
+    probe = F.format_string('{"": %1$s, "": [%1$s], "reached": true}', bare)
+    return F.isnotnull(text) & F.from_json(probe, "reached boolean", _ANY_SIZE)["reached"]
+
+
+def _sealed(text: Column, object_levels: int) -> Column:
+    """Rewrite valid JSON so that its deep containers and fragile numbers are sealed strings."""
+    limit = _OBJECT_DEPTH * (object_levels + 1)
+    steps = F.expr(f"map('{{', {_OBJECT_DEPTH}, '}}', -{_OBJECT_DEPTH}, '[', 1, ']', -1)")
+    opening, closing = F.lit(f'"{_SEAL}'), F.lit(f'{_SEAL}"')
+
+    def rewrite(token: Column, was_deep: Column, is_deep: Column) -> Column:
+        escaped = F.coalesce(F.when(token.contains("\\"), F.to_json(F.try_parse_json(token))), token)
+        inert = _replaced(escaped, {"\\": _BACKSLASH, '"': _QUOTE})
+        return (
+            F.when(was_deep & is_deep, inert)
+            .when(is_deep, F.concat(opening, token))
+            .when(was_deep, F.concat(token, closing))
+            .when(token.rlike(rf"\A{_OTHER_NUMBER}"), F.concat(opening, token, closing))
+            .otherwise(token)
+        )
+
+    def rewrite_all(tokens: Column) -> Column:
+        return let(
+            running(F.transform(tokens, lambda token: F.coalesce(steps[token], F.lit(0))), add),
+            lambda depths: F.transform(
+                tokens, lambda token, at: rewrite(token, depths[at] >= limit, depths[at + 1] >= limit)
+            ),
+        )
+
+    return F.array_join(let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), rewrite_all), "")
+
+
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def unsealed(text: Column) -> Column:
+    """Restore sealed values in text that was bound straight from a variant, as by ``value_at``."""
+    seals = dict.fromkeys([f'"{_SEAL}', f'{_SEAL}"', _SEAL], "")
+    return _replaced(text, {**seals, _QUOTE: '"', _BACKSLASH: "\\"})
+
+
+def json_text(value: Column) -> Column:
+    """A value as JSON text on one line."""
+    return unsealed(F.to_json(value))
 
 
 def value_at(value: Column, *path: str | int, as_type: str = "variant") -> Column:
@@ -62,7 +154,7 @@ def value_at(value: Column, *path: str | int, as_type: str = "variant") -> Colum
 
 def text_at(value: Column, *path: str | int) -> Column:
     """A string decoded, JSON null as null, and any other value as its JSON text."""
-    return value_at(value, *path, as_type="string")
+    return unsealed(value_at(value, *path, as_type="string"))
 
 
 def elements_at(value: Column, *path: str | int, as_type: str = "variant") -> Column:
@@ -82,15 +174,12 @@ def is_array(value: Column, *path: str | int) -> Column:
 
 def type_of(value: Column) -> Column:
     """One of object, array, string, number, boolean and null; null for a missing value."""
-    names = {
-        "OBJECT": "object",
-        "ARRAY": "array",
-        "STRING": "string",
-        "BIGINT": "number",
-        "DECIMAL": "number",
-        "DOUBLE": "number",
-        "BOOLEAN": "boolean",
-        "VOID": "null",
-    }
-    spark_type = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
-    return F.create_map(*(F.lit(name) for pair in names.items() for name in pair))[spark_type]
+    scalar, text = F.schema_of_variant(value), value_at(value, as_type="string")
+    return (
+        F.when(is_object(value) | text.startswith(f"{_SEAL}{{"), "object")
+        .when(is_array(value) | text.startswith(f"{_SEAL}["), "array")
+        .when((scalar == "STRING") & ~text.startswith(_SEAL), "string")
+        .when(scalar == "BOOLEAN", "boolean")
+        .when(scalar == "VOID", "null")
+        .when(F.isnotnull(value), "number")
+    )

@@ -1,13 +1,14 @@
 """Take over ISSN lists from the outside API catalog, whose raw answers are in ``api_pages``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from masthead.errors import LoadRefused
 from masthead.functions import json_values
 from masthead.jobs.outcome import report_issues, report_outcome
 from masthead.operators import guards, merge
-from masthead.operators.frames import no_rows
+from masthead.operators.frames import no_rows, union_all
 from masthead.plans import api_pages, catalogs, members
 from masthead.sources.web import DEFAULT_RETRIES
 from masthead.store import TableStore
@@ -15,12 +16,11 @@ from masthead.store import TableStore
 # A full crawl has at least this many journal records.
 RECORDS_FLOOR = 90_000
 
-# One task builds and reads a whole document, so a longer listing continues in further ones.
-PAGES_PER_DOCUMENT = 1_000
-
 MAP = "api_catalog_map"
 RECORDS_EXPORT, DOCUMENTS_EXPORT = "api_records_json", "api_documents_json"
 
+_OPENING, _CLOSING = '{"journals": [', "]}"
+
 
 def retrieve(store: TableStore, pages: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFrame:
     """Gather the records of the latest crawl in ``pages``, export them as JSON and load that."""
@@ -62,10 +62,10 @@ def stage_documents(store: TableStore, pages: DataFrame) -> DataFrame:
     so the job can be repeated. Returns the appended rows.
     """
     staged = store.read("api_catalog_staging", "crawl_date").distinct().collect()
-    documents = _merge_pages(pages.where(~F.col("crawl_date").isin([row[0] for row in staged])))
+    lines = _document_lines(pages.where(~F.col("crawl_date").isin([row[0] for row in staged])))
     with store.change() as change:
-        writer = documents.write.partitionBy(*api_pages.LISTING).option("maxRecordsPerFile", 1)
-        loaded = read_documents(store.spark, change.export(DOCUMENTS_EXPORT, writer.text))
+        folder = change.export(DOCUMENTS_EXPORT, lines.write.partitionBy(*api_pages.LISTING).text)
+        loaded = read_documents(store.spark, folder, record_per_line=True)
         issns = loaded.select(
             *api_pages.LISTING,
             F.explode("issns").alias("issn"),
@@ -75,29 +75,41 @@ def stage_documents(store: TableStore, pages: DataFrame) -> DataFrame:
         return change.append("api_catalog_staging", issns)
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Load merged documents as one typed row per record, with its crawl and listing."""
-    columns = "journals array<variant>, crawl_date date, listing_id bigint"
-    documents = spark.read.schema(columns).json(path, multiLine=True, mode="FAILFAST")
-    elements = documents.select(*api_pages.LISTING, F.explode("journals").alias("element"))
-    record = json_values.value_at(F.col("element"), as_type=api_pages.RECORD_FIELDS)
-    return elements.withColumn("record", record).select(*api_pages.LISTING, "record.*")
-
-
-def _merge_pages(pages: DataFrame) -> DataFrame:
-    results = json_values.elements_at(F.col("document"), "results")
-    record_lines = F.transform(results, lambda record: F.to_json(record))
-    page = F.struct("page_no", F.coalesce(record_lines, F.array()).alias("lines"))
-    volume = F.floor((F.col("page_no") - 1) / PAGES_PER_DOCUMENT)
-    all_lines = F.flatten(F.sort_array(F.collect_list("page"))["lines"])
-    document = F.concat(F.lit('{"journals": [\n'), F.array_join(all_lines, ",\n"), F.lit("\n]}"))
-    return (
-        api_pages.first_answers(pages)
-        .withColumns({"page": page, "volume": volume})
-        .groupBy(*api_pages.LISTING, "volume")
-        .agg(document.alias("text"))
-        .drop("volume")
+def read_documents(spark: SparkSession, path: str, *, record_per_line: bool = False) -> DataFrame:
+    """Load ``{"journals": [...]}`` documents as one typed row per record.
+
+    ``crawl_date`` and ``listing_id`` come from the folder names, if these have them. A document of
+    any layout is read whole by one task. One with a record per line, as ``stage_documents`` writes
+    them, is read in parallel and may have any size. An invalid document fails the load.
+    """
+    text = F.col("value")
+    if record_per_line:
+        rows = spark.read.text(path, lineSep="\n").where(~text.isin(_OPENING, _CLOSING))
+        text = F.concat(F.lit(_OPENING), F.substr(text, F.lit(2)), F.lit(_CLOSING))
+    else:
+        rows = spark.read.text(path, wholetext=True)
+    rows = rows.to(StructType.fromDDL("value string, crawl_date date, listing_id bigint"))
+    document = F.coalesce(api_pages.parse_records(text), F.raise_error(f"invalid JSON in {path}"))
+    return rows.select(*api_pages.LISTING, F.inline(api_pages.records_at(document, "journals")))
+
+
+def _document_lines(pages: DataFrame) -> DataFrame:
+    """Each listing's opening line, record lines and closing line, in order in one partition."""
+    listing, order = list(api_pages.LISTING), ["part", "page_no", "position"]
+    elements = F.posexplode(json_values.elements_at(F.col("document"), "results"))
+    records = (
+        api_pages.first_answers(pages, all_fields=True)
+        .select(*listing, "page_no", elements.alias("position", "record"))
+        .withColumns({"part": F.lit(1), "text": json_values.json_text(F.col("record"))})
+        .drop("record")
     )
+    both_ends = F.create_map(F.lit(0), F.lit(_OPENING), F.lit(2), F.lit(_CLOSING))
+    ends = pages.select(*listing).distinct().select("*", F.explode(both_ends).alias("part", "text"))
+
+    follows_record = F.lag("part").over(Window.partitionBy(*listing).orderBy(*order)) == 1
+    prefix = F.when(F.col("part") != 1, "").when(follows_record, ",").otherwise(" ")
+    lines = union_all([records, ends]).withColumn("text", F.concat(prefix, "text"))
+    return lines.sortWithinPartitions(*listing, *order).select(*listing, "text")
 
 
 def _build_map(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ page that says it is the last. One listing may hold most of the catalog, so that
 worked out with aggregates, never by walking a listing in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masthead.errors import LoadRefused
@@ -22,10 +22,29 @@ RECORD_COLUMNS = (
 )
 
 # The fields of a journal record that are kept.
-RECORD_FIELDS = "struct<id: string, issn_l: string, issns: array<string>>"
+_RECORD_FIELDS = "struct<id: string, issn_l: string, issns: array<string>>"
+_KEPT_FIELDS = json_values.fields_named("pages", "id", "issn_l", "issns")
 
 
-def first_answers(api_pages: DataFrame, retries: int | None = None) -> DataFrame:
+def parse_records(text: Column, *, all_fields: bool = False) -> Column:
+    """Parse an object that has an array of records, keeping their values as written."""
+    as_written = f"{_KEPT_FIELDS}|{json_values.ANY_NUMBER}" if all_fields else _KEPT_FIELDS
+    return json_values.parse(text, as_written)
+
+
+def records_at(document: Column, field: str) -> Column:
+    """An array's records as ``id``, ``issn_l`` and ``issns``, bound by name and all as text."""
+
+    def as_written(record: Column) -> Column:
+        texts = (json_values.unsealed(record[name]).alias(name) for name in ("id", "issn_l"))
+        return F.struct(*texts, F.transform(record["issns"], json_values.unsealed).alias("issns"))
+
+    return F.transform(json_values.elements_at(document, field, as_type=_RECORD_FIELDS), as_written)
+
+
+def first_answers(
+    api_pages: DataFrame, retries: int | None = None, *, all_fields: bool = False
+) -> DataFrame:
     """Every requested page with the parsed ``document`` of its first successful attempt.
 
     The document is null if that is invalid, or if there was none within ``retries``.
@@ -34,7 +53,7 @@ def first_answers(api_pages: DataFrame, retries: int | None = None) -> DataFrame
     if retries is not None:
         succeeded &= F.col("attempt") <= retries + 1
     body = F.min_by("body", F.when(succeeded, F.col("attempt"))).alias("body")
-    document = json_values.parse(json_values.keep_number_spelling(F.col("body")))
+    document = parse_records(F.col("body"), all_fields=all_fields)
     pages = api_pages.groupBy(*LISTING, "page_no").agg(body)
     return pages.select(*LISTING, "page_no", document.alias("document"))
 
@@ -47,7 +66,7 @@ def parse_pages(api_pages: DataFrame, retries: int = DEFAULT_RETRIES) -> DataFra
         *LISTING,
         "page_no",
         page_count.try_cast("decimal(38, 0)").alias("stated_pages"),
-        json_values.elements_at(document, "results", as_type=RECORD_FIELDS).alias("results"),
+        records_at(document, "results").alias("results"),
     )
 
 

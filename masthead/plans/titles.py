@@ -23,12 +23,10 @@ _NODE = "struct<`@id`: string, mainTitle: variant, name: variant>"
 
 def with_documents(journals: DataFrame) -> DataFrame:
     """Add the parsed payloads as ``crossref`` and ``registry``, null where they are invalid."""
-    return journals.withColumns(
-        {
-            "crossref": json_values.parse(F.col("api_raw_crossref")),
-            "registry": json_values.parse(F.col("api_raw_issn")),
-        }
-    )
+    names, labels = ("title", "publisher"), ("mainTitle", "name")
+    crossref = json_values.parse(F.col("api_raw_crossref"), json_values.fields_named(*names))
+    registry = json_values.parse(F.col("api_raw_issn"), json_values.fields_named(*labels))
+    return journals.withColumns({"crossref": crossref, "registry": registry})
 
 
 def crossref_text(document: Column, field: str) -> Column:
@@ -57,7 +55,7 @@ def _label(value: Column) -> Column:
 
     So a plain string keeps its JSON escapes, and JSON null becomes the word null.
     """
-    as_written = trim_quotes(F.to_json(value))
+    as_written = trim_quotes(json_values.json_text(value))
     return F.when(json_values.is_array(value), json_values.text_at(value, 0)).otherwise(as_written)
 
 

@@ -48,10 +48,10 @@ def explode_registry_nodes(spark: SparkSession, location: str) -> DataFrame:
     ``is_own`` marks the nodes about the journal itself, ``title_type`` is the JSON type of a node's
     main title, and ``node_json`` holds the whole node for further digging.
     """
-    graph = json_values.elements_at(F.col("registry"), titles.GRAPH)
-    nodes = _parsed_journals(spark, location).select(
-        "issn_l", F.posexplode(graph).alias("position", "node")
-    )
+    shown = json_values.fields_named("@id", "mainTitle", "name")
+    document = json_values.parse(F.col("api_raw_issn"), f"{shown}|{json_values.ANY_NUMBER}")
+    graph = F.posexplode(json_values.elements_at(document, titles.GRAPH)).alias("position", "node")
+    nodes = TableStore(spark, location).read("journals").select("issn_l", graph)
     node = F.col("node")
     node_id = json_values.text_at(node, "@id")
     return nodes.select(
@@ -60,7 +60,7 @@ def explode_registry_nodes(spark: SparkSession, location: str) -> DataFrame:
         node_id.alias("node_id"),
         node_id.eqNullSafe(titles.own_node_id()).alias("is_own"),
         json_values.type_of(json_values.value_at(node, "mainTitle")).alias("title_type"),
-        F.to_json(node).alias("node_json"),
+        json_values.json_text(node).alias("node_json"),
     )
 
 

@@ -45,10 +45,11 @@ def damaged_documents():
         yield document[:cut] + generator.choice(pieces) + document[cut + generator.randrange(2) :]
 
 
-@pytest.mark.parametrize("prepare", [lambda value: value, json_values.keep_number_spelling])
-def test_parse_accepts_exactly_standard_json(spark, prepare):
+@pytest.mark.parametrize("as_written", [None, "^"], ids=["quick path", "careful path"])
+def test_parse_accepts_exactly_standard_json(spark, as_written):
     candidates = [*damaged_documents(), "null", "1 2", "1,2", "1]", "[1]]", "[1],[2]", '"a" "b"']
-    accepted = evaluate(spark, lambda v: json_values.parse(prepare(v)).isNotNull(), candidates)
+    candidates += ['1, "a": 2', '1, "reached": true}', '{},"0é"', '{},"0é"]', '{},"-"', "1.50"]
+    accepted = evaluate(spark, lambda v: json_values.parse(v, as_written).isNotNull(), candidates)
     assert dict(zip(candidates, accepted)) == {c: is_standard_json(c) for c in candidates}
 
 
@@ -66,13 +67,14 @@ def test_numbers_can_keep_their_spelling(spark):
     document = f'[{", ".join(numbers)}, "x\\" 1.50, y"]'
 
     def elements(value):
-        parsed = json_values.parse(json_values.keep_number_spelling(value))
-        return json_values.elements_at(parsed, as_type="string")
+        parsed = json_values.parse(value, json_values.WHOLE_VALUE)
+        return F.transform(json_values.elements_at(parsed), lambda one: json_values.text_at(one))
 
     assert evaluate(spark, elements, [document]) == [[*numbers, 'x" 1.50, y']]
 
 
-def test_json_types(spark):
+@pytest.mark.parametrize("as_written", [None, "^"], ids=["quick path", "careful path"])
+def test_json_types(spark, as_written):
     expected = {
         '{"v": {"a(": 1}}': "object",
         '{"v": []}': "array",
@@ -86,7 +88,8 @@ def test_json_types(spark):
     }
 
     def type_of(value):
-        return json_values.type_of(json_values.value_at(json_values.parse(value), "v"))
+        document = json_values.parse(value, as_written, object_levels=1)
+        return json_values.type_of(json_values.value_at(document, "v"))
 
     assert evaluate(spark, type_of, expected) == list(expected.values())
 
@@ -110,8 +113,12 @@ def test_every_short_line_parses_as_the_grammar_says(spark):
 
 def test_very_long_values_do_not_overflow_the_regex_engine(spark):
     assert evaluate(spark, delimited.is_pair, ['"' + 'a""' * 100_000 + '"\tb']) == [True]
-    document = json.dumps(['"' * 50_000, *range(50_000)])
-    assert evaluate(spark, json_values.keep_number_spelling, [document]) == [document]
+    document = json.dumps(['"' * 50_000, *range(50_000), 0.5], separators=(",", ":"))
+
+    def reprinted(value):
+        return json_values.json_text(json_values.parse(value, json_values.WHOLE_VALUE))
+
+    assert evaluate(spark, reprinted, [document]) == [document]
 
 
 def test_control_characters_are_exactly_the_two_ranges(spark):

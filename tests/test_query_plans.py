@@ -22,11 +22,16 @@ def steps(plan, name):
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def parses(plan):
+    """How many documents a plan parses. Each has a quick parse and, as fallbacks, two others."""
+    return plan.count("from_json(") / 3
+
+
 def test_titles_take_one_scan_and_one_parse_per_payload(store):
     named = titles.resolve_names(store.read("journals"), store.read("manual_props"))
     plan = plan_of(merge.delete_where(named, titles.is_test_publisher(named.publisher)))
     assert plan.count("journals.parquet") == 1
-    assert plan.count("from_json(") == 2
+    assert parses(plan) == 2
     assert steps(plan, "Exchange") == 2
     assert "Python" not in plan
 
@@ -42,13 +47,13 @@ def test_filters_reach_the_scan(store):
     claims = plan_of(catalogs.db_claims(catalogs.live_journals(store.read("db_catalog"))))
     assert "PushedFilters: [IsNull(merge_into_id)]" in claims
     assert "display_name" not in claims
-    assert claims.count("from_json(") == 1
+    assert parses(claims) == 1
 
 
 def test_a_report_parses_only_the_payload_it_needs_and_only_once(spark, sample):
     plan = plan_of(payloads.extract_registry_titles(spark, sample))
     assert "api_raw_crossref" not in plan
-    assert plan.count("from_json(") == 1
+    assert parses(plan) == 1
     assert steps(plan, "Exchange") == 0
 
 
