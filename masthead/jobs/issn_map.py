@@ -1,18 +1,17 @@
-"""Keep the ISSN to ISSN-L map current from the registry's snapshots."""
+"""Keep the ISSN to ISSN-L map current from the registry's snapshots.
 
-from functools import partial
+Every job that changes the map also renews its CSV export, and the mirror table that is loaded from
+that export, in the same change.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masthead.errors import LoadRefused
 from masthead.jobs.outcome import report_outcome
-from masthead.operators import guards
+from masthead.operators import guards, merge
 from masthead.operators.frames import latest
-from masthead.operators.skew import narrowed
 from masthead.plans import issn_map, registry
-from masthead.schemas import TABLES
-from masthead.sources.csv_files import read_csv, write_csv
 from masthead.store import Change, TableStore
 
 # A full snapshot has at least this many lines, headers included.
@@ -27,12 +26,10 @@ def refresh(store: TableStore, lines: DataFrame, floor: int = REGISTRY_FLOOR) ->
     ``lines`` is the ``registry_lines`` table, or what ``masthead.sources.registry_files`` reads
     from tab-separated files or ZIP archives. The snapshot is refused if it has fewer lines than
     ``floor``, a malformed line, or a null or repeated ISSN.
-
-    The map, its CSV export and the mirror table loaded from that export appear together.
     """
     with store.change() as change:
         refreshed = write_refreshed_map(change, lines, floor)
-    store.expose(MIRROR)
+    expose_mirror(store)
     return refreshed
 
 
@@ -40,9 +37,18 @@ def write_refreshed_map(change: Change, lines: DataFrame, floor: int) -> DataFra
     """The work of ``refresh``, as part of a change. A refusal comes before any write."""
     snapshot = latest(lines, "feed_date")
     _require_accepted(snapshot, floor)
-    refreshed = _write_map(change, snapshot)
-    _write_mirror(change, refreshed)
-    return refreshed
+    return _write_map(change, snapshot)
+
+
+def write_mirror(change: Change) -> None:
+    """Bring export and mirror in line with the map as ``change`` leaves it."""
+    change.mirror("issn_map", EXPORT, MIRROR)
+
+
+def expose_mirror(store: TableStore) -> None:
+    """Point the mirror's name in Spark's catalog at its published files, if there are any."""
+    if store.has(EXPORT):
+        store.expose(MIRROR)
 
 
 def replay(
@@ -64,14 +70,16 @@ def replay(
             accepted = registry.accepted_dates(change.append("registry_snapshot_log", verdicts))
             if accepted:
                 _write_map(change, snapshots.where(F.col("feed_date").isin(accepted)))
+    expose_mirror(store)
 
 
 def apply_overrides(store: TableStore) -> None:
     """Put the manual overrides on the map now, without waiting for a snapshot."""
-    manual_map = store.read("manual_map")
-    dates = narrowed(store.read("issn_map", "issn", "last_feed_date"), manual_map, ["issn"])
+    overridden = merge.upsert_columns(store.read("issn_map"), store.read("manual_map"), ["issn"])
     with store.change() as change:
-        change.upsert("issn_map", manual_map.join(dates, "issn", "left"))
+        change.replace("issn_map", overridden)
+        write_mirror(change)
+    expose_mirror(store)
 
 
 def write_history(store: TableStore, lines: DataFrame, floor: int = REGISTRY_FLOOR) -> DataFrame:
@@ -96,12 +104,9 @@ def _require_accepted(snapshot: DataFrame, floor: int) -> None:
 def _write_map(change: Change, snapshots: DataFrame) -> DataFrame:
     stored, manual_map = change.store.read("issn_map"), change.store.read("manual_map")
     updated = issn_map.apply_listings(stored, registry.listings(snapshots), manual_map)
-    return change.replace("issn_map", updated)
-
-
-def _write_mirror(change: Change, refreshed: DataFrame) -> None:
-    export = change.export(EXPORT, partial(write_csv, refreshed.select("issn", "issn_l")))
-    change.replace(MIRROR, read_csv(change.store.spark, export, TABLES[MIRROR].columns))
+    written = change.replace("issn_map", updated)
+    write_mirror(change)
+    return written
 
 
 def refresh_or_keep(store: TableStore, lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from masthead.jobs import issn_map
 from masthead.operators import guards
 from masthead.operators.frames import no_rows
 from masthead.schemas import CORE_TABLES
@@ -30,3 +31,6 @@ def load_table(store: TableStore, name: str, rows: DataFrame, *, append: bool =
         if table.key:
             result = store.read(name).unionByName(written) if append else written
             guards.require_unique_key(result, table.key)
+        if name == "issn_map":
+            issn_map.write_mirror(change)
+    issn_map.expose_mirror(store)

@@ -20,9 +20,9 @@ def analyze_tables(store: TableStore, names: Sequence[str] = CATALOG_MAPS) -> Da
     """Register tables in Spark's catalog, refresh their statistics there and return those."""
     reports = []
     for name in names:
-        catalog_name = store.expose(name)
-        named_tables.analyze(store.spark, catalog_name)
-        statistics = named_tables.column_statistics(store.spark, catalog_name)
+        with store.exposed(name) as catalog_name:
+            named_tables.analyze(store.spark, catalog_name)
+            statistics = named_tables.column_statistics(store.spark, catalog_name)
         reports.append(statistics.select(F.lit(name).alias("table_name"), "*"))
     return union_all(reports)
 

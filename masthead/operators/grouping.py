@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sorted_members(member: str) -> Column:
+def sorted_members(member: str, where: Column | None = None) -> Column:
     """Aggregate a column into a sorted array that keeps repeats, with nulls last."""
-    nulls = F.array_repeat(F.lit(None), F.count_if(F.isnull(member)).cast("int"))
-    return F.concat(F.sort_array(F.collect_list(member)), nulls)
+    counts = F.lit(True) if where is None else where
+    nulls = F.array_repeat(F.lit(None), F.count_if(counts & F.isnull(member)).cast("int"))
+    return F.concat(F.sort_array(F.collect_list(F.when(counts, F.col(member)))), nulls)
 
 
 def best_per_key(rows: DataFrame, key: Sequence[str], rank: Sequence[str]) -> DataFrame:

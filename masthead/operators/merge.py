@@ -25,15 +25,6 @@ def unknown(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     return _filter_by_key(rows, other, key, "left_anti")
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that ``stored`` lacks, in a single shuffle."""
-    both = rows.withColumn("_stored", F.lit(False)).unionByName(
-        stored.withColumn("_stored", F.lit(True))
-    )
-    distinct = both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored"))
-    return distinct.where(~F.col("_stored")).drop("_stored")
-
-
 def outranking(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], rank: Sequence[str]
 ) -> DataFrame:

@@ -22,10 +22,15 @@ BLOCK_ROWS = 128
 JOINED_ROWS_PER_TASK = 20_000_000
 
 
+def size_in_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size, which for stored rows is based on their files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(table: DataFrame, parts: int = 1) -> bool:
     """Whether ``table``, or one of its even ``parts``, is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * parts
+    return size_in_bytes(table) <= limit * parts
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,10 +5,18 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns in DDL form, and the columns that identify a row, if any do."""
+    """A table's declaration.
+
+    Attributes:
+        columns: Its columns in DDL form.
+        key: The columns that identify a row, if any do.
+        day: A date in the key by which a stream partitions it. Without one, a stream partitions it
+            by a hash of the first key column.
+    """
 
     columns: str
     key: tuple[str, ...] = ()
+    day: str | None = None
 
 
 # Feeds, curated tables and the master list. Reading one that does not exist is an error.
@@ -95,11 +103,17 @@ DERIVED_TABLES = {
         key=("issn_l", "provider"),
     ),
     "counted_deposits": Table(
-        "issn_l string, doi string, deposited_at timestamp, deposit_date date"
+        "issn_l string, doi string, deposited_at timestamp, deposit_date date",
+        key=("issn_l", "doi", "deposited_at", "deposit_date"),
+        day="deposit_date",
     ),
     "daily_deposits": Table(
-        "issn_l string, deposit_date date, deposits bigint", key=("issn_l", "deposit_date")
+        "issn_l string, deposit_date date, deposits bigint",
+        key=("issn_l", "deposit_date"),
+        day="deposit_date",
     ),
+    "journal_redirects": Table("former_issn_l string, issn_l string", key=("former_issn_l",)),
+    "failed_crawl_pages": CORE_TABLES["api_pages"],
     "late_deposits": CORE_TABLES["doi_issns"],
 }
 

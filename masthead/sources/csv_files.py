@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from masthead import scratch
 
@@ -17,8 +18,10 @@ ROWS_PER_FILE = 1_000_000
 _UNUSED_TEXT = uuid.uuid4().hex
 
 
-def write_csv(rows: DataFrame, folder: str, *, header: bool = True) -> None:
-    """Write ``rows`` as CSV files in a new folder."""
+def write_csv(
+    rows: DataFrame, folder: str, *, header: bool = True, partition_by: str | None = None
+) -> None:
+    """Write ``rows`` as CSV files in a new folder, or in its subfolders by one column's value."""
     writer = rows.write.options(
         maxRecordsPerFile=ROWS_PER_FILE,
         header=header,
@@ -28,7 +31,7 @@ def write_csv(rows: DataFrame, folder: str, *, header: bool = True) -> None:
         comment="\ufeff",
         **_DIALECT,
     )
-    writer.csv(folder)
+    writer.save(folder, "csv", partitionBy=partition_by)
 
 
 def read_csv(spark: SparkSession, path: str, columns: str, *, header: bool = True) -> DataFrame:
@@ -43,6 +46,14 @@ def read_csv(spark: SparkSession, path: str, columns: str, *, header: bool = Tru
     )
 
 
+def read_leading_fields(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """Like ``read_csv``, but further fields that the header announces are ignored."""
+    names = StructType.fromDDL(columns).names
+    width = len(spark.read.csv(path, header=True, multiLine=True, escape='"').columns)
+    further = "".join(f", _field{position} string" for position in range(len(names), width))
+    return read_csv(spark, path, columns + further).select(*names)
+
+
 @contextmanager
 def handed_over(rows: DataFrame, columns: str, *, header: bool = True) -> Iterator[DataFrame]:
     """Dump ``rows`` as CSV and lend them as loaded from the dump, which is removed afterwards.

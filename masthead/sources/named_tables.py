@@ -25,6 +25,11 @@ def register(spark: SparkSession, name: str, folder: str, columns: str) -> None:
         spark.sql(statement, arguments)
 
 
+def unregister(spark: SparkSession, name: str) -> None:
+    """Take an external table out of the catalog. Its files stay."""
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+
+
 @contextmanager
 def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Store ``rows`` in a named table that is dropped afterwards, also after a failure."""
@@ -34,7 +39,7 @@ def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
             rows.write.saveAsTable(name, format="parquet", path=f"{folder}/{name}")
             yield spark.table(name)
         finally:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            unregister(spark, name)
 
 
 def analyze(spark: SparkSession, name: str) -> None:

@@ -7,6 +7,9 @@ folders. Readers follow the newest manifest, which makes unfinished output invis
     <root>/_versions/0000000007.json
     <root>/journals/<unique id>/part-*.parquet
 
+A table that a stream keeps has one folder per partition, so that a batch reads and replaces only
+the partitions that it touches.
+
 Nothing is overwritten or deleted. A table that no job has published yet is read from
 ``<inputs>/<name>.parquet``, so any folder of Parquet tables can be opened as a store.
 """
@@ -16,41 +19,47 @@ from __future__ import annotations
 import copy
 import json
 import logging
+import math
+import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from itertools import groupby
+from pathlib import PurePosixPath
 from typing import TypedDict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from masthead import scratch
-from masthead.errors import ConcurrentChange, MastheadError, MissingTable
+from masthead.errors import ConcurrentChange, MissingTable
 from masthead.operators import merge
 from masthead.operators.frames import no_rows, union_all
-from masthead.operators.grouping import best_per_key
+from masthead.operators.skew import size_in_bytes
 from masthead.schemas import DERIVED_TABLES, TABLES
 from masthead.session import configure
 from masthead.sources import named_tables
+from masthead.sources.csv_files import read_csv, write_csv
 from masthead.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
 
-# A table is rewritten whole once more upserts than this have piled up on top of it.
-MAX_PATCHES = 16
+# A table that is partitioned by key gets buckets of about this size, and at least this many.
+BUCKET_BYTES = 32 << 20
+MIN_BUCKETS = 8
 
 _INPUT_SUFFIX = ".parquet"
+_PARTITION = "part"
 
 
 class TableFiles(TypedDict):
-    """Folders whose rows add up to a table, and later folders that replace rows by key."""
+    """The folders whose rows add up to a table. ``buckets`` is 0 unless each is a partition."""
 
     folders: list[str]
-    patches: list[str]
+    buckets: int
 
 
 @dataclass(frozen=True)
@@ -94,15 +103,18 @@ class TableStore:
         self._files = FileSystem(spark, root)
         self.root = self._files.qualify(root)
         self._inputs = inputs and FileSystem(spark, inputs).qualify(inputs)
+        self._is_trial = False
+        # Shared by all views of this store, which look for newer versions from here on.
+        last_listed = self._files.last_match(f"{self.root}/_versions/*.json")
+        self._seen = {"version": int(PurePosixPath(last_listed).stem) if last_listed else 0}
         self.manifest = self._newest_manifest()
 
     @classmethod
     def for_trial(cls, spark: SparkSession, location: str) -> TableStore:
-        """Open a scratch branch of the tables at ``location``, so a job runs without effect.
-
-        What the job registers in Spark's catalog gets a name of its own, starting with ``trial_``.
-        """
-        return cls(spark, location, name_prefix=f"trial_{uuid.uuid4().hex[:8]}_").branch()
+        """Open a scratch branch of the tables at ``location``, so a job runs without effect."""
+        store = cls(spark, location, name_prefix=f"trial_{uuid.uuid4().hex[:8]}_")
+        store._is_trial = True
+        return store.branch()
 
     def reopened(self) -> TableStore:
         """A separate view of this store, at its newest version."""
@@ -116,7 +128,9 @@ class TableStore:
         start = Manifest(self.manifest.inputs, 0, self.manifest.tables, self.manifest.tables)
         _create_manifest(FileSystem(self.spark, root), root, start)
         settings = {"name_prefix": self.name_prefix, "after_write": self.after_write}
-        return TableStore(self.spark, root, **settings)
+        branch = TableStore(self.spark, root, **settings)
+        branch._is_trial = self._is_trial
+        return branch
 
     def mark(self, name: str) -> str | None:
         """The progress note that was committed under ``name``, if any."""
@@ -141,30 +155,50 @@ class TableStore:
             return self.manifest.tables[name]
         self.require(name)
         folders = [] if name in DERIVED_TABLES else [self._input_path(name)]
-        return TableFiles(folders=folders, patches=[])
+        return TableFiles(folders=folders, buckets=0)
 
     def folder(self, name: str) -> str:
-        """The one folder of an export, or of a table that was last written whole."""
-        files = self.files(name)
-        if len(files["folders"]) != 1 or files["patches"]:
-            raise MastheadError(f"{name} is not stored as one folder; compact it first")
-        return files["folders"][0]
+        """The folder of an export or table, or a glob pattern for its folders if it has several."""
+        folders = self.files(name)["folders"]
+        if not folders:
+            raise MissingTable(f"{name} has not been written yet")
+        if len(folders) == 1:
+            return folders[0]
+        parent = posixpath.dirname(posixpath.commonprefix(folders))
+        return f"{parent}/{{{','.join(folder[len(parent) + 1 :] for folder in folders)}}}"
 
     def read(self, name: str, *columns: str) -> DataFrame:
         """Read a table under its declared schema: all columns, or the named ones."""
-        return _read_table(self.spark, name, self.files(name), columns)
+        rows = _scan(self.spark, name, self.files(name)["folders"])
+        return rows.select(*columns) if columns else rows
 
-    def keys(self, name: str) -> DataFrame:
-        """A table's keys, some perhaps repeated. Enough for a membership test, and no shuffle."""
-        table, files = TABLES[name], self.files(name)
-        rows = _scan(self.spark, files["folders"] + files["patches"], table.columns)
-        return rows.select(*table.key)
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """Read the partitions in which the stored or materialized ``keys`` would lie.
 
-    def expose(self, name: str) -> str:
-        """Point a table in Spark's catalog at the current folder, and return its name there."""
-        catalog_name = self.name_prefix + name
-        named_tables.register(self.spark, catalog_name, self.folder(name), TABLES[name].columns)
-        return catalog_name
+        ``keys`` has the column that the table is partitioned by. A table without partitions is
+        read whole.
+        """
+        files = self.files(name)
+        if not files["buckets"]:
+            return self.read(name)
+        numbers = keys.select(_partition_of(name, files["buckets"])).distinct().collect()
+        wanted = {f"{_PARTITION}={number}" for (number,) in numbers}
+        near = [folder for folder in files["folders"] if posixpath.basename(folder) in wanted]
+        return _scan(self.spark, name, near)
+
+    def expose(self, name: str) -> None:
+        """Point a table in Spark's catalog at the current files. A trial exposes nothing."""
+        if not self._is_trial:
+            self._register(name)
+
+    @contextmanager
+    def exposed(self, name: str) -> Iterator[str]:
+        """Lend a table's name in Spark's catalog. Only in a trial is it dropped afterwards."""
+        try:
+            yield self._register(name)
+        finally:
+            if self._is_trial:
+                named_tables.unregister(self.spark, self.name_prefix + name)
 
     @contextmanager
     def change(self) -> Iterator[Change]:
@@ -198,9 +232,20 @@ class TableStore:
         with self.change() as change:
             return change.replace(name, rows)
 
+    def partition(self, *names: str) -> None:
+        """Lay tables out in partitions, unless they are. All later writes keep that layout."""
+        for name in names:
+            if not self.reopened().files(name)["buckets"]:
+                lay_out = partial(Change.repartition, name=name)
+                self.change_once(f"layout {name}", "partitioned", lay_out)
+
     def compact(self, name: str) -> None:
-        """Rewrite a table, with all that was appended or upserted, as one folder."""
-        self.publish(name, self.read(name))
+        """Rewrite a table as one folder, or in as many partitions as suit its present size."""
+        with self.change() as change:
+            if self.files(name)["buckets"]:
+                change.repartition(name)
+            else:
+                change.replace(name, self.read(name))
 
     def adopt(self, branch: TableStore, names: Sequence[str], marks: Mapping[str, str]) -> None:
         """Publish those of the named tables that ``branch`` changed, without copying files."""
@@ -215,14 +260,16 @@ class TableStore:
         """
         paths = self._files.matches(f"{self.root}/_versions/*.json")
         versions = [json.loads(self._files.read_text(path))["tables"].values() for path in paths]
-        used = [
-            {folder for files in tables for folder in files["folders"] + files["patches"]}
-            for tables in versions
-        ]
+        used = [{folder for files in tables for folder in files["folders"]} for tables in versions]
         unused = set().union(*used[:-1]).difference(*used[-1:])
         own = (folder for folder in unused if folder.startswith(f"{self.root}/"))
         return sorted(folder for folder in own if not folder.endswith(_INPUT_SUFFIX))
 
+    def _register(self, name: str) -> str:
+        catalog_name = self.name_prefix + name
+        named_tables.register(self.spark, catalog_name, self.folder(name), TABLES[name].columns)
+        return catalog_name
+
     def _commit(
         self,
         tables: Mapping[str, TableFiles],
@@ -246,8 +293,12 @@ class TableStore:
                 return
 
     def _newest_manifest(self) -> Manifest:
-        path = self._files.last_match(f"{self.root}/_versions/*.json")
-        fields = json.loads(self._files.read_text(path)) if path else {"inputs": self.root}
+        version = self._seen["version"]
+        while self._files.exists(_manifest_path(self.root, version + 1)):
+            version = self._seen["version"] = version + 1
+        path, fields = _manifest_path(self.root, version), {"inputs": self.root}
+        if self._files.exists(path):
+            fields = json.loads(self._files.read_text(path))
         return Manifest(**{**fields, "inputs": self._inputs or fields["inputs"]})
 
     def _input_path(self, name: str) -> str:
@@ -269,40 +320,128 @@ class Change:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole contents of a table."""
+        if buckets := self._buckets(name):
+            return self._write_partitions(name, rows, buckets, others=[])
         folder, written = self._write(name, rows, partition_by)
-        self.tables[name] = TableFiles(folders=[folder], patches=[])
+        self.tables[name] = TableFiles(folders=[folder], buckets=0)
         return written
 
+    def replace_without(
+        self, name: str, rows: DataFrame, unwanted: Column
+    ) -> tuple[DataFrame, DataFrame]:
+        """Like ``replace``, deleting the ``unwanted`` rows. Returns the table and all ``rows``.
+
+        The deleted rows are written beside the table, so both come from one pass over ``rows``.
+        """
+        if self._buckets(name):
+            everything = scratch.materialize(rows)
+            return self.replace(name, merge.delete_where(everything, unwanted)), everything
+        flagged = rows.withColumn("deleted", unwanted.eqNullSafe(True))
+        folder, everything = self._write(name, flagged, partition_by="deleted")
+        FileSystem(self.store.spark, folder).make_folder(f"{folder}/deleted=false")
+        self.tables[name] = TableFiles(folders=[f"{folder}/deleted=false"], buckets=0)
+        return merge.delete_where(everything, F.col("deleted")).drop("deleted"), everything
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table."""
-        files = self._files(name)
+        """Add ``rows`` to a table. If there are none, the table is not changed."""
+        files = self.files(name)
+        if files["buckets"]:
+            added = scratch.materialize(rows)
+            stored = self.store.read_near(name, added)
+            self.replace_partitions(name, stored.unionByName(added.select(*stored.columns)))
+            return added
         folder, written = self._write(name, rows)
-        self.tables[name] = {**files, "folders": [*files["folders"], folder]}
+        if not written.isEmpty():
+            self.tables[name] = TableFiles(folders=[*files["folders"], folder], buckets=0)
         return written
 
-    def upsert(self, name: str, rows: DataFrame) -> DataFrame:
-        """Insert or replace whole rows by the table's key, writing only those rows."""
-        files = self._files(name)
-        patch_no = len(files["patches"])
-        folder, written = self._write(name, rows.withColumn("patch_no", F.lit(patch_no)))
-        self.tables[name] = {**files, "patches": [*files["patches"], folder]}
-        if patch_no >= MAX_PATCHES:
-            self.replace(name, _read_table(self.store.spark, name, self.tables[name]))
-        return written.drop("patch_no")
+    def upsert(self, name: str, rows: DataFrame, stored: DataFrame) -> bool:
+        """Insert or replace whole rows by key, rewriting only the partitions that they lie in.
+
+        Args:
+            name: A partitioned table.
+            rows: The new rows, stored or materialized.
+            stored: The table as ``TableStore.read_near`` gives it for these keys, or for more.
+
+        Returns:
+            Whether there were any rows. If not, nothing is written.
+        """
+        partition = _partition_of(name, self._buckets(name))
+        touched = [number for (number,) in rows.select(partition).distinct().collect()]
+        if touched:
+            old, new = stored.where(partition.isin(touched)), rows.select(*stored.columns)
+            self.replace_partitions(name, merge.upsert(old, new, TABLES[name].key))
+        return bool(touched)
+
+    def replace_partitions(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the contents of the partitions that they lie in, and keep the others."""
+        files = self.files(name)
+        if not files["buckets"]:
+            raise ValueError(f"{name} is not partitioned")
+        return self._write_partitions(name, rows, files["buckets"], files["folders"])
+
+    def repartition(self, name: str) -> None:
+        """Rewrite a table in as many partitions as suit its size."""
+        rows = self.store.read(name)
+        buckets = max(MIN_BUCKETS, math.ceil(size_in_bytes(rows) / BUCKET_BYTES))
+        self._write_partitions(name, rows, buckets, others=[])
 
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder that supersedes the last export of this name."""
         folder = self._fill_folder(name, write)
-        self.tables[name] = TableFiles(folders=[folder], patches=[])
+        self.tables[name] = TableFiles(folders=[folder], buckets=0)
         return folder
 
+    def mirror(self, table: str, export: str, mirror: str) -> None:
+        """Export ``table`` as CSV, and load that export into ``mirror``, which has fewer columns.
+
+        Both get the table's layout. If they have it already, only the partitions that this change
+        has rewritten are exported.
+        """
+        spark, files, columns = self.store.spark, self.files(table), TABLES[mirror].columns
+        buckets, names = files["buckets"], StructType.fromDDL(columns).names
+        in_step = buckets and buckets == self._buckets(export) == self._buckets(mirror)
+        unchanged = set(self.store.files(table)["folders"] if in_step else [])
+        rows = _scan(spark, table, [path for path in files["folders"] if path not in unchanged])
+        rows = rows.select(*names)
+        if not buckets:
+            folder = self.export(export, partial(write_csv, rows))
+            self.replace(mirror, read_csv(spark, folder, columns))
+            return
+        others = {name: self.files(name)["folders"] if in_step else [] for name in (export, mirror)}
+        placed = rows.withColumn(_PARTITION, _partition_of(table, buckets))
+        folder = self._fill_folder(export, partial(write_csv, placed, partition_by=_PARTITION))
+        self._set_partitions(export, folder, buckets, others[export])
+        loaded = read_csv(spark, folder, columns).select(*names)
+        self._write_partitions(mirror, loaded, buckets, others[mirror])
+
     def set_mark(self, name: str, value: str) -> None:
         """Commit a progress note along with the tables."""
         self.marks[name] = value
 
-    def _files(self, name: str) -> TableFiles:
+    def files(self, name: str) -> TableFiles:
+        """Where a table or export will be stored once this change is published."""
         return self.tables.get(name) or self.store.files(name)
 
+    def _buckets(self, name: str) -> int:
+        is_published = name in self.tables or name in self.store.manifest.tables
+        return self.files(name)["buckets"] if is_published else 0
+
+    def _write_partitions(
+        self, name: str, rows: DataFrame, buckets: int, others: Sequence[str]
+    ) -> DataFrame:
+        placed = rows.withColumn(_PARTITION, _partition_of(name, buckets))
+        folder, written = self._write(name, placed.hint("rebalance", _PARTITION), _PARTITION)
+        self._set_partitions(name, folder, buckets, others)
+        return written.drop(_PARTITION)
+
+    def _set_partitions(self, name: str, folder: str, buckets: int, others: Sequence[str]) -> None:
+        """Take the partitions under ``folder``, and those of ``others`` that it lacks."""
+        new = FileSystem(self.store.spark, folder).matches(f"{folder}/{_PARTITION}=*")
+        latest = {posixpath.basename(path): path for path in [*others, *new]}
+        folders = [path for base, path in latest.items() if base.startswith(f"{_PARTITION}=")]
+        self.tables[name] = TableFiles(folders=folders or [folder], buckets=buckets)
+
     def _fill_folder(self, name: str, write: Callable[[str], None]) -> str:
         folder = f"{self.store.root}/{name}/{uuid.uuid4().hex}"
         write(folder)
@@ -322,29 +461,24 @@ class Change:
         return folder, self.store.spark.read.schema(rows.schema).parquet(folder)
 
 
+def _manifest_path(root: str, version: int) -> str:
+    return f"{root}/_versions/{version:010d}.json"
+
+
 def _create_manifest(files: FileSystem, root: str, manifest: Manifest) -> bool:
-    path = f"{root}/_versions/{manifest.version:010d}.json"
+    path = _manifest_path(root, manifest.version)
     return files.create_text(path, json.dumps(asdict(manifest), indent=1))
 
 
-def _scan(spark: SparkSession, folders: Sequence[str], columns: str) -> DataFrame:
+def _partition_of(name: str, buckets: int) -> Column:
+    table = TABLES[name]
+    return F.unix_date(table.day) if table.day else F.pmod(F.xxhash64(table.key[0]), F.lit(buckets))
+
+
+def _scan(spark: SparkSession, name: str, folders: Sequence[str]) -> DataFrame:
+    columns = TABLES[name].columns
     if not folders:
         return no_rows(spark, columns)
     # An input may be laid out in partition folders, which cannot share a scan with plain ones.
     groups = groupby(folders, key=lambda folder: folder.endswith(_INPUT_SUFFIX))
     return union_all(spark.read.schema(columns).parquet(*group) for _, group in groups)
-
-
-def _read_table(
-    spark: SparkSession, name: str, files: TableFiles, columns: Sequence[str] = ()
-) -> DataFrame:
-    table = TABLES[name]
-    rows = _scan(spark, files["folders"], table.columns)
-    columns = columns or rows.columns
-    if files["patches"]:
-        needed = list(dict.fromkeys([*table.key, *columns]))
-        patches = _scan(spark, files["patches"], f"{table.columns}, patch_no int")
-        newest = best_per_key(patches.select(*needed, "patch_no"), table.key, ["patch_no"])
-        untouched = merge.unknown(rows.select(*needed), patches, table.key)
-        rows = untouched.unionByName(newest.drop("patch_no"))
-    return rows.select(*columns)

@@ -1,9 +1,9 @@
 """Streams that keep the store current as Parquet files arrive in an inbox folder.
 
 Each module's ``stream`` returns a ``DataStreamWriter``, so the caller picks the trigger. State
-lives in the store's own tables, where batch jobs and readers see it too. A small batch shuffles
-only the stored rows that it touches. Any batch writes only the rows it changes, and commits them
-together with its number, so it takes effect exactly once.
+lives in the store's own tables, where batch jobs and readers see it too. A stream first has the
+tables that it updates laid out in partitions. A batch then reads and replaces only the partitions
+that it touches, and commits them together with its number, so it takes effect exactly once.
 
 Beside each stream is its trial, a function of ``(spark, location)`` that replays a stored table
 through the stream on a scratch branch, with a restart midway.

@@ -30,6 +30,7 @@ def stream(
     recognized in ``counted_deposits``, of which a batch reads only the days that it touches.
     A deposit counts under the ISSN-L that the map gives when it arrives, and is not moved later.
     """
+    store.partition("counted_deposits", "daily_deposits")
     count = partial(_count_deposits, allowed_delay_hours=allowed_delay_hours)
     rows = runner.arrivals(store, inbox, "doi_issns")
     return runner.commit_batches(rows, store, "deposits", count)
@@ -42,27 +43,15 @@ def _count_deposits(change: Change, rows: DataFrame, allowed_delay_hours: int) -
     change.append("late_deposits", merge.delete_where(rows, is_on_time))
 
     on_time = rows.where(is_on_time).withColumn("deposit_date", utc_date(F.col("deposited_at")))
-    span = F.min("deposit_date").alias("first"), F.max("deposit_date").alias("last")
-    issns = materialize(on_time.groupBy("issn").agg(*span))
-    first_day, last_day = issns.agg(F.min("first"), F.max("last")).first()
-    if first_day is None:
+    arrived = materialize(on_time.drop("loaded_at"))
+    if arrived.isEmpty():
         return
-    is_touched = F.col("deposit_date").between(first_day, last_day)
-
-    links = narrowed(store.read("issn_map"), issns, ["issn"])
-    mapped = with_mapped_issn_l(on_time.drop("loaded_at"), links)
-    counted = store.read("counted_deposits").where(is_touched)
-    uncounted = merge.unseen_rows(mapped.select(*counted.columns), counted)
-    new = change.append("counted_deposits", uncounted)
-
-    so_far = store.read("daily_deposits").where(is_touched).withColumn("is_new", F.lit(False))
-    additions = new.select(*_JOURNAL_DAY, F.lit(1).alias("deposits"), F.lit(True).alias("is_new"))
-    totals = (
-        so_far.unionByName(additions)
-        .groupBy(*_JOURNAL_DAY)
-        .agg(F.sum("deposits").alias("deposits"), F.bool_or("is_new").alias("grew"))
-    )
-    change.upsert("daily_deposits", totals.where("grew").drop("grew"))
+    links = narrowed(store.read_near("issn_map", arrived), arrived, ["issn"])
+    counted = store.read_near("counted_deposits", arrived)
+    deposits = with_mapped_issn_l(arrived, links).select(*counted.columns).union(counted).distinct()
+    days = change.replace_partitions("counted_deposits", deposits)
+    totals = days.groupBy(*_JOURNAL_DAY).agg(F.count("*").alias("deposits"))
+    change.replace_partitions("daily_deposits", totals)
 
 
 def stream_daily_deposits(spark: SparkSession, location: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from masthead.jobs.issn_map import apply_overrides
-from masthead.operators import merge
+from masthead.jobs.issn_map import MIRROR, apply_overrides, expose_mirror, replay, write_mirror
+from masthead.operators import guards, merge
+from masthead.operators.frames import union_all
 from masthead.operators.grouping import best_per_key
 from masthead.operators.skew import narrowed
 from masthead.plans import registry
@@ -21,10 +22,12 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
 
     Snapshots are not judged whole. The newest listing of an ISSN wins, then the greatest ISSN-L,
     so a late file never undoes a newer one. Faulty lines go to ``registry_stream_quarantine``.
-    Overrides of ISSNs that do not arrive are left to ``apply_overrides``.
+    Overrides of ISSNs that do not arrive are left to ``apply_overrides``. Each batch brings the
+    map's export and mirror up to date in the same change.
     """
+    store.partition("issn_map")
     lines = runner.arrivals(store, inbox, "registry_lines")
-    return runner.commit_batches(lines, store, "issn_map", _upsert_lines)
+    return runner.commit_batches(lines, store, "issn_map", _upsert_lines, expose_mirror)
 
 
 def _upsert_lines(change: Change, lines: DataFrame) -> None:
@@ -35,11 +38,11 @@ def _upsert_lines(change: Change, lines: DataFrame) -> None:
     key, precedence = ["issn"], ["last_feed_date", "issn_l"]
     listed = registry.listings(lines).withColumnRenamed("feed_date", "last_feed_date")
     arrived = materialize(best_per_key(listed, key, precedence))
-    stored, overrides = (
-        narrowed(store.read(name), arrived, key) for name in ("issn_map", "manual_map")
-    )
-    newer = merge.outranking(arrived, stored, key, precedence)
-    change.upsert("issn_map", merge.update_from(newer, overrides, key))
+    stored = store.read_near("issn_map", arrived)
+    newer = merge.outranking(arrived, narrowed(stored, arrived, key), key, precedence)
+    overrides = narrowed(store.read("manual_map"), arrived, key)
+    if change.upsert("issn_map", materialize(merge.update_from(newer, overrides, key)), stored):
+        write_mirror(change)
 
 
 def stream_issn_map_upserts(spark: SparkSession, location: str) -> DataFrame:
@@ -48,3 +51,19 @@ def stream_issn_map_upserts(spark: SparkSession, location: str) -> DataFrame:
     apply_overrides(store)
     runner.replay(store.read("registry_lines"), F.unix_date("feed_date"), partial(stream, store))
     return store.reopened().read("issn_map")
+
+
+def keep_map_mirror_current(spark: SparkSession, location: str) -> DataFrame:
+    """The mirror after each of three jobs has changed the map: overrides, replay and stream."""
+    store = TableStore.for_trial(spark, location)
+    lines, floor = store.read("registry_lines"), guards.half_of(store.read("issn_map"))
+    jobs = {
+        "overrides": partial(apply_overrides, store),
+        "replay": partial(replay, store, lines, floor),
+        "stream": partial(runner.replay, lines, F.unix_date("feed_date"), partial(stream, store)),
+    }
+    mirrors = []
+    for name, job in jobs.items():
+        job()
+        mirrors.append(store.reopened().read(MIRROR).select(F.lit(name).alias("after_job"), "*"))
+    return union_all(mirrors)

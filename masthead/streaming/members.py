@@ -22,6 +22,7 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
     A new journal's list comes from the map, or else grows with the ISSNs that DOIs use for it.
     ``created_journals`` records which journals the stream made, and when their first row came.
     """
+    store.partition("journals", "created_journals")
     rows = runner.arrivals(store, inbox, "doi_issns").where(F.isnotnull("issn_l"))
     uses = rows.select("issn_l", "issn", F.col("loaded_at").alias("first_loaded_at"))
     return runner.commit_batches(uses, store, "members", _create_journals)
@@ -30,14 +31,13 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
 def _create_journals(change: Change, uses: DataFrame) -> None:
     store, key = change.store, ["issn_l"]
     used = materialize(uses.select("issn_l").distinct())
-    journals, own = (
-        narrowed(store.keys(name), used, key) for name in ("journals", "created_journals")
-    )
-    touched = materialize(merge.unknown(used, merge.unknown(journals, own, key), key))
+    journals, own = (store.read_near(name, used) for name in ("journals", "created_journals"))
+    given = merge.unknown(narrowed(journals, used, key), own, key)
+    touched = materialize(merge.unknown(used, given, key))
     if touched.isEmpty():
         return
 
-    created = merge.known(store.read("created_journals"), touched, key)
+    created = merge.known(own, touched, key)
     earlier_uses = created.withColumn("issn", F.explode("issns"))
     from_use = (
         union_all([lookup(uses, touched, key, "left_semi"), earlier_uses])
@@ -52,10 +52,12 @@ def _create_journals(change: Change, uses: DataFrame) -> None:
     )
     links = lookup(store.read("issn_map", "issn", "issn_l"), touched, key, "left_semi")
     from_map = members.member_lists(links).withColumn("list_from", F.lit(members.MAP))
-    lists = change.upsert("created_journals", merge.update_from(from_use, from_map, key))
+    lists = materialize(merge.update_from(from_use, from_map, key))
+    change.upsert("created_journals", lists, own)
 
-    current = merge.known(store.read("journals"), touched, key)
-    change.upsert("journals", merge.upsert_columns(current, lists.select("issn_l", "issns"), key))
+    relisted = lists.select("issn_l", "issns")
+    near = store.read_near("journals", lists)
+    change.replace_partitions("journals", merge.upsert_columns(near, relisted, key))
 
 
 def stream_journal_members(spark: SparkSession, location: str) -> DataFrame:

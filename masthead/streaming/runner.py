@@ -23,21 +23,23 @@ def arrivals(store: TableStore, inbox: str, table: str) -> DataFrame:
 
 
 def commit_batches(
-    rows: DataFrame, store: TableStore, name: str, apply: Callable[[Change, DataFrame], None]
+    rows: DataFrame,
+    store: TableStore,
+    name: str,
+    apply: Callable[[Change, DataFrame], None],
+    afterwards: Callable[[TableStore], None] | None = None,
 ) -> DataStreamWriter:
-    """Have ``apply`` turn each batch into one change of the store.
+    """Have ``apply`` turn each batch into one change of the store, then call ``afterwards``.
 
     After a crash Spark delivers the last batch again. Its number is part of the change, so it is
     recognized and skipped. Spark's progress is saved in the store for the two to stay in step.
+    A batch that clashes with another stream or job is applied again, on top of that one's change.
     """
-    mark = f"stream {name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        current = store.reopened()
-        if current.mark(mark) != str(batch_id):
-            with current.change() as change:
-                apply(change, batch)
-                change.set_mark(mark, str(batch_id))
+        store.change_once(f"stream {name}", str(batch_id), lambda change: apply(change, batch))
+        if afterwards:
+            afterwards(store.reopened())
 
     progress = f"{store.root}/streams/{name}"
     return rows.writeStream.foreachBatch(commit).option("checkpointLocation", progress)

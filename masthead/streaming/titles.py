@@ -17,9 +17,11 @@ from masthead.streaming import runner
 def stream(store: TableStore, inbox: str) -> DataStreamWriter:
     """Update the journals that arriving ``metadata_responses`` rows bring news about.
 
-    ``applied_responses`` remembers the response behind each payload, so an older or repeated one
-    changes nothing. Test journals are not deleted, since a later response may clear them.
+    ``applied_responses`` remembers the response behind each payload, whichever job stored it, so
+    an older or repeated one changes nothing. Test journals are not deleted, since a later response
+    may clear them.
     """
+    store.partition("journals", "applied_responses")
     responses = runner.arrivals(store, inbox, "metadata_responses")
     return runner.commit_batches(responses, store, "titles", _update_journals)
 
@@ -27,14 +29,15 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
 def _update_journals(change: Change, responses: DataFrame) -> None:
     store, key = change.store, ["issn_l"]
     arrived = materialize(metadata.newest_responses(responses))
-    applied = narrowed(store.read("applied_responses"), arrived, key)
-    newer = merge.outranking(arrived, applied, metadata.RESPONSE_KEY, metadata.RESPONSE_ORDER)
-    about_journals = merge.known(newer, narrowed(store.keys("journals"), arrived, key), key)
-    news = change.upsert("applied_responses", about_journals)
-
-    touched = metadata.set_payloads(merge.known(store.read("journals"), news, key), news)
-    manual_props = narrowed(store.read("manual_props"), news, key)
-    change.upsert("journals", titles.resolve_names(touched, manual_props))
+    applied = store.read_near("applied_responses", arrived)
+    journals = store.read_near("journals", arrived)
+    to_beat, concerned = (narrowed(table, arrived, key) for table in (applied, journals))
+    newer = merge.outranking(arrived, to_beat, metadata.RESPONSE_KEY, metadata.RESPONSE_ORDER)
+    news = materialize(merge.known(newer, concerned, key))
+    if change.upsert("applied_responses", news, applied):
+        touched = metadata.set_payloads(merge.known(journals, news, key), news)
+        named = titles.resolve_names(touched, narrowed(store.read("manual_props"), news, key))
+        change.upsert("journals", materialize(named), journals)
 
 
 def stream_journal_titles(spark: SparkSession, location: str) -> DataFrame:
@@ -43,5 +46,5 @@ def stream_journal_titles(spark: SparkSession, location: str) -> DataFrame:
     runner.replay(store.read("metadata_responses"), F.col("response_id"), partial(stream, store))
     final = store.reopened()
     journals = final.read("journals", "issn_l", "title", "publisher")
-    reached = merge.known(journals, final.keys("applied_responses"), ["issn_l"])
+    reached = merge.known(journals, final.read("applied_responses"), ["issn_l"])
     return reached.withColumn("is_test", titles.is_test_publisher(F.col("publisher")))

@@ -75,6 +75,23 @@ def test_a_replay_picks_up_where_it_stopped(spark, store_with):
     assert log == [(day(1), "accepted"), (day(2), "malformed"), (day(3), "accepted")]
 
 
+def test_overrides_and_replays_renew_export_and_mirror(spark, store_with):
+    store = store_with(issn_map=[("a", "L1"), ("b", "L1")], manual_map=[("b", None), ("c", "")])
+
+    def copies():
+        exported = read_csv(spark, store.reopened().folder(issn_map.EXPORT), "a string, b string")
+        return rows_of(exported), rows_of(spark.table(issn_map.MIRROR))
+
+    issn_map.apply_overrides(store)
+    overridden = [("a", "L1"), ("b", None), ("c", "")]
+    lines = frame(spark, "registry_lines", snapshot(1, "a\tL2"))
+    with stopping_after(store, issn_map.EXPORT) as doomed:
+        issn_map.replay(doomed, lines, 0)
+    assert copies() == (overridden, overridden)
+    issn_map.replay(store, lines, 0)
+    assert copies() == ([("a", "L2"), *overridden[1:]],) * 2
+
+
 def test_faulty_lines_are_quarantined_with_their_text(spark, store_with):
     store = store_with()
     lines = snapshot(1, "a\tL1", "b\tL1", '"b"\tL2', "\tL1", "oops") + snapshot(2, "b\t")

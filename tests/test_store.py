@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from masthead import ConcurrentChange, LoadRefused, MastheadError, MissingTable, TableStore, scratch
-from masthead import store as store_module
 from masthead.jobs import maintenance
+from masthead.queries import QUERIES
 from masthead.schemas import CORE_TABLES
 from masthead.sources.files import FileSystem
 from tests.builders import day, snapshot
@@ -64,17 +64,58 @@ def test_simultaneous_commits_are_all_kept(store):
     assert store.reopened().manifest.marks == dict.fromkeys(names, "done")
 
 
-def test_upserts_replace_by_key_and_are_folded_in(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    columns = "issn_l string, deposit_date date, deposits bigint"
-    expected = {}
-    for count, issn_l in zip((9, 8, 7, 6), (None, None, "L1", None)):
-        with store.change() as change:
-            change.upsert("daily_deposits", frame(spark, columns, [(issn_l, day(1), count)]))
-        expected[issn_l] = count
-        stored = rows_of(store.read("daily_deposits", "issn_l", "deposits"))
-        assert stored == sorted(expected.items(), key=repr)
-    assert len(store.files("daily_deposits")["patches"]) == 1
+def test_an_upsert_rewrites_only_the_partitions_of_its_rows(spark, store):
+    def upsert(*rows):
+        new = frame(spark, "issn_l string, deposit_date date, deposits bigint", rows)
+        with store.reopened().change() as change:
+            change.upsert("daily_deposits", new, change.store.read("daily_deposits"))
+        return set(change.store.files("daily_deposits")["folders"])
+
+    store.partition("daily_deposits")
+    first = upsert((None, day(1), 9), ("L1", day(1), 7), ("L1", day(2), 5))
+    second = upsert((None, day(1), 6))
+    assert (len(second), len(first & second)) == (2, 1)
+    assert upsert() == second
+    expected = [("L1", day(1), 7), ("L1", day(2), 5), (None, day(1), 6)]
+    assert rows_of(store.reopened().read("daily_deposits")) == expected
+
+
+def test_a_partitioned_table_stays_so_and_can_still_be_queried_by_name(spark, store):
+    store.partition("seen_issns")
+    store = store.reopened()
+    store.publish("seen_issns", seen(spark, *"abcdef"))
+    maintenance.load_table(store, "seen_issns", seen(spark, "g"), append=True)
+    assert len(store.read_near("seen_issns", seen(spark, "g")).inputFiles()) == 1
+    store.expose("seen_issns")
+    assert rows_of(spark.table("seen_issns")) == list(zip("abcdefg"))
+
+
+def test_a_change_is_applied_again_after_a_clash_but_only_once(spark, store):
+    attempts = []
+
+    def add(change):
+        attempts.append(change.append("seen_issns", seen(spark, "mine")))
+        if len(attempts) == 1:
+            store.reopened().publish("seen_issns", seen(spark, "rival"))
+
+    assert store.change_once("batch", "7", add)
+    assert not store.change_once("batch", "7", add)
+    assert len(attempts) == 2
+    assert rows_of(store.reopened().read("seen_issns")) == [("mine",), ("rival",)]
+
+
+def test_a_trial_leaves_nothing_in_the_catalog(spark, store):
+    before = spark.catalog.listTables()
+    QUERIES["catalog_map_statistics"](spark, store.manifest.inputs).collect()
+    assert spark.catalog.listTables() == before
+
+
+def test_a_scope_removes_all_but_what_it_keeps(spark):
+    with scratch.scope(spark) as keep:
+        inner = scratch.materialize(spark.range(3))
+        kept, (file, *_) = keep(inner), inner.inputFiles()
+    assert kept.count() == 3
+    assert not FileSystem(spark, file).exists(file)
 
 
 def test_rows_can_be_appended_to_a_partitioned_input(spark, tmp_path):
