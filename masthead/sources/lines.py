@@ -60,10 +60,36 @@ def read_text_lines(
     return numbered.select("file_name", line_no, *file_columns, "line_text")
 
 
-def read_archive_lines(
-    spark: SparkSession, path: str, member_pattern: str, **file_columns: Column
-) -> DataFrame:
-    """Read the one matching member of each ZIP archive, with ``read_text_lines``' columns.
+def list_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
+    """The ``path`` of each matching file, and its ``content``, which is read only if it is used."""
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    # A filter on this form of the path is applied to the listing, before any file is opened.
+    return files.select(F.col("_metadata.file_path").alias("path"), "content")
+
+
+def list_members(archives: DataFrame, member_pattern: str) -> DataFrame:
+    """The ``path`` of each of ``list_files``' archives and its matching ``member``, unpacking none.
+
+    The member is null if the archive is unreadable, or has no matching member or several.
+    """
+
+    def member_of(content: bytes) -> str | None:
+        try:
+            members = fnmatch.filter(zipfile.ZipFile(io.BytesIO(content)).namelist(), member_pattern)
+        except zipfile.BadZipFile:
+            return None
+        return members[0] if len(members) == 1 else None
+
+    def look_inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = [member_of(content.as_py()) for content in batch["content"]]
+            yield pa.record_batch({"path": batch["path"], "member": pa.array(members, pa.string())})
+
+    return archives.mapInArrow(look_inside, "path string, member string")
+
+
+def read_archive_lines(archives: DataFrame, member_pattern: str, **file_columns: Column) -> DataFrame:
+    """Read the one matching member of each listed archive, with ``read_text_lines``' columns.
 
     ``file_name`` is the archive's path followed by the member's. Archives are unpacked on the
     executors, a chunk at a time. Spark limits each archive to 2 GB before unpacking.
@@ -71,7 +97,6 @@ def read_archive_lines(
     Raises:
         LoadRefused: An archive is unreadable, or has no matching member or several.
     """
-    archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.zip", recursiveFileLookup=True)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,8 +104,7 @@ def read_archive_lines(
                 for chunk in _member_chunks(content.as_py(), member_pattern):
                     yield pa.RecordBatch.from_pylist([{"archive": archive, **chunk}], _CHUNK_SCHEMA)
 
-    contents = archives.select("path", "content")
-    unpacked = contents.mapInArrow(unpack, from_arrow_schema(_CHUNK_SCHEMA))
+    unpacked = archives.mapInArrow(unpack, from_arrow_schema(_CHUNK_SCHEMA))
     chunks = materialize(unpacked.repartition("archive", "lines_before"))
     faulty = chunks.where(F.isnotnull("fault")).select("archive", "fault").first()
     if faulty:

@@ -6,28 +6,57 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masthead.errors import LoadRefused
-from masthead.sources.lines import read_archive_lines, read_text_lines
+from masthead.scratch import materialize
+from masthead.sources.lines import list_files, list_members, read_archive_lines, read_text_lines
 
 # The mapping file, among the others that the registry ships. Its name starts with its date.
 MAPPING_FILE = "*.ISSN-to-ISSN-L.txt"
 
 
-def read_files(spark: SparkSession, path: str, feed_date: date | None = None) -> DataFrame:
+def read_files(
+    spark: SparkSession, path: str, feed_date: date | None = None, *, newest_only: bool = False
+) -> DataFrame:
     """Read the mapping files under ``path`` as rows of ``registry_lines``.
 
-    Each file's date comes from its name, unless ``feed_date`` gives one for all of them.
+    Each file's date comes from its name, unless ``feed_date`` gives one for all of them. With
+    ``newest_only``, the files of earlier dates are not opened.
     """
-    return _require_dates(read_text_lines(spark, path, MAPPING_FILE, feed_date=_date(feed_date)))
+    pattern = MAPPING_FILE
+    if newest_only and not feed_date:
+        names = list_files(spark, path, pattern).select(F.col("path").alias("file_name"))
+        dated = _require_dates(names.withColumn("feed_date", _date_in("file_name")))
+        newest = dated.agg(F.max("feed_date")).first()[0]
+        pattern = f"{newest:%Y%m%d}{pattern}" if newest else pattern
+    return _require_dates(read_text_lines(spark, path, pattern, feed_date=_date(feed_date)))
 
 
-def read_archives(spark: SparkSession, path: str, feed_date: date | None = None) -> DataFrame:
-    """Like ``read_files``, for the mapping file inside each ZIP archive under ``path``."""
-    return _require_dates(read_archive_lines(spark, path, MAPPING_FILE, feed_date=_date(feed_date)))
+def read_archives(
+    spark: SparkSession, path: str, feed_date: date | None = None, *, newest_only: bool = False
+) -> DataFrame:
+    """Like ``read_files``, for the mapping file inside each ZIP archive under ``path``.
+
+    With ``newest_only``, archives of earlier dates are not unpacked. They are not even opened if
+    their own names start with their dates.
+    """
+    archives = list_files(spark, path, "*.zip")
+    if newest_only and not feed_date:
+        members = materialize(list_members(_not_older(archives, _date_in("path")), MAPPING_FILE))
+        newest = _not_older(members, _date_in("member")).select("path").collect()
+        archives = archives.where(F.col("path").isin([row.path for row in newest]))
+    return _require_dates(read_archive_lines(archives, MAPPING_FILE, feed_date=_date(feed_date)))
+
+
+def _not_older(files: DataFrame, day: Column) -> DataFrame:
+    """The files of the latest day, and the undated ones, which might be."""
+    return files.where(F.isnull(day) | (day == F.lit(files.agg(F.max(day)).first()[0])))
 
 
 def _date(given: date | None) -> Column:
-    stamp = F.regexp_extract("file_name", r"/(\d{8})[^/]*$", 1)
-    return F.lit(given) if given else F.try_to_date(stamp, "yyyyMMdd")
+    return F.lit(given) if given else _date_in("file_name")
+
+
+def _date_in(name: str) -> Column:
+    return F.try_to_date(F.regexp_extract(name, r"(?:^|/)(\d{8})[^/]*$", 1), "yyyyMMdd")
 
 
 def _require_dates(lines: DataFrame) -> DataFrame:
