@@ -36,7 +36,6 @@ from masthead.queries import QUERIES
 from masthead.schemas import CORE_TABLES, TABLES
 from masthead.session import build_session
 from masthead.sources import registry_files
-from masthead.sources.csv_files import read_csv
 from masthead.sources.jdbc import DatabaseTable
 from masthead.sources.web import WebClient
 from masthead.store import TableStore
@@ -111,13 +110,21 @@ WEB_CLIENT = (
     option("--connections", "requests in flight", type=int, default=WebClient.connections),
     option("--retries", "retries per request", type=int, default=WebClient.retries),
 )
+USED = option("--used", "CSV that starts with issn and issn_l, in place of doi_issns")
+PROVIDER_URLS = "PROVIDER=URL, with {issn_l} in the URL"
+CRAWL = (
+    option("url", "a listing's address, which may contain {listing_id}"),
+    option("--listings", "how many listings there are, numbered from 1", type=int, default=1),
+    option("--crawl-date", "the date to file it under, if not today", type=date.fromisoformat),
+    *WEB_CLIENT,
+)
 
 
-def _registry_lines(store: TableStore, args: Namespace) -> DataFrame:
+def _registry_lines(store: TableStore, args: Namespace, *, newest_only: bool = False) -> DataFrame:
     if not args.feed:
         return store.read("registry_lines")
     read = registry_files.read_archives if args.feed_format == "zip" else registry_files.read_files
-    return read(store.spark, args.feed, args.feed_date)
+    return read(store.spark, args.feed, args.feed_date, newest_only=newest_only)
 
 
 def _live_journals(store: TableStore, args: Namespace) -> DataFrame:
@@ -128,6 +135,12 @@ def _live_journals(store: TableStore, args: Namespace) -> DataFrame:
     return db_catalog.copy_remote(store, table, args.slices)
 
 
+def _crawl_settings(store: TableStore, args: Namespace) -> tuple[DataFrame, str, date, WebClient]:
+    listings = store.spark.range(1, args.listings + 1).toDF("listing_id")
+    crawl_date = args.crawl_date or datetime.now(timezone.utc).date()
+    return listings, args.url, crawl_date, WebClient(args.connections, args.retries)
+
+
 @command("init")
 def _init(store: TableStore, args: Namespace) -> None:
     """Create the core tables that do not exist yet, empty."""
@@ -146,11 +159,30 @@ def _load(store: TableStore, args: Namespace) -> None:
     maintenance.load_table(store, args.table, rows, append=args.append)
 
 
-@command("refresh", RUN_ID, *REGISTRY_FEED, MIN_LINES)
+@command(
+    "refresh",
+    RUN_ID,
+    *REGISTRY_FEED,
+    MIN_LINES,
+    USED,
+    option("--used-by-map", "give the ISSNs on DOIs the refreshed map's ISSN-Ls", action="store_true"),
+    option("--fetch", f"fetch records first: {PROVIDER_URLS}", nargs="+", type=_setting),
+    *WEB_CLIENT,
+)
 def _refresh(store: TableStore, args: Namespace) -> list[Outcome]:
     """Refresh the map, membership, payloads and titles, and publish them together."""
-    lines = _registry_lines(store, args)
-    return [refresh.refresh_journals(store, lines, args.run_id, args.min_lines)]
+    if args.used and args.used_by_map:
+        raise ValueError("give either --used or --used-by-map")
+    sources = {}
+    if args.used:
+        sources["used"] = lambda run: journals.read_used_pairs(run.spark, args.used)
+    if args.used_by_map:
+        sources["used"] = refresh.pairs_from_view
+    if args.fetch:
+        client = WebClient(args.connections, args.retries)
+        sources["providers"] = fetching.Providers(dict(args.fetch), client)
+    lines = _registry_lines(store, args, newest_only=True)
+    return [refresh.refresh_journals(store, lines, args.run_id, args.min_lines, **sources)]
 
 
 @command(
@@ -165,7 +197,7 @@ def _refresh(store: TableStore, args: Namespace) -> list[Outcome]:
 def _refresh_all(store: TableStore, args: Namespace) -> list[Outcome]:
     """Run the refresh and both catalog syncs. The last job to set a list wins."""
     floors = refresh.Floors(args.min_lines, args.min_claims, args.min_records)
-    lines = _registry_lines(store, args)
+    lines = _registry_lines(store, args, newest_only=True)
     _, outcomes = refresh.refresh_everything(store, lines, args.run_id, args.order, floors)
     return outcomes
 
@@ -173,7 +205,7 @@ def _refresh_all(store: TableStore, args: Namespace) -> list[Outcome]:
 @command("refresh-map", *REGISTRY_FEED, MIN_LINES)
 def _refresh_map(store: TableStore, args: Namespace) -> None:
     """Load the newest registry snapshot and the overrides, and mirror the map."""
-    issn_map.refresh(store, _registry_lines(store, args), args.min_lines)
+    issn_map.refresh(store, _registry_lines(store, args, newest_only=True), args.min_lines)
 
 
 @command("replay-snapshots", *REGISTRY_FEED, MIN_LINES)
@@ -200,23 +232,24 @@ def _stage_lines(store: TableStore, args: Namespace) -> None:
     staging.stage_lines(store, _registry_lines(store, args))
 
 
-@command("update-members", option("--used", "CSV of issn and issn_l, in place of doi_issns"))
+@command("update-members", USED)
 def _update_members(store: TableStore, args: Namespace) -> None:
     """Create journals for the ISSN-Ls in use, and set all lists from the map."""
-    used = read_csv(store.spark, args.used, journals.USED_PAIR_COLUMNS) if args.used else None
+    used = journals.read_used_pairs(store.spark, args.used) if args.used else None
     journals.update_members(store, used)
 
 
 @command(
     "fetch-metadata",
-    option("urls", "PROVIDER=URL, with {issn_l} in the URL", nargs="+", type=_setting),
+    option("urls", PROVIDER_URLS, nargs="+", type=_setting),
+    option("--run-id", "names the run; repeat it to ask only for what is still unanswered"),
     option("--missing-only", "skip payloads that are stored", action="store_true"),
     *WEB_CLIENT,
 )
 def _fetch_metadata(store: TableStore, args: Namespace) -> None:
     """Fetch journals' records from the providers crossref and issn."""
-    client = WebClient(args.connections, args.retries)
-    fetching.fetch_metadata(store, dict(args.urls), client, missing_only=args.missing_only)
+    providers = fetching.Providers(dict(args.urls), WebClient(args.connections, args.retries))
+    fetching.fetch_metadata(store, providers, args.run_id, missing_only=args.missing_only)
 
 
 @command("store-responses")
@@ -231,6 +264,12 @@ def _resolve_titles(store: TableStore, args: Namespace) -> None:
     journals.resolve_titles(store)
 
 
+@command("retire-superseded")
+def _retire_superseded(store: TableStore, args: Namespace) -> None:
+    """Delete journals that remain under a former ISSN-L, and keep redirects to their successors."""
+    journals.retire_superseded(store)
+
+
 @command("sync-db-catalog", *CATALOG_DATABASE, MIN_CLAIMS)
 def _sync_db_catalog(store: TableStore, args: Namespace) -> None:
     """Replace the database catalog's map and set journals' lists from it."""
@@ -249,19 +288,16 @@ def _stage_db_claims(store: TableStore, args: Namespace) -> None:
     db_catalog.stage_claims(store, _live_journals(store, args))
 
 
-@command(
-    "crawl-api-catalog",
-    option("url", "a listing's address, which may contain {listing_id}"),
-    option("--listings", "how many listings there are, numbered from 1", type=int, default=1),
-    option("--crawl-date", "the date to file it under, if not today", type=date.fromisoformat),
-    *WEB_CLIENT,
-)
+@command("crawl-api-catalog", *CRAWL)
 def _crawl_api_catalog(store: TableStore, args: Namespace) -> None:
-    """Page through the API catalog and keep its raw answers."""
-    listings = store.spark.range(1, args.listings + 1).toDF("listing_id")
-    crawl_date = args.crawl_date or datetime.now(timezone.utc).date()
-    client = WebClient(args.connections, args.retries)
-    fetching.crawl_catalog(store, listings, args.url, crawl_date, client)
+    """Page through the API catalog and keep its raw answers, unless a page fails."""
+    fetching.crawl_catalog(store, *_crawl_settings(store, args))
+
+
+@command("crawl-and-sync", *CRAWL, MIN_RECORDS)
+def _crawl_and_sync(store: TableStore, args: Namespace) -> None:
+    """Crawl the API catalog, then replace its map and set journals' lists from that crawl."""
+    fetching.crawl_and_sync(store, *_crawl_settings(store, args), args.min_records)
 
 
 @command("retrieve-api-catalog")

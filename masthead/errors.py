@@ -9,6 +9,10 @@ class LoadRefused(MastheadError):
     """A feed failed a check before anything was published; the message says which."""
 
 
+class CrawlFailed(LoadRefused):
+    """A page of a crawl could not be had, so the crawl is incomplete and was not stored."""
+
+
 class MissingTable(MastheadError):
     """A table is neither published in the store nor present among its inputs."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from masthead.plans import dois
 from masthead.sources.csv_files import read_csv, write_csv
 from masthead.sources.named_tables import scratch_table
-from masthead.store import TableStore
+from masthead.store import Change, TableStore
 
 JOURNALS_EXPORT, USED_ISSNS_EXPORT = "journals_csv", "used_issns_csv"
 USED_ISSNS_VIEW = "used_issns"
@@ -33,23 +33,24 @@ def read_journals_export(spark: SparkSession, path: str) -> DataFrame:
     return flat.withColumn("issns", F.from_json("issns", "array<string>"))
 
 
-def create_used_issns_view(store: TableStore) -> None:
-    """Offer the ISSNs on DOIs, with their current ISSN-L and DOI count, as ``used_issns``."""
+def create_used_issns_view(store: TableStore, links: str = "issn_map") -> None:
+    """Offer the ISSNs on DOIs, with their ISSN-L in ``links`` and DOI count, as ``used_issns``."""
     counts = dois.doi_counts(store.read("doi_issns"), "issn")
-    used = counts.join(store.read("issn_map"), "issn", "left").select("issn", "issn_l", "doi_count")
+    used = counts.join(store.read(links), "issn", "left").select("issn", "issn_l", "doi_count")
     used.createOrReplaceTempView(USED_ISSNS_VIEW)
 
 
-def export_view(store: TableStore, view: str, export: str) -> str:
+def export_view(change: Change, view: str, export: str) -> str:
     """Export any named view or table, by way of a scratch table that fixes its rows."""
-    with scratch_table(store.spark.table(view)) as fixed, store.change() as change:
+    with scratch_table(change.store.spark.table(view)) as fixed:
         return change.export(export, partial(write_csv, fixed))
 
 
-def export_used(store: TableStore) -> str:
+def export_used(store: TableStore, links: str = "issn_map") -> str:
     """Export the ``used_issns`` view as it is now."""
-    create_used_issns_view(store)
-    return export_view(store, USED_ISSNS_VIEW, USED_ISSNS_EXPORT)
+    create_used_issns_view(store, links)
+    with store.change() as change:
+        return export_view(change, USED_ISSNS_VIEW, USED_ISSNS_EXPORT)
 
 
 def export_journals_csv(spark: SparkSession, location: str) -> DataFrame:

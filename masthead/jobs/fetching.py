@@ -1,61 +1,101 @@
 """Call the web services and log their raw answers, failures included."""
 
+import uuid
 from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from masthead.errors import CrawlFailed
+from masthead.jobs import api_catalog
+from masthead.operators import merge
 from masthead.operators.frames import union_all
 from masthead.plans import api_pages, metadata
 from masthead.scratch import materialize
-from masthead.sources.web import WebClient, fetch, url_from
+from masthead.sources.web import WebClient, fetch, fetch_in_waves, url_from
 from masthead.store import TableStore
 
 # Asks the API catalog for one page of 100 records, with only the fields that are kept.
 PAGE_QUERY = "attrs=id,issn_l,issns&page={page_no}&per-page=100"
 
-# A listing's pages are requested this many at a time, so an absurd page count does no harm.
-PAGES_PER_WAVE = 10_000
+# A listing's waves start small and grow with the pages that have come back readable. So little is
+# asked of a failing service, and an absurd page count does no harm.
+FIRST_WAVE_PAGES = 32
+WAVE_GROWTH = 3
+MAX_WAVE_PAGES = 10_000
+
+
+@dataclass(frozen=True)
+class Providers:
+    """Where journals' records are fetched from.
+
+    Attributes:
+        urls: For each provider to ask, a URL template containing ``{issn_l}``.
+        client: The connection and retry settings.
+    """
+
+    urls: Mapping[str, str]
+    client: WebClient = WebClient()
+
+    def __post_init__(self) -> None:
+        if not self.urls or not set(self.urls) <= set(metadata.PAYLOAD_COLUMNS):
+            raise ValueError(f"give a URL for one or more of {', '.join(metadata.PAYLOAD_COLUMNS)}")
 
 
 def fetch_metadata(
-    store: TableStore, urls: Mapping[str, str], client: WebClient, *, missing_only: bool = False
+    store: TableStore,
+    providers: Providers,
+    run_id: str | None = None,
+    *,
+    journals: DataFrame | None = None,
+    missing_only: bool = False,
 ) -> DataFrame:
-    """Fetch journals' records from their providers and append each try to ``metadata_responses``.
+    """Fetch journals' records and append each try to ``metadata_responses``, wave by wave.
 
     Args:
         store: The tables.
-        urls: For each provider to ask, a URL template containing ``{issn_l}``.
-        client: The connection and retry settings.
+        providers: Whom to ask.
+        run_id: Names the run. Called again with it, the job asks only for what has no logged reply.
+        journals: The journals to ask about, in place of the stored ones.
         missing_only: Ask only for payloads that are not stored yet.
 
     Returns:
-        The appended responses, with the number of each ``attempt``.
+        The responses that this call appended, with the number of each ``attempt``.
     """
-    if not urls or not set(urls) <= set(metadata.PAYLOAD_COLUMNS):
-        raise ValueError(f"give a URL for one or more of {', '.join(metadata.PAYLOAD_COLUMNS)}")
-    journals = store.read("journals")
+    run_id = run_id or uuid.uuid4().hex
+    journals = store.read("journals") if journals is None else journals
 
     def requests_to(provider: str) -> DataFrame:
         is_wanted = F.isnull(metadata.PAYLOAD_COLUMNS[provider]) if missing_only else F.lit(True)
-        url = url_from(urls[provider]).alias("url")
+        url = url_from(providers.urls[provider]).alias("url")
         return journals.where(is_wanted).select("issn_l", F.lit(provider).alias("provider"), url)
 
-    answers = fetch(union_all(map(requests_to, urls)), client).drop("url")
-    last_id = store.read("metadata_responses").agg(F.max("response_id")).first()[0] or 0
-    response_id = F.monotonically_increasing_id() + (last_id + 1)
-    with store.change() as change:
-        return change.append("metadata_responses", answers.withColumn("response_id", response_id))
+    requests = union_all(map(requests_to, providers.urls))
+    unanswered = merge.unknown(requests, responses_of(store, run_id), metadata.RESPONSE_KEY)
+    logged = []
+    for answers in fetch_in_waves(unanswered, providers.client):
+        first_id = (store.read("metadata_responses").agg(F.max("response_id")).first()[0] or 0) + 1
+        numbered = answers.withColumn("response_id", F.monotonically_increasing_id() + first_id)
+        with store.change() as change:
+            logged.append(change.append("metadata_responses", numbered.drop("url")))
+            change.set_mark(f"fetch {run_id}", store.mark(f"fetch {run_id}") or str(first_id))
+    return union_all(logged)
+
+
+def responses_of(store: TableStore, run_id: str) -> DataFrame:
+    """The responses that have been logged since a run of ``fetch_metadata`` began."""
+    first_id = F.lit(store.mark(f"fetch {run_id}")).cast("bigint")
+    return store.read("metadata_responses").where(F.col("response_id") >= first_id)
 
 
 def crawl_catalog(
     store: TableStore, listings: DataFrame, url: str, crawl_date: date, client: WebClient
 ) -> DataFrame:
-    """Page through listings of the API catalog and append each request to ``api_pages``.
+    """Page through listings of the API catalog, append all requests to ``api_pages``, return them.
 
-    First pages announce how many follow, and those are fetched in parallel. If the catalog grew
-    meanwhile, the last of them announces more, which are fetched in turn.
+    Each page announces how many there are, and the following ones are fetched in parallel waves.
 
     Args:
         store: The tables.
@@ -63,6 +103,10 @@ def crawl_catalog(
         url: A listing's address, as a template that may contain ``{listing_id}``.
         crawl_date: The date to file the crawl under. It replaces an earlier crawl of that date.
         client: The connection and retry settings.
+
+    Raises:
+        CrawlFailed: A page failed for good or was unreadable. No further wave is sent, ``api_pages``
+            stays as it is, and the requests made are left in ``failed_crawl_pages``.
     """
     page_url = url_from(f"{url}{'&' if '?' in url else '?'}{PAGE_QUERY}")
     wanted = listings.select(
@@ -70,22 +114,51 @@ def crawl_catalog(
         F.col("listing_id").cast("bigint"),
         F.lit(1).alias("page_no"),
     )
-    waves = []
-    while not waves or not wanted.isEmpty():
-        waves.append(fetch(wanted.withColumn("url", page_url), client))
-        wanted = materialize(_next_pages(waves[-1], client.retries))
+    answers, pages = [], []
+    while not answers or not wanted.isEmpty():
+        wave = fetch(wanted.withColumn("url", page_url), client, in_order=["page_no"])
+        answers.append(wave.drop("url", "fetched_at"))
+        pages.append(materialize(api_pages.parse_pages(wave, client.retries).drop("results")))
+        following = materialize(_following_pages(union_all(pages)))
+        broken = following.where(F.col("is_next") & F.col("was_asked")).orderBy("listing_id").first()
+        if broken:
+            store.publish("failed_crawl_pages", union_all(answers))
+            raise CrawlFailed(f"page {broken.page_no} of listing {broken.listing_id} has failed")
+        wanted = following.where(F.isnull("was_asked")).select(*wanted.columns)
+
     stored, same_date = store.read("api_pages"), F.col("crawl_date") == crawl_date
     with store.change() as change:
-        if not stored.where(same_date).isEmpty():
+        if not listings.isEmpty() and not stored.where(same_date).isEmpty():
             change.replace("api_pages", stored.where(~same_date))
-        return change.append("api_pages", union_all(waves).drop("url", "fetched_at"))
+        return change.append("api_pages", union_all(answers))
 
 
-def _next_pages(wave: DataFrame, retries: int) -> DataFrame:
-    ends = wave.groupBy(*api_pages.LISTING).agg(F.max("page_no").alias("page_no"))
-    last_pages = api_pages.parse_pages(wave.join(ends, ends.columns, "left_semi"), retries)
-    reached = F.col("page_no")
-    until = F.least("stated_pages", reached + PAGES_PER_WAVE).cast("int")
-    return last_pages.where(F.col("stated_pages") > reached).select(
-        *api_pages.LISTING, F.explode(F.sequence(reached + 1, until)).alias("page_no")
-    )
+def crawl_and_sync(
+    store: TableStore,
+    listings: DataFrame,
+    url: str,
+    crawl_date: date,
+    client: WebClient,
+    floor: int = api_catalog.RECORDS_FLOOR,
+) -> DataFrame:
+    """Run ``crawl_catalog``, then ``api_catalog.sync`` from the replies to this run's requests.
+
+    Raises:
+        LoadRefused: The crawl failed or has too few records. Map and journals stay as they are.
+    """
+    pages = crawl_catalog(store, listings, url, crawl_date, client)
+    return api_catalog.sync(store, api_catalog.retrieve(store, pages, client.retries), floor)
+
+
+def _following_pages(pages: DataFrame) -> DataFrame:
+    """The next wave of each unfinished listing, flagging pages that ``was_asked`` or ``is_next``."""
+    page = [*api_pages.LISTING, "page_no"]
+    unfinished = api_pages.listing_progress(pages).where(~F.col("complete"))
+    reached = unfinished.withColumn("page_no", F.col("pages_read")).join(pages, page, "left")
+    read = F.col("pages_read")
+    size = F.least(F.greatest(read * WAVE_GROWTH, F.lit(FIRST_WAVE_PAGES)), F.lit(MAX_WAVE_PAGES))
+    numbers = F.sequence((read + 1).cast("int"), F.least("stated_pages", read + size).cast("int"))
+    wave = reached.withColumn("page_no", F.explode(numbers))
+    asked = pages.select(*page, F.lit(True).alias("was_asked"))
+    is_next = (F.col("page_no") == read + 1).alias("is_next")
+    return wave.select(*page, is_next).join(asked, page, "left")

@@ -1,6 +1,7 @@
-"""The three steps that maintain the journals table, each runnable alone.
+"""The steps that maintain the journals table, each runnable alone.
 
-``masthead.jobs.refresh`` runs them in a row and writes the table only once.
+``masthead.jobs.refresh`` runs those for members, payloads and titles in a row, and writes the table
+only once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,11 @@ from pyspark.sql import functions as F
 
 from masthead.jobs.outcome import report_issues
 from masthead.operators import merge
-from masthead.plans import members, metadata, titles
-from masthead.sources.csv_files import handed_over
+from masthead.operators.grouping import sorted_members
+from masthead.operators.skew import lookup
+from masthead.plans import issn_map, members, metadata, titles
+from masthead.scratch import materialize
+from masthead.sources.csv_files import handed_over, read_leading_fields
 from masthead.store import Change, TableStore
 
 USED_PAIR_COLUMNS = "issn string, issn_l string"
@@ -18,8 +22,8 @@ USED_PAIR_COLUMNS = "issn string, issn_l string"
 def update_members(store: TableStore, used: DataFrame | None = None) -> DataFrame:
     """Create a journal for each ISSN-L in use, and set all lists from the map.
 
-    ``used`` holds the pairs in use, as loaded from a warehouse's export. Without it, the pairs
-    are exported from ``doi_issns``.
+    ``used`` holds the pairs in use, as ``read_used_pairs`` loads them. Without it, the pairs are
+    exported from ``doi_issns``.
     """
     if used is None:
         with handed_over(members.used_pairs(store.read("doi_issns")), USED_PAIR_COLUMNS) as loaded:
@@ -28,10 +32,34 @@ def update_members(store: TableStore, used: DataFrame | None = None) -> DataFram
     return store.publish("journals", updated)
 
 
+def read_used_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """Load CSV with a header whose first two fields are the pairs in use, such as ``used_issns``."""
+    return read_leading_fields(spark, path, USED_PAIR_COLUMNS)
+
+
 def store_responses(store: TableStore) -> DataFrame:
-    """Store each journal's newest usable response from each provider as its payload."""
-    newest = metadata.newest_responses(store.read("metadata_responses"))
-    return store.publish("journals", metadata.set_payloads(store.read("journals"), newest))
+    """Store each journal's newest usable response from each provider as its payload.
+
+    A payload that came from a newer response, by way of the titles stream, stays.
+    """
+    newest = materialize(current_responses(store, store.read("metadata_responses")))
+    with store.change() as change:
+        written = change.replace("journals", metadata.set_payloads(store.read("journals"), newest))
+        record_applied(change, newest, written)
+    return written
+
+
+def current_responses(store: TableStore, responses: DataFrame) -> DataFrame:
+    """Those of ``responses`` that are to become payloads."""
+    newest = metadata.newest_responses(responses)
+    return metadata.not_outdated(newest, store.read("applied_responses"))
+
+
+def record_applied(change: Change, responses: DataFrame, journals: DataFrame) -> None:
+    """Note which responses are behind the payloads, so that no older one replaces them later."""
+    applied = change.store.read("applied_responses")
+    updated = merge.upsert(applied, responses.select(*applied.columns), metadata.RESPONSE_KEY)
+    change.replace("applied_responses", updated.join(journals, "issn_l", "left_semi"))
 
 
 def resolve_titles(store: TableStore) -> DataFrame:
@@ -41,13 +69,34 @@ def resolve_titles(store: TableStore) -> DataFrame:
 
 
 def write_titled_journals(change: Change, journals: DataFrame) -> DataFrame:
-    """The work of ``resolve_titles``. Unreadable payloads are listed in ``payload_issues``."""
+    """The work of ``resolve_titles``.
+
+    Unreadable payloads are listed in ``payload_issues``, also those of the deleted journals.
+    """
     named = titles.resolve_names(journals, change.store.read("manual_props"))
-    kept = merge.delete_where(named, titles.is_test_publisher(F.col("publisher")))
-    written = change.replace("journals", kept)
-    problems = written.select("issn_l", F.explode("payload_problems").alias("problem"))
+    is_test = titles.is_test_publisher(F.col("publisher"))
+    kept, everything = change.replace_without("journals", named, is_test)
+    problems = everything.select("issn_l", F.explode("payload_problems").alias("problem"))
     report_issues(change, "payload_issues", problems)
-    return written
+    return kept
+
+
+def retire_superseded(store: TableStore) -> None:
+    """Delete the journals that live on under another ISSN-L, and add to ``journal_redirects``.
+
+    Earlier redirects are kept, and move on with a successor that is now retired in its turn.
+    """
+    journals, earlier = store.read("journals"), store.read("journal_redirects")
+    links = issn_map.with_overrides(store.read("issn_map"), store.read("manual_map"))
+    retired = materialize(members.successors(journals, links))
+    onward = lookup(earlier, retired.toDF("issn_l", "successor"), ["issn_l"])
+    moved_on = onward.select("former_issn_l", F.coalesce("successor", "issn_l").alias("issn_l"))
+    as_former = journals.select(F.col("issn_l").alias("former_issn_l"))
+    redirects = merge.unknown(moved_on, as_former, ["former_issn_l"]).union(retired)
+    with store.change() as change:
+        remaining = merge.unknown(journals, retired.toDF("issn_l", "successor"), ["issn_l"])
+        change.replace("journals", remaining)
+        change.replace("journal_redirects", redirects)
 
 
 def update_journal_members(spark: SparkSession, location: str) -> DataFrame:
@@ -70,3 +119,14 @@ def resolve_journal_titles(spark: SparkSession, location: str) -> DataFrame:
     """The title and publisher of every journal that a title run keeps."""
     resolved = resolve_titles(TableStore.for_trial(spark, location))
     return resolved.select("issn_l", "title", "publisher")
+
+
+def retire_superseded_journals(spark: SparkSession, location: str) -> DataFrame:
+    """The journals that remain once superseded ones are retired, with the ISSN-Ls they succeed."""
+    store = TableStore.for_trial(spark, location)
+    retire_superseded(store)
+    former = sorted_members("former_issn_l").alias("former_issn_ls")
+    predecessors = store.read("journal_redirects").groupBy("issn_l").agg(former)
+    joined = store.read("journals").join(predecessors, "issn_l", "left")
+    filled = joined.withColumn("former_issn_ls", F.coalesce("former_issn_ls", F.array()))
+    return members.master_list(filled, "former_issn_ls")

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masthead.errors import LoadRefused
-from masthead.jobs import api_catalog, db_catalog, issn_map, journals
+from masthead.jobs import api_catalog, db_catalog, exports, fetching, issn_map, journals
 from masthead.jobs.outcome import Outcome, report_outcome
 from masthead.operators import guards, merge
 from masthead.operators.frames import no_rows, union_all
@@ -23,9 +24,15 @@ REFRESH, API_SYNC, DB_SYNC = "refresh", "api", "db"
 DEFAULT_ORDER = (REFRESH, API_SYNC, DB_SYNC)
 
 _INPUTS = ("issn_map", "manual_map", "doi_issns", "journals", "metadata_responses", "manual_props")
-_PUBLISHED = ("issn_map", issn_map.EXPORT, issn_map.MIRROR, "journals", "payload_issues")
+_PUBLISHED = (
+    *("issn_map", issn_map.EXPORT, issn_map.MIRROR, exports.USED_ISSNS_EXPORT),
+    *("metadata_responses", "applied_responses", "journals", "payload_issues"),
+)
 _FINISHED, _REFUSAL = "finished", "snapshot refusal"
 
+# Gives the ``issn`` and ``issn_l`` pairs in use, from a run's tables once its map is refreshed.
+UsedPairs = Callable[[TableStore], DataFrame]
+
 
 @dataclass(frozen=True)
 class Floors:
@@ -50,8 +57,24 @@ def new_run_id() -> str:
     return uuid.uuid4().hex
 
 
+def pairs_from_view(run: TableStore) -> DataFrame:
+    """Export the ISSNs on DOIs with their ISSN-Ls in the mirror, and load that same export.
+
+    So a journal is created as soon as the registry links one of its ISSNs, however old the ISSN-Ls
+    on the DOI rows are. After a refused snapshot, the stored map serves in place of the mirror.
+    """
+    links = "issn_map" if run.mark(_REFUSAL) else issn_map.MIRROR
+    return journals.read_used_pairs(run.spark, exports.export_used(run, links))
+
+
 def refresh_journals(
-    store: TableStore, lines: DataFrame, run_id: str, floor: int = issn_map.REGISTRY_FLOOR
+    store: TableStore,
+    lines: DataFrame,
+    run_id: str,
+    floor: int = issn_map.REGISTRY_FLOOR,
+    *,
+    used: UsedPairs | None = None,
+    providers: fetching.Providers | None = None,
 ) -> Outcome:
     """Refresh the map, then membership, then payloads, then titles, and publish the result.
 
@@ -61,14 +84,24 @@ def refresh_journals(
 
     The middle stages write only what they change, so the wide journals table is written once.
     A refused snapshot leaves the map as it is, and the later stages still run.
+
+    Args:
+        store: The tables.
+        lines: Registry lines, of which the newest snapshot is loaded.
+        run_id: Names the run.
+        floor: The fewest lines that the snapshot may have.
+        used: The source of the pairs in use, such as ``pairs_from_view``. By default they are
+            taken as they stand in ``doi_issns``.
+        providers: Whom to ask about every journal, new ones included, before titles are set. By
+            default nothing is fetched, and payloads come from the responses already logged.
     """
     store.require(*_INPUTS)
     run = _open_run(store, run_id)
     if store.mark(f"run {run_id}") != _FINISHED:
         stages: dict[str, Callable[[Change], None]] = {
             "map": partial(_refresh_map, lines=lines, floor=floor),
-            "members": _stage_lists,
-            "metadata": _stage_responses,
+            "members": partial(_stage_lists, used=used),
+            "metadata": partial(_stage_responses, providers=providers),
             "titles": _write_journals,
         }
         for name, stage in stages.items():
@@ -77,11 +110,32 @@ def refresh_journals(
                     stage(change)
                     change.set_mark(f"stage {name}", _FINISHED)
         store.adopt(run, _PUBLISHED, marks={f"run {run_id}": _FINISHED})
-    if not run.mark(_REFUSAL):
-        store.expose(issn_map.MIRROR)
+    issn_map.expose_mirror(store)
     return report_outcome(REFRESH, run.mark(_REFUSAL))
 
 
+def summarize_run(before: TableStore, run_id: str) -> DataFrame:
+    """The master list after a run with ``pairs_from_view``, and what the run did for each journal.
+
+    ``created`` says that the store, as ``before`` sees it, lacks the journal. ``used_issns`` counts
+    its pairs in use, and ``payloads_fetched`` the payloads that it got.
+    """
+    run = _open_run(before, run_id)
+    used = journals.read_used_pairs(run.spark, run.folder(exports.USED_ISSNS_EXPORT))
+    facts = {
+        "stored": before.read("journals"),
+        "used": used.where(F.isnotnull("issn_l")),
+        "fetched": run.read("staged_responses"),
+    }
+    tagged = union_all(rows.select("issn_l", F.lit(1).alias(name)) for name, rows in facts.items())
+    counts = tagged.groupBy("issn_l").agg(
+        (F.count("stored") == 0).alias("created"),
+        F.count("used").alias("used_issns"),
+        F.count("fetched").cast("int").alias("payloads_fetched"),
+    )
+    return members.master_list(run.read("journals").join(counts, "issn_l"), *counts.columns[1:])
+
+
 def _open_run(store: TableStore, run_id: str) -> TableStore:
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", run_id):
         raise ValueError(f"a run id has only letters, digits, '_', '.' and '-', not {run_id!r}")
@@ -95,18 +149,26 @@ def _refresh_map(change: Change, lines: DataFrame, floor: int) -> None:
         change.set_mark(_REFUSAL, str(refusal))
 
 
-def _stage_lists(change: Change) -> None:
+def _stage_lists(change: Change, used: UsedPairs | None) -> None:
     run = change.store
-    pairs = members.used_pairs(run.read("doi_issns"))
-    stored = run.read("journals", "issn_l", "issns")
-    with handed_over(pairs, journals.USED_PAIR_COLUMNS) as used:
-        lists = members.set_members(stored, used, run.read("issn_map"))
+    if used:
+        source = nullcontext(used(run))
+    else:
+        source = handed_over(members.used_pairs(run.read("doi_issns")), journals.USED_PAIR_COLUMNS)
+    with source as pairs:
+        stored = run.read("journals", "issn_l", "issns")
+        lists = members.set_members(stored, pairs, run.read("issn_map"))
         change.replace("staged_lists", lists.where(F.col("list_from") != members.STORED))
 
 
-def _stage_responses(change: Change) -> None:
-    responses = change.store.read("metadata_responses")
-    change.replace("staged_responses", metadata.newest_responses(responses))
+def _stage_responses(change: Change, providers: fetching.Providers | None) -> None:
+    run = change.store
+    responses = run.read("metadata_responses")
+    if providers:
+        everyone = run.read("journals", "issn_l").union(run.read("staged_lists", "issn_l"))
+        fetching.fetch_metadata(run, providers, REFRESH, journals=everyone.distinct())
+        responses = fetching.responses_of(run, REFRESH)
+    change.replace("staged_responses", journals.current_responses(run, responses))
 
 
 def _write_journals(change: Change) -> None:
@@ -115,8 +177,9 @@ def _write_journals(change: Change) -> None:
     # Unlike a full join, inserting and then updating keeps the rows partitioned for later joins.
     all_journals = merge.insert_absent(stored, lists, ["issn_l"])
     listed = merge.update_from(all_journals, lists, ["issn_l"])
-    fetched = metadata.set_payloads(listed, run.read("staged_responses"))
-    journals.write_titled_journals(change, fetched)
+    responses = run.read("staged_responses")
+    titled = journals.write_titled_journals(change, metadata.set_payloads(listed, responses))
+    journals.record_applied(change, responses, titled)
 
 
 def refresh_everything(

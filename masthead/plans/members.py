@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masthead.operators import merge
+from masthead.operators.frames import union_all
 from masthead.operators.grouping import sorted_members
 from masthead.operators.skew import lookup
+from masthead.scratch import materialize
 
 STORED, USED, MAP = "stored", "used", "map"
 
@@ -29,17 +31,39 @@ def set_members(journals: DataFrame, used: DataFrame, issn_map: DataFrame) -> Da
     ``created`` say what happened. All other columns pass through a single shuffle unchanged.
     """
     key = ["issn_l"]
+    # The map is cut down to journals first, since a junk ISSN-L may have any number of ISSNs.
     all_journals = journals.select(*key).union(used.select(*key)).distinct()
     links = lookup(issn_map.select("issn", "issn_l"), all_journals, key, "left_semi")
-    from_use = member_lists(used).withColumn("list_from", F.lit(USED))
-    from_map = member_lists(links).withColumn("list_from", F.lit(MAP))
-    lists = merge.upsert_columns(from_use, from_map, key)
+    offers = union_all([links.withColumn("is_mapped", F.lit(True)), used.select("issn", "issn_l")])
+    is_mapped, has_links = F.col("is_mapped").eqNullSafe(True), F.bool_or("is_mapped")
+    issns = F.when(has_links, sorted_members("issn", is_mapped))
+    lists = (
+        offers.where(F.isnotnull("issn_l"))
+        .groupBy(*key)
+        .agg(
+            issns.otherwise(sorted_members("issn", ~is_mapped)).alias("issns"),
+            F.when(has_links, MAP).otherwise(USED).alias("list_from"),
+        )
+    )
 
     stored = journals.withColumn("list_from", F.lit(STORED))
     merged = merge.upsert_columns(stored, lists, key, action="action")
     return merged.withColumn("created", F.col("action") == merge.INSERTED).drop("action")
 
 
+def successors(journals: DataFrame, links: DataFrame) -> DataFrame:
+    """Each superseded journal's ``former_issn_l``, and the ``issn_l`` of its successor.
+
+    A journal is superseded if no ISSN is linked to it, while its own ISSN-L, taken as an ISSN, is
+    linked to another journal. That one has a link to it, so it is never superseded itself.
+    """
+    existing = journals.select("issn_l")
+    abandoned = merge.unknown(existing, links.select("issn_l").distinct(), ["issn_l"])
+    moved = materialize(abandoned.toDF("issn").join(links, "issn"))
+    redirects = lookup(moved, existing, ["issn_l"], "left_semi")
+    return redirects.select(F.col("issn").alias("former_issn_l"), "issn_l")
+
+
 def master_list(journals: DataFrame, *extra_columns: str) -> DataFrame:
     """The journals as shown to people: sorted lists and no raw payloads."""
     issns = F.array_sort("issns").alias("issns")

@@ -28,6 +28,13 @@ def newest_responses(responses: DataFrame) -> DataFrame:
     return best_per_key(candidates, RESPONSE_KEY, RESPONSE_ORDER)
 
 
+def not_outdated(newest: DataFrame, applied: DataFrame) -> DataFrame:
+    """Those of ``newest_responses`` that are no older than the response behind the stored payload."""
+    stored = applied.select(*RESPONSE_KEY, F.struct(*RESPONSE_ORDER).alias("applied"))
+    is_current = F.isnull("applied") | (F.struct(*RESPONSE_ORDER) >= F.col("applied"))
+    return newest.join(stored, list(RESPONSE_KEY), "left").where(is_current).drop("applied")
+
+
 def set_payloads(journals: DataFrame, newest: DataFrame) -> DataFrame:
     """Put the bodies of ``newest_responses`` into their journals, and add their ids.
 

@@ -41,6 +41,7 @@ TRIALS: tuple[Query, ...] = (
     journals.update_journal_members,
     journals.store_metadata_responses,
     journals.resolve_journal_titles,
+    journals.retire_superseded_journals,
     db_catalog.dump_db_catalog_claims,
     db_catalog.replace_db_catalog_map,
     db_catalog.sync_db_catalog,
@@ -61,6 +62,7 @@ TRIALS: tuple[Query, ...] = (
     drills.recover_catalog_publish,
     seen_issns.stream_seen_issns,
     map_upserts.stream_issn_map_upserts,
+    map_upserts.keep_map_mirror_current,
     members.stream_journal_members,
     titles.stream_journal_titles,
     deposits.stream_daily_deposits,

@@ -5,7 +5,7 @@ import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from string import Formatter
@@ -15,8 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from masthead.operators.frames import union_all
-from masthead.scratch import materialize
+from masthead import scratch
 
 # The request code travels with its tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,7 +27,7 @@ DEFAULT_RETRIES = 5
 TRANSIENT_STATUSES = frozenset({None, 408, 429, 500, 502, 503, 504})
 
 # About this many requests make up one connection's part of a wave.
-REQUESTS_PER_TASK = 50_000
+REQUESTS_PER_TASK = 10_000
 
 _REQUESTS_PER_BATCH = 256
 _ANSWER_COLUMNS = "attempt int, fetched_at timestamp, http_status int, body string"
@@ -97,35 +96,52 @@ def url_from(template: str) -> Column:
     return F.concat(*parts)
 
 
-def fetch(requests: DataFrame, client: WebClient) -> DataFrame:
+def fetch(requests: DataFrame, client: WebClient, *, in_order: Sequence[str] = ()) -> DataFrame:
     """Request every row's ``url``, giving one row per attempt.
 
     Each has the request's columns plus ``attempt``, ``fetched_at``, ``http_status`` and ``body``.
-    The answers are stored at once, because asking again could give different ones. Many requests
-    are sent in waves, so that a lost executor has only a bounded number to repeat.
+    The answers are stored at once, because asking again could give different ones.
+
+    Args:
+        requests: The rows to ask about.
+        client: The connection and retry settings.
+        in_order: Columns that order requests of which later ones are useless without earlier ones.
+            A connection then sends nothing more once one of its requests has failed for good.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given_up = False
         for batch in batches:
             for start in range(0, batch.num_rows, _REQUESTS_PER_BATCH):
-                yield _answer(batch.slice(start, _REQUESTS_PER_BATCH), client)
+                some, tries = batch.slice(start, _REQUESTS_PER_BATCH), []
+                for position, url in enumerate(some["url"].to_pylist()):
+                    if not given_up:
+                        tries += [(position, attempt) for attempt in client.attempts(url)]
+                        given_up = bool(in_order) and tries[-1][1]["http_status"] != HTTP_OK
+                if tries:
+                    yield _with_answers(some, tries)
+
+    spread = requests.repartition(client.connections, "url").sortWithinPartitions(*in_order, "url")
+    columns = f"{requests.schema.toDDL()}, {_ANSWER_COLUMNS}"
+    return scratch.materialize(spread.mapInArrow(send, columns))
 
-    waves = requests.count() // (client.connections * REQUESTS_PER_TASK) + 1
 
-    def fetch_wave(wave_no: int) -> DataFrame:
-        wave = requests.where(F.pmod(F.xxhash64("url"), F.lit(waves)) == wave_no)
-        spread = wave.repartition(client.connections, "url")
-        return materialize(spread.mapInArrow(send, f"{requests.schema.toDDL()}, {_ANSWER_COLUMNS}"))
+def fetch_in_waves(requests: DataFrame, client: WebClient) -> Iterator[DataFrame]:
+    """``fetch`` a bounded number of requests at a time, so that a crash has few to repeat.
 
-    return union_all(map(fetch_wave, range(waves)))
+    The requests are written once, in a folder per wave. There is always at least one wave.
+    """
+    spark = requests.sparkSession
+    waves = requests.count() // (client.connections * REQUESTS_PER_TASK) + 1
+    numbered = requests.withColumn("wave", F.pmod(F.xxhash64("url"), F.lit(waves)))
+    with scratch.temporary_folder(spark, "requests") as folder:
+        numbered.hint("rebalance", "wave").write.parquet(f"{folder}/waves", partitionBy="wave")
+        waiting = spark.read.schema(numbered.schema).parquet(f"{folder}/waves")
+        for wave in range(waves):
+            yield fetch(waiting.where(F.col("wave") == wave).drop("wave"), client)
 
 
-def _answer(requests: pa.RecordBatch, client: WebClient) -> pa.RecordBatch:
-    tries = [
-        (position, attempt)
-        for position, url in enumerate(requests["url"].to_pylist())
-        for attempt in client.attempts(url)
-    ]
+def _with_answers(requests: pa.RecordBatch, tries: list[tuple[int, dict]]) -> pa.RecordBatch:
     asked = requests.take([position for position, _ in tries])
     answers = pa.RecordBatch.from_pylist([attempt for _, attempt in tries], _ANSWER_SCHEMA)
     names = asked.schema.names + answers.schema.names

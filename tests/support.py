@@ -67,10 +67,9 @@ def run_sql(statement: str, location: str) -> pa.Table:
     """Run SQL in DuckDB over the tables at ``location``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in CORE_TABLES:
-            path = Path(location, f"{name}.parquet")
+        for path in Path(location).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 

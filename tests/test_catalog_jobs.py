@@ -7,6 +7,7 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from masthead import LoadRefused
+from masthead.errors import CrawlFailed
 from masthead.jobs import api_catalog, db_catalog, fetching
 from masthead.sources import named_tables
 from masthead.sources.web import WebClient
@@ -88,15 +89,49 @@ def test_a_crawl_follows_a_catalog_that_grows(spark, store):
     assert store.read("api_pages").count() == 4
 
 
-def test_staging_keeps_earlier_crawls_and_splits_long_listings(spark, store, monkeypatch):
-    monkeypatch.setattr(api_catalog, "PAGES_PER_DOCUMENT", 2)
+def service(answers, otherwise=(503, None)):
+    """A client of a service with the given answer for some page numbers."""
+
+    def get(url):
+        return answers.get(int(parse_qs(urlsplit(url).query)["page"][0]), otherwise)
+
+    return WebClient(connections=2, backoff_seconds=0, get=get)
+
+
+def crawl_and_sync(store, client, floor=1):
+    listings = frame(store.spark, "listing_id int", [(1,)])
+    return fetching.crawl_and_sync(store, listings, "https://catalog.example", day(1), client, floor)
+
+
+def test_an_outage_ends_the_crawl_early_and_leaves_the_good_one(store):
+    with pytest.raises(CrawlFailed, match="page 2 of listing 1"):
+        crawl_and_sync(store, service({1: (200, page_body(900, [record(1, "L9", ["z"])]))}))
+    assert set(store.reopened().manifest.tables) == {"failed_crawl_pages"}
+    assert store.read("failed_crawl_pages").count() == 1 + 2 * 6
+    assert api_catalog.retrieve(store, store.read("api_pages")).count() == len(CLAIMS)
+
+
+def test_pages_beyond_the_end_of_a_shrunken_catalog_may_fail(store):
+    bodies = {1: page_body(9, [record(1, "L1", ["y"])]), 2: page_body(2, [record(2, "L9", ["z"])])}
+    client = service({page_no: (200, body) for page_no, body in bodies.items()}, (404, None))
+    with pytest.raises(LoadRefused, match="2 records"):
+        crawl_and_sync(store, client, floor=3)
+    assert rows_of(store.read("api_catalog_map")) == [("old", "L1", "1")]
+    crawl_and_sync(store, client, floor=2)
+    assert rows_of(store.read("api_catalog_map")) == [("y", "L1", "1"), ("z", "L9", "2")]
+
+
+def test_staging_keeps_earlier_crawls_and_writes_one_unaltered_document(spark, store):
     api_catalog.stage_documents(store, store.read("api_pages"))
-    later = [(1, day(2), n, 1, 200, page_body(3, [record(n, "L", ["i"])])) for n in (1, 2, 3)]
+    records = [record(n, "L\n", ["i"]) | {"score": 0.5} for n in range(1, 1002)]
+    later = [(1, day(2), one["id"], 1, 200, page_body(1001, [one])) for one in records]
     both_crawls = store.read("api_pages").union(frame(spark, "api_pages", later))
     api_catalog.stage_documents(store, both_crawls)
 
     counts = store.read("api_catalog_staging").groupBy("crawl_date").count()
-    assert rows_of(counts) == [(day(1), 5), (day(2), 3)]
-    files = Path(urlsplit(store.folder(api_catalog.DOCUMENTS_EXPORT)).path).rglob("part-*")
-    documents = [json.loads(file.read_text())["journals"] for file in files]
-    assert sorted([entry["id"] for entry in entries] for entries in documents) == [[1, 2], [3]]
+    assert rows_of(counts) == [(day(1), 5), (day(2), 1001)]
+    folder = store.folder(api_catalog.DOCUMENTS_EXPORT)
+    (file,) = Path(urlsplit(folder).path).rglob("part-*")
+    assert json.loads(file.read_text()) == {"journals": records}
+    by_line = api_catalog.read_documents(spark, folder, record_per_line=True)
+    assert rows_of(api_catalog.read_documents(spark, folder)) == rows_of(by_line)

@@ -22,18 +22,18 @@ def masthead(spark, tmp_path, capsys):
 
 
 def test_a_master_list_is_built_from_deliveries(spark, masthead, tables, tmp_path):
-    given = tables(doi_issns=[("10.1/x", "a", "L1", at(0), at(1))], manual_map=[("c", "L1")])
+    given = tables(doi_issns=[("10.1/x", "a", None, at(0), at(1))], manual_map=[("c", "L1")])
     with zipfile.ZipFile(tmp_path / "delivery.zip", "w") as archive:
         archive.writestr("20250301.ISSN-to-ISSN-L.txt", "ISSN\tISSN-L\na\tL1\nb\tL1\n")
     (tmp_path / "L1.json").write_text(crossref(title="Tides", publisher="Harbor Press"))
+    feed = ["--feed", tmp_path / "delivery.zip", "--min-lines", 3]
+    provider = f"crossref={tmp_path.as_uri()}/{{issn_l}}.json"
 
     for arguments in (
         ["init"],
         ["load", "doi_issns", f"{given}/doi_issns.parquet"],
         ["load", "manual_map", f"{given}/manual_map.parquet"],
-        ["update-members"],
-        ["fetch-metadata", f"crossref={tmp_path.as_uri()}/{{issn_l}}.json"],
-        ["refresh", "--run-id", "first", "--feed", tmp_path / "delivery.zip", "--min-lines", 3],
+        ["refresh", "--run-id", "first", *feed, "--used-by-map", "--fetch", provider],
         ["show", "journals", "--output", tmp_path / "shown"],
     ):
         assert masthead(*arguments)[0] == 0
@@ -58,6 +58,21 @@ def test_feeds_can_come_as_plain_files(spark, masthead, tables, tmp_path):
     assert rows_of(store.read("seen_issns")) == [("a",)]
 
 
+def test_the_export_of_used_issns_can_be_loaded_as_the_used_pairs(spark, masthead, tables, tmp_path):
+    dois = [("10.1/x", issn, "stale", at(0), at(1)) for issn in "ab"]
+    masthead("--inputs", tables(doi_issns=dois, issn_map=[("a", "L1")]), "export-used-issns")
+    assert masthead("update-members", "--used", masthead("locate", "used_issns_csv")[1].strip())[0] == 0
+    journals = TableStore(spark, str(tmp_path / "store")).read("journals", "issn_l", "issns")
+    assert rows_of(journals) == [("L1", ["a"])]
+
+
+@pytest.mark.parametrize("command", ["crawl-api-catalog", "crawl-and-sync"])
+def test_a_failed_crawl_is_a_refusal(masthead, awkward, command):
+    status, printed = masthead("--inputs", awkward, command, "file:///nowhere", "--retries", 0)
+    assert status == cli.EXIT_REFUSED
+    assert json.loads(printed)["refusal"] == "page 1 of listing 1 has failed"
+
+
 def test_exports_can_be_located_and_old_ones_listed(masthead, awkward):
     masthead("--inputs", awkward, "export-journals")
     _, first = masthead("locate", "journals_csv")
@@ -100,7 +115,8 @@ def test_showing_a_report_leaves_no_store_behind(masthead, awkward, tmp_path):
         ("sync-db-catalog --min-claims 1", "db_catalog_issues"),
         ("replace-db-map", "db_catalog_map"),
         ("stage-db-claims", "db_catalog_staging"),
-        ("crawl-api-catalog file:///nowhere --retries 0", "api_pages"),
+        ("retire-superseded", "journal_redirects"),
+        ("fetch-metadata issn=file:///nowhere --retries 0", "metadata_responses"),
         ("retrieve-api-catalog", "api_records_json"),
         ("sync-api-catalog --min-records 1", "api_catalog_issues"),
         ("replace-api-map", "api_catalog_map"),

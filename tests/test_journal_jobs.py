@@ -83,13 +83,32 @@ def test_the_purge_goes_by_the_resolved_publisher(store_with):
 def test_unreadable_payloads_are_reported(store_with):
     # The broken payloads are made up for the test.
     payloads = {"L1": ("{", '{"@graph": {}}'), "L2": (None, "{} {}"), "L3": ("[]", "{}")}
+    payloads["purged"] = crossref(publisher="Crossref Test"), "{"
     store = store_with(journals=[(key, None, None, None, *two) for key, two in payloads.items()])
     journals.resolve_titles(store)
     assert rows_of(store.read("payload_issues")) == [
         ("L1", "graph_is_no_array"),
         ("L1", "invalid_crossref_json"),
         ("L2", "invalid_registry_json"),
+        ("purged", "invalid_registry_json"),
     ]
+    assert rows_of(store.read("journals", "issn_l")) == [("L1",), ("L2",), ("L3",)]
+
+
+def test_superseded_journals_leave_redirects_that_follow_later_moves(spark, store_with):
+    store = store_with(
+        journals=[(issn_l, None, None, None, "{}") for issn_l in "ABCDEF"],
+        issn_map=[("A", "B"), ("B", "C"), ("D", "nowhere"), ("E", "C")],
+        manual_map=[("E", None)],
+    )
+    for _ in range(2):
+        journals.retire_superseded(store)
+        assert rows_of(store.read("journal_redirects")) == [("A", "B")]
+    store.publish("manual_map", frame(spark, "manual_map", [("A", "C"), ("E", None)]))
+    journals.retire_superseded(store)
+    assert rows_of(store.read("journal_redirects")) == [("A", "C"), ("B", "C")]
+    remaining = rows_of(store.read("journals", "issn_l", "api_raw_crossref"))
+    assert remaining == [(issn_l, "{}") for issn_l in "CDEF"]
 
 
 def test_fetched_records_become_payloads(store_with, tmp_path):
@@ -101,7 +120,7 @@ def test_fetched_records_become_payloads(store_with, tmp_path):
         metadata_responses=[(41, "L1", "crossref", at(0), 200, stored)],
     )
     urls = {"crossref": f"{tmp_path.as_uri()}/{{issn_l}}.json"}
-    fetching.fetch_metadata(store, urls, WebClient(2, 1, 0), missing_only=True)
+    fetching.fetch_metadata(store, fetching.Providers(urls, WebClient(2, 1, 0)), missing_only=True)
     journals.store_responses(store)
 
     payloads = dict(rows_of(store.read("journals"), "issn_l", "api_raw_crossref"))

@@ -3,9 +3,10 @@
 import pytest
 
 from masthead import ConcurrentChange
-from masthead.jobs import refresh
-from masthead.jobs.drills import stopping_after
+from masthead.jobs import fetching, refresh
+from masthead.jobs.drills import Stopped, stopping_after
 from masthead.queries import QUERIES
+from masthead.sources import web
 from masthead.sqlspec import load_sql
 from tests.awkward_tables import API_PAGES, AWKWARD_TABLES, DB_CATALOG, REGISTRY_LINES
 from tests.builders import at, crossref, day, page_body, record, snapshot
@@ -46,7 +47,7 @@ def test_a_run_that_is_stopped_in_every_stage_still_ends_right(store):
     written = []
     store.after_write = written.append
     run(store)
-    assert written == ["journals", "payload_issues"]
+    assert written == ["journals", "payload_issues", "applied_responses"]
     assert published(store) == REFRESHED
 
     version = store.manifest.version
@@ -68,6 +69,42 @@ def test_a_resumed_run_does_not_overwrite_newer_work(store):
         run(store)
 
 
+def test_a_new_journal_is_fetched_in_the_same_run_and_nothing_is_asked_twice(
+    store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(web, "REQUESTS_PER_TASK", 1)
+    asked, body, waves = tmp_path / "asked", crossref(title="Fetched"), []
+
+    def get(url):
+        with asked.open("a") as log:
+            print(url, file=log)
+        return (200, body) if url == "c/L2" else (404, None)
+
+    def stop_between_waves(requests, client):
+        if asked.exists() and not waves:
+            waves.append(len(asked.read_text().split()))
+            raise Stopped
+        return fetch(requests, client)
+
+    fetch = web.fetch
+    monkeypatch.setattr(web, "fetch", stop_between_waves)
+    urls = {"crossref": "c/{issn_l}", "issn": "r/{issn_l}"}
+    sources = {
+        "used": refresh.pairs_from_view,
+        "providers": fetching.Providers(urls, web.WebClient(1, get=get)),
+    }
+    lines = store.read("registry_lines")
+    with pytest.raises(Stopped):
+        refresh.refresh_journals(store, lines, "nightly", 0, **sources)
+    assert 0 < waves[0] < 4
+    assert published(store) == STORED
+
+    refresh.refresh_journals(store, lines, "nightly", 0, **sources)
+    assert sorted(asked.read_text().split()) == ["c/L1", "c/L2", "r/L1", "r/L2"]
+    assert published(store) == [("L1", ["a"], None), ("L2", ["b", "c"], "Fetched")]
+    assert store.read("metadata_responses").count() == 5
+
+
 def test_settings_are_checked_first(store):
     lines = store.read("registry_lines")
     with pytest.raises(ValueError, match="run id"):

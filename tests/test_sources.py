@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from masthead import LoadRefused, TableStore, cli
-from masthead.jobs import db_catalog
+from masthead.jobs import db_catalog, staging
+from masthead.operators.frames import union_all
 from masthead.plans import catalogs
 from masthead.sources import named_tables, registry_files, web
 from masthead.sources.csv_files import read_csv, write_csv
@@ -97,6 +98,33 @@ def test_a_cut_off_archive_is_refused(spark, tmp_path):
         registry_files.read_archives(spark, str(tmp_path))
 
 
+def test_malformed_lines_of_archives_are_reported(store_with, tmp_path):
+    write_archive(tmp_path / "a.zip", {MAPPING: "ISSN\tISSN-L\na\tL1\noops\n\tL2\n"})
+    store = store_with()
+    typed = staging.unpack_archives(store, str(tmp_path / "a.zip"))
+    assert rows_of(typed) == [(day(1), "a", "L1"), (day(1), None, "L2")]
+    quarantined = rows_of(store.read("registry_quarantine"), "line_no", "line_text", "status")
+    assert quarantined == [(3, "oops", "malformed")]
+
+
+def test_only_the_newest_files_are_copied(spark, tmp_path):
+    for name in ("20250301", "20250302-a", "20250302-b"):
+        (tmp_path / f"{name}.ISSN-to-ISSN-L.txt").write_text(f"{name}\n")
+    lines = registry_files.read_files(spark, str(tmp_path), newest_only=True)
+    copied = spark.read.schema("line_text string").parquet(*lines.inputFiles()).dropna()
+    assert rows_of(lines, "line_text") == rows_of(copied) == [("20250302-a",), ("20250302-b",)]
+
+
+def test_only_the_newest_archives_are_unpacked(spark, tmp_path):
+    # Opening the first or unpacking the second would be refused.
+    (tmp_path / "20250228.zip").write_text("no archive")
+    write_archive(tmp_path / "older.zip", {MAPPING: b"\xff"})
+    for name in ("20250302", "with a space"):
+        write_archive(tmp_path / f"{name}.zip", {"20250302.ISSN-to-ISSN-L.txt": name})
+    lines = registry_files.read_archives(spark, str(tmp_path), newest_only=True)
+    assert rows_of(lines, "feed_date", "line_text") == [(day(2), "20250302"), (day(2), "with a space")]
+
+
 CATALOG = [
     *((journal_id, "L1", "[]", None, "name") for journal_id in range(1, 200)),
     (-(2**62), None, None, None, None),
@@ -171,8 +199,9 @@ def test_only_transient_failures_are_retried(statuses, tries):
 def test_waves_send_every_request_once(spark, monkeypatch):
     monkeypatch.setattr(web, "REQUESTS_PER_TASK", 200)
     requests = spark.range(1000).select(F.col("id").cast("string").alias("url"))
-    answers = fetch(requests, WebClient(connections=2, get=lambda url: (200, url)))
-    assert rows_of(answers, "url", "body") == rows_of(requests, "url", "url")
+    waves = list(web.fetch_in_waves(requests, WebClient(connections=2, get=lambda url: (200, url))))
+    assert len(waves) == 3
+    assert rows_of(union_all(waves), "url", "body") == rows_of(requests, "url", "url")
 
 
 def test_fetching_records_every_attempt(spark, tmp_path):

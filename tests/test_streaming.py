@@ -2,18 +2,21 @@
 
 import random
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from masthead import TableStore
+from masthead import TableStore, scratch
+from masthead.jobs import issn_map, journals, refresh
 from masthead.jobs.issn_map import apply_overrides
 from masthead.schemas import CORE_TABLES
+from masthead.sources.csv_files import read_csv
 from masthead.sqlspec import expand_sql
 from masthead.streaming import deposits, map_upserts, members, runner, seen_issns, titles
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.builders import at, day, snapshot
+from tests.builders import at, crossref, day, snapshot
 from tests.support import arrow_table, assert_same_rows, frame, rows_of, run_sql
 
 
@@ -56,9 +59,12 @@ def test_each_issn_is_announced_once(scrambled, check):
     check(store.read("seen_issns"), "SELECT issn FROM {{accumulate_seen_issns}}")
 
 
-def test_late_registry_lines_undo_nothing(scrambled, check):
+def test_late_registry_lines_undo_nothing(spark, scrambled, check):
     store = scrambled(map_upserts, "registry_lines", apply_overrides)
     check(store.read("issn_map"), "FROM {{stream_issn_map_upserts}}")
+    exported = read_csv(spark, store.folder(issn_map.EXPORT), "issn string, issn_l string")
+    for copy in (exported, spark.table(issn_map.MIRROR)):
+        check(copy, "SELECT issn, issn_l FROM {{stream_issn_map_upserts}}")
 
 
 def test_journals_are_created_and_given_ones_left_alone(scrambled, check):
@@ -91,6 +97,75 @@ def test_streams_on_different_tables_can_run_at_once(spark, awkward, tmp_path, c
     check(store.read("daily_deposits"), "FROM {{stream_daily_deposits}}")
 
 
+def response(response_id, issn_l, title):
+    return response_id, issn_l, "crossref", at(response_id), 200, crossref(title=title)
+
+
+def test_two_streams_can_share_the_journals_table(store_with, tmp_path):
+    store = store_with(journals=[("L1", ["a"])])
+    deliver(tmp_path / "dois", "doi_issns", [("10.1/b", "b", "L2", at(0), at(1))])
+    deliver(tmp_path / "responses", "metadata_responses", [response(1, "L1", "Tides")])
+    writers = members.stream(store, f"{tmp_path}/dois"), titles.stream(store, f"{tmp_path}/responses")
+    for query in [writer.trigger(availableNow=True).start() for writer in writers]:
+        query.awaitTermination()
+    stored = rows_of(store.reopened().read("journals", "issn_l", "issns", "title"))
+    assert stored == [("L1", ["a"], "Tides"), ("L2", ["b"], None)]
+
+
+@pytest.mark.parametrize(
+    "batch_job",
+    [
+        journals.store_responses,
+        lambda store: refresh.refresh_journals(store, store.read("registry_lines"), refresh.new_run_id()),
+    ],
+    ids=["store-responses", "refresh"],
+)
+def test_stream_and_batch_job_never_undo_each_other(store_with, tmp_path, batch_job):
+    logged = [response(5, "L1", "newer"), response(6, "L2", "older")]
+    store = store_with(journals=[("L1",), ("L2",)], metadata_responses=logged)
+    batch_job(store)
+    streamed = [response(1, "L1", "older"), response(9, "L2", "newer")]
+    deliver(tmp_path / "inbox", "metadata_responses", streamed)
+    store = catch_up(titles, store, tmp_path / "inbox")
+    expected = [(crossref(title="newer"),)] * 2
+    assert rows_of(store.read("journals", "api_raw_crossref")) == expected
+    batch_job(store)
+    assert rows_of(store.read("journals", "api_raw_crossref")) == expected
+
+
+def test_small_batches_touch_one_partition_and_leave_no_intermediates(spark, store_with, tmp_path):
+    store, inbox = store_with(issn_map=[(str(n), "old") for n in range(200)]), tmp_path / "inbox"
+    scratch_folder = Path(urlsplit(scratch.new_folder(spark, "any")).path).parent
+    inbox.mkdir()
+    query, layouts = map_upserts.stream(store, str(inbox)).start(), []
+    leftovers = set(scratch_folder.iterdir())
+    try:
+        for number in range(20):
+            deliver(inbox, "registry_lines", snapshot(1, f"{number}\tnew"))
+            query.processAllAvailable()
+            tables = store.reopened().manifest.tables.values()
+            layouts.append({folder for files in tables for folder in files["folders"]})
+    finally:
+        query.stop()
+    # One partition each of the map, its export and its mirror.
+    assert {len(after - before) for before, after in zip(layouts, layouts[1:])} == {3}
+    assert len(layouts[-1]) == len(layouts[0]) == 3 * 8
+    assert set(scratch_folder.iterdir()) == leftovers
+    final = store.reopened()
+    assert len(final.read_near("issn_map", frame(spark, "issn string", [("7",)])).inputFiles()) == 1
+    assert rows_of(final.read(issn_map.MIRROR).groupBy("issn_l").count()) == [("new", 20), ("old", 180)]
+
+
+def test_a_misdated_deposit_touches_no_day_in_between(store_with, tmp_path):
+    store, inbox, layouts = store_with(), tmp_path / "inbox", []
+    for hours in ((0, 24, 48), (1, 9000)):
+        deliver(inbox, "doi_issns", [("10.1/a", "a", None, at(hour), at(50)) for hour in hours])
+        store = catch_up(deposits, store, inbox)
+        layouts.append(set(store.files("counted_deposits")["folders"]))
+    assert len(layouts[0] & layouts[1]) == 2
+    assert rows_of(store.read("daily_deposits", "deposits")) == [(1,), (1,), (1,), (2,)]
+
+
 def test_a_replay_delivers_every_row_once_and_in_order(spark, store_with):
     store, batches, starts = store_with(), [], []
     responses = frame(spark, "metadata_responses", [(number,) for number in (7, 0, 1, 2, 6)])
@@ -125,9 +200,10 @@ def test_a_batch_delivered_again_after_a_crash_counts_once(
             commit(*args, **kwargs)
         raise OSError("machine lost")
 
+    writer = deposits.stream(store, str(inbox)).trigger(availableNow=True)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(TableStore, "_commit", crash)
-        catch_up(deposits, store, inbox)
+        writer.start().awaitTermination()
     store = catch_up(deposits, store, inbox)
     assert rows_of(store.read("daily_deposits")) == [(None, day(1), 1)]
     assert rows_of(store.read("late_deposits"), "doi") == [("10.1/b",)]
