@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from masthead.llm.arrays import as_lists, flat
+from masthead.llm.arrays import as_lists, bounds_of, flat, read_ahead
 from masthead.llm.partitioning import IndexSettings, Router
-from masthead.llm.tables import one_row_per_id, read_table, workspace
+from masthead.llm.tables import draw, one_row_per_id, read_table, workspace
 from masthead.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -73,12 +73,12 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     dimensions = lengths.agg(F.max(F.struct("count", "length"))["length"]).first()[0] or 1
     usable = usable.where(F.size("embedding") == dimensions)
 
-    drawn = usable.orderBy(F.xxhash64("vec_id", F.lit(settings.seed))).limit(settings.sample_rows)
+    drawn = draw(usable, "vec_id", settings.sample_rows, settings.seed)
     sample = np.unique(_matrix(drawn.toArrow(), dimensions), axis=0)
     router = Router.fit(sample if len(sample) else np.zeros((1, dimensions)), settings)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in read_ahead(batches):
             likeliest = router.logits(_matrix(batch, dimensions)).argmax(axis=1)
             yield batch.append_column("partition", pa.array(likeliest, pa.int32()))
 
@@ -93,12 +93,11 @@ def calibrate(
 
     The sample has at most ``CALIBRATION_QUERIES`` queries and is compared with every vector.
     """
-    order = F.xxhash64(F.lit("calibration"), "vec_id")
-    sample = _fitting(queries, index).orderBy(order).limit(CALIBRATION_QUERIES).toArrow()
+    sample = draw(_fitting(queries, index), "vec_id", CALIBRATION_QUERIES, "calibration").toArrow()
     sample, dimensions = sample.sort_by("vec_id"), len(index.router.center)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in read_ahead(batches):
             found, rows = _nearest(sample, batch, k, dimensions)
             yield found.append_column("partition", batch["partition"].take(rows))
 
@@ -125,12 +124,12 @@ def search(index: VectorIndex, queries: DataFrame, probes: int, k: int = NEIGHBO
     router, sizes, dimensions = index.router, index.sizes, len(index.router.center)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in read_ahead(batches):
             ranking = router.ranking(_matrix(batch, dimensions))
             reached = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
             is_probed = (np.arange(router.partitions) < probes) | (reached <= k)
-            bounds = np.append(0, np.cumsum(is_probed.sum(axis=1)))
-            yield batch.append_column("routes", as_lists(ranking[is_probed].astype(np.int32), bounds))
+            routes = as_lists(ranking[is_probed].astype(np.int32), bounds_of(is_probed.sum(axis=1)))
+            yield batch.append_column("routes", routes)
 
     def rerank(some_queries: pa.Table, some_rows: pa.Table) -> pa.Table:
         return pa.table(_nearest(some_queries, some_rows, k, dimensions)[0])

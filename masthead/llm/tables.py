@@ -49,6 +49,16 @@ def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     return rows.groupBy(key).agg(F.max(value).alias(value))
 
 
+def draw(rows: DataFrame, key: str, most: int, seed: int | str) -> DataFrame:
+    """A fixed pseudo-random sample of ``most`` rows, or all rows if there are no more.
+
+    Rows that cannot be among them are dropped in the scan, so few reach the task that picks.
+    """
+    lot = F.xxhash64(F.lit(seed), key)
+    share = 2 * (most + 50) / max(rows.count(), 1)
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, key).limit(most)
+
+
 def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
     """Group rows by their ``bucket`` number, dealing buckets to tasks in turn rather than by hash."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

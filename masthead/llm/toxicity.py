@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from masthead.llm.arrays import text_slices
 from masthead.llm.columns import WORD
 from masthead.llm.signatures import shingle_sets
-from masthead.llm.tables import is_held_out, read_table, spread, workspace
+from masthead.llm.tables import draw, is_held_out, read_table, spread, workspace
 from masthead.llm.toxicity_model import Network, ToxicityModel
 from masthead.operators.frames import union_all
 from masthead.scratch import materialize
@@ -54,15 +54,14 @@ def fit_toxicity(
     sizes = texts.where(F.col("text").rlike(WORD)).groupBy("doc_id")
     sizes = sizes.agg(F.sum(F.octet_length("text")).alias("bytes"))
 
-    order = F.xxhash64("doc_id", F.lit(network.seed)), "doc_id"
     with workspace(docs.sparkSession):
         usable = materialize(sizes.join(known, "doc_id").where(F.col("bytes") <= sample_bytes))
         toxic_share = usable.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
         drawn = union_all(
-            usable.where(F.col("toxic") == label).orderBy(*order).limit(sample_documents)
+            draw(usable.where(F.col("toxic") == label), "doc_id", sample_documents, network.seed)
             for label in (True, False)
         )
-        so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(*order))
+        so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id")))
         drawn = drawn.withColumn("bytes", so_far).where(F.col("bytes") <= sample_bytes)
         sample = texts.join(F.broadcast(materialize(drawn)), "doc_id").toArrow()
 
