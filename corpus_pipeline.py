@@ -5,10 +5,12 @@ last return the columns of the documents. ``masthead.llm`` says what each operat
 empty texts and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from masthead import scratch
+from masthead import build_session, scratch
 from masthead.llm import mixing, near_duplicates, packing, pii, quality
 from masthead.llm.tables import read_table, workspace
 from masthead.llm.tokenizing import Vocabulary
@@ -35,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, copies included, and give each piece its place in a sequence."""
-    return packing.packing_manifest(docs, Vocabulary.load())
+    """Tokenize every row, copies included, and give each piece's ids a place in a sequence."""
+    placed = packing.place_pieces(packing.cut_pieces(docs, Vocabulary.load()))
+    return placed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -55,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = scratch.materialize(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
