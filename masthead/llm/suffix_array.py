@@ -39,7 +39,7 @@ def _group_by_lyndon_prefix(text: bytes) -> tuple[list[int], list[int], list[int
     for position, first_byte in enumerate(group):
         members[first_byte].append(position)
     sizes = list(map(len, members))
-    lower, higher = list(range(-1, _END_GROUP)), list(range(1, _END_GROUP + 2))
+    lower, higher = list(range(-1, _END_GROUP)), [*range(1, _END_GROUP + 1), -1]
     # Positions leave this linked list as their group is taken. The one then to the left of a
     # position is in a lower group, and so is its previous smaller suffix.
     left, right = list(range(-1, len(text))), list(range(1, len(text) + 2))
@@ -55,9 +55,10 @@ def _group_by_lyndon_prefix(text: bytes) -> tuple[list[int], list[int], list[int
             parent, after = left[position], right[position]
             right[parent], left[after] = after, parent
             old = group[parent]
-            if sizes[old] == 1 and old < first_new:
-                continue
             if higher[old] < first_new:
+                # A position that has its group to itself would pass no other by moving.
+                if sizes[old] == 1 and old < first_new:
+                    continue
                 lower.append(old)
                 higher.append(higher[old])
                 lower[higher[old]] = len(members)
