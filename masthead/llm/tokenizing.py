@@ -19,6 +19,9 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 256
 
+# A cheap word of one token, put between the words of a call to tell their ids apart.
+_DIVIDER = "~"
+
 # Tokenizer steps that never look across a blank, and splitters that also discard blanks.
 _LOCAL_STEPS = [
     *({"type": kind} for kind in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")),
@@ -64,6 +67,8 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        # Spark gives a task one core, so the library should not start a thread for every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -102,13 +107,25 @@ class Encoder:
         spelled = words.to_numpy(zero_copy_only=False).tolist()
         ids, sizes = [self._ids], [self._sizes]
         for start in range(0, len(spelled), WORDS_PER_CALL):
-            some = spelled[start : start + WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+            own_ids, own_sizes = self._encode_words(spelled[start : start + WORDS_PER_CALL])
+            ids.append(own_ids)
+            sizes.append(own_sizes)
         self._words = pa.concat_arrays([self._words, words])
         self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words in a row, and how many each has."""
+        divided = f" {_DIVIDER} ".join([*words, ""])
+        both = self._tokenizer.encode_batch_fast([_DIVIDER, divided], add_special_tokens=False)
+        divider, ids = (np.array(encoding.ids, np.uint32) for encoding in both)
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) == 1 and len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        # Some word has the divider's id in it. Asking for each token's word is slower but sure.
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoding.word_ids, np.int64)
+        return np.array(encoding.ids, np.uint32), np.bincount(owners, minlength=len(words))
+
 
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     def steps(stage: object, key: str) -> list[dict]:
