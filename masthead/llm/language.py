@@ -117,7 +117,8 @@ def fit_languages(docs: DataFrame, settings: FilterSettings = FilterSettings())
             .withColumn("rivals", rivals)
             .where(share >= F.col("rivals"))
         )
-        filters = typical.groupBy("lang").applyInArrow(build, "lang string, total long, bits binary")
+        columns = "lang string, total long, bits binary"
+        filters = typical.groupBy("lang").applyInArrow(build, columns)
         rows = sorted(filters.collect(), key=lambda row: (-row.total, row.lang))
 
     slices, rates = np.zeros((-(-len(rows) // 8), settings.bits), np.uint8), []

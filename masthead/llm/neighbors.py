@@ -140,7 +140,8 @@ def search(index: VectorIndex, queries: DataFrame, probes: int, k: int = NEIGHBO
         routed = routed.select("vec_id", "embedding", F.explode("routes").alias("partition"))
         row_blocks, query_blocks = _blocks(sizes), _blocks(_count_by_partition(routed, router))
         left = routed.withColumns({"i": _own_block(query_blocks), "j": _all_blocks(row_blocks)})
-        right = index.rows.withColumns({"i": _all_blocks(query_blocks), "j": _own_block(row_blocks)})
+        stored = index.rows
+        right = stored.withColumns({"i": _all_blocks(query_blocks), "j": _own_block(row_blocks)})
         tiles = left.groupBy("partition", "i", "j").cogroup(right.groupBy("partition", "i", "j"))
         best = _best(tiles.applyInArrow(rerank, _FOUND), k)
         return keep(best.select("query_id", "rank", "vec_id", "score"))

@@ -47,7 +47,7 @@ class OpenSequences:
             self._set_leaf(room, room)
 
     def take_tightest(self, length: int) -> tuple[int, int] | None:
-        """Remove the sequence with the least room of at least ``length``; return it and its room."""
+        """Take out the fullest sequence that holds ``length``, and return it with its room."""
         if self._most_room[1] < length:
             return None
         node = 1

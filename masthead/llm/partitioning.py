@@ -54,7 +54,8 @@ class Router:
         random = np.random.default_rng(settings.seed)
         center = np.median(sample, axis=0)
         lengths = np.sqrt(np.mean((sample - center) ** 2, axis=1))
-        parts = np.clip(len(sample) // settings.min_sample_per_partition, 1, settings.max_partitions)
+        affordable = len(sample) // settings.min_sample_per_partition
+        parts = int(np.clip(affordable, 1, settings.max_partitions))
         shapes = {"hidden": (len(center) + 1, settings.hidden), "output": (settings.hidden, parts)}
         weights = {
             name: random.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
@@ -80,7 +81,8 @@ class Router:
 
     def logits(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, the log probability of each partition, up to a constant."""
-        return np.maximum(self._inputs(vectors) @ self.weights["hidden"], 0) @ self.weights["output"]
+        hidden = np.maximum(self._inputs(vectors) @ self.weights["hidden"], 0)
+        return hidden @ self.weights["output"]
 
     def _inputs(self, vectors: np.ndarray) -> np.ndarray:
         """Standardized vectors, with a constant last feature in place of bias terms."""

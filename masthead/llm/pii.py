@@ -32,6 +32,7 @@ CONTEXT_CHARACTERS = 48
 
 _LONGEST_SHAPE = 32
 _CHUNK_CHARACTERS = 1024
+_CHUNK = f"(?s).{{1,{_CHUNK_CHARACTERS}}}+"
 
 
 def fit_span_model(docs: DataFrame) -> SpanModel:
@@ -86,7 +87,7 @@ def personal_spans(text: Column, model: SpanModel, min_score: float = MIN_SCORE)
         return F.struct(span["start"], span["turn"], shown.alias("span"))
 
     base = F.transform(_base_spans(text), lambda span: widest_first(span, True, F.lit(1.0)))
-    added = F.transform(_candidates(text), lambda span: widest_first(span, False, _score(span, model)))
+    added = F.transform(_candidates(text), lambda one: widest_first(one, False, _score(one, model)))
     accepted = F.concat(base, F.filter(added, lambda span: span["score"] >= min_score))
     return F.sort_array(F.transform(let(F.sort_array(accepted), without_nested), in_order))["span"]
 
@@ -115,7 +116,7 @@ def redacted(text: Column, spans: Column) -> Column:
     def if_any(found: Column) -> Column:
         parts = F.struct(
             running(found["end"], F.greatest).alias("reach"),
-            F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}+"), 0).alias("chunks"),
+            F.regexp_extract_all(text, F.lit(_CHUNK), 0).alias("chunks"),
         )
         rewritten = let(parts, lambda bound: rewrite(found, bound["reach"], bound["chunks"]))
         return F.when(F.size(found) > 0, rewritten).otherwise(text)
@@ -159,7 +160,8 @@ def personal_data(spark: SparkSession, location: str) -> DataFrame:
 
 def _base_spans(text: Column) -> Column:
     def passes(span: Column) -> Column:
-        return _by_kind(span, {kind: rule.check(span["value"]) for kind, rule in BASE_RULES.items()})
+        checks = {kind: rule.check(span["value"]) for kind, rule in BASE_RULES.items()}
+        return _by_kind(span, checks)
 
     patterns = {kind: (rule.pattern, True) for kind, rule in BASE_RULES.items()}
     return F.filter(_matches(text, patterns), passes)

@@ -114,7 +114,8 @@ def _is_ipv4(value: Column) -> Column:
 
 def _is_card(value: Column) -> Column:
     def luhn_term(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit)
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 1, doubled).otherwise(digit)
 
     terms = F.transform(F.split(F.reverse(_digits(value)), ""), luhn_term).cast("array<int>")
     return F.when(_has_digits(value, 12, 19), total(terms) % 10 == 0).otherwise(False)

@@ -7,7 +7,7 @@ suffixes are first dealt into buckets in a way that keeps equal windows together
    anchor form a *segment*. A segment whose anchor occurs nowhere else is clean, and most are.
 2. The other segments are cut from the texts and bucketed by anchor. Identical ones are combined
    before the shuffle, keeping the earliest.
-3. A bucket that is still crowded is split by a longer stretch around the anchor, as often as needed.
+3. A crowded bucket is split by a longer stretch around the anchor, as often as needed.
 4. Each bucket gets a suffix array, in which the earliest of each run of equal windows survives.
 
 Hashes only decide where a window goes. Windows are compared by their bytes, so the result is exact.
@@ -101,7 +101,7 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _anchored_segments(text: bytes, min_bytes: int, places: int) -> Iterator[np.ndarray]:
-    """Four rows: segments' anchor hashes, starts, numbers of windows, and leads up to the anchor."""
+    """Four rows: segments' anchor hashes, starts, numbers of windows, and leads to the anchor."""
     position_bits = np.uint64(2 * _WINDOWS_PER_PASS - 1)
     for first in range(0, len(text) - min_bytes + 1, _WINDOWS_PER_PASS):
         part = text[first : first + _WINDOWS_PER_PASS + min_bytes - 1]
@@ -257,7 +257,7 @@ def _earliest_windows(segments: pa.RecordBatch, min_bytes: int) -> pa.RecordBatc
 def _removed_spans(runs: DataFrame, min_bytes: int) -> DataFrame:
     """Per document, the ``edges`` of the bytes under windows that are suspect but do not survive.
 
-    ``runs`` holds both kinds. Survivors are suspects too, so a window goes if it is in one run only.
+    ``runs`` holds both kinds. Survivors are suspects too, so a window goes if just one run has it.
     """
 
     def edges_of(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -60,7 +60,7 @@ def draw(rows: DataFrame, key: str, most: int, seed: int | str) -> DataFrame:
 
 
 def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
-    """Group rows by their ``bucket`` number, dealing buckets to tasks in turn rather than by hash."""
+    """Group rows by their ``bucket`` number, dealing buckets to tasks in turn and not by hash."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(buckets, partitions * BUCKET_TASKS_PER_PARTITION)
     return rows.repartitionById(tasks, "bucket").groupBy("bucket")

@@ -129,7 +129,8 @@ class ToxicityModel:
         if is_toxic.any() and not is_toxic.all():
             reading = model._looked_up(reading)
             model._train(reading, is_toxic, random)
-            model.text_weights[:] = _fit_text_weights(model._summarize(reading)[0], is_toxic, random)
+            summaries, _ = model._summarize(reading)
+            model.text_weights[:] = _fit_text_weights(summaries, is_toxic, random)
         # Training weighed both kinds equally, so the corpus's own odds are still to be added.
         share = np.clip(toxic_share, 1e-6, 1 - 1e-6)
         model.text_weights[-1] += np.log(share / (1 - share))
@@ -229,7 +230,9 @@ class ToxicityModel:
             d_inputs = (d_windows * is_seen[inside])[is_real]
             self._update_embeddings(reading, words[inside[is_real]], d_inputs)
 
-    def _update_embeddings(self, reading: _Reading, codes: np.ndarray, d_inputs: np.ndarray) -> None:
+    def _update_embeddings(
+        self, reading: _Reading, codes: np.ndarray, d_inputs: np.ndarray
+    ) -> None:
         d_words, d_spelling = np.split(d_inputs[:, :-1] * self.network.embedding_rate, 2, axis=1)
         grams, counts = reading.grams_of(codes)
         vectors = self.embeddings[grams]

@@ -73,7 +73,7 @@ def estimate_reliabilities(counts: Mapping[Votes, int], assumed: Sequence[float]
 
 
 def _logistic_regression(examples: list[tuple[dict, float, int]], start: dict) -> dict:
-    """Fit soft labels by damped Newton steps on one weight at a time, penalizing moves from start."""
+    """Fit soft labels by damped Newton steps, a weight at a time, penalizing moves from start."""
     having = defaultdict(list)
     for example in examples:
         for feature in example[0]:

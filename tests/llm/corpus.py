@@ -17,7 +17,7 @@ CLASHING_NAMES = """
     n_tokens n_words partition row score size spans start step stratum token toxic turn uses words
 """.split()
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "é  😀 \x1c x", "x" * 30_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "é\u00a0\u2028😀 \x1c x", "x" * 30_000]
 
 _LANGUAGES = {
     "aa": ("the of and to in is it on".split(), "th an er on re in ed nd".split()),

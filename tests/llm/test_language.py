@@ -22,7 +22,7 @@ def test_words_are_split_as_by_the_pattern():
 
 
 def test_grams_have_equal_hashes_exactly_if_they_are_equal():
-    spelled = ["Abab", "", "12", "ab-ba", "É́t", "a", "babab😀"]
+    spelled = ["Abab", "", "12", "ab-ba", "É\u0301t", "a", "babab😀"]
     expected = [
         [
             padded[at : at + order]
@@ -43,7 +43,7 @@ def test_more_languages_than_one_byte_holds(spark):
     generator = random.Random(1)
 
     def text(shift, length):
-        return "".join(c if c == " " else chr(ord(c) + 0x4E00 + shift) for c in prose(generator, length))
+        return re.sub("[a-z]", lambda c: chr(ord(c[0]) + 0x4E00 + shift), prose(generator, length))
 
     training = [(n, text(n % 11, 300), f"l{n % 11}") for n in range(55)]
     training += [(0, None, "l0"), (0, "123", "digits"), (0, "unlabelled", None)]
@@ -51,11 +51,12 @@ def test_more_languages_than_one_byte_holds(spark):
     assert sorted(filters.languages) == sorted(f"l{n}" for n in range(11))
 
     rows = [(n, text(n, 20), "wrong") for n in range(11)] + [(3, text(0, 2000) + text(3, 9000))]
-    rows += [(None, no_letter) for no_letter in (None, "", " \n", "12 + 3 😀", "́")]
+    rows += [(None, no_letter) for no_letter in (None, "", " \n", "12 + 3 😀", "\u0301")]
     found = language.identify_languages(documents(spark, rows), filters).collect()
     assert len(found) == len(rows)
     for doc_id, predicted, score in found:
-        assert (predicted, score > 0.5) == (("und", False) if doc_id is None else (f"l{doc_id}", True))
+        assert predicted == ("und" if doc_id is None else f"l{doc_id}")
+        assert score == 0 if doc_id is None else 0.5 < score <= 1
 
 
 def test_a_nearly_full_filter_does_not_win_by_its_false_positives(spark):
@@ -70,7 +71,8 @@ def test_a_nearly_full_filter_does_not_win_by_its_false_positives(spark):
 
 def test_without_training_texts_nothing_is_determined(spark):
     filters = language.fit_languages(documents(spark, []))
-    assert rows_of(language.identify_languages(documents(spark, [(1, "a")]), filters)) == [(1, "und", 0)]
+    found = language.identify_languages(documents(spark, [(1, "a")]), filters)
+    assert rows_of(found) == [(1, "und", 0)]
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample):

@@ -14,12 +14,13 @@ VECTORS = "vec_id long, embedding array<float>"
 
 
 def brute_force(vectors, query_ids):
-    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), np.float32).astype(float)
+    ids = np.array(list(vectors))
+    matrix = np.array(list(vectors.values()), np.float32).astype(float)
     found = []
     for query in query_ids:
         distances = np.sqrt(((matrix - matrix[ids == query]) ** 2).sum(axis=1))
         order = [row for row in np.lexsort((ids, distances)) if ids[row] != query][:10]
-        found += [(query, rank, ids[row], distances[row]) for rank, row in enumerate(order, start=1)]
+        found += [(query, rank, ids[row], distances[row]) for rank, row in enumerate(order, 1)]
     return np.array(sorted(found)).reshape(-1, 4)
 
 
@@ -46,7 +47,8 @@ def test_probing_everything_is_exact_with_a_third_of_the_vectors_equal(spark):
     index, queries = neighbors.build_index(table), table.where("vec_id % 100 = 0")
     assert index.sizes.sum() == len(vectors)
     found = neighbors.search(index, queries, probes=index.router.partitions)
-    assert np.array(sorted(found.collect())) == pytest.approx(brute_force(vectors, range(-100, 1400, 100)))
+    expected = brute_force(vectors, range(-100, 1400, 100))
+    assert np.array(sorted(found.collect())) == pytest.approx(expected)
     probes, recall = neighbors.calibrate(index, queries)
     assert (probes <= index.router.partitions / 3, recall >= 0.95) == (True, True)
 

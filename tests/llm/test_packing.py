@@ -49,6 +49,17 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name, monkeypatch):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_the_shortcut_for_simple_words_changes_no_id(vocabulary):
+    generator, tokenizer = random.Random(4), Tokenizer.from_str(vocabulary.definition)
+    letters = [letter for letter in map(chr, range(0x600)) if letter.isalpha()]
+    text = " ".join(
+        "".join(generator.choices(letters, k=n % 4)) + generator.choice(["", "", ".", "?", ".."])
+        for n in range(40_000)
+    )
+    ids, _ = Encoder(vocabulary).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_changed_definition_is_a_new_version(vocabulary):
     changed = json.dumps(json.loads(vocabulary.definition) | {"normalizer": None})
     assert Vocabulary(vocabulary.name, changed).version != vocabulary.version

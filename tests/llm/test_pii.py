@@ -76,7 +76,8 @@ def test_base_spans_equal_plain_python(spark, tmp_path):
 
 def test_personal_data_is_redacted_and_all_else_left_alone(spark):
     filler = prose(random.Random(2), 700, "cc")
-    cases = REDACTIONS | {text: text for text in [*CLEAN, *ODD_TEXTS, "1 " * 100_000, "a." * 50_000]}
+    unchanged = [*CLEAN, *ODD_TEXTS, "1 " * 100_000, "a." * 50_000]
+    cases = REDACTIONS | {text: text for text in unchanged}
     cases[f"{filler} a@b.example " * 20] = f"{filler} [email] " * 20
     cases["10.0.0.1, " * 5000] = "[ip], " * 5000
     redacted = pii.redact_personal_data(documents(spark, enumerate(cases)))

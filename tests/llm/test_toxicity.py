@@ -55,7 +55,8 @@ def test_new_forms_of_an_insult_are_found_wherever_they_stand(spark):
     model = toxicity.fit_toxicity(documents(spark, enumerate(texts)), frame(spark, LABELS, labels))
 
     long = prose(generator, 20_000)
-    toxic = [f"{long} GRUBWIXED, grubwixy grubwixes!", *(insulting(generator, 60, "xy") for _ in range(30))]
+    toxic = [insulting(generator, 60, "xy") for _ in range(30)]
+    toxic.append(f"{long} GRUBWIXED, grubwixy grubwixes!")
     clean = [long, *ODD_TEXTS, *(prose(generator, 5 * n) for n in range(60))]
     rows = [(1, text) for text in toxic] + [(None, text) for text in clean]
     scored = toxicity.score_toxicity(documents(spark, rows), model).collect()
@@ -76,6 +77,7 @@ def test_without_both_labels_every_text_gets_their_share(spark, labels, score):
 def test_held_out_accuracy_on_the_sample(spark, data_folder):
     location = data_folder / "sf0.1"
     labels = spark.read.parquet(f"{location}/labels.parquet")
-    held_out = toxicity.document_toxicity(spark, str(location)).where("held_out").join(labels, "doc_id")
+    scored = toxicity.document_toxicity(spark, str(location))
+    held_out = scored.where("held_out").join(labels, "doc_id")
     predicted, toxic = np.array(rows_of(held_out, "predicted", "toxic")).T
     assert 2 * (predicted & toxic).sum() / (predicted.sum() + toxic.sum()) > 0.85
