@@ -1,7 +1,5 @@
 """Column expressions on texts and arrays that several operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,15 +22,6 @@ def count_words(text: Column | str) -> Column:
     return F.size(words_of(text)).cast("long")
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once per row.
-
-    Spark shares no subexpressions with the body of a lambda. Without this binding, an array that
-    a lambda refers to is built again for every element.
-    """
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def total(numbers: Column, kind: str = "long") -> Column:
     """The sum of an array, as the given type; 0 if it is empty."""
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)

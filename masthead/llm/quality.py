@@ -9,12 +9,14 @@ The texts are scanned twice and never shuffled, and all work stays in the JVM.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from masthead.llm.columns import BLANK, WORD, indices, let, or_empty, total, words_of
+from masthead.functions.arrays import let
+from masthead.llm.columns import BLANK, WORD, or_empty, total, words_of
 from masthead.llm.tables import read_table, spread, workspace
 from masthead.operators.skew import lookup
 from masthead.scratch import materialize
@@ -231,15 +233,11 @@ def _count_classes(text: Column, classes: list[str]) -> Column:
 
 
 def _count_repeated_words(words: Column) -> Column:
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+    """Windows are compared by hash first. Only those that then seem to repeat are spelled out."""
 
-    def starts_of_twins(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (window["text"] == before["text"]) | (window["text"] == after["text"])
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(start: Column) -> Column:
+        text = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def until_next(start: Column, at: Column) -> Column:
@@ -247,14 +245,42 @@ def _count_repeated_words(words: Column) -> Column:
 
         return total(F.transform(starts, until_next))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(
-            windows, lambda text, at: F.struct(F.hash(text), text.alias("text"), at.alias("start"))
-        )
-        repeated = let(let(F.sort_array(placed), starts_of_twins), covered)
-        return F.when(_count_repeats(windows) > 0, repeated).otherwise(0)
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda hashed, start: F.shiftleft(hashed, 32) + start)
+        suspects = _twins(placed, lambda both: F.shiftright(both, 32))
+        windows = F.transform(suspects, lambda both: spelled(both.bitwiseAND(2**31 - 1)))
+        repeated = _twins(windows, lambda window: window["text"])
+        exact = let(F.sort_array(repeated["start"]), covered)
+        return F.when(_count_repeats(hashes) > 0, exact).otherwise(0)
+
+    return let(_window_hashes(F.transform(words, lambda word: F.xxhash64(word))), count)
+
+
+def _window_hashes(hashes: Column, width: int = 1) -> Column:
+    """Widen the hashes of windows of ``width`` words, by up to twice a time, to the full width."""
+    if width == REPEAT_WINDOW:
+        return hashes
+    step = min(width, REPEAT_WINDOW - width)
+
+    def widen(narrow: Column) -> Column:
+        count = F.greatest(F.size(narrow) - step, F.lit(0))
+        heads, tails = F.slice(narrow, 1, count), F.slice(narrow, step + 1, count)
+        return F.zip_with(heads, tails, lambda a, b: F.shiftleft(a, width).bitwiseXOR(b))
 
-    return let(F.transform(indices(F.lit(0), F.size(words) - REPEAT_WINDOW + 1), window_at), count)
+    return _window_hashes(let(hashes, widen), width + step)
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, by which they sort, is also another item's."""
+
+    def beside_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            before, after = key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), beside_twin)
 
 
 def _best_word_histogram(words: Column) -> Column:
@@ -262,8 +288,12 @@ def _best_word_histogram(words: Column) -> Column:
 
     def histogram(choice: Column) -> Column:
         common = choice["words"]
+        ranks = let(
+            F.array_join(common, ","),
+            lambda listed: F.transform(words, lambda word: F.find_in_set(word, listed)),
+        )
         counts = let(
-            F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), 0),
+            F.array_remove(ranks, 0),
             lambda hits: F.transform(
                 common,
                 lambda _, at: (F.size(hits) - F.size(F.array_remove(hits, at + 1))).cast("long"),
