@@ -3,6 +3,8 @@
 import hashlib
 import json
 import os
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -19,8 +21,9 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 256
 
-# A cheap word of one token, put between the words of a call to tell their ids apart.
-_DIVIDER = "~"
+# Most words are letters of the Latin, Greek or Cyrillic blocks, and perhaps one closing mark.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+_CLOSING_MARKS = ".,;:!?"
 
 # Tokenizer steps that never look across a blank, and splitters that also discard blanks.
 _LOCAL_STEPS = [
@@ -67,12 +70,11 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        # Spark gives a task one core, so the library should not start a thread for every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_word_by_word(self._tokenizer)
+        self._spelling = _probe_spelling(self._tokenizer) if self._by_word else {}
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,32 +101,64 @@ class Encoder:
         places = np.full(len(words), -1)
         places[found[found >= 0]] = np.flatnonzero(found >= 0)
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._learn(words.take(new))
+        is_simple = self._are_simple(words.take(new))
+        ways = (new[is_simple], self._encode_simple), (new[~is_simple], self._encode_any)
+        for some, encode in ways:
+            places[some] = len(self._words) + np.arange(len(some))
+            self._learn(words.take(some), encode)
         return places
 
-    def _learn(self, words: pa.Array) -> None:
+    def _learn(self, words: pa.Array, encode: Callable[[list[str]], tuple[list, list]]) -> None:
+        """Remember words. ``encode`` gives the ids of some in a row, and how many each has."""
         spelled = words.to_numpy(zero_copy_only=False).tolist()
         ids, sizes = [self._ids], [self._sizes]
         for start in range(0, len(spelled), WORDS_PER_CALL):
-            own_ids, own_sizes = self._encode_words(spelled[start : start + WORDS_PER_CALL])
-            ids.append(own_ids)
-            sizes.append(own_sizes)
+            own_ids, own_sizes = encode(spelled[start : start + WORDS_PER_CALL])
+            ids.append(np.array(own_ids, np.uint32))
+            sizes.append(np.array(own_sizes, np.int64))
         self._words = pa.concat_arrays([self._words, words])
         self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some words in a row, and how many each has."""
-        divided = f" {_DIVIDER} ".join([*words, ""])
-        both = self._tokenizer.encode_batch_fast([_DIVIDER, divided], add_special_tokens=False)
-        divider, ids = (np.array(encoding.ids, np.uint32) for encoding in both)
-        ends = np.flatnonzero(np.isin(ids, divider))
-        if len(divider) == 1 and len(ends) == len(words):
-            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        # Some word has the divider's id in it. Asking for each token's word is slower but sure.
+    def _are_simple(self, words: pa.Array) -> np.ndarray:
+        letters = "".join(filter(str.isalpha, map(chr, self._spelling)))
+        endings = pa.array(["", *map(chr, self._spelling)], words.type)
+        return pc.is_in(pc.utf8_ltrim(words, letters), endings).to_numpy(zero_copy_only=False)
+
+    def _encode_simple(self, words: list[str]) -> tuple[list, list]:
+        """Hand words straight to the model, which is much cheaper than the steps before it."""
+        tokenize, ids, sizes = self._tokenizer.model.tokenize, [], []
+        for word in "\n".join(words).translate(self._spelling).split("\n"):
+            own = [token.id for piece in word.split() for token in tokenize(piece)]
+            ids += own
+            sizes.append(len(own))
+        return ids, sizes
+
+    def _encode_any(self, words: list[str]) -> tuple[list, list]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        owners = np.array(encoding.word_ids, np.int64)
-        return np.array(encoding.ids, np.uint32), np.bincount(owners, minlength=len(words))
+        sizes = Counter(encoding.word_ids)
+        return encoding.ids, [sizes[word] for word in range(len(words))]
+
+
+def _probe_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What a word-by-word tokenizer's model gets to see for each letter and closing mark.
+
+    Listed are the letters that do not split a word, and, after a blank, the marks that are split
+    off its end. Nothing is listed if an added token could be spelled with them.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(set(token.content) <= {*_LETTERS, *_CLOSING_MARKS} for token in added):
+        return {}
+    inside = {letter: pieces(f"x{letter}x") for letter in _LETTERS}
+    closing = {mark: pieces(f"x{mark}") for mark in _CLOSING_MARKS}
+    return {
+        **{ord(letter): seen[0][1:-1] for letter, seen in inside.items() if len(seen) == 1},
+        **{ord(mark): f" {seen[1]}" for mark, seen in closing.items() if len(seen) == 2},
+    }
 
 
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
