@@ -165,7 +165,7 @@ def _load(store: TableStore, args: Namespace) -> None:
     *REGISTRY_FEED,
     MIN_LINES,
     USED,
-    option("--used-by-map", "give the ISSNs on DOIs the refreshed map's ISSN-Ls", action="store_true"),
+    option("--used-by-map", "link the ISSNs on DOIs by the refreshed map", action="store_true"),
     option("--fetch", f"fetch records first: {PROVIDER_URLS}", nargs="+", type=_setting),
     *WEB_CLIENT,
 )
@@ -306,10 +306,18 @@ def _retrieve_api_catalog(store: TableStore, args: Namespace) -> None:
     api_catalog.retrieve(store, store.read("api_pages"))
 
 
-@command("sync-api-catalog", MIN_RECORDS)
+@command(
+    "sync-api-catalog",
+    option("--documents", 'JSON files of the form {"journals": [...]}, in place of api_pages'),
+    MIN_RECORDS,
+)
 def _sync_api_catalog(store: TableStore, args: Namespace) -> None:
     """Replace the API catalog's map from the latest crawl and set journals' lists from it."""
-    api_catalog.sync(store, api_catalog.retrieve(store, store.read("api_pages")), args.min_records)
+    if args.documents:
+        records = api_catalog.records_in_documents(store.spark, args.documents)
+    else:
+        records = api_catalog.retrieve(store, store.read("api_pages"))
+    api_catalog.sync(store, records, args.min_records)
 
 
 @command("replace-api-map")

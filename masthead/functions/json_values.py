@@ -10,6 +10,7 @@ source text. ``text_at``, ``json_text`` and ``type_of`` see through the seal.
 """
 
 import uuid
+from functools import cache
 from operator import add
 
 from pyspark.sql import Column
@@ -54,16 +55,18 @@ def fields_named(*names: str) -> str:
     return rf'"(?:{"|".join(names)})"\s*+:{_RESPELLED}|\\u00[4-7]'
 
 
-def parse(text: Column, as_written: str | None = None, object_levels: int = 2) -> Column:
+def parse(text: Column | str, as_written: str | None = None, object_levels: int = 2) -> Column:
     """The value of ``text``, or null unless it is exactly one standard JSON value.
 
     Valid JSON is never null, however long or deep. What no variant can hold fails the query.
 
     Args:
-        text: The document.
+        text: The document, or the name of its column.
         as_written: Which values will be turned back into text; a pattern from this module.
         object_levels: How many nested objects a path passes through. Deeper ones may be sealed.
     """
+    if isinstance(text, str):
+        return _parse_named(text, as_written, object_levels)
     quick = _variant(text)
     if as_written:
         quick = F.when(~text.rlike(as_written), quick)
@@ -71,6 +74,12 @@ def parse(text: Column, as_written: str | None = None, object_levels: int = 2) -
     return F.coalesce(quick, F.when(_is_valid(text), careful))
 
 
+@cache
+def _parse_named(column: str, as_written: str | None, object_levels: int) -> Column:
+    """The expression takes hundreds of calls to the JVM to build, and few columns hold JSON."""
+    return parse(F.col(column), as_written, object_levels)
+
+
 def _variant(text: Column) -> Column:
     """Spark's parser ignores whatever follows the first value, so parse ``[<text>, "<mark>"]``.
 
@@ -105,7 +114,8 @@ def _sealed(text: Column, object_levels: int) -> Column:
     opening, closing = F.lit(f'"{_SEAL}'), F.lit(f'{_SEAL}"')
 
     def rewrite(token: Column, was_deep: Column, is_deep: Column) -> Column:
-        escaped = F.coalesce(F.when(token.contains("\\"), F.to_json(F.try_parse_json(token))), token)
+        least_escaped = F.when(token.contains("\\"), F.to_json(F.try_parse_json(token)))
+        escaped = F.coalesce(least_escaped, token)
         inert = _replaced(escaped, {"\\": _BACKSLASH, '"': _QUOTE})
         return (
             F.when(was_deep & is_deep, inert)
@@ -119,7 +129,8 @@ def _sealed(text: Column, object_levels: int) -> Column:
         return let(
             running(F.transform(tokens, lambda token: F.coalesce(steps[token], F.lit(0))), add),
             lambda depths: F.transform(
-                tokens, lambda token, at: rewrite(token, depths[at] >= limit, depths[at + 1] >= limit)
+                tokens,
+                lambda token, at: rewrite(token, depths[at] >= limit, depths[at + 1] >= limit),
             ),
         )
 

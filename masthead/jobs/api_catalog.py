@@ -10,6 +10,7 @@ from masthead.jobs.outcome import report_issues, report_outcome
 from masthead.operators import guards, merge
 from masthead.operators.frames import no_rows, union_all
 from masthead.plans import api_pages, catalogs, members
+from masthead.scratch import materialize
 from masthead.sources.web import DEFAULT_RETRIES
 from masthead.store import TableStore
 
@@ -93,6 +94,12 @@ def read_documents(spark: SparkSession, path: str, *, record_per_line: bool = Fa
     return rows.select(*api_pages.LISTING, F.inline(api_pages.records_at(document, "journals")))
 
 
+def records_in_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The records of documents that were gathered elsewhere, ready for ``sync``."""
+    records = read_documents(spark, path).withColumnRenamed("id", "catalog_id")
+    return materialize(records.to(StructType.fromDDL(api_pages.RECORD_COLUMNS)))
+
+
 def _document_lines(pages: DataFrame) -> DataFrame:
     """Each listing's opening line, record lines and closing line, in order in one partition."""
     listing, order = list(api_pages.LISTING), ["part", "page_no", "position"]

@@ -105,7 +105,7 @@ def crawl_catalog(
         client: The connection and retry settings.
 
     Raises:
-        CrawlFailed: A page failed for good or was unreadable. No further wave is sent, ``api_pages``
+        CrawlFailed: A page failed for good or was unreadable. No more waves are sent, ``api_pages``
             stays as it is, and the requests made are left in ``failed_crawl_pages``.
     """
     page_url = url_from(f"{url}{'&' if '?' in url else '?'}{PAGE_QUERY}")
@@ -120,7 +120,7 @@ def crawl_catalog(
         answers.append(wave.drop("url", "fetched_at"))
         pages.append(materialize(api_pages.parse_pages(wave, client.retries).drop("results")))
         following = materialize(_following_pages(union_all(pages)))
-        broken = following.where(F.col("is_next") & F.col("was_asked")).orderBy("listing_id").first()
+        broken = following.where("is_next AND was_asked").orderBy("listing_id").first()
         if broken:
             store.publish("failed_crawl_pages", union_all(answers))
             raise CrawlFailed(f"page {broken.page_no} of listing {broken.listing_id} has failed")
@@ -151,7 +151,7 @@ def crawl_and_sync(
 
 
 def _following_pages(pages: DataFrame) -> DataFrame:
-    """The next wave of each unfinished listing, flagging pages that ``was_asked`` or ``is_next``."""
+    """Each unfinished listing's next wave, with whether a page ``is_next`` and ``was_asked``."""
     page = [*api_pages.LISTING, "page_no"]
     unfinished = api_pages.listing_progress(pages).where(~F.col("complete"))
     reached = unfinished.withColumn("page_no", F.col("pages_read")).join(pages, page, "left")

@@ -4,14 +4,19 @@ Every job that changes the map also renews its CSV export, and the mirror table
 that export, in the same change.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masthead import partitions
 from masthead.errors import LoadRefused
 from masthead.jobs.outcome import report_outcome
 from masthead.operators import guards, merge
 from masthead.operators.frames import latest
 from masthead.plans import issn_map, registry
+from masthead.schemas import TABLES
+from masthead.sources.csv_files import read_csv, write_csv
 from masthead.store import Change, TableStore
 
 # A full snapshot has at least this many lines, headers included.
@@ -40,9 +45,26 @@ def write_refreshed_map(change: Change, lines: DataFrame, floor: int) -> DataFra
     return _write_map(change, snapshot)
 
 
-def write_mirror(change: Change) -> None:
-    """Bring export and mirror in line with the map as ``change`` leaves it."""
-    change.mirror("issn_map", EXPORT, MIRROR)
+def write_mirror(change: Change, *, after_upsert: bool = False) -> None:
+    """Export the map as ``change`` leaves it, and load that export into the mirror.
+
+    Both take on the partitions of a map that has them. From then on, an upsert costs only the
+    partitions that it has rewritten.
+    """
+    spark, buckets = change.store.spark, change.buckets("issn_map")
+    in_step = after_upsert and buckets == change.buckets(EXPORT) == change.buckets(MIRROR)
+    links = change.read("issn_map", new_only=in_step).select("issn", "issn_l")
+    load = partial(read_csv, spark, columns=TABLES[MIRROR].columns)
+    if not buckets:
+        change.replace(MIRROR, load(change.export(EXPORT, partial(write_csv, links))))
+        return
+    placed = links.withColumn(partitions.COLUMN, partitions.number_of("issn_map", buckets))
+    write = partial(write_csv, placed, partition_by=partitions.COLUMN)
+    loaded = load(change.export_partitions(EXPORT, write, buckets, keep_others=in_step))
+    if in_step:
+        change.replace_partitions(MIRROR, loaded)
+    else:
+        change.lay_out(MIRROR, loaded, buckets)
 
 
 def expose_mirror(store: TableStore) -> None:

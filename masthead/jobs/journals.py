@@ -33,7 +33,7 @@ def update_members(store: TableStore, used: DataFrame | None = None) -> DataFram
 
 
 def read_used_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """Load CSV with a header whose first two fields are the pairs in use, such as ``used_issns``."""
+    """Load the pairs in use from the first two fields of CSV, such as the ``used_issns`` export."""
     return read_leading_fields(spark, path, USED_PAIR_COLUMNS)
 
 

@@ -55,7 +55,7 @@ def quarantine_json(store: TableStore) -> DataFrame:
 
 def _failures(place: str, rows: DataFrame, key: str, column: str, has_shape: Column) -> DataFrame:
     filled = rows.where(F.isnotnull(column))
-    parsed = filled.withColumn("document", json_values.parse(F.col(column)))
+    parsed = filled.withColumn("document", json_values.parse(column))
     return keep_where(parsed, ~has_shape).select(
         F.lit(place).alias("place"),
         F.col(key).cast("string").alias("row_key"),

@@ -26,7 +26,7 @@ _RECORD_FIELDS = "struct<id: string, issn_l: string, issns: array<string>>"
 _KEPT_FIELDS = json_values.fields_named("pages", "id", "issn_l", "issns")
 
 
-def parse_records(text: Column, *, all_fields: bool = False) -> Column:
+def parse_records(text: Column | str, *, all_fields: bool = False) -> Column:
     """Parse an object that has an array of records, keeping their values as written."""
     as_written = f"{_KEPT_FIELDS}|{json_values.ANY_NUMBER}" if all_fields else _KEPT_FIELDS
     return json_values.parse(text, as_written)
@@ -53,7 +53,7 @@ def first_answers(
     if retries is not None:
         succeeded &= F.col("attempt") <= retries + 1
     body = F.min_by("body", F.when(succeeded, F.col("attempt"))).alias("body")
-    document = parse_records(F.col("body"), all_fields=all_fields)
+    document = parse_records("body", all_fields=all_fields)
     pages = api_pages.groupBy(*LISTING, "page_no").agg(body)
     return pages.select(*LISTING, "page_no", document.alias("document"))
 

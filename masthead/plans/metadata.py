@@ -18,7 +18,7 @@ RESPONSE_ORDER = ("fetched_at", "response_id")
 def is_usable() -> Column:
     """Whether a response succeeded and its body is a JSON object; never null."""
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
-    return succeeded & json_values.is_object(json_values.parse(F.col("body")))
+    return succeeded & json_values.is_object(json_values.parse("body"))
 
 
 def newest_responses(responses: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def newest_responses(responses: DataFrame) -> DataFrame:
 
 
 def not_outdated(newest: DataFrame, applied: DataFrame) -> DataFrame:
-    """Those of ``newest_responses`` that are no older than the response behind the stored payload."""
+    """Those of ``newest_responses`` that are no older than the one behind the stored payload."""
     stored = applied.select(*RESPONSE_KEY, F.struct(*RESPONSE_ORDER).alias("applied"))
     is_current = F.isnull("applied") | (F.struct(*RESPONSE_ORDER) >= F.col("applied"))
     return newest.join(stored, list(RESPONSE_KEY), "left").where(is_current).drop("applied")

@@ -24,8 +24,8 @@ _NODE = "struct<`@id`: string, mainTitle: variant, name: variant>"
 def with_documents(journals: DataFrame) -> DataFrame:
     """Add the parsed payloads as ``crossref`` and ``registry``, null where they are invalid."""
     names, labels = ("title", "publisher"), ("mainTitle", "name")
-    crossref = json_values.parse(F.col("api_raw_crossref"), json_values.fields_named(*names))
-    registry = json_values.parse(F.col("api_raw_issn"), json_values.fields_named(*labels))
+    crossref = json_values.parse("api_raw_crossref", json_values.fields_named(*names))
+    registry = json_values.parse("api_raw_issn", json_values.fields_named(*labels))
     return journals.withColumns({"crossref": crossref, "registry": registry})
 
 

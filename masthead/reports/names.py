@@ -106,7 +106,7 @@ def publisher_history(spark: SparkSession, location: str) -> DataFrame:
     """
     responses = TableStore(spark, location).read("metadata_responses")
     answered = responses.where(F.col("http_status") == HTTP_OK).where("provider = 'crossref'")
-    value = json_values.value_at(json_values.parse(F.col("body")), "message", "publisher")
+    value = json_values.value_at(json_values.parse("body"), "message", "publisher")
     stated = answered.select("issn_l", "fetched_at", "response_id", value.alias("publisher"))
     publisher = F.col("publisher")
     observations = (

@@ -10,8 +10,8 @@ class Table:
     Attributes:
         columns: Its columns in DDL form.
         key: The columns that identify a row, if any do.
-        day: A date in the key by which a stream partitions it. Without one, a stream partitions it
-            by a hash of the first key column.
+        day: A date or instant by whose day a stream partitions it. Without one, a stream
+            partitions it by a hash of the first key column.
     """
 
     columns: str
@@ -69,7 +69,8 @@ DERIVED_TABLES = {
         "file_name string, line_no bigint, feed_date date, line_text string, status string"
     ),
     "registry_stream_quarantine": Table(
-        "file_name string, line_no bigint, feed_date date, line_text string, status string"
+        "file_name string, line_no bigint, feed_date date, line_text string, status string",
+        day="feed_date",
     ),
     "json_quarantine": Table("place string, row_key string, reason string, raw_text string"),
     "payload_issues": Table("issn_l string, problem string"),
@@ -114,7 +115,7 @@ DERIVED_TABLES = {
     ),
     "journal_redirects": Table("former_issn_l string, issn_l string", key=("former_issn_l",)),
     "failed_crawl_pages": CORE_TABLES["api_pages"],
-    "late_deposits": CORE_TABLES["doi_issns"],
+    "late_deposits": Table(CORE_TABLES["doi_issns"].columns, day="loaded_at"),
 }
 
 TABLES = CORE_TABLES | DERIVED_TABLES

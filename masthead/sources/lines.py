@@ -62,7 +62,8 @@ def read_text_lines(
 
 def list_files(spark: SparkSession, path: str, name_pattern: str) -> DataFrame:
     """The ``path`` of each matching file, and its ``content``, which is read only if it is used."""
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    reader = spark.read.options(pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    files = reader.load(path, "binaryFile")
     # A filter on this form of the path is applied to the listing, before any file is opened.
     return files.select(F.col("_metadata.file_path").alias("path"), "content")
 
@@ -75,7 +76,8 @@ def list_members(archives: DataFrame, member_pattern: str) -> DataFrame:
 
     def member_of(content: bytes) -> str | None:
         try:
-            members = fnmatch.filter(zipfile.ZipFile(io.BytesIO(content)).namelist(), member_pattern)
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                members = fnmatch.filter(archive.namelist(), member_pattern)
         except zipfile.BadZipFile:
             return None
         return members[0] if len(members) == 1 else None
@@ -88,7 +90,9 @@ def list_members(archives: DataFrame, member_pattern: str) -> DataFrame:
     return archives.mapInArrow(look_inside, "path string, member string")
 
 
-def read_archive_lines(archives: DataFrame, member_pattern: str, **file_columns: Column) -> DataFrame:
+def read_archive_lines(
+    archives: DataFrame, member_pattern: str, **file_columns: Column
+) -> DataFrame:
     """Read the one matching member of each listed archive, with ``read_text_lines``' columns.
 
     ``file_name`` is the archive's path followed by the member's. Archives are unpacked on the

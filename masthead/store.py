@@ -19,7 +19,6 @@ from __future__ import annotations
 import copy
 import json
 import logging
-import math
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -34,25 +33,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from masthead import scratch
+from masthead import partitions, scratch
 from masthead.errors import ConcurrentChange, MissingTable
 from masthead.operators import merge
 from masthead.operators.frames import no_rows, union_all
-from masthead.operators.skew import size_in_bytes
 from masthead.schemas import DERIVED_TABLES, TABLES
 from masthead.session import configure
 from masthead.sources import named_tables
-from masthead.sources.csv_files import read_csv, write_csv
 from masthead.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
 
-# A table that is partitioned by key gets buckets of about this size, and at least this many.
-BUCKET_BYTES = 32 << 20
-MIN_BUCKETS = 8
-
 _INPUT_SUFFIX = ".parquet"
-_PARTITION = "part"
 
 
 class TableFiles(TypedDict):
@@ -181,10 +173,8 @@ class TableStore:
         files = self.files(name)
         if not files["buckets"]:
             return self.read(name)
-        numbers = keys.select(_partition_of(name, files["buckets"])).distinct().collect()
-        wanted = {f"{_PARTITION}={number}" for (number,) in numbers}
-        near = [folder for folder in files["folders"] if posixpath.basename(folder) in wanted]
-        return _scan(self.spark, name, near)
+        touched = partitions.touched_by(keys, name, files["buckets"])
+        return _scan(self.spark, name, partitions.among(files["folders"], touched))
 
     def expose(self, name: str) -> None:
         """Point a table in Spark's catalog at the current files. A trial exposes nothing."""
@@ -236,14 +226,14 @@ class TableStore:
         """Lay tables out in partitions, unless they are. All later writes keep that layout."""
         for name in names:
             if not self.reopened().files(name)["buckets"]:
-                lay_out = partial(Change.repartition, name=name)
+                lay_out = partial(Change.lay_out, name=name)
                 self.change_once(f"layout {name}", "partitioned", lay_out)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one folder, or in as many partitions as suit its present size."""
         with self.change() as change:
             if self.files(name)["buckets"]:
-                change.repartition(name)
+                change.lay_out(name)
             else:
                 change.replace(name, self.read(name))
 
@@ -320,7 +310,7 @@ class Change:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole contents of a table."""
-        if buckets := self._buckets(name):
+        if buckets := self.buckets(name):
             return self._write_partitions(name, rows, buckets, others=[])
         folder, written = self._write(name, rows, partition_by)
         self.tables[name] = TableFiles(folders=[folder], buckets=0)
@@ -333,7 +323,7 @@ class Change:
 
         The deleted rows are written beside the table, so both come from one pass over ``rows``.
         """
-        if self._buckets(name):
+        if self.buckets(name):
             everything = scratch.materialize(rows)
             return self.replace(name, merge.delete_where(everything, unwanted)), everything
         flagged = rows.withColumn("deleted", unwanted.eqNullSafe(True))
@@ -343,7 +333,7 @@ class Change:
         return merge.delete_where(everything, F.col("deleted")).drop("deleted"), everything
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table. If there are none, the table is not changed."""
+        """Add ``rows`` to a table."""
         files = self.files(name)
         if files["buckets"]:
             added = scratch.materialize(rows)
@@ -351,8 +341,7 @@ class Change:
             self.replace_partitions(name, stored.unionByName(added.select(*stored.columns)))
             return added
         folder, written = self._write(name, rows)
-        if not written.isEmpty():
-            self.tables[name] = TableFiles(folders=[*files["folders"], folder], buckets=0)
+        self.tables[name] = TableFiles(folders=[*files["folders"], folder], buckets=0)
         return written
 
     def upsert(self, name: str, rows: DataFrame, stored: DataFrame) -> bool:
@@ -366,11 +355,11 @@ class Change:
         Returns:
             Whether there were any rows. If not, nothing is written.
         """
-        partition = _partition_of(name, self._buckets(name))
-        touched = [number for (number,) in rows.select(partition).distinct().collect()]
-        if touched:
-            old, new = stored.where(partition.isin(touched)), rows.select(*stored.columns)
-            self.replace_partitions(name, merge.upsert(old, new, TABLES[name].key))
+        buckets = self.buckets(name)
+        if touched := partitions.touched_by(rows, name, buckets):
+            old = stored.where(partitions.number_of(name, buckets).isin(touched))
+            merged = merge.upsert(old, rows.select(*stored.columns), TABLES[name].key)
+            self.replace_partitions(name, merged)
         return bool(touched)
 
     def replace_partitions(self, name: str, rows: DataFrame) -> DataFrame:
@@ -380,11 +369,10 @@ class Change:
             raise ValueError(f"{name} is not partitioned")
         return self._write_partitions(name, rows, files["buckets"], files["folders"])
 
-    def repartition(self, name: str) -> None:
-        """Rewrite a table in as many partitions as suit its size."""
-        rows = self.store.read(name)
-        buckets = max(MIN_BUCKETS, math.ceil(size_in_bytes(rows) / BUCKET_BYTES))
-        self._write_partitions(name, rows, buckets, others=[])
+    def lay_out(self, name: str, rows: DataFrame | None = None, buckets: int | None = None) -> None:
+        """Write a table in partitions; by default its stored rows, in as many as suit them."""
+        rows = self.store.read(name) if rows is None else rows
+        self._write_partitions(name, rows, buckets or partitions.buckets_for(rows), others=[])
 
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Have ``write`` fill a new folder that supersedes the last export of this name."""
@@ -392,28 +380,14 @@ class Change:
         self.tables[name] = TableFiles(folders=[folder], buckets=0)
         return folder
 
-    def mirror(self, table: str, export: str, mirror: str) -> None:
-        """Export ``table`` as CSV, and load that export into ``mirror``, which has fewer columns.
-
-        Both get the table's layout. If they have it already, only the partitions that this change
-        has rewritten are exported.
-        """
-        spark, files, columns = self.store.spark, self.files(table), TABLES[mirror].columns
-        buckets, names = files["buckets"], StructType.fromDDL(columns).names
-        in_step = buckets and buckets == self._buckets(export) == self._buckets(mirror)
-        unchanged = set(self.store.files(table)["folders"] if in_step else [])
-        rows = _scan(spark, table, [path for path in files["folders"] if path not in unchanged])
-        rows = rows.select(*names)
-        if not buckets:
-            folder = self.export(export, partial(write_csv, rows))
-            self.replace(mirror, read_csv(spark, folder, columns))
-            return
-        others = {name: self.files(name)["folders"] if in_step else [] for name in (export, mirror)}
-        placed = rows.withColumn(_PARTITION, _partition_of(table, buckets))
-        folder = self._fill_folder(export, partial(write_csv, placed, partition_by=_PARTITION))
-        self._set_partitions(export, folder, buckets, others[export])
-        loaded = read_csv(spark, folder, columns).select(*names)
-        self._write_partitions(mirror, loaded, buckets, others[mirror])
+    def export_partitions(
+        self, name: str, write: Callable[[str], None], buckets: int, *, keep_others: bool
+    ) -> str:
+        """Like ``export``, where ``write`` makes a subfolder for each partition to replace."""
+        others = self.files(name)["folders"] if keep_others else []
+        folder = self._fill_folder(name, write)
+        self._set_partitions(name, folder, buckets, others)
+        return folder
 
     def set_mark(self, name: str, value: str) -> None:
         """Commit a progress note along with the tables."""
@@ -423,23 +397,29 @@ class Change:
         """Where a table or export will be stored once this change is published."""
         return self.tables.get(name) or self.store.files(name)
 
-    def _buckets(self, name: str) -> int:
+    def read(self, name: str, *, new_only: bool = False) -> DataFrame:
+        """A table as this change leaves it, or only the folders of it that this change wrote."""
+        known = set(self.store.files(name)["folders"] if new_only else [])
+        folders = [folder for folder in self.files(name)["folders"] if folder not in known]
+        return _scan(self.store.spark, name, folders)
+
+    def buckets(self, name: str) -> int:
+        """The buckets that a table or export is partitioned into; 0 if it is not, or is missing."""
         is_published = name in self.tables or name in self.store.manifest.tables
         return self.files(name)["buckets"] if is_published else 0
 
     def _write_partitions(
         self, name: str, rows: DataFrame, buckets: int, others: Sequence[str]
     ) -> DataFrame:
-        placed = rows.withColumn(_PARTITION, _partition_of(name, buckets))
-        folder, written = self._write(name, placed.hint("rebalance", _PARTITION), _PARTITION)
+        column = partitions.COLUMN
+        placed = rows.withColumn(column, partitions.number_of(name, buckets))
+        folder, written = self._write(name, placed.hint("rebalance", column), column)
         self._set_partitions(name, folder, buckets, others)
-        return written.drop(_PARTITION)
+        return written.drop(column)
 
     def _set_partitions(self, name: str, folder: str, buckets: int, others: Sequence[str]) -> None:
-        """Take the partitions under ``folder``, and those of ``others`` that it lacks."""
-        new = FileSystem(self.store.spark, folder).matches(f"{folder}/{_PARTITION}=*")
-        latest = {posixpath.basename(path): path for path in [*others, *new]}
-        folders = [path for base, path in latest.items() if base.startswith(f"{_PARTITION}=")]
+        new = FileSystem(self.store.spark, folder).matches(f"{folder}/{partitions.COLUMN}=*")
+        folders = partitions.overlaid(others, new)
         self.tables[name] = TableFiles(folders=folders or [folder], buckets=buckets)
 
     def _fill_folder(self, name: str, write: Callable[[str], None]) -> str:
@@ -470,11 +450,6 @@ def _create_manifest(files: FileSystem, root: str, manifest: Manifest) -> bool:
     return files.create_text(path, json.dumps(asdict(manifest), indent=1))
 
 
-def _partition_of(name: str, buckets: int) -> Column:
-    table = TABLES[name]
-    return F.unix_date(table.day) if table.day else F.pmod(F.xxhash64(table.key[0]), F.lit(buckets))
-
-
 def _scan(spark: SparkSession, name: str, folders: Sequence[str]) -> DataFrame:
     columns = TABLES[name].columns
     if not folders:

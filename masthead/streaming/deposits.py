@@ -30,7 +30,7 @@ def stream(
     recognized in ``counted_deposits``, of which a batch reads only the days that it touches.
     A deposit counts under the ISSN-L that the map gives when it arrives, and is not moved later.
     """
-    store.partition("counted_deposits", "daily_deposits")
+    store.partition("counted_deposits", "daily_deposits", "late_deposits")
     count = partial(_count_deposits, allowed_delay_hours=allowed_delay_hours)
     rows = runner.arrivals(store, inbox, "doi_issns")
     return runner.commit_batches(rows, store, "deposits", count)
@@ -40,7 +40,7 @@ def _count_deposits(change: Change, rows: DataFrame, allowed_delay_hours: int) -
     store = change.store
     delay = F.unix_micros("loaded_at") - F.unix_micros("deposited_at")
     is_on_time = delay <= allowed_delay_hours * _MICROSECONDS_PER_HOUR
-    change.append("late_deposits", merge.delete_where(rows, is_on_time))
+    runner.append_any(change, "late_deposits", merge.delete_where(rows, is_on_time))
 
     on_time = rows.where(is_on_time).withColumn("deposit_date", utc_date(F.col("deposited_at")))
     arrived = materialize(on_time.drop("loaded_at"))

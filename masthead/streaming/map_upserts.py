@@ -25,7 +25,7 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
     Overrides of ISSNs that do not arrive are left to ``apply_overrides``. Each batch brings the
     map's export and mirror up to date in the same change.
     """
-    store.partition("issn_map")
+    store.partition("issn_map", "registry_stream_quarantine")
     lines = runner.arrivals(store, inbox, "registry_lines")
     return runner.commit_batches(lines, store, "issn_map", _upsert_lines, expose_mirror)
 
@@ -33,7 +33,8 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
 def _upsert_lines(change: Change, lines: DataFrame) -> None:
     store = change.store
     is_faulty = F.col("status").isin(registry.MALFORMED, registry.NULL_KEY)
-    change.append("registry_stream_quarantine", registry.parse_lines(lines).where(is_faulty))
+    faulty = registry.parse_lines(lines).where(is_faulty)
+    runner.append_any(change, "registry_stream_quarantine", faulty)
 
     key, precedence = ["issn"], ["last_feed_date", "issn_l"]
     listed = registry.listings(lines).withColumnRenamed("feed_date", "last_feed_date")
@@ -42,7 +43,7 @@ def _upsert_lines(change: Change, lines: DataFrame) -> None:
     newer = merge.outranking(arrived, narrowed(stored, arrived, key), key, precedence)
     overrides = narrowed(store.read("manual_map"), arrived, key)
     if change.upsert("issn_map", materialize(merge.update_from(newer, overrides, key)), stored):
-        write_mirror(change)
+        write_mirror(change, after_upsert=True)
 
 
 def stream_issn_map_upserts(spark: SparkSession, location: str) -> DataFrame:

@@ -30,10 +30,14 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
 
 def _create_journals(change: Change, uses: DataFrame) -> None:
     store, key = change.store, ["issn_l"]
-    used = materialize(uses.select("issn_l").distinct())
+    used = materialize(uses.groupBy("issn_l").agg(F.min("first_loaded_at").alias("earliest")))
     journals, own = (store.read_near(name, used) for name in ("journals", "created_journals"))
     given = merge.unknown(narrowed(journals, used, key), own, key)
-    touched = materialize(merge.unknown(used, given, key))
+    # A journal with a list from the map changes only if an earlier row of it turns up late.
+    is_no_earlier = F.col("first_loaded_at") <= F.col("earliest")
+    is_settled = (F.col("list_from") == members.MAP) & is_no_earlier
+    settled = own.join(used, key).where(is_settled)
+    touched = materialize(merge.unknown(merge.unknown(used, given, key), settled, key).select(*key))
     if touched.isEmpty():
         return
 

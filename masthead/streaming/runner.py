@@ -45,6 +45,12 @@ def commit_batches(
     return rows.writeStream.foreachBatch(commit).option("checkpointLocation", progress)
 
 
+def append_any(change: Change, table: str, rows: DataFrame) -> None:
+    """Append rows of a batch to a table, but write nothing if there are none."""
+    if not rows.isEmpty():
+        change.append(table, rows)
+
+
 def replay(
     rows: DataFrame,
     arrival: Column,

@@ -22,8 +22,9 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
 def _add_unseen(change: Change, issns: DataFrame) -> None:
     arrived = materialize(issns.distinct())
     seen = narrowed(change.store.read("seen_issns"), arrived, ["issn"])
-    unseen = merge.unknown(arrived, seen, ["issn"])
-    change.append("new_issn_log", change.append("seen_issns", unseen))
+    unseen = materialize(merge.unknown(arrived, seen, ["issn"]))
+    for table in ("seen_issns", "new_issn_log"):
+        runner.append_any(change, table, unseen)
 
 
 def stream_seen_issns(spark: SparkSession, location: str) -> DataFrame:

@@ -100,7 +100,8 @@ def service(answers, otherwise=(503, None)):
 
 def crawl_and_sync(store, client, floor=1):
     listings = frame(store.spark, "listing_id int", [(1,)])
-    return fetching.crawl_and_sync(store, listings, "https://catalog.example", day(1), client, floor)
+    url = "https://catalog.example"
+    return fetching.crawl_and_sync(store, listings, url, day(1), client, floor)
 
 
 def test_an_outage_ends_the_crawl_early_and_leaves_the_good_one(store):

@@ -6,7 +6,7 @@ import zipfile
 import pytest
 
 from masthead import TableStore, cli
-from tests.builders import at, crossref
+from tests.builders import at, crossref, record
 from tests.support import rows_of
 
 
@@ -46,22 +46,26 @@ def test_feeds_can_come_as_plain_files(spark, masthead, tables, tmp_path):
     (tmp_path / "latest.ISSN-to-ISSN-L.txt").write_text("ISSN\tISSN-L\na\tL1\nb\tL1\n")
     (tmp_path / "used.csv").write_text("issn,issn_l\r\na,L1\r\n")
     (tmp_path / "seen.csv").write_text("issn\r\na\r\n")
+    document = {"journals": [record(7, "L2", ["c"])]}
+    (tmp_path / "catalog.json").write_text(json.dumps(document, indent=1))
     feed = ["--feed", tmp_path, "--feed-format", "tsv", "--feed-date", "2025-03-01"]
     for arguments in (
         ["--inputs", tables(), "refresh-map", *feed, "--min-lines", 3],
         ["update-members", "--used", tmp_path / "used.csv"],
         ["accumulate-seen", "--issns", tmp_path / "seen.csv"],
+        ["sync-api-catalog", "--documents", tmp_path / "catalog.json", "--min-records", 1],
     ):
         assert masthead(*arguments)[0] == 0
     store = TableStore(spark, str(tmp_path / "store"))
-    assert rows_of(store.read("journals", "issn_l", "issns")) == [("L1", ["a", "b"])]
+    assert rows_of(store.read("journals", "issn_l", "issns")) == [("L1", ["a", "b"]), ("L2", ["c"])]
     assert rows_of(store.read("seen_issns")) == [("a",)]
 
 
-def test_the_export_of_used_issns_can_be_loaded_as_the_used_pairs(spark, masthead, tables, tmp_path):
+def test_the_export_of_used_issns_loads_as_the_used_pairs(spark, masthead, tables, tmp_path):
     dois = [("10.1/x", issn, "stale", at(0), at(1)) for issn in "ab"]
     masthead("--inputs", tables(doi_issns=dois, issn_map=[("a", "L1")]), "export-used-issns")
-    assert masthead("update-members", "--used", masthead("locate", "used_issns_csv")[1].strip())[0] == 0
+    _, export = masthead("locate", "used_issns_csv")
+    assert masthead("update-members", "--used", export.strip())[0] == 0
     journals = TableStore(spark, str(tmp_path / "store")).read("journals", "issn_l", "issns")
     assert rows_of(journals) == [("L1", ["a"])]
 

@@ -25,7 +25,7 @@ def journal(key, message=None, own_node=None):
 @pytest.fixture(scope="module")
 def query(spark, tmp_path_factory):
     """Runs a query on tables that have each of the values in every place that is read as text."""
-    records = [f'{{"id": {value}, "issn_l": "{n}", "issns": [{value}]}}' for n, value in enumerate(VALUES)]
+    records = [f'{{"id": {v}, "issn_l": "{n}", "issns": [{v}]}}' for n, v in enumerate(VALUES)]
     page = f'{{"pagination": {{"pages": 1}}, "results": [{", ".join(records)}]}}'
     tables = {"api_pages": [(1, day(1), 1, 1, 200, page)], "journals": [], "db_catalog": []}
     for n, value in enumerate(VALUES):
@@ -78,7 +78,7 @@ def test_registry_scalars_keep_their_spelling(spark, tables):
 
 def test_payloads_beyond_the_limits_of_the_parser_keep_their_titles(spark, tables):
     extras = ['"' + "x" * 21_000_000 + '"', '{"a":' * 20_000 + "1" + "}" * 20_000, "1" * 1100]
-    rows = [journal(key, f'"title": "T", "x": {extra}') for key, extra in by_key("", extras).items()]
+    rows = [journal(str(n), f'"title": "T", "x": {extra}') for n, extra in enumerate(extras)]
     location = tables(journals=rows)
     assert rows_of(QUERIES["resolve_journal_titles"](spark, location), "title") == [("T",)] * 3
     assert QUERIES["quarantine_bad_json"](spark, location).isEmpty()

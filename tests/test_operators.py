@@ -213,7 +213,8 @@ def joined_rows_per_task(spark, monkeypatch):
 
 def test_the_pairs_of_one_huge_group_are_spread_over_tasks(spark, joined_rows_per_task):
     pairs = cooccurrence.shared_groups(spark.range(3000).selectExpr("0 AS group", "id AS item"))
-    assert rows_of(pairs.groupBy("shared", "groups_a", "groups_b").count()) == [(1, 1, 1, 4_498_500)]
+    tallies = pairs.groupBy("shared", "groups_a", "groups_b").count()
+    assert rows_of(tallies) == [(1, 1, 1, 4_498_500)]
     assert max(joined_rows_per_task) < sum(joined_rows_per_task) / 4
 
 

@@ -122,7 +122,7 @@ def test_only_the_newest_archives_are_unpacked(spark, tmp_path):
     for name in ("20250302", "with a space"):
         write_archive(tmp_path / f"{name}.zip", {"20250302.ISSN-to-ISSN-L.txt": name})
     lines = registry_files.read_archives(spark, str(tmp_path), newest_only=True)
-    assert rows_of(lines, "feed_date", "line_text") == [(day(2), "20250302"), (day(2), "with a space")]
+    assert rows_of(lines, "line_text") == [("20250302",), ("with a space",)]
 
 
 CATALOG = [

@@ -105,7 +105,8 @@ def test_two_streams_can_share_the_journals_table(store_with, tmp_path):
     store = store_with(journals=[("L1", ["a"])])
     deliver(tmp_path / "dois", "doi_issns", [("10.1/b", "b", "L2", at(0), at(1))])
     deliver(tmp_path / "responses", "metadata_responses", [response(1, "L1", "Tides")])
-    writers = members.stream(store, f"{tmp_path}/dois"), titles.stream(store, f"{tmp_path}/responses")
+    inboxes = {members: "dois", titles: "responses"}
+    writers = [module.stream(store, str(tmp_path / inbox)) for module, inbox in inboxes.items()]
     for query in [writer.trigger(availableNow=True).start() for writer in writers]:
         query.awaitTermination()
     stored = rows_of(store.reopened().read("journals", "issn_l", "issns", "title"))
@@ -116,7 +117,9 @@ def test_two_streams_can_share_the_journals_table(store_with, tmp_path):
     "batch_job",
     [
         journals.store_responses,
-        lambda store: refresh.refresh_journals(store, store.read("registry_lines"), refresh.new_run_id()),
+        lambda store: refresh.refresh_journals(
+            store, store.read("registry_lines"), refresh.new_run_id()
+        ),
     ],
     ids=["store-responses", "refresh"],
 )
@@ -153,7 +156,8 @@ def test_small_batches_touch_one_partition_and_leave_no_intermediates(spark, sto
     assert set(scratch_folder.iterdir()) == leftovers
     final = store.reopened()
     assert len(final.read_near("issn_map", frame(spark, "issn string", [("7",)])).inputFiles()) == 1
-    assert rows_of(final.read(issn_map.MIRROR).groupBy("issn_l").count()) == [("new", 20), ("old", 180)]
+    mirrored = final.read(issn_map.MIRROR).groupBy("issn_l").count()
+    assert rows_of(mirrored) == [("new", 20), ("old", 180)]
 
 
 def test_a_misdated_deposit_touches_no_day_in_between(store_with, tmp_path):
