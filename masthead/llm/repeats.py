@@ -53,7 +53,11 @@ MAX_BUCKET_SEGMENTS = 1_000
 _SEGMENTS_PER_ARRAY = 100
 _WINDOWS_PER_PASS = 1 << 16
 _WORD_BYTES = 8
+_LEAST_PERIODS = 8
+
+# The anchor hash of a segment that is certainly suspect, and the lead of one that certainly goes.
 _KNOWN_SHARED = 0
+_KNOWN_REPEAT = -1
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
@@ -81,7 +85,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
         suspects = materialize(_suspect_segments(texts, min_bytes, places))
         content = F.substring("text", F.col("start") + 1, F.col("windows") + (min_bytes - 1))
         # A merge join reads each text once, where a hash join would copy it for every segment.
-        segments = texts.join(suspects.hint("merge"), "doc_id").withColumn("text", content)
+        undecided = suspects.where(F.col("lead") != _KNOWN_REPEAT).hint("merge")
+        segments = texts.join(undecided, "doc_id").withColumn("text", content)
         survivors = _first_occurrences(segments, min_bytes, places)
         spans = keep(_removed_spans(suspects.drop("lead").unionByName(survivors), min_bytes))
 
@@ -115,7 +120,28 @@ def _anchored_segments(text: bytes, min_bytes: int, places: int) -> Iterator[np.
         bounds = run_bounds(least)
         starts, anchors = bounds[:-1], (least[bounds[:-1]] & position_bits).view(np.int64)
         keys = hashes[anchors].view(np.int64)
-        yield np.array([keys, starts + first, bounds[1:] - starts, anchors - starts])
+        segments = np.array([keys, starts + first, bounds[1:] - starts, anchors - starts])
+        yield _fold_periods(segments, text, min_bytes)
+
+
+def _fold_periods(segments: np.ndarray, text: bytes, min_bytes: int) -> np.ndarray:
+    """Where text repeats with a short period, make one known repeat of all periods but the first.
+
+    A long row of dashes would otherwise have a segment for every byte.
+    """
+    runs, is_needed = run_bounds(segments[0]), np.ones(segments.shape[1], bool)
+    for run in np.flatnonzero(runs[1:] - runs[:-1] >= _LEAST_PERIODS):
+        # The segments at both ends of a run may reach beyond the periodic stretch.
+        first, last = runs[run] + 1, runs[run + 1] - 1
+        origin, start = segments[1, first : first + 2]
+        stretch = np.frombuffer(text[origin : segments[1, last] + min_bytes - 1], np.uint8)
+        is_periodic = stretch[start - origin :] == stretch[: origin - start]
+        end = start + np.argmin(np.append(is_periodic, False)) - min_bytes + 1
+        last = np.searchsorted(segments[1], end, "right") - 1
+        if last > first + 1:
+            segments[:, first + 1] = _KNOWN_SHARED, start, segments[1, last] - start, _KNOWN_REPEAT
+            is_needed[first + 2 : last] = False
+    return segments[:, is_needed]
 
 
 def _doubling_steps(width: int, goal: int) -> Iterator[int]:

@@ -49,6 +49,8 @@ def overlapping_texts():
         excerpt = source[start : start + generator.randint(85, 130)]
         texts.append(prose(generator, generator.randrange(9)).join([excerpt, line, "end"]))
     texts += [source[:99], source[:100], source[:50], source[50:150]] * 3
+    for period in ("-", "=+", "word ", line[:30]) * 4:
+        texts.append("|".join(period * generator.randrange(200) for _ in range(4)))
     generator.shuffle(texts)
     return dict(enumerate(texts, start=-3))
 
@@ -62,6 +64,11 @@ def test_removal_equals_brute_force(spark, monkeypatch, length, bucket_limit):
     assert list(map(tuple, found)) == without_repeats(texts, length)
 
 
+def test_millions_of_equal_windows_are_removed_as_one_span(spark):
+    found = repeats.remove_repeats(documents(spark, [(1, "<" + "ab" * 5_000_000 + ">")]))
+    assert tuple(found.first()) == (1, 10_000_002, [(3, 10_000_001)], b"<ab>")
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_a_corpus_without_any_window(spark, rows):
     found = repeats.remove_repeats(documents(spark, rows)).collect()
