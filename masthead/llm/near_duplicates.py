@@ -271,6 +271,7 @@ def _verify_tiles(
     for side in ("small", "large"):
         block = F.explode(F.sequence(F.lit(0), F.col(f"{side}.blocks") - 1))
         tiles = materialize(tiles.withColumn(f"{side}_block", block).hint("rebalance"))
+    tiles = tiles.where("small != large OR small_block <= large_block")
     for side in ("small", "large"):
         key = {"family": F.col(f"{side}.family"), "block": F.col(f"{side}_block")}
         tiles = tiles.withColumns(key).join(blocks.toDF(*key, f"{side}_sets"), list(key))
