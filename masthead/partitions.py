@@ -49,3 +49,9 @@ def overlaid(old: Sequence[str], new: Sequence[str]) -> list[str]:
     """The ``new`` partitions' folders, and those ``old`` ones that they do not replace."""
     latest = {posixpath.basename(folder): folder for folder in [*old, *new]}
     return [folder for name, folder in latest.items() if name.startswith(f"{COLUMN}=")]
+
+
+def pattern_of(folders: Sequence[str]) -> str:
+    """A glob pattern that Spark's readers expand to exactly these folders."""
+    parent = posixpath.dirname(posixpath.commonprefix(folders))
+    return f"{parent}/{{{','.join(folder[len(parent) + 1 :] for folder in folders)}}}"

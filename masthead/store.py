@@ -19,7 +19,6 @@ from __future__ import annotations
 import copy
 import json
 import logging
-import posixpath
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from masthead import partitions, scratch
-from masthead.errors import ConcurrentChange, MissingTable
+from masthead.errors import ConcurrentChange, MastheadError, MissingTable
 from masthead.operators import merge
 from masthead.operators.frames import no_rows, union_all
 from masthead.schemas import DERIVED_TABLES, TABLES
@@ -96,8 +95,8 @@ class TableStore:
         self.root = self._files.qualify(root)
         self._inputs = inputs and FileSystem(spark, inputs).qualify(inputs)
         self._is_trial = False
-        # Shared by all views of this store, which look for newer versions from here on.
         last_listed = self._files.last_match(f"{self.root}/_versions/*.json")
+        # Shared by all views of this store, which look for newer versions from here on.
         self._seen = {"version": int(PurePosixPath(last_listed).stem) if last_listed else 0}
         self.manifest = self._newest_manifest()
 
@@ -150,14 +149,13 @@ class TableStore:
         return TableFiles(folders=folders, buckets=0)
 
     def folder(self, name: str) -> str:
-        """The folder of an export or table, or a glob pattern for its folders if it has several."""
-        folders = self.files(name)["folders"]
-        if not folders:
-            raise MissingTable(f"{name} has not been written yet")
-        if len(folders) == 1:
-            return folders[0]
-        parent = posixpath.dirname(posixpath.commonprefix(folders))
-        return f"{parent}/{{{','.join(folder[len(parent) + 1 :] for folder in folders)}}}"
+        """The folder of an export or table, or a glob pattern for its partitions' folders."""
+        files = self.files(name)
+        if len(files["folders"]) == 1:
+            return files["folders"][0]
+        if not files["buckets"]:
+            raise MastheadError(f"{name} is not stored as one folder; compact it first")
+        return partitions.pattern_of(files["folders"])
 
     def read(self, name: str, *columns: str) -> DataFrame:
         """Read a table under its declared schema: all columns, or the named ones."""
@@ -170,11 +168,7 @@ class TableStore:
         ``keys`` has the column that the table is partitioned by. A table without partitions is
         read whole.
         """
-        files = self.files(name)
-        if not files["buckets"]:
-            return self.read(name)
-        touched = partitions.touched_by(keys, name, files["buckets"])
-        return _scan(self.spark, name, partitions.among(files["folders"], touched))
+        return _scan_near(name, self.files(name), keys)
 
     def expose(self, name: str) -> None:
         """Point a table in Spark's catalog at the current files. A trial exposes nothing."""
@@ -337,7 +331,7 @@ class Change:
         files = self.files(name)
         if files["buckets"]:
             added = scratch.materialize(rows)
-            stored = self.store.read_near(name, added)
+            stored = _scan_near(name, files, added)
             self.replace_partitions(name, stored.unionByName(added.select(*stored.columns)))
             return added
         folder, written = self._write(name, rows)
@@ -450,6 +444,13 @@ def _create_manifest(files: FileSystem, root: str, manifest: Manifest) -> bool:
     return files.create_text(path, json.dumps(asdict(manifest), indent=1))
 
 
+def _scan_near(name: str, files: TableFiles, keys: DataFrame) -> DataFrame:
+    folders = files["folders"]
+    if files["buckets"]:
+        folders = partitions.among(folders, partitions.touched_by(keys, name, files["buckets"]))
+    return _scan(keys.sparkSession, name, folders)
+
+
 def _scan(spark: SparkSession, name: str, folders: Sequence[str]) -> DataFrame:
     columns = TABLES[name].columns
     if not folders:

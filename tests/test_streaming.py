@@ -146,7 +146,7 @@ def test_small_batches_touch_one_partition_and_leave_no_intermediates(spark, sto
         for number in range(20):
             deliver(inbox, "registry_lines", snapshot(1, f"{number}\tnew"))
             query.processAllAvailable()
-            tables = store.reopened().manifest.tables.values()
+            tables = map(store.reopened().files, ("issn_map", issn_map.EXPORT, issn_map.MIRROR))
             layouts.append({folder for files in tables for folder in files["folders"]})
     finally:
         query.stop()
