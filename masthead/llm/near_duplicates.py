@@ -58,14 +58,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     texts = one_row_per_id(docs, "doc_id", "text")
     with workspace(docs.sparkSession) as keep:
-        survey = materialize(_survey(texts, similarity))
-        documents = survey.where(F.isnotnull("doc_id")).select("doc_id", "size", "fingerprint")
+        census = materialize(_census(texts, similarity))
+        documents = census.where(F.isnotnull("doc_id")).select("doc_id", "size", "fingerprint")
         originals = materialize(
             documents.where(F.col("size") > 0)
             .groupBy("fingerprint", "size")
             .agg(F.min("doc_id").alias("doc_id"))
         )
-        shared = materialize(_shared_tokens(texts, survey, similarity))
+        shared = materialize(_shared_tokens(texts, census, similarity))
         sets = materialize(_candidate_sets(shared, originals, similarity))
         least_ids = _least_connected_ids(materialize(_links(sets, similarity)))
 
@@ -102,7 +102,7 @@ def _is_similar(
     return 100 * overlap >= similarity.min_percent * (both_sizes - overlap)
 
 
-def _survey(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _census(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per document with its set's size and digest, and rows of locally frequent tokens."""
     schema = pa.schema(
         [(name, pa.int64()) for name in ("doc_id", "size", "token", "uses")]
@@ -113,7 +113,7 @@ def _survey(texts: DataFrame, similarity: Similarity) -> DataFrame:
         nulls = [None] * len(next(iter(columns.values())))
         return pa.record_batch([columns.get(name, nulls) for name in schema.names], schema=schema)
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
             fingerprints = list(map(xxhash.xxh3_128_digest, sets))
@@ -124,14 +124,14 @@ def _survey(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield rows(token=tokens[bounds[frequent]], uses=np.diff(bounds)[frequent])
 
     columns = "doc_id long, size long, token long, uses long, fingerprint binary"
-    return texts.mapInArrow(survey, columns)
+    return texts.mapInArrow(census, columns)
 
 
-def _shared_tokens(texts: DataFrame, survey: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_tokens(texts: DataFrame, census: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id``, ``token`` and its ``uses``, for all tokens that are in several documents."""
-    buckets = math.ceil((survey.agg(F.sum("size")).first()[0] or 1) / POSTINGS_PER_BUCKET)
+    buckets = math.ceil((census.agg(F.sum("size")).first()[0] or 1) / POSTINGS_PER_BUCKET)
     buckets = max(buckets, texts.sparkSession.sparkContext.defaultParallelism)
-    frequent = survey.groupBy("token").agg(F.sum("uses").alias("uses"))
+    frequent = census.groupBy("token").agg(F.sum("uses").alias("uses"))
     hottest = frequent.where(F.col("uses") >= HOT_USES).orderBy(F.desc("uses"), "token")
     hot = hottest.limit(MAX_HOT_TOKENS).toArrow().sort_by("token")
     hot_tokens, hot_uses = hot["token"].to_numpy(), hot["uses"].to_numpy()

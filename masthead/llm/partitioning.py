@@ -12,8 +12,8 @@ import numpy as np
 from masthead.llm.adam import Adam, Weights
 
 _ROWS_PER_PASS = 512
-_SMOOTHING_ROUNDS = 20
-_SWAP_ROUNDS = 30
+_SMOOTHING_STEPS = 20
+_SWAP_STEPS = 30
 _LARGEST_INPUT = 100.0
 
 
@@ -148,13 +148,13 @@ def _bisect(
     centered = points - points.mean(axis=0)
     heights = centered @ np.linalg.eigh(centered.T @ centered)[1][:, -1]
     degrees = np.maximum(sum_over_neighbors(np.ones(len(points))), 1)
-    for _ in range(_SMOOTHING_ROUNDS):
+    for _ in range(_SMOOTHING_STEPS):
         heights = (heights + sum_over_neighbors(heights) / degrees) / 2
     sides = np.ones(len(points))
     sides[np.argsort(heights)[:low_count]] = -1
 
     # Swaps keep the balance. Only some points may move at once, or neighbors would trade places.
-    for _ in range(_SWAP_ROUNDS):
+    for _ in range(_SWAP_STEPS):
         gains = -sides * sum_over_neighbors(sides)
         movers = np.argsort(-gains, kind="stable")[random.random(len(points)) < 0.3]
         low, high = movers[sides[movers] < 0], movers[sides[movers] > 0]

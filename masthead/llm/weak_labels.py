@@ -19,7 +19,7 @@ Votes = tuple[int, ...]
 # A labeler's assumed reliability counts as much as this many observed votes.
 PRIOR_VOTES = 20
 WEIGHT_PENALTY = 5.0
-ROUNDS = 100
+ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def estimate_reliabilities(counts: Mapping[Votes, int], assumed: Sequence[float]
     """The probability that each labeler's vote is right. A vote cast alone says nothing of that."""
     compared = {votes: count for votes, count in counts.items() if sum(map(abs, votes)) > 1}
     reliabilities = tuple(assumed)
-    for _ in range(ROUNDS):
+    for _ in range(ITERATIONS):
         odds = dict(enumerate(map(_logit, reliabilities)))
         right, cast = [PRIOR_VOTES * share for share in assumed], [PRIOR_VOTES] * len(assumed)
         for votes, count in compared.items():
@@ -79,7 +79,7 @@ def _logistic_regression(examples: list[tuple[dict, float, int]], start: dict) -
         for feature in example[0]:
             having[feature].append(example)
     weights = dict.fromkeys(having, 0.0) | start
-    for _ in range(ROUNDS):
+    for _ in range(ITERATIONS):
         for feature, own_examples in having.items():
             slope = WEIGHT_PENALTY * (weights[feature] - start.get(feature, 0))
             curvature = WEIGHT_PENALTY
