@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from masthead import scratch
 from masthead.errors import CrawlFailed
 from masthead.jobs import api_catalog
 from masthead.operators import merge
@@ -74,14 +75,16 @@ def fetch_metadata(
 
     requests = union_all(map(requests_to, providers.urls))
     unanswered = merge.unknown(requests, responses_of(store, run_id), metadata.RESPONSE_KEY)
-    logged = []
-    for answers in fetch_in_waves(unanswered, providers.client):
+
+    def log(answers: DataFrame) -> DataFrame:
         first_id = (store.read("metadata_responses").agg(F.max("response_id")).first()[0] or 0) + 1
         numbered = answers.withColumn("response_id", F.monotonically_increasing_id() + first_id)
         with store.change() as change:
-            logged.append(change.append("metadata_responses", numbered.drop("url")))
             change.set_mark(f"fetch {run_id}", store.mark(f"fetch {run_id}") or str(first_id))
-    return union_all(logged)
+            return change.append("metadata_responses", numbered.drop("url"))
+
+    with scratch.scope(store.spark):
+        return union_all(map(log, fetch_in_waves(unanswered, providers.client)))
 
 
 def responses_of(store: TableStore, run_id: str) -> DataFrame:
