@@ -15,14 +15,19 @@ from masthead.schemas import TABLES
 # A partition's folder is named ``part=<number>``.
 COLUMN = "part"
 
-# A table that is partitioned by key gets buckets of about this size, and at least this many.
-BUCKET_BYTES = 32 << 20
 MIN_BUCKETS = 8
 
+# One more file is taken to cost as much as rewriting this many bytes.
+_FILE_COST_BYTES = 4096
+
 
 def buckets_for(rows: DataFrame) -> int:
-    """The number of buckets that suits stored rows."""
-    return max(MIN_BUCKETS, math.ceil(size_in_bytes(rows) / BUCKET_BYTES))
+    """The number of key buckets that suits stored rows.
+
+    Their number and their size both grow with the square root of the table: a gigabyte gets 512
+    buckets of 2 MB, and a terabyte 16,384 of 64 MB.
+    """
+    return max(MIN_BUCKETS, math.isqrt(size_in_bytes(rows) // _FILE_COST_BYTES))
 
 
 def number_of(name: str, buckets: int) -> Column:

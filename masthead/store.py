@@ -338,21 +338,16 @@ class Change:
         self.tables[name] = TableFiles(folders=[*files["folders"], folder], buckets=0)
         return written
 
-    def upsert(self, name: str, rows: DataFrame, stored: DataFrame) -> bool:
-        """Insert or replace whole rows by key, rewriting only the partitions that they lie in.
+    def upsert(self, name: str, rows: DataFrame) -> bool:
+        """Insert or replace whole rows of a partitioned table by key, and say if there were any.
 
-        Args:
-            name: A partitioned table.
-            rows: The new rows, stored or materialized.
-            stored: The table as ``TableStore.read_near`` gives it for these keys, or for more.
-
-        Returns:
-            Whether there were any rows. If not, nothing is written.
+        Only the partitions that the stored or materialized ``rows`` lie in are read and rewritten.
         """
-        buckets = self.buckets(name)
-        if touched := partitions.touched_by(rows, name, buckets):
-            old = stored.where(partitions.number_of(name, buckets).isin(touched))
-            merged = merge.upsert(old, rows.select(*stored.columns), TABLES[name].key)
+        touched = partitions.touched_by(rows, name, self.buckets(name) or 1)
+        if touched:
+            folders = partitions.among(self.files(name)["folders"], touched)
+            old = _scan(rows.sparkSession, name, folders)
+            merged = merge.upsert(old, rows.select(*old.columns), TABLES[name].key)
             self.replace_partitions(name, merged)
         return bool(touched)
 
@@ -360,7 +355,7 @@ class Change:
         """Make ``rows`` the contents of the partitions that they lie in, and keep the others."""
         files = self.files(name)
         if not files["buckets"]:
-            raise ValueError(f"{name} is not partitioned")
+            raise ValueError(f"{name} is not partitioned; call TableStore.partition first")
         return self._write_partitions(name, rows, files["buckets"], files["folders"])
 
     def lay_out(self, name: str, rows: DataFrame | None = None, buckets: int | None = None) -> None:

@@ -39,10 +39,10 @@ def _upsert_lines(change: Change, lines: DataFrame) -> None:
     key, precedence = ["issn"], ["last_feed_date", "issn_l"]
     listed = registry.listings(lines).withColumnRenamed("feed_date", "last_feed_date")
     arrived = materialize(best_per_key(listed, key, precedence))
-    stored = store.read_near("issn_map", arrived)
-    newer = merge.outranking(arrived, narrowed(stored, arrived, key), key, precedence)
+    stored = narrowed(store.read_near("issn_map", arrived), arrived, key)
+    newer = merge.outranking(arrived, stored, key, precedence)
     overrides = narrowed(store.read("manual_map"), arrived, key)
-    if change.upsert("issn_map", materialize(merge.update_from(newer, overrides, key)), stored):
+    if change.upsert("issn_map", materialize(merge.update_from(newer, overrides, key))):
         write_mirror(change, after_upsert=True)
 
 

@@ -57,7 +57,7 @@ def _create_journals(change: Change, uses: DataFrame) -> None:
     links = lookup(store.read("issn_map", "issn", "issn_l"), touched, key, "left_semi")
     from_map = members.member_lists(links).withColumn("list_from", F.lit(members.MAP))
     lists = materialize(merge.update_from(from_use, from_map, key))
-    change.upsert("created_journals", lists, own)
+    change.upsert("created_journals", lists)
 
     relisted = lists.select("issn_l", "issns")
     near = store.read_near("journals", lists)

@@ -29,15 +29,14 @@ def stream(store: TableStore, inbox: str) -> DataStreamWriter:
 def _update_journals(change: Change, responses: DataFrame) -> None:
     store, key = change.store, ["issn_l"]
     arrived = materialize(metadata.newest_responses(responses))
-    applied = store.read_near("applied_responses", arrived)
-    journals = store.read_near("journals", arrived)
-    to_beat, concerned = (narrowed(table, arrived, key) for table in (applied, journals))
-    newer = merge.outranking(arrived, to_beat, metadata.RESPONSE_KEY, metadata.RESPONSE_ORDER)
-    news = materialize(merge.known(newer, concerned, key))
-    if change.upsert("applied_responses", news, applied):
+    applied = narrowed(store.read_near("applied_responses", arrived), arrived, key)
+    journals = narrowed(store.read_near("journals", arrived), arrived, key)
+    newer = merge.outranking(arrived, applied, metadata.RESPONSE_KEY, metadata.RESPONSE_ORDER)
+    news = materialize(merge.known(newer, journals, key))
+    if change.upsert("applied_responses", news):
         touched = metadata.set_payloads(merge.known(journals, news, key), news)
         named = titles.resolve_names(touched, narrowed(store.read("manual_props"), news, key))
-        change.upsert("journals", materialize(named), journals)
+        change.upsert("journals", materialize(named))
 
 
 def stream_journal_titles(spark: SparkSession, location: str) -> DataFrame:

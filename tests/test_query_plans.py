@@ -9,7 +9,7 @@ from masthead.operators import merge
 from masthead.operators.frames import latest
 from masthead.plans import catalogs, dois, issn_map, metadata, registry, titles
 from masthead.reports import payloads
-from tests.support import plan_of
+from tests.support import frame, plan_of
 
 
 @pytest.fixture
@@ -67,3 +67,12 @@ def test_a_map_beyond_the_broadcast_limit_is_joined_with_salt(store):
     plan = plan_of(dois.with_mapped_issn_l(store.read("doi_issns"), store.read("issn_map")))
     assert "Broadcast" not in plan
     assert re.search(r"hashpartitioning\(issn#\d+, _salt", plan)
+
+
+def test_looking_up_a_key_scans_only_its_partition(spark, sample):
+    store = TableStore.for_trial(spark, sample)
+    store.partition("journals")
+    near = store.reopened().read_near("journals", frame(spark, "issn_l string", [("L1",)]))
+    (scanned,) = re.findall(r"InMemoryFileIndex \[(.*)\]", plan_of(near))
+    assert re.fullmatch(r"[^,]*/part=\d+", scanned)
+    assert 0 < near.count() < store.read("journals").count() / 4

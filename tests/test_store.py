@@ -68,7 +68,7 @@ def test_an_upsert_rewrites_only_the_partitions_of_its_rows(spark, store):
     def upsert(*rows):
         new = frame(spark, "issn_l string, deposit_date date, deposits bigint", rows)
         with store.reopened().change() as change:
-            change.upsert("daily_deposits", new, change.store.read("daily_deposits"))
+            change.upsert("daily_deposits", new)
         return set(change.store.files("daily_deposits")["folders"])
 
     store.partition("daily_deposits")
