@@ -87,7 +87,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
         # A merge join reads each text once, where a hash join would copy it for every segment.
         undecided = suspects.where(F.col("lead") != _KNOWN_REPEAT).hint("merge")
         segments = texts.join(undecided, "doc_id").withColumn("text", content)
-        survivors = _first_occurrences(segments, min_bytes, places)
+        # Written down, overlapping segments compress well, and the shuffled texts can be freed.
+        survivors = _first_occurrences(materialize(segments), min_bytes, places)
         spans = keep(_removed_spans(suspects.drop("lead").unionByName(survivors), min_bytes))
 
     columns = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
