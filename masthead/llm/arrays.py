@@ -19,6 +19,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _SPACE = ord(" ")
+_WORDS_PER_PASS = 4096
 
 
 class Words(NamedTuple):
@@ -78,6 +79,15 @@ def letter_grams(
     Returns:
         The hashes, word by word, and the bounds of each word's share of them.
     """
+    firsts = range(0, max(len(words), 1), _WORDS_PER_PASS)
+    some_words = (words.slice(first, _WORDS_PER_PASS) for first in firsts)
+    hashes, counts = zip(*(_hash_grams(some, orders, prefix_orders) for some in some_words))
+    return np.concatenate(hashes), bounds_of(np.concatenate(counts))
+
+
+def _hash_grams(
+    words: pa.Array, orders: Sequence[int], prefix_orders: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
     lowered, orders = pc.utf8_lower(words), [*orders, *prefix_orders]
     joined = " " + " ".join(lowered.to_numpy(zero_copy_only=False)) + " " * max(orders)
     points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
@@ -101,7 +111,7 @@ def letter_grams(
             unbroken &= is_letter[last : last + size]
     is_gram[:, len(orders) - len(prefix_orders) :] &= ~is_letter[:size, None]
     places = np.flatnonzero(is_gram)
-    return scramble(hashes.ravel()[places]), np.searchsorted(places, starts * len(orders))
+    return scramble(hashes.ravel()[places]), np.diff(np.searchsorted(places, starts * len(orders)))
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

@@ -5,6 +5,7 @@ applied to every window of every text in one scan, without a shuffle.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,9 @@ def _is_novel(texts: pa.Array) -> np.ndarray:
     """Which texts have words and are no near copy of an earlier one."""
     seen: set[int] = set()
     is_novel = np.zeros(len(texts), bool)
-    for row, shingles in enumerate(shingle_sets(texts, _SKETCH_WORDS)):
+    slices = text_slices([pa.record_batch({"text": texts})])
+    sets = chain.from_iterable(shingle_sets(some["text"], _SKETCH_WORDS) for some in slices)
+    for row, shingles in enumerate(sets):
         sketch = set(shingles[:_SKETCH_SHINGLES].tolist())
         is_novel[row] = 2 * len(sketch - seen) >= len(sketch) > 0
         seen |= sketch

@@ -164,7 +164,7 @@ class ToxicityModel:
 
     def _looked_up(self, reading: _Reading) -> _Reading:
         """Replace feature hashes with their rows of ``embeddings``."""
-        hashes = np.concatenate([reading.words, reading.grams])
+        hashes = pa.chunked_array([reading.words, reading.grams])
         rows = pc.index_in(hashes, pa.array(self.features)).fill_null(-1).to_numpy() + 1
         return reading._replace(words=rows[: len(reading.words)], grams=rows[len(reading.words) :])
 
@@ -291,17 +291,19 @@ def _significant_odds(
 
     A use is a distinct word of a text that has the feature.
     """
-    texts = np.repeat(np.arange(len(is_toxic)), np.diff(reading.bounds))
-    pairs = np.sort(texts << 32 | reading.codes)
-    texts, codes = np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << 32)
-    features = pa.array(np.concatenate([reading.words, reading.grams])).dictionary_encode()
-
-    def uses_in(is_counted: np.ndarray) -> np.ndarray:
-        of_words = np.bincount(codes[is_counted[texts]], minlength=len(reading.words))
-        of_grams = np.repeat(of_words, np.diff(reading.gram_bounds))
-        return np.bincount(features.indices, np.concatenate([of_words, of_grams]))
-
-    uses = np.array([uses_in(is_toxic), uses_in(~is_toxic)])
+    of_words = np.zeros((2, len(reading.words)), np.int32)
+    for toxic, start, end in zip(is_toxic, reading.bounds, reading.bounds[1:]):
+        of_words[0 if toxic else 1, np.unique(reading.codes[start:end])] += 1
+    hashes = np.concatenate([reading.words, reading.grams])
+    order = np.argsort(hashes).astype(np.int32)
+    hashes.sort()
+    bounds = run_bounds(hashes)
+
+    def per_feature(own: np.ndarray) -> np.ndarray:
+        each = np.concatenate([own, np.repeat(own, np.diff(reading.gram_bounds))])
+        return reduce_runs(np.add, each[order], bounds)
+
+    uses = np.array(list(map(per_feature, of_words)))
     shares = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
     is_known = uses.sum(axis=0) >= min_uses
     uses = uses[:, is_known] + shares
@@ -309,4 +311,4 @@ def _significant_odds(
     z_scores = np.sqrt(np.abs(2 * (uses * log_rates).sum(axis=0)))
     log_odds = np.maximum(log_rates[0] - log_rates[1] - LOG_ODDS_FLOOR, 0)
     confidence = np.interp(z_scores, SIGNIFICANT_Z, (0, 1))
-    return features.dictionary.to_numpy()[is_known], log_odds * confidence
+    return hashes[bounds[:-1][is_known]], log_odds * confidence
