@@ -10,8 +10,8 @@ source text. ``text_at``, ``json_text`` and ``type_of`` see through the seal.
 """
 
 import uuid
-from functools import cache
-from operator import add
+from functools import cache, reduce
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,8 +40,8 @@ _PLAIN_SCALAR = rf"(?:{_STRING}|{_PLAIN_INTEGER}|true|false|null)"
 _RESPELLED = rf"(?!\s*+(?:{_PLAIN_SCALAR}|\[(?:\s*+{_PLAIN_SCALAR}\s*+,?)*+\s*+\]))"
 
 # Patterns for ``parse``: the document itself, or any number in it, must stay as written.
-WHOLE_VALUE = rf"\A{_RESPELLED}"
-ANY_NUMBER = rf"[:,\[]\s*+{_OTHER_NUMBER}"
+WHOLE_VALUE = (rf"\A{_RESPELLED}",)
+ANY_NUMBER = (rf"[:,\[]\s*+{_OTHER_NUMBER}",)
 
 # These marks are new in every process, so no stored text contains them.
 _SEAL, _QUOTE, _BACKSLASH = (f"<{uuid.uuid4().hex[:16]}>" for _ in range(3))
@@ -50,32 +50,35 @@ _SEAL, _QUOTE, _BACKSLASH = (f"<{uuid.uuid4().hex[:16]}>" for _ in range(3))
 _OBJECT_DEPTH = 100
 
 
-def fields_named(*names: str) -> str:
-    """A pattern for ``parse``: the values of fields with these ASCII names must stay as written."""
-    return rf'"(?:{"|".join(names)})"\s*+:{_RESPELLED}|\\u00[4-7]'
+def fields_named(*names: str) -> tuple[str, ...]:
+    """Patterns for ``parse``: the values of fields with these ASCII names must stay as written.
+
+    Each starts with a literal, which is found fastest. The last catches names with escaped letters.
+    """
+    return (*(rf'"{name}"\s*+:{_RESPELLED}' for name in names), r"\\u00[4-7]")
 
 
-def parse(text: Column | str, as_written: str | None = None, object_levels: int = 2) -> Column:
+def parse(text: Column | str, as_written: tuple[str, ...] = (), object_levels: int = 2) -> Column:
     """The value of ``text``, or null unless it is exactly one standard JSON value.
 
     Valid JSON is never null, however long or deep. What no variant can hold fails the query.
 
     Args:
         text: The document, or the name of its column.
-        as_written: Which values will be turned back into text; a pattern from this module.
+        as_written: Which values will be turned back into text; patterns from this module.
         object_levels: How many nested objects a path passes through. Deeper ones may be sealed.
     """
     if isinstance(text, str):
         return _parse_named(text, as_written, object_levels)
     quick = _variant(text)
     if as_written:
-        quick = F.when(~text.rlike(as_written), quick)
+        quick = F.when(~reduce(or_, map(text.rlike, as_written)), quick)
     careful = F.coalesce(_variant(_sealed(text, object_levels)), F.raise_error(_UNREADABLE))
     return F.coalesce(quick, F.when(_is_valid(text), careful))
 
 
 @cache
-def _parse_named(column: str, as_written: str | None, object_levels: int) -> Column:
+def _parse_named(column: str, as_written: tuple[str, ...], object_levels: int) -> Column:
     """The expression takes hundreds of calls to the JVM to build, and few columns hold JSON."""
     return parse(F.col(column), as_written, object_levels)
 

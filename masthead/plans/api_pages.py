@@ -28,7 +28,7 @@ _KEPT_FIELDS = json_values.fields_named("pages", "id", "issn_l", "issns")
 
 def parse_records(text: Column | str, *, all_fields: bool = False) -> Column:
     """Parse an object that has an array of records, keeping their values as written."""
-    as_written = f"{_KEPT_FIELDS}|{json_values.ANY_NUMBER}" if all_fields else _KEPT_FIELDS
+    as_written = _KEPT_FIELDS + json_values.ANY_NUMBER if all_fields else _KEPT_FIELDS
     return json_values.parse(text, as_written)
 
 

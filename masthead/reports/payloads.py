@@ -49,7 +49,7 @@ def explode_registry_nodes(spark: SparkSession, location: str) -> DataFrame:
     main title, and ``node_json`` holds the whole node for further digging.
     """
     shown = json_values.fields_named("@id", "mainTitle", "name")
-    document = json_values.parse("api_raw_issn", f"{shown}|{json_values.ANY_NUMBER}")
+    document = json_values.parse("api_raw_issn", shown + json_values.ANY_NUMBER)
     graph = F.posexplode(json_values.elements_at(document, titles.GRAPH)).alias("position", "node")
     nodes = TableStore(spark, location).read("journals").select("issn_l", graph)
     node = F.col("node")

@@ -45,7 +45,7 @@ def damaged_documents():
         yield document[:cut] + generator.choice(pieces) + document[cut + generator.randrange(2) :]
 
 
-@pytest.mark.parametrize("as_written", [None, "^"], ids=["quick path", "careful path"])
+@pytest.mark.parametrize("as_written", [(), ("^",)], ids=["quick path", "careful path"])
 def test_parse_accepts_exactly_standard_json(spark, as_written):
     candidates = [*damaged_documents(), "null", "1 2", "1,2", "1]", "[1]]", "[1],[2]", '"a" "b"']
     candidates += ['1, "a": 2', '1, "reached": true}', '{},"0é"', '{},"0é"]', '{},"-"', "1.50"]
@@ -73,7 +73,7 @@ def test_numbers_can_keep_their_spelling(spark):
     assert evaluate(spark, elements, [document]) == [[*numbers, 'x" 1.50, y']]
 
 
-@pytest.mark.parametrize("as_written", [None, "^"], ids=["quick path", "careful path"])
+@pytest.mark.parametrize("as_written", [(), ("^",)], ids=["quick path", "careful path"])
 def test_json_types(spark, as_written):
     expected = {
         '{"v": {"a(": 1}}': "object",
