@@ -9,7 +9,7 @@ each count is corrected by that filter's false-positive rate before the counts a
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 
 from masthead.llm.arrays import letter_grams, reduce_runs, split_words, text_slices
 from masthead.llm.tables import is_held_out, read_table, spread, workspace
+from masthead.operators.skew import lookup
 from masthead.scratch import materialize
 
 UNDETERMINED = "und"
 
+# A shorter filter would say yes to nearly every n-gram.
+MIN_FILTER_BITS = 1024
+
 _LETTER = r"\p{L}"
 
 
@@ -38,8 +42,8 @@ class FilterSettings:
             keeps quotations and mislabelled texts from putting every n-gram into every filter.
         bits: The length of a filter, a multiple of 8.
         hashes: The bits that each n-gram sets.
-        max_languages: The languages with the most text, up to this many, are learned. The model
-            has at most ``bits * max_languages / 8`` bytes.
+        max_model_bytes: The most that all filters together may take, since every task gets them.
+            Every language is learned: where there are too many for this, the filters are shorter.
     """
 
     orders: tuple[int, ...] = (2, 3, 4, 5)
@@ -47,7 +51,14 @@ class FilterSettings:
     min_relative_share: float = 0.5
     bits: int = 1 << 21
     hashes: int = 2
-    max_languages: int = 256
+    max_model_bytes: int = 64 << 20
+
+    def sized_for(self, languages: int) -> "FilterSettings":
+        """These settings, with filters short enough for so many to fit ``max_model_bytes``."""
+        affordable = self.max_model_bytes // max(_slices_for(languages), 1) // 8 * 8
+        if affordable < MIN_FILTER_BITS:
+            raise ValueError(f"{languages} languages need a greater max_model_bytes")
+        return replace(self, bits=min(self.bits, affordable))
 
 
 @dataclass(frozen=True)
@@ -83,7 +94,11 @@ class LanguageFilters:
 
 
 def fit_languages(docs: DataFrame, settings: FilterSettings = FilterSettings()) -> LanguageFilters:
-    """Build the filters from n-gram counts over all rows of ``text`` with a non-null ``lang``."""
+    """Build the filters from n-gram counts over all rows of ``text`` with a non-null ``lang``.
+
+    Raises:
+        ValueError: Not even the shortest filters of all languages fit ``max_model_bytes``.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -97,8 +112,8 @@ def fit_languages(docs: DataFrame, settings: FilterSettings = FilterSettings())
                 yield pa.record_batch({"lang": languages, "gram": encoded.dictionary, "uses": uses})
 
     def build(grams: pa.Table) -> pa.Table:
-        bits = np.zeros(settings.bits, bool)
-        bits[_positions(grams["gram"].to_numpy().view(np.uint64), settings)] = True
+        bits = np.zeros(sized.bits, bool)
+        bits[_positions(grams["gram"].to_numpy().view(np.uint64), sized)] = True
         packed = [np.packbits(bits).tobytes()]
         return pa.table({"lang": grams["lang"][:1], "total": grams["total"][:1], "bits": packed})
 
@@ -106,13 +121,13 @@ def fit_languages(docs: DataFrame, settings: FilterSettings = FilterSettings())
     with workspace(docs.sparkSession):
         counts = labelled.mapInArrow(count, "lang string, gram long, uses long")
         counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
-        totals = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
-        learned = totals.orderBy(F.desc("total"), "lang").limit(settings.max_languages)
+        totals = materialize(counts.groupBy("lang").agg(F.sum("uses").alias("total")))
+        sized = settings.sized_for(totals.count())
 
         share = F.col("uses") / F.col("total")
         rivals = F.max(share).over(Window.partitionBy("gram")) * settings.min_relative_share
         typical = (
-            counts.join(F.broadcast(materialize(learned)), "lang")
+            lookup(counts, totals, ["lang"], "inner")
             .where(share >= settings.min_share)
             .withColumn("rivals", rivals)
             .where(share >= F.col("rivals"))
@@ -121,12 +136,12 @@ def fit_languages(docs: DataFrame, settings: FilterSettings = FilterSettings())
         filters = typical.groupBy("lang").applyInArrow(build, columns)
         rows = sorted(filters.collect(), key=lambda row: (-row.total, row.lang))
 
-    slices, rates = np.zeros((-(-len(rows) // 8), settings.bits), np.uint8), []
+    slices, rates = np.zeros((_slices_for(len(rows)), sized.bits), np.uint8), []
     for number, row in enumerate(rows):
         bits = np.unpackbits(np.frombuffer(row.bits, np.uint8))
         slices[number // 8] |= bits << (number % 8)
         rates.append(float(bits.mean() ** settings.hashes))
-    return LanguageFilters(settings, tuple(row.lang for row in rows), slices, tuple(rates))
+    return LanguageFilters(sized, tuple(row.lang for row in rows), slices, tuple(rates))
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -155,6 +170,10 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def _slices_for(languages: int) -> int:
+    return -(-languages // 8)
+
+
 def _positions(grams: np.ndarray, settings: FilterSettings) -> np.ndarray:
     """One row of positions per hash function, by double hashing from a gram's two halves."""
     first, step = grams.astype(np.uint32), (grams >> np.uint64(32)).astype(np.uint32)

@@ -59,6 +59,19 @@ def test_more_languages_than_one_byte_holds(spark):
         assert score == 0 if doc_id is None else 0.5 < score <= 1
 
 
+def test_many_languages_get_shorter_filters_and_none_is_left_out(spark):
+    def text(number):
+        return "".join(chr(0x4E00 + 12 * number + letter) for letter in range(12))
+
+    training = documents(spark, [(n, text(n), f"l{n}") for n in range(300)])
+    filters = language.fit_languages(training, language.FilterSettings(max_model_bytes=200_000))
+    assert filters.slices.nbytes <= 200_000
+    found = language.identify_languages(training, filters)
+    assert dict(rows_of(found, "doc_id", "lang_pred")) == {n: f"l{n}" for n in range(300)}
+    with pytest.raises(ValueError, match="300 languages"):
+        language.FilterSettings(max_model_bytes=20_000).sized_for(300)
+
+
 def test_a_nearly_full_filter_does_not_win_by_its_false_positives(spark):
     generator = random.Random(2)
     varied = " ".join("".join(generator.choices("αβγδεζηθικλμνξοπ", k=6)) for _ in range(400))
