@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from masthead.errors import LoadRefused
 from masthead.llm.arrays import text_slices
@@ -19,6 +20,7 @@ from masthead.llm.tables import spread
 from masthead.llm.tokenizing import Encoder, Vocabulary
 from masthead.operators.frames import no_rows, union_all
 from masthead.store import Change, TableStore
+from masthead.streaming import runner
 
 log = logging.getLogger(__name__)
 
@@ -83,24 +85,48 @@ class TokenLedger:
         Raises:
             LoadRefused: The batch takes away more than the totals hold. Nothing is changed.
         """
-        before, after = revised or (None, None)
-        signed = (1, inserted), (-1, deleted), (-1, before), (1, after)
-        deltas = [_signed(counts, sign) for sign, counts in signed if counts is not None]
-
-        def add_up(change: Change) -> None:
-            rows = union_all([_read_totals(change.store), *deltas])
-            sums = rows.groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in MEASURES))
-            is_empty = (F.least(*MEASURES) == 0) & (F.greatest(*MEASURES) == 0)
-            folder = change.export(_TOTALS, sums.where(~is_empty).write.parquet)
-            written = change.store.spark.read.schema(_COLUMNS).parquet(folder)
-            impossible = written.where((F.least(*MEASURES) < 0) | (F.col("n_docs") == 0)).first()
-            if impossible:
-                raise LoadRefused(f"batch {batch_id} would leave {impossible.asDict()}")
-
-        is_new = self._store.change_once(f"batch {batch_id}", "applied", add_up)
-        log.info("batch %s %s", batch_id, "applied" if is_new else "was applied before")
+        mark, deltas = f"batch {batch_id}", _deltas(inserted, deleted, revised)
+        is_new = self._store.change_once(mark, "applied", lambda change: _add_up(change, *deltas))
+        log.info("%s %s", mark, "applied" if is_new else "was applied before")
         return is_new
 
+    def follow(
+        self,
+        name: str,
+        *,
+        inserted: DataFrame | None = None,
+        deleted: DataFrame | None = None,
+        revised: tuple[DataFrame, DataFrame] | None = None,
+    ) -> DataStreamWriter:
+        """Like ``commit``, for every micro-batch of one or more streams of ``count_tokens`` rows.
+
+        A stream that is started again under its ``name`` goes on where it stopped. Its batches
+        come in order, so the ledger keeps only the number of the last one, however long it runs.
+        """
+        deltas = union_all(_deltas(inserted, deleted, revised))
+        return runner.commit_batches(deltas, self._store, name, _add_up)
+
+
+def _deltas(
+    inserted: DataFrame | None,
+    deleted: DataFrame | None,
+    revised: tuple[DataFrame, DataFrame] | None,
+) -> list[DataFrame]:
+    before, after = revised or (None, None)
+    signed = (1, inserted), (-1, deleted), (-1, before), (1, after)
+    return [_signed(counts, sign) for sign, counts in signed if counts is not None]
+
+
+def _add_up(change: Change, *deltas: DataFrame) -> None:
+    rows = union_all([*deltas, _read_totals(change.store)])
+    sums = rows.groupBy(*KEYS).agg(*(F.sum(name).alias(name) for name in MEASURES))
+    is_empty = (F.least(*MEASURES) == 0) & (F.greatest(*MEASURES) == 0)
+    folder = change.export(_TOTALS, sums.where(~is_empty).write.parquet)
+    written = change.store.spark.read.schema(_COLUMNS).parquet(folder)
+    impossible = written.where((F.least(*MEASURES) < 0) | (F.col("n_docs") == 0)).first()
+    if impossible:
+        raise LoadRefused(f"the batch would leave {impossible.asDict()}")
+
 
 def _signed(counts: DataFrame, sign: int) -> DataFrame:
     rows = counts.select(*KEYS, F.lit(1).alias("n_docs"), "n_bytes", "n_tokens")

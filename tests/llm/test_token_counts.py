@@ -5,14 +5,16 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from tokenizers import Tokenizer
 
 from masthead import LoadRefused, TableStore
 from masthead.llm.token_counts import TokenLedger, count_tokens
 from masthead.llm.tokenizing import Vocabulary
-from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import rows_of
+from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, documents, prose
+from tests.support import arrow_table, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -70,3 +72,36 @@ def test_a_failed_or_impossible_batch_changes_nothing(spark, ledger, vocabulary,
     assert ledger.totals().isEmpty()
     assert ledger.commit("first", inserted=counts)
     assert rows_of(ledger.totals()) == recount(rows, vocabulary)
+
+
+def test_a_stream_counts_a_batch_once_although_it_dies_after_committing_it(
+    spark, ledger, vocabulary, tmp_path, monkeypatch
+):
+    def deliver(kind, name, rows):
+        (tmp_path / kind).mkdir(exist_ok=True)
+        pq.write_table(arrow_table(DOCUMENT_COLUMNS, rows), tmp_path / kind / f"{name}.parquet")
+
+    def arrivals(kind):
+        docs = spark.readStream.schema(DOCUMENT_COLUMNS).parquet(str(tmp_path / kind))
+        return count_tokens(docs, vocabulary)
+
+    def catch_up():
+        writer = ledger.follow("crawl", inserted=arrivals("new"), deleted=arrivals("gone"))
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+    def commit_and_crash(*args, commit=TableStore._commit, **kwargs):
+        commit(*args, **kwargs)
+        raise OSError("machine lost")
+
+    rows = [(n, text, "aa", ["x", None][n % 2]) for n, text in enumerate(ODD_TEXTS)]
+    deliver("new", "first", rows[:4])
+    deliver("gone", "first", [])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(TableStore, "_commit", commit_and_crash)
+        catch_up()
+    assert rows_of(ledger.totals()) == sorted(recount(rows[:4], vocabulary), key=repr)
+
+    deliver("new", "second", rows[4:])
+    deliver("gone", "second", rows[3:4])
+    catch_up()
+    assert rows_of(ledger.totals()) == sorted(recount(rows[:3] + rows[4:], vocabulary), key=repr)
