@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from masthead.llm.arrays import deal, flat, read_ahead, run_bounds, scramble, text_slices
 from masthead.llm.signatures import Similarity, shingle_sets, signatures
-from masthead.llm.tables import by_bucket, one_row_per_id, read_table, workspace
+from masthead.llm.tables import by_bucket, has_repeats, one_row_per_id, read_table, workspace
 from masthead.operators.graph import connected_components
 from masthead.operators.skew import join_in_blocks, lookup
 from masthead.scratch import materialize
@@ -83,12 +83,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of ``docs``, that of the least id, for each of the ``near_duplicate_groups``."""
-    groups = near_duplicate_groups(docs, similarity)
-    staying = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(staying, "doc_id", "left_semi")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    return rows.withColumn("turn", turn).where(F.col("turn") == 1).select("row.*")
+    """One row of ``docs``, that of the least id, for each of the ``near_duplicate_groups``.
+
+    Of rows that share an id, the one with the greatest text stays, and the other columns settle a
+    tie. Texts are shuffled only for that, or if the ids that go are too many to broadcast.
+    """
+    with workspace(docs.sparkSession) as keep:
+        groups = near_duplicate_groups(docs, similarity)
+        leaving = keep(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    rows = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
+    staying = rows.join(leaving, "doc_id", "left_anti")
+    if has_repeats(rows, "doc_id"):
+        rivals = Window.partitionBy("doc_id").orderBy(F.desc("row.text"), F.md5(F.to_json("row")))
+        staying = staying.withColumn("turn", F.row_number().over(rivals)).where(F.col("turn") == 1)
+    return staying.select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -44,9 +44,14 @@ def one_row_per_id(rows: DataFrame, key: str, value: str) -> DataFrame:
     the values of a table without any are not shuffled.
     """
     rows = rows.select(F.col(key).cast("long"), value).where(F.isnotnull(key))
-    if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
-        return spread(rows)
-    return rows.groupBy(key).agg(F.max(value).alias(value))
+    if has_repeats(rows, key):
+        return rows.groupBy(key).agg(F.max(value).alias(value))
+    return spread(rows)
+
+
+def has_repeats(rows: DataFrame, key: str) -> bool:
+    """Whether any value of ``key`` is in several rows. No other column is read."""
+    return not rows.select(key).groupBy(key).count().where(F.col("count") > 1).isEmpty()
 
 
 def draw(rows: DataFrame, key: str, most: int, seed: int | str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from masthead.llm import near_duplicates
 from masthead.llm.signatures import Similarity, signatures
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def shingles(text):
@@ -91,3 +91,10 @@ def test_one_row_of_each_group_stays(spark):
     expected = documents(spark, [(doc_id, texts[doc_id]) for doc_id in staying])
     kept = near_duplicates.drop_near_duplicates(docs)
     assert (kept.columns, rows_of(kept)) == (docs.columns, rows_of(expected))
+
+
+def test_texts_with_unique_ids_are_filtered_where_they_lie(spark):
+    rows = [(1, "a b"), (2, "A  b"), (3, None), (4, None), (None, "x"), (None, "y")]
+    kept = near_duplicates.drop_near_duplicates(documents(spark, rows))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert rows_of(kept, "doc_id", "text") == [(1, "a b"), (3, None), (4, None)]
