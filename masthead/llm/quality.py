@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from masthead.functions.arrays import let
-from masthead.llm.columns import BLANK, WORD, or_empty, total, words_of
+from masthead.llm.columns import BLANK, WORD, indices, or_empty, total, words_of
 from masthead.llm.tables import read_table, spread, workspace
-from masthead.operators.skew import lookup
+from masthead.operators.skew import lookup, narrowed
 from masthead.scratch import materialize
 
 MIN_WORDS = 10
@@ -36,9 +36,6 @@ CHARACTER_CLASSES = {
     "punctuation": r"\p{P}",
 }
 
-# A document without a language is matched against this many of the largest languages.
-GUESSED_LANGUAGES = 16
-
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -72,9 +69,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     Args:
         docs: ``doc_id``, ``text`` and ``lang``. Every row is judged, repeats and null ids too.
-            A null text is empty. A null language is taken to be the large language whose common
-            words the text uses most. A language too small for a reference is judged by its
-            characters alone, against the whole corpus.
+            A null text is empty. A null language is taken to be the one, of all in the corpus,
+            whose common words the text uses most; ties go to the greatest label. If it uses none,
+            or if a language is too small for a reference, the text is judged by its characters
+            alone, against the whole corpus.
         rules: The limits and guards.
 
     Returns:
@@ -86,7 +84,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """
     docs = spread(docs.select("doc_id", "text", "lang"))
     with workspace(docs.sparkSession) as keep:
-        profiles = keep(_profiles(docs, _vocabularies(docs, rules.common_words)))
+        vocabularies = _vocabularies(docs, rules.common_words)
+        profiles = keep(_profiles(docs, vocabularies, _guesses(docs, vocabularies)))
         references = keep(_references(profiles, rules))
 
     measured = lookup(profiles, references, ["language"]).withColumns(
@@ -150,7 +149,7 @@ def _content_hash(docs: DataFrame) -> Column:
 
 
 def _vocabularies(docs: DataFrame, size: int) -> DataFrame:
-    """For each ``label``, null included, the ``choices`` of a language and its common words."""
+    """The ``common`` words of each ``lang``."""
     counts = (
         docs.where(F.isnotnull("lang"))
         .select("lang", F.explode(words_of("text")).alias("word"))
@@ -161,33 +160,51 @@ def _vocabularies(docs: DataFrame, size: int) -> DataFrame:
     uses = F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"), F.col("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     ranked = counts.withColumn("uses", uses).withColumn("rank", rank)
-    languages = materialize(
+    return materialize(
         ranked.where(F.col("rank") <= size)
         .groupBy("lang")
-        .agg(
-            F.sort_array(F.collect_list(F.when(F.col("uses") > 0, F.col("word")))).alias("words"),
-            F.sum("uses").alias("uses"),
-        )
+        .agg(F.sort_array(F.collect_list(F.when(F.col("uses") > 0, F.col("word")))).alias("common"))
+    )
+
+
+def _guesses(docs: DataFrame, vocabularies: DataFrame) -> DataFrame:
+    """Per ``content_hash`` of an unlabelled text, a ``guess``: its word histogram with most hits.
+
+    A text meets only the languages whose common words it uses, and has no row if there are none.
+    """
+    common = vocabularies.select(
+        "lang", F.size("common").alias("bins"), F.posexplode("common").alias("bin", "word")
+    )
+    words = docs.where(F.isnull("lang")).select(
+        _content_hash(docs).alias("content_hash"),
+        F.posexplode(words_of("text")).alias("position", "word"),
+    )
+    # Copies of a text share their positions, so they do not multiply its counts.
+    counts = (
+        narrowed(words, common, ["word"])
+        .groupBy("content_hash", "word")
+        .agg(F.count_distinct("position").alias("uses"))
+    )
+    found = F.map_from_entries(F.collect_list(F.struct("bin", "uses")))
+    matches = (
+        counts.join(common, "word")
+        .groupBy("content_hash", "lang", "bins")
+        .agg(F.sum("uses").alias("hits"), found.alias("found"))
     )
-    choice = F.struct("lang", "words")
-    labelled = languages.select("lang", F.array(choice).alias("choices"))
-    largest = languages.orderBy(F.desc("uses"), "lang").limit(GUESSED_LANGUAGES)
-    unlabelled = largest.select(F.lit(None), F.collect_list(choice))
-    label = F.struct("lang").alias("label")
-    return materialize(labelled.union(unlabelled).select(label, "choices"))
+    bins = indices(F.lit(0), F.col("bins"))
+    filled = F.transform(bins, lambda at: F.coalesce(F.col("found")[at], F.lit(0)))
+    histogram = F.struct("hits", "lang", filled.alias("counts"))
+    return materialize(matches.groupBy("content_hash").agg(F.max(histogram).alias("guess")))
 
 
-def _profiles(docs: DataFrame, vocabularies: DataFrame) -> DataFrame:
+def _profiles(docs: DataFrame, vocabularies: DataFrame, guesses: DataFrame) -> DataFrame:
     """All that is needed of each text: its base counts and its two histograms."""
     texts = docs.select(
-        "doc_id",
-        or_empty("text").alias("text"),
-        F.struct("lang").alias("label"),
-        _content_hash(docs).alias("content_hash"),
+        "doc_id", or_empty("text").alias("text"), "lang", _content_hash(docs).alias("content_hash")
     )
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    counted = (
-        lookup(texts, vocabularies, ["label"])
+    counted = materialize(
+        lookup(texts, vocabularies, ["lang"])
         .withColumn("words", words_of("text"))
         .select(
             "doc_id",
@@ -197,9 +214,12 @@ def _profiles(docs: DataFrame, vocabularies: DataFrame) -> DataFrame:
             let(lines, _count_repeats).cast("long").alias("n_dup_lines"),
             let(F.col("words"), _count_repeated_words).alias("n_repeat_words"),
             _count_classes(F.col("text"), list(CHARACTER_CLASSES)).alias("char_counts"),
-            let(F.col("words"), _best_word_histogram).alias("best"),
+            let(F.col("words"), _word_histogram).alias("own"),
         )
     )
+    placed = lookup(counted, guesses, ["content_hash"]).withColumn(
+        "best", F.coalesce("guess", "own")
+    )
     chars = {name: F.col("char_counts")[place] for place, name in enumerate(CHARACTER_CLASSES)}
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
     is_repetitive = 100 * n_repeated > MAX_REPEAT_PERCENT * n_words
@@ -210,7 +230,7 @@ def _profiles(docs: DataFrame, vocabularies: DataFrame) -> DataFrame:
         "language": F.struct("best.lang"),
         "word_counts": F.array_prepend("best.counts", n_words - F.col("best.hits")),
     }
-    return counted.withColumns(derived).drop("best")
+    return placed.withColumns(derived).drop("guess", "own", "best")
 
 
 def _count_repeats(items: Column) -> Column:
@@ -283,30 +303,22 @@ def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(items), beside_twin)
 
 
-def _best_word_histogram(words: Column) -> Column:
-    """Count the common words of each of the row's ``choices``, and take the one with most hits."""
-
-    def histogram(choice: Column) -> Column:
-        common = choice["words"]
-        ranks = let(
-            F.array_join(common, ","),
-            lambda listed: F.transform(words, lambda word: F.find_in_set(word, listed)),
-        )
-        counts = let(
-            F.array_remove(ranks, 0),
-            lambda hits: F.transform(
-                common,
-                lambda _, at: (F.size(hits) - F.size(F.array_remove(hits, at + 1))).cast("long"),
-            ),
-        )
-        return let(
-            counts,
-            lambda found: F.struct(
-                total(found).alias("hits"), choice["lang"].alias("lang"), found.alias("counts")
-            ),
-        )
-
-    return F.array_max(F.transform("choices", histogram))
+def _word_histogram(words: Column) -> Column:
+    """Count the ``common`` words of the row's ``lang``. All fields are null without one."""
+    ranks = let(
+        F.array_join("common", ","),
+        lambda listed: F.transform(words, lambda word: F.find_in_set(word, listed)),
+    )
+    counts = let(
+        F.array_remove(ranks, 0),
+        lambda hits: F.transform(
+            "common",
+            lambda _, at: (F.size(hits) - F.size(F.array_remove(hits, at + 1))).cast("long"),
+        ),
+    )
+    return let(
+        counts, lambda found: F.struct(total(found).alias("hits"), "lang", found.alias("counts"))
+    )
 
 
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
@@ -328,6 +340,8 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     usual_words = F.when(is_reliable, F.array_compact(F.array(*pooled))).alias("usual_words")
 
     corpus_chars = F.lit(sound.agg(usual_chars).first()[0]).cast("array<double>")
-    own = sound.groupBy("language").agg(usual_chars, usual_words)
+    # Texts that fit no language have nothing in common, so they are no reference for each other.
+    placed = sound.where(F.isnotnull("language.lang"))
+    own = placed.groupBy("language").agg(usual_chars, usual_words)
     references = profiles.select("language").distinct().join(own, "language", "left")
     return references.withColumn("usual_chars", F.coalesce("usual_chars", corpus_chars))

@@ -68,6 +68,44 @@ def test_junk_goes_and_prose_stays_even_under_a_flood_of_junk(spark):
     assert rows_of(kept) == rows_of(docs.where(F.col("doc_id") < len(clean)))
 
 
+def test_unlabelled_text_is_judged_as_with_its_label_in_each_of_many_languages(spark):
+    generator = random.Random(3)
+
+    # Made-up languages: each ends its words in its own letter, and all share the word "in".
+    def text_in(letter, length):
+        tokens = prose(generator, length).split()
+        return " ".join(word if word == "in" else word + letter for word in tokens)
+
+    letters = "abcdefghijklmnopqrst"
+    labelled = [
+        (text_in(letter, 400 - 10 * rank), letter)
+        for rank, letter in enumerate(letters)
+        for _ in range(12)
+    ]
+    keywords = [word for word in text_in("t", 400).split() if len(word) > 5]
+    probes = [*labelled[::12], (" ".join(["thet", *keywords]), "t")]
+    rows = [(None, *row) for row in labelled]
+    rows += [(n, text, label) for n, (text, lang) in enumerate(probes) for label in (lang, None)]
+    rows += [(n, text, None) for n, (text, _) in enumerate(probes)]
+    judged = quality.judge_quality(documents(spark, rows)).where("doc_id IS NOT NULL")
+    verdicts = Counter(rows_of(judged, "doc_id", "kept", "char_distance", "word_distance"))
+    assert {n for n, kept, *_ in verdicts if not kept} == {len(letters)}
+    assert list(verdicts.values()) == [3] * len(probes)
+    assert all(word_distance is not None for *_, word_distance in verdicts)
+
+
+def test_text_that_fits_no_language_is_judged_by_the_characters_of_the_corpus(spark, no_broadcast):
+    generator = random.Random(4)
+    clean = [(prose(generator, 300), "aa") for _ in range(40)]
+    clean += [(prose(generator, 300, "cc"), None)]
+    # Made-up junk, enough of it for a reference of its own.
+    junk = [(" ".join(str(generator.random()) for _ in range(100)), None) for _ in range(12)]
+    docs = documents(spark, [(n, *row) for n, row in enumerate(clean + junk)])
+    judged = quality.judge_quality(docs).select("doc_id", "kept", F.isnull("word_distance"))
+    expected = [(n, n < len(clean), lang is None) for n, (_, lang) in enumerate(clean + junk)]
+    assert rows_of(judged) == sorted(expected, key=repr)
+
+
 @pytest.mark.parametrize(
     ("first", "second", "distance"),
     [
