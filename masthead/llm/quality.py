@@ -5,7 +5,8 @@ commonest words plus a bin for all others. Ordinary prose keeps both close to th
 reference whatever its topic; menus, keyword lists, shouting and markup do not. Closeness is the
 Jensen-Shannon distance in bits, which runs from 0 to 1.
 
-The texts are scanned twice and never shuffled, and all work stays in the JVM.
+The texts are scanned up to three times, and all work stays in the JVM. They are shuffled, once,
+only if so many different texts have copies that their hashes cannot be broadcast.
 """
 
 import math
@@ -64,8 +65,8 @@ class QualityRules:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure every document and say whether to keep it.
 
-    The references come from the corpus itself. Each distinct text counts once in them, so a flood
-    of copies cannot make junk look usual.
+    The references come from the corpus itself. Each distinct text counts once in them and in the
+    choice of common words, so a flood of copies cannot make junk look usual.
 
     Args:
         docs: ``doc_id``, ``text`` and ``lang``. Every row is judged, repeats and null ids too.
@@ -149,12 +150,19 @@ def _content_hash(docs: DataFrame) -> Column:
 
 
 def _vocabularies(docs: DataFrame, size: int) -> DataFrame:
-    """The ``common`` words of each ``lang``."""
+    """The ``common`` words of each ``lang``, going by their uses in its distinct texts."""
+    texts = docs.where(F.isnotnull("lang")).select(
+        "lang", "text", _content_hash(docs).alias("content_hash")
+    )
+    copies = materialize(texts.groupBy("content_hash").count().where(F.col("count") > 1))
+    # The copies of a text share a weight of one, so the sums are whole but for rounding errors.
+    weight = 1 / F.coalesce("count", F.lit(1))
     counts = (
-        docs.where(F.isnotnull("lang"))
-        .select("lang", F.explode(words_of("text")).alias("word"))
+        lookup(texts, copies, ["content_hash"])
+        .select("lang", weight.alias("weight"), "text")
+        .select("lang", "weight", F.explode(words_of("text")).alias("word"))
         .groupBy("lang", "word")
-        .count()
+        .agg(F.rint(F.sum("weight")).cast("long").alias("count"))
     )
     # Spark keeps only each task's leaders before it shuffles for the window.
     uses = F.when(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"), F.col("count"))

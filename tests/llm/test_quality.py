@@ -106,6 +106,21 @@ def test_text_that_fits_no_language_is_judged_by_the_characters_of_the_corpus(sp
     assert rows_of(judged) == sorted(expected, key=repr)
 
 
+def test_copies_of_a_keyword_list_do_not_choose_the_common_words(spark):
+    generator = random.Random(5)
+
+    # Made-up junk with ordinary characters, which only the word test can tell from prose.
+    def keyword_list():
+        return " ".join(word[:6] for word in prose(generator, 400).split() if len(word) > 4)
+
+    clean = [prose(generator, 200) for _ in range(30)]
+    rows = [(n, text, "aa") for n, text in enumerate([*clean, keyword_list(), keyword_list()])]
+    plain = quality.judge_quality(documents(spark, rows))
+    flooded = quality.judge_quality(documents(spark, rows + rows[-1:] * 700)).distinct()
+    assert rows_of(flooded.where("NOT kept"), "doc_id") == [(30,), (31,)]
+    assert rows_of(flooded) == rows_of(plain)
+
+
 @pytest.mark.parametrize(
     ("first", "second", "distance"),
     [
