@@ -84,6 +84,25 @@ class WebClient:
             if status not in TRANSIENT_STATUSES:
                 return
 
+    def answers(self, requests: DataFrame, in_order: Sequence[str] = ()) -> DataFrame:
+        """The rows that ``fetch`` stores. Each action on them sends the requests again."""
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            given_up = False
+            for batch in batches:
+                for start in range(0, batch.num_rows, _REQUESTS_PER_BATCH):
+                    some, tries = batch.slice(start, _REQUESTS_PER_BATCH), []
+                    for position, url in enumerate(some["url"].to_pylist()):
+                        if not given_up:
+                            tries += [(position, attempt) for attempt in self.attempts(url)]
+                            given_up = bool(in_order) and tries[-1][1]["http_status"] != HTTP_OK
+                    if tries:
+                        yield _with_answers(some, tries)
+
+        spread = requests.repartition(self.connections, "url")
+        columns = f"{requests.schema.toDDL()}, {_ANSWER_COLUMNS}"
+        return spread.sortWithinPartitions(*in_order, "url").mapInArrow(send, columns)
+
 
 def url_from(template: str) -> Column:
     """Fill each ``{column}`` of a URL template with that column's escaped value."""
@@ -108,22 +127,7 @@ def fetch(requests: DataFrame, client: WebClient, *, in_order: Sequence[str] = (
         in_order: Columns that order requests of which later ones are useless without earlier ones.
             A connection then sends nothing more once one of its requests has failed for good.
     """
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given_up = False
-        for batch in batches:
-            for start in range(0, batch.num_rows, _REQUESTS_PER_BATCH):
-                some, tries = batch.slice(start, _REQUESTS_PER_BATCH), []
-                for position, url in enumerate(some["url"].to_pylist()):
-                    if not given_up:
-                        tries += [(position, attempt) for attempt in client.attempts(url)]
-                        given_up = bool(in_order) and tries[-1][1]["http_status"] != HTTP_OK
-                if tries:
-                    yield _with_answers(some, tries)
-
-    spread = requests.repartition(client.connections, "url").sortWithinPartitions(*in_order, "url")
-    columns = f"{requests.schema.toDDL()}, {_ANSWER_COLUMNS}"
-    return scratch.materialize(spread.mapInArrow(send, columns))
+    return scratch.materialize(client.answers(requests, in_order))
 
 
 def fetch_in_waves(requests: DataFrame, client: WebClient) -> Iterator[DataFrame]:
