@@ -6,11 +6,14 @@
 3. These candidates are indexed under token combinations; see ``masthead.llm.signatures``.
 4. Each is verified against one *anchor*, the most typical set that it shares a signature with. This
    settles a group of a million near copies with a million comparisons.
-5. The sets that are linked to an anchor form a *family*, and so do those that failed against it.
-   Families that share a signature are verified against each other in tiles of bounded size.
-
-Only pairs that are already connected are skipped, so the groups are those of comparing all pairs.
-Shingles are compared by their 64-bit hashes. No text is shuffled.
+5. Under a signature that few sets have, they are verified pair by pair. A bitmap of each set
+   bounds the overlap first, so tokens are shuffled only for pairs that come near the threshold.
+6. Under a *crowded* signature, the sets that are linked to an anchor form a *family*, and so do
+   those that failed against it. Each family is verified against all the smaller ones that it shares
+   such a signature with at once, in tiles of bounded size.
+
+Only pairs that are already connected or cannot be similar are skipped, so the groups are those of
+comparing all pairs. Shingles are compared by their 64-bit hashes. No text is shuffled.
 """
 
 import math
@@ -23,7 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from masthead.llm.arrays import deal, flat, read_ahead, run_bounds, scramble, text_slices
-from masthead.llm.signatures import Similarity, shingle_sets, signatures
+from masthead.llm.columns import total
+from masthead.llm.signatures import Similarity, bitmaps, shingle_sets, signatures
 from masthead.llm.tables import by_bucket, has_repeats, one_row_per_id, read_table, workspace
 from masthead.operators.graph import connected_components
 from masthead.operators.skew import join_in_blocks, lookup
@@ -38,6 +42,9 @@ HOT_USES = 10_000
 MAX_HOT_TOKENS = 250_000
 MIN_USES_IN_SLICE = 4
 
+# A signature of more sets than this is crowded, and its pairs are never listed.
+FEW_SETS = 32
+
 # One side of a tile has about this many sets or this many tokens, whichever comes first.
 TILE_SETS = 512
 TILE_TOKENS = 250_000
@@ -222,34 +229,109 @@ def _links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     index = materialize(_index(sets, similarity))
     leader = F.max(F.when(F.col("leads"), F.struct("typical", "doc_id")))
     buckets = index.groupBy("signature").agg(leader.alias("leader"), F.count("*").alias("sets"))
-    buckets = materialize(buckets.where(F.isnotnull("leader") & (F.col("sets") > 1)).drop("sets"))
+    buckets = materialize(buckets.where(F.isnotnull("leader") & (F.col("sets") > 1)))
     met = materialize(lookup(index.drop("typical"), buckets, ["signature"], "inner"))
+    met = met.withColumn("crowded", F.col("sets") > FEW_SETS)
+
+    members = materialize(_members(met, sets, similarity))
+    to_anchors = members.where("family.linked").select("doc_id", "node").toDF("a", "b")
+    pairs = _open_pairs(met.where(~F.col("crowded")), members)
+    close = materialize(_close_pairs(pairs, members, similarity))
+    ties = to_anchors.union(_verify_pairs(close, members, similarity))
+
+    crowd = members.where("crowded")
+    load = F.greatest(F.count("*") / TILE_SETS, F.sum("size") / TILE_TOKENS)
+    families = materialize(crowd.groupBy("family").agg(load.alias("load")))
+    if families.isEmpty():
+        return ties
+    meetings = materialize(_meetings(met.where("crowded"), crowd, families))
+    if meetings.isEmpty():
+        return ties
+    return ties.union(_verify_tiles(_tiles(meetings, crowd, families), similarity))
 
-    anchors = materialize(met.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("anchor")))
+
+def _members(met: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that met another, each with its ``family`` and whether it is ``crowded`` anywhere.
+
+    A set's ``node`` stands for it in ties: its anchor if it is linked to that, or else itself.
+    """
+    anchor, crowded = F.max("leader")["doc_id"].alias("anchor"), F.bool_or("crowded")
+    anchors = materialize(met.groupBy("doc_id").agg(anchor, crowded.alias("crowded")))
     targets = sets.select(F.col("doc_id").alias("anchor"), F.struct("size", "tokens").alias("to"))
     targets = targets.join(anchors.select("anchor").distinct(), "anchor", "left_semi")
     overlap = F.size(F.array_intersect("tokens", "to.tokens")).cast("long")
     is_linked = _is_similar(overlap, F.col("size") + F.col("to.size"), similarity)
     is_linked = (F.col("doc_id") == F.col("anchor")) | is_linked
-    members = materialize(
+    family = F.struct("anchor", is_linked.alias("linked"))
+    node = F.when(F.col("family.linked"), F.col("family.anchor")).otherwise(F.col("doc_id"))
+    return (
         lookup(anchors, targets, ["anchor"], "inner")
         .join(sets, "doc_id")
-        .select("doc_id", "size", F.struct("anchor", is_linked.alias("linked")).alias("family"))
+        .select("doc_id", "size", "tokens", "crowded", family.alias("family"))
+        .withColumn("node", node)
     )
-    to_anchors = members.where("family.linked").select("doc_id", "family.anchor").toDF("a", "b")
-    tiles = materialize(_tiles(met, members))
-    if tiles.isEmpty():
-        return to_anchors
-    return to_anchors.union(_verify_tiles(tiles, members, sets, similarity))
 
 
-def _tiles(met: DataFrame, members: DataFrame) -> DataFrame:
+def _open_pairs(met: DataFrame, members: DataFrame) -> DataFrame:
+    """The sets ``a`` and ``b`` that share a signature, unless an anchor connects them."""
+    present = F.sort_array(F.collect_list(F.struct("node", "doc_id", "leads")))
+    buckets = met.join(members.select("doc_id", "node"), "doc_id").groupBy("signature")
+    buckets = buckets.agg(present.alias("present")).select("present")
+    unsettled = buckets.where(F.array_min("present.node") < F.array_max("present.node")).distinct()
+
+    def is_partner(other: Column) -> Column:
+        return (F.col("own.node") < other["node"]) & (F.col("own.leads") | other["leads"])
+
+    partners = F.explode(F.filter("present", is_partner)["doc_id"])
+    each = unsettled.withColumn("own", F.explode("present"))
+    return each.select(F.col("own.doc_id").alias("a"), partners.alias("b")).distinct()
+
+
+def _close_pairs(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose sizes and bitmaps differ little enough for them to be similar."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in read_ahead(batches):
+            ids, sizes, tokens = batch.columns
+            columns = [ids, sizes, tokens.value_lengths(), bitmaps(tokens)]
+            yield pa.record_batch(columns, names=["doc_id", "size", "shared", "bitmap"])
+
+    sets = members.select("doc_id", "size", "tokens")
+    sketches = sets.mapInArrow(sketch, "doc_id long, size long, shared int, bitmap array<long>")
+    width = F.least(F.size("of_a.bitmap"), F.size("of_b.bitmap"))
+
+    def differing_bits(word: Column) -> Column:
+        def fold(bitmap: str, start: Column) -> Column:
+            places = F.sequence(word, F.size(bitmap) - 1, width)
+            return F.aggregate(places, start, lambda bits, at: bits.bitwiseXOR(F.get(bitmap, at)))
+
+        return F.bit_count(fold("of_a.bitmap", fold("of_b.bitmap", F.lit(0).cast("long"))))
+
+    mismatches = total(F.transform(F.sequence(F.lit(0), width - 1), differing_bits))
+    both_shared = F.col("of_a.shared") + F.col("of_b.shared")
+    most_overlap = F.least("of_a.shared", "of_b.shared", (both_shared - mismatches) / 2)
+    is_close = _is_similar(most_overlap, F.col("of_a.size") + F.col("of_b.size"), similarity)
+    return _with_ends(pairs, materialize(sketches)).where(is_close).select("a", "b")
+
+
+def _verify_pairs(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    overlap = F.size(F.array_intersect("of_a.tokens", "of_b.tokens")).cast("long")
+    is_linked = _is_similar(overlap, F.col("of_a.size") + F.col("of_b.size"), similarity)
+    sets = members.select("doc_id", "node", "size", "tokens")
+    return _with_ends(pairs, sets).where(is_linked).select("of_b.node", "of_a.node").toDF("a", "b")
+
+
+def _with_ends(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add to each pair the rows of its two sets, as ``of_a`` and ``of_b``."""
+    rows = sets.select("doc_id", F.struct(*sets.drop("doc_id").columns))
+    return pairs.join(rows.toDF("a", "of_a"), "a").join(rows.toDF("b", "of_b"), "b")
+
+
+def _meetings(met: DataFrame, members: DataFrame, families: DataFrame) -> DataFrame:
     """The pairs of families, ``small`` and ``large``, that may hold a link not yet implied.
 
-    Each comes with the number of blocks that it must be cut into.
+    Each comes with its ``load``: how many sides of a tile it fills, which may be a fraction.
     """
-    blocks = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("size") / TILE_TOKENS))
-    families = materialize(members.groupBy("family").agg(blocks.alias("blocks")))
     present = materialize(
         met.join(members, "doc_id")
         .groupBy("signature", "family")
@@ -260,36 +342,52 @@ def _tiles(met: DataFrame, members: DataFrame) -> DataFrame:
     pairs = join_in_blocks(present.drop("leads"), leading, ["signature"]).where(is_open)
     pairs = pairs.select(F.sort_array(F.array("family", "other")).alias("pair")).distinct()
     ends = materialize(pairs.withColumn("family", F.explode("pair")))
-    side = F.struct("blocks", "family")
+    side = F.struct("load", "family")
     sized = lookup(ends, families, ["family"]).groupBy("pair")
     return sized.agg(F.min(side).alias("small"), F.max(side).alias("large")).drop("pair")
 
 
-def _verify_tiles(
-    tiles: DataFrame, members: DataFrame, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    needed = materialize(tiles.select(F.inline(F.array("small", "large"))).distinct())
-    node = F.when(F.col("family.linked"), F.col("family.anchor")).otherwise(F.col("doc_id"))
-    blocks = materialize(
-        lookup(members.drop("size"), needed, ["family"], "inner")
-        .join(sets, "doc_id")
-        .groupBy("family", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct(node.alias("node"), "size", "tokens")).alias("sets"))
+def _tiles(meetings: DataFrame, members: DataFrame, families: DataFrame) -> DataFrame:
+    """Each block of a family, ``large_sets``, with each block of ``small_sets`` that it must meet.
+
+    All the families that meet a larger one share blocks, so the number of tiles follows the number
+    of their sets and not of families. Within one family, each two blocks meet once.
+    """
+
+    def block_of(load: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.ceil(load)).alias("block")
+
+    def blocks_of(side: str, first: Column) -> list[Column]:
+        numbers = F.sequence(first, F.ceil(f"{side}.load") - 1)
+        return [F.col(f"{side}.family"), F.explode(numbers).alias("block")]
+
+    sets = F.collect_list(F.struct("node", "size", "tokens"))
+    dealt = lookup(members, families, ["family"], "inner").select("*", block_of("load"))
+    meetings = meetings.withColumn("within", F.col("small") == F.col("large"))
+    party = ["large", "within"]
+    parties = materialize(meetings.groupBy(*party).agg(F.sum("small.load").alias("party_load")))
+    small_blocks = (
+        lookup(meetings, parties, party, "inner")
+        .select(*party, "party_load", *blocks_of("small", F.lit(0)))
+        .join(dealt, ["family", "block"])
+        .groupBy(*party, block_of("party_load"))
+        .agg(sets.alias("small_sets"))
     )
-    for side in ("small", "large"):
-        block = F.explode(F.sequence(F.lit(0), F.col(f"{side}.blocks") - 1))
-        tiles = materialize(tiles.withColumn(f"{side}_block", block).hint("rebalance"))
-    tiles = tiles.where("small != large OR small_block <= large_block")
-    for side in ("small", "large"):
-        key = {"family": F.col(f"{side}.family"), "block": F.col(f"{side}_block")}
-        tiles = tiles.withColumns(key).join(blocks.toDF(*key, f"{side}_sets"), list(key))
+    large_blocks = dealt.groupBy("family", "block").agg(sets.alias("large_sets"))
+    first = F.when(F.col("within"), F.col("block")).otherwise(0)
+    tiles = small_blocks.select("small_sets", *blocks_of("large", first))
+    return tiles.join(large_blocks, ["family", "block"]).select("small_sets", "large_sets")
+
 
+def _verify_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for small, large in zip(batch["small_sets"], batch["large_sets"]):
                 yield _connect_tile(small.values, large.values, similarity)
 
-    return tiles.select("small_sets", "large_sets").mapInArrow(verify, "a long, b long").distinct()
+    # Ties are far smaller than tiles, so they wait until the task has read its input.
+    ties = tiles.mapInArrow(lambda batches: read_ahead(verify(batches)), "a long, b long")
+    return ties.distinct()
 
 
 def _connect_tile(

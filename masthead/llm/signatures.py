@@ -17,7 +17,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from masthead.llm.arrays import GOLDEN, hash_strings, ranges, run_bounds, scramble, split_words
+from masthead.llm.arrays import (
+    GOLDEN,
+    as_lists,
+    bounds_of,
+    flat,
+    hash_strings,
+    ranges,
+    run_bounds,
+    scramble,
+    split_words,
+)
+
+_TOKENS_PER_BITMAP_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -61,6 +73,22 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [own[run_bounds(own)[:-1]] for own in ordered]
 
 
+def bitmaps(sets: pa.ListArray) -> pa.ListArray:
+    """For each set of tokens, 64-bit words in which every token has flipped one bit.
+
+    Two sets differ in at least as many tokens as their bitmaps differ in bits (Sandes, Teodoro and
+    Melo, "Bitmap filter", 2020). The number of words is a power of two, so a longer bitmap is
+    folded onto a shorter one by exclusive or.
+    """
+    tokens, sizes = flat(sets), sets.value_lengths().to_numpy()
+    widths = 1 << np.ceil(np.log2(np.maximum(sizes / _TOKENS_PER_BITMAP_WORD, 1))).astype(np.int64)
+    bounds = bounds_of(widths)
+    places = np.repeat(bounds[:-1], sizes) + ((tokens >> 6) & np.repeat(widths - 1, sizes))
+    words = np.zeros(bounds[-1], np.int64)
+    np.bitwise_xor.at(words, places, 1 << (tokens & 63))
+    return as_lists(words, bounds)
+
+
 def signatures(
     tokens: np.ndarray, uses: np.ndarray, size: int, similarity: Similarity
 ) -> tuple[np.ndarray, np.ndarray]:

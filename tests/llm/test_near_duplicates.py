@@ -10,7 +10,7 @@ import pytest
 from masthead.llm import near_duplicates
 from masthead.llm.signatures import Similarity, signatures
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import plan_of, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def shingles(text):
@@ -55,6 +55,28 @@ def tangled_texts():
     return dict(enumerate(texts, start=-5))
 
 
+def frayed_copies():
+    """Close copies of one made-up text, and loose ones that each repeat 14 of their edits."""
+    generator = random.Random(3)
+    original = dict(enumerate(prose(generator, 200).split()))
+    edits = [(place, f"edit{place}") for place in range(25, 175)]
+    choices = [[edit] for edit in edits] + [generator.sample(edits, 14) for _ in range(130)]
+    choices += [chosen[1:] for chosen in choices[-20:]]
+    return dict(enumerate(" ".join((original | dict(chosen)).values()) for chosen in choices))
+
+
+def count_sets_in_tiles(spark, monkeypatch):
+    """An accumulator of the sets that are verified in tiles, repeats included."""
+    counted, connect = spark.sparkContext.accumulator(0), near_duplicates._connect_tile
+
+    def counting(left, right, similarity):
+        counted.add(len(left) + len(right))
+        return connect(left, right, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_connect_tile", counting)
+    return counted
+
+
 @pytest.mark.parametrize("percent", [50, 80, 100])
 @pytest.mark.parametrize("class_limits", [(), (1,), (1, 1), (8, 20), (4, 10, 20)])
 def test_similar_sets_share_a_signature_under_which_the_smaller_leads(percent, class_limits):
@@ -84,6 +106,36 @@ def test_groups_are_those_of_all_pairs_when_everything_is_split(spark, no_broadc
     assert rows_of(found, "doc_id", "n_shingles", "component_id") == groups_of_all_pairs(texts)
 
 
+def test_a_large_group_is_not_read_again_for_each_loose_copy(spark, monkeypatch):
+    texts, counted = frayed_copies(), count_sets_in_tiles(spark, monkeypatch)
+    found = near_duplicates.near_duplicate_groups(documents(spark, texts.items()))
+    assert rows_of(found, "doc_id", "n_shingles", "component_id") == groups_of_all_pairs(texts)
+    assert counted.value <= 3 * len(texts)
+
+
+@pytest.mark.parametrize("few_sets", [1, 1000])
+def test_tiles_alone_and_pairs_alone_find_every_link(spark, monkeypatch, few_sets):
+    for name, value in {"FEW_SETS": few_sets, "TILE_SETS": 16}.items():
+        monkeypatch.setattr(near_duplicates, name, value)
+    texts = dict(enumerate([*tangled_texts().values(), *frayed_copies().values()]))
+    found = near_duplicates.near_duplicate_groups(documents(spark, texts.items()))
+    assert rows_of(found, "doc_id", "n_shingles", "component_id") == groups_of_all_pairs(texts)
+
+
+def test_bitmaps_of_any_width_keep_similar_pairs_and_drop_distant_ones(spark):
+    generator = random.Random(4)
+    pool = [generator.getrandbits(64) - 2**63 for _ in range(400)]
+    sizes = (1, 4, 5, 32, 33, 40, 64, 80, 81, 128, 160, 250, 260)
+    sets = [set(pool[start : start + size]) for size in sizes for start in (0, 3, 100)]
+    rows = [(n, len(tokens), list(tokens)) for n, tokens in enumerate(sets)]
+    members = frame(spark, "doc_id long, size long, tokens array<long>", rows)
+    pairs = list(itertools.combinations(range(len(sets)), 2))
+    candidates = frame(spark, "a long, b long", pairs)
+    close = set(rows_of(near_duplicates._close_pairs(candidates, members, Similarity())))
+    assert close >= {(a, b) for a, b in pairs if are_similar(sets[a], sets[b])}
+    assert all(are_similar(sets[a], sets[b], 60) for a, b in close)
+
+
 def test_one_row_of_each_group_stays(spark):
     texts = tangled_texts()
     staying = {least for _, _, least in groups_of_all_pairs(texts)}
