@@ -145,6 +145,8 @@ def test_small_batches_touch_one_partition_and_leave_no_intermediates(spark, sto
     try:
         for number in range(20):
             deliver(inbox, "registry_lines", snapshot(1, f"{number}\tnew"))
+            # A poll that listed the inbox just before the delivery can end the first wait.
+            query.processAllAvailable()
             query.processAllAvailable()
             tables = map(store.reopened().files, ("issn_map", issn_map.EXPORT, issn_map.MIRROR))
             layouts.append({folder for files in tables for folder in files["folders"]})
