@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from masthead.scratch import materialize
 from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, documents, prose
+from tests.llm.test_near_duplicates import count_sets_in_tiles, frayed_copies, groups_of_all_pairs
 from tests.support import arrow_table
 
 
@@ -36,6 +37,14 @@ def test_the_decisions_of_each_stage_take_effect(spark):
     assert packed == mixed
 
 
+def test_loose_copies_do_not_multiply_the_work_of_dropping_near_duplicates(spark, monkeypatch):
+    texts, counted = frayed_copies(), count_sets_in_tiles(spark, monkeypatch)
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, texts.items()), "unused")
+    staying = {least for _, _, least in groups_of_all_pairs(texts)}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(staying)
+    assert counted.value <= 3 * len(texts)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENT_COLUMNS, []), tmp_path / "documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
