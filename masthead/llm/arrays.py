@@ -20,6 +20,7 @@ _SCRAMBLERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _SPACE = ord(" ")
 _WORDS_PER_PASS = 4096
+_LONG_WORD_BYTES = 64
 
 
 class Words(NamedTuple):
@@ -50,10 +51,15 @@ def read_ahead(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices of about ``SLICE_BYTES`` of the column ``text``."""
     for batch in read_ahead(batches):
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        cuts = run_bounds(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)
-        for start, stop in zip(cuts, cuts[1:]):
-            yield batch.slice(start, stop - start)
+        for rows in row_slices(batch["text"], SLICE_BYTES):
+            yield batch[rows]
+
+
+def row_slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive runs of rows that each hold about ``size`` bytes of text."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    cuts = run_bounds(np.cumsum(sizes, dtype=np.int64) // size).tolist()
+    return map(slice, cuts, cuts[1:])
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -68,6 +74,34 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, text by text, and the bounds of each text's share of them.
+
+    Words are read where they lie, eight bytes at a time, which is far cheaper than splitting.
+    """
+    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+    joined = b" ".join([b"", *encoded, b" " * 8])
+    octets = np.frombuffer(joined, np.uint8)
+    is_blank = (octets == _SPACE) | ((ord("\t") <= octets) & (octets <= ord("\r")))
+    edges = np.flatnonzero(is_blank[1:] != is_blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+
+    def chunks(words: np.ndarray | slice, done: int) -> np.ndarray:
+        beyond = np.maximum(done + 8 - lengths[words], 0)
+        return eight_from[starts[words] + done] << (8 * beyond).astype(np.uint64)
+
+    hashes = scramble(lengths.astype(np.uint64) * GOLDEN + chunks(slice(None), 0))
+    longer, done = np.flatnonzero(lengths > 8), 8
+    while len(longer) and done < _LONG_WORD_BYTES:
+        hashes[longer] = scramble(hashes[longer] + chunks(longer, done))
+        done += 8
+        longer = longer[lengths[longer] > done]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(octets[starts[word] :][: lengths[word]])
+    return hashes, np.searchsorted(starts, bounds_of([len(text) + 1 for text in encoded]))
+
+
 def letter_grams(
     words: pa.Array, orders: Sequence[int], prefix_orders: Sequence[int] = ()
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -169,8 +203,32 @@ def deal(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
 
     Shuffling such rows costs a fraction of shuffling one row per value.
     """
+    numbers, order, bounds = _bucket_runs(buckets)
+    lists = {name: as_lists(values[order], bounds) for name, values in columns.items()}
+    return pa.record_batch({"bucket": numbers, **lists})
+
+
+def deal_packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """As ``deal``, but each list is one binary value, which Spark moves without looking inside."""
+    numbers, order, bounds = _bucket_runs(buckets)
+
+    def pack(values: np.ndarray) -> pa.Array:
+        offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+        buffers = [None, offsets, pa.py_buffer(values[order])]
+        return pa.Array.from_buffers(pa.binary(), len(numbers), buffers)
+
+    packed = {name: pack(values) for name, values in columns.items()}
+    return pa.record_batch({"bucket": numbers, **packed})
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    """The numbers in a column from ``deal_packed``, one row after the other."""
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), kind)
+
+
+def _bucket_runs(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct buckets, the stable order that sorts by them, and their bounds in that order."""
     narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     bounds = run_bounds(narrow[order])
-    lists = {name: as_lists(values[order], bounds) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]].astype(np.int32), **lists})
+    return buckets[order[bounds[:-1]]].astype(np.int32), order, bounds

@@ -25,7 +25,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from masthead.llm.arrays import deal, flat, read_ahead, run_bounds, scramble, text_slices
+from masthead.llm.arrays import (
+    as_lists,
+    bounds_of,
+    deal_packed,
+    flat,
+    ranges,
+    read_ahead,
+    run_bounds,
+    scramble,
+    text_slices,
+    unpack,
+)
 from masthead.llm.columns import total
 from masthead.llm.signatures import Similarity, bitmaps, shingle_sets, signatures
 from masthead.llm.tables import by_bucket, has_repeats, one_row_per_id, read_table, workspace
@@ -35,6 +46,7 @@ from masthead.scratch import materialize
 
 # A counting task holds about this many occurrences of shingles.
 POSTINGS_PER_BUCKET = 1_000_000
+_POSTINGS_PER_ROW = 256
 
 # A shingle that would fill a hundredth of a bucket is counted beforehand, and its occurrences are
 # spread over all buckets. Only the commonest are, which bounds the table that tasks receive.
@@ -42,6 +54,10 @@ HOT_USES = 10_000
 MAX_HOT_TOKENS = 250_000
 MIN_USES_IN_SLICE = 4
 
+# Tasks are told the ids of up to this many exact copies, and leave them out of the count. Further
+# copies are counted, which costs time but changes no group.
+MAX_KNOWN_COPIES = 1_000_000
+
 # A signature of more sets than this is crowded, and its pairs are never listed.
 FEW_SETS = 32
 
@@ -72,7 +88,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
             .groupBy("fingerprint", "size")
             .agg(F.min("doc_id").alias("doc_id"))
         )
-        shared = materialize(_shared_tokens(texts, census, similarity))
+        copies = documents.where(F.col("size") > 0).join(originals, "doc_id", "left_anti")
+        shared = materialize(_shared_tokens(texts, census, copies, similarity))
         sets = materialize(_candidate_sets(shared, originals, similarity))
         least_ids = _least_connected_ids(materialize(_links(sets, similarity)))
 
@@ -134,47 +151,76 @@ def _census(texts: DataFrame, similarity: Similarity) -> DataFrame:
             fingerprints = list(map(xxhash.xxh3_128_digest, sets))
             yield rows(doc_id=batch["doc_id"], size=list(map(len, sets)), fingerprint=fingerprints)
             tokens = np.sort(np.concatenate(list(dict(zip(fingerprints, sets)).values())))
-            bounds = run_bounds(tokens)
-            frequent = np.flatnonzero(np.diff(bounds) >= MIN_USES_IN_SLICE)
-            yield rows(token=tokens[bounds[frequent]], uses=np.diff(bounds)[frequent])
+            later = tokens[MIN_USES_IN_SLICE - 1 :]
+            frequent, extra = np.unique(later[later == tokens[: len(later)]], return_counts=True)
+            yield rows(token=frequent, uses=extra + MIN_USES_IN_SLICE - 1)
 
     columns = "doc_id long, size long, token long, uses long, fingerprint binary"
     return texts.mapInArrow(census, columns)
 
 
-def _shared_tokens(texts: DataFrame, census: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id``, ``token`` and its ``uses``, for all tokens that are in several documents."""
-    buckets = math.ceil((census.agg(F.sum("size")).first()[0] or 1) / POSTINGS_PER_BUCKET)
-    buckets = max(buckets, texts.sparkSession.sparkContext.defaultParallelism)
+def _buckets_for(postings: int, spark: SparkSession) -> int:
+    return max(math.ceil(postings / POSTINGS_PER_BUCKET), spark.sparkContext.defaultParallelism)
+
+
+def _bucket_of_hash(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes.view(np.uint64) >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+
+
+def _bucket_of_id(ids: np.ndarray, buckets: int) -> np.ndarray:
+    return _bucket_of_hash(scramble(ids.view(np.uint64)), buckets)
+
+
+def _shared_tokens(
+    texts: DataFrame, census: DataFrame, copies: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``tokens`` that are in several documents, with their ``owners`` and ``uses``.
+
+    There is one for almost every word of a copied text, so many are packed into each row.
+    """
+    buckets = _buckets_for(census.agg(F.sum("size")).first()[0] or 0, texts.sparkSession)
     frequent = census.groupBy("token").agg(F.sum("uses").alias("uses"))
     hottest = frequent.where(F.col("uses") >= HOT_USES).orderBy(F.desc("uses"), "token")
     hot = hottest.limit(MAX_HOT_TOKENS).toArrow().sort_by("token")
     hot_tokens, hot_uses = hot["token"].to_numpy(), hot["uses"].to_numpy()
+    known = copies.select("doc_id").limit(MAX_KNOWN_COPIES).toArrow()
+    copy_ids = np.sort(known["doc_id"].to_numpy())
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
+            batch = batch.filter(~_is_among(batch["doc_id"].to_numpy(), copy_ids))
+            if not len(batch):
+                continue
             sets = shingle_sets(batch["text"], similarity.shingle_words)
             ids = batch["doc_id"].to_numpy()
             # Of equal sets only the one with the least id can be an original.
-            rows = list({sets[row].tobytes(): row for row in np.argsort(ids)[::-1]}.values())
+            least = {xxhash.xxh3_128_digest(sets[row]): row for row in np.argsort(ids)[::-1]}
+            rows = list(least.values())
             tokens = np.concatenate([sets[row] for row in rows])
             owners = np.repeat(ids[rows], [len(sets[row]) for row in rows])
-            routes = tokens.view(np.uint64).copy()
-            is_hot = _is_among(tokens, hot_tokens)
-            routes[is_hot] = scramble(owners[is_hot].view(np.uint64))
-            yield deal(routes % np.uint64(buckets), tokens=tokens, owners=owners)
+            routes, is_hot = _bucket_of_hash(tokens, buckets), _is_among(tokens, hot_tokens)
+            routes[is_hot] = _bucket_of_id(owners[is_hot], buckets)
+            yield deal_packed(routes, tokens=tokens, owners=owners)
 
     def count(bucket: pa.Table) -> pa.Table:
-        tokens = flat(bucket["tokens"])
+        tokens = unpack(bucket["tokens"])
         order = np.argsort(tokens)
-        tokens, owners = tokens[order], flat(bucket["owners"])[order]
+        tokens = tokens[order]
+        starts, stops = (np.searchsorted(tokens, hot_tokens, side) for side in ("left", "right"))
+        is_repeat = np.concatenate([[False], tokens[1:] == tokens[:-1], [False]])
+        is_shared = is_repeat[1:] | is_repeat[:-1]
+        is_shared[ranges(starts, stops - starts)] = True
+        tokens, owners = tokens[is_shared], unpack(bucket["owners"])[order[is_shared]]
         lengths = np.diff(run_bounds(tokens))
         uses, is_hot = np.repeat(lengths, lengths), _is_among(tokens, hot_tokens)
         uses[is_hot] = hot_uses[np.searchsorted(hot_tokens, tokens[is_hot])]
-        return pa.table({"doc_id": owners, "token": tokens, "uses": uses}).filter(uses > 1)
+        rows = np.arange(len(tokens)) // _POSTINGS_PER_ROW
+        packed = deal_packed(rows, tokens=tokens, owners=owners, uses=uses)
+        return pa.table(packed).drop_columns("bucket")
 
-    postings = texts.mapInArrow(post, "bucket int, tokens array<long>, owners array<long>")
-    return by_bucket(postings, buckets).applyInArrow(count, "doc_id long, token long, uses long")
+    postings = texts.mapInArrow(post, "bucket int, tokens binary, owners binary")
+    columns = "tokens binary, owners binary, uses binary"
+    return by_bucket(postings, buckets).applyInArrow(count, columns)
 
 
 def _is_among(tokens: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -185,13 +231,37 @@ def _is_among(tokens: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 def _candidate_sets(shared: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
     """The originals that share enough tokens to be similar to anything, with those tokens."""
-    return (
-        shared.join(originals.select("doc_id", "size"), "doc_id")
-        .groupBy("doc_id", "size")
-        .agg(F.collect_list(F.struct("token", "uses")).alias("shared"))
-        .where(100 * F.size("shared").cast("long") >= similarity.min_percent * F.col("size"))
-        .select("doc_id", "size", F.col("shared.token").alias("tokens"), "shared.uses")
-    )
+    load = shared.count() * _POSTINGS_PER_ROW + originals.count()
+    buckets = _buckets_for(load, shared.sparkSession)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in read_ahead(batches):
+            postings = {name: unpack(batch[name]) for name in batch.schema.names}
+            yield deal_packed(_bucket_of_id(postings["owners"], buckets), **postings)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in read_ahead(batches):
+            routes = _bucket_of_id(batch["doc_id"].to_numpy(), buckets).astype(np.int32)
+            yield pa.record_batch([routes, *batch.columns], names=["bucket", "doc_id", "size"])
+
+    def gather(postings: pa.Table, sets: pa.Table) -> pa.Table:
+        owners, ids = unpack(postings["owners"]), sets["doc_id"].to_numpy()
+        order = np.argsort(owners)
+        starts, stops = (np.searchsorted(owners, ids, side, order) for side in ("left", "right"))
+        is_candidate = 100 * (stops - starts) >= similarity.min_percent * sets["size"].to_numpy()
+        starts, lengths = starts[is_candidate], (stops - starts)[is_candidate]
+        places, bounds = order[ranges(starts, lengths)], bounds_of(lengths)
+        sets = sets.select(["doc_id", "size"]).filter(is_candidate)
+        for name in ("tokens", "uses"):
+            sets = sets.append_column(name, as_lists(unpack(postings[name])[places], bounds))
+        return sets
+
+    posted = shared.mapInArrow(post, "bucket int, tokens binary, owners binary, uses binary")
+    sizes = originals.select("doc_id", "size")
+    placed = sizes.mapInArrow(place, "bucket int, doc_id long, size long")
+    together = by_bucket(posted, buckets).cogroup(by_bucket(placed, buckets))
+    columns = "doc_id long, size long, tokens array<long>, uses array<long>"
+    return together.applyInArrow(gather, columns)
 
 
 def _index(sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -12,6 +12,7 @@ mismatches than the threshold allows, and then any two similar sets must share a
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,18 @@ from masthead.llm.arrays import (
     as_lists,
     bounds_of,
     flat,
-    hash_strings,
+    hash_words,
     ranges,
+    row_slices,
     run_bounds,
     scramble,
-    split_words,
 )
 
 _TOKENS_PER_BITMAP_WORD = 32
 
+# The arrays for this much text stay in the processor's cache.
+_BYTES_PER_PASS = 256 << 10
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -57,20 +61,31 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     A text of fewer than ``width`` words is one shingle, and a text without words has none.
     """
-    words = split_words(pc.ascii_lower(texts))
+    passes = row_slices(texts, _BYTES_PER_PASS)
+    return [tokens for rows in passes for tokens in _shingle_sets(texts[rows], width)]
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    words, bounds = hash_words(pc.ascii_lower(texts))
     # Zeros after each text keep shingles from running on into the next one.
-    padding = np.repeat(words.bounds[1:], width - 1)
-    hashes = np.insert(hash_strings(words.vocabulary)[words.codes], padding, 0)
-    rolling = np.zeros(max(len(hashes) - width + 1, 0), np.uint64)
+    padding = np.zeros(width - 1, np.uint64)
+    padded = [part for start, stop in pairwise(bounds) for part in (words[start:stop], padding)]
+    hashes = np.concatenate(padded)
+    rolling = np.zeros(len(hashes) - width + 1, np.uint64)
     for step in range(width):
-        rolling = rolling * GOLDEN + hashes[step : step + len(rolling)]
+        rolling *= GOLDEN
+        rolling += hashes[step : step + len(rolling)]
     tokens = scramble(rolling).view(np.int64)
 
-    lengths = np.diff(words.bounds)
-    starts = words.bounds[:-1] + np.arange(len(lengths)) * (width - 1)
-    counts = np.maximum(lengths - width + 1, lengths > 0)
-    ordered = (np.sort(tokens[start : start + count]) for start, count in zip(starts, counts))
-    return [own[run_bounds(own)[:-1]] for own in ordered]
+    lengths = np.diff(bounds)
+    starts = bounds[:-1] + np.arange(len(lengths)) * (width - 1)
+    stops = starts + np.maximum(lengths - width + 1, lengths > 0)
+    spans = list(map(slice, starts.tolist(), stops.tolist()))
+    for span in spans:
+        tokens[span].sort()
+    is_new = np.concatenate([[True], tokens[1:] != tokens[:-1], [True]])
+    is_new[starts] = True
+    return [tokens[span][is_new[span]] for span in spans]
 
 
 def bitmaps(sets: pa.ListArray) -> pa.ListArray:

@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from masthead.llm import near_duplicates
-from masthead.llm.signatures import Similarity, signatures
+from masthead.llm.signatures import Similarity, shingle_sets, signatures
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import frame, plan_of, rows_of
 
@@ -77,6 +78,28 @@ def count_sets_in_tiles(spark, monkeypatch):
     return counted
 
 
+@pytest.mark.parametrize("width", [1, 5])
+def test_tokens_are_equal_exactly_when_their_shingles_are(width):
+    # Made-up words that differ in one character, at any place, or only in length.
+    words = [f"{'a' * n}{mark}{'a' * (70 - n)}" for n in range(71) for mark in "bB\0\x08\x0eÉ\xa0"]
+    words += [letter * length for letter in "a\0" for length in range(1, 80)]
+    long_text = prose(random.Random(5), 60_000)
+    texts = [*ODD_TEXTS, *words, long_text, *words[::9], long_text.upper(), "", None]
+    texts += [blank.join(words) for blank in (*" \t\n\v\f\r", " \r\n")]
+
+    def owners(sets):
+        found = {}
+        for row, items in enumerate(sets):
+            for item in items:
+                found.setdefault(item, []).append(row)
+        return sorted(found.values())
+
+    found = shingle_sets(pa.array(["left out", *texts])[1:], width)
+    assert all((tokens[:-1] < tokens[1:]).all() for tokens in found)
+    single_words = [set((text or "").encode().lower().split()) for text in texts]
+    assert owners(found) == owners(single_words if width == 1 else map(shingles, texts))
+
+
 @pytest.mark.parametrize("percent", [50, 80, 100])
 @pytest.mark.parametrize("class_limits", [(), (1,), (1, 1), (8, 20), (4, 10, 20)])
 def test_similar_sets_share_a_signature_under_which_the_smaller_leads(percent, class_limits):
@@ -106,6 +129,14 @@ def test_groups_are_those_of_all_pairs_when_everything_is_split(spark, no_broadc
     assert rows_of(found, "doc_id", "n_shingles", "component_id") == groups_of_all_pairs(texts)
 
 
+def test_copies_that_tasks_are_not_told_of_change_no_group(spark, monkeypatch):
+    for name, value in {"MAX_KNOWN_COPIES": 20, "HOT_USES": 8}.items():
+        monkeypatch.setattr(near_duplicates, name, value)
+    texts = dict(enumerate([*tangled_texts().values()] * 2, start=-100))
+    found = near_duplicates.near_duplicate_groups(documents(spark, texts.items()).repartition(7))
+    assert rows_of(found, "doc_id", "n_shingles", "component_id") == groups_of_all_pairs(texts)
+
+
 def test_a_large_group_is_not_read_again_for_each_loose_copy(spark, monkeypatch):
     texts, counted = frayed_copies(), count_sets_in_tiles(spark, monkeypatch)
     found = near_duplicates.near_duplicate_groups(documents(spark, texts.items()))

@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from masthead.llm import near_duplicates
 from masthead.scratch import materialize
 from tests.llm.corpus import DOCUMENT_COLUMNS, ODD_TEXTS, documents, prose
 from tests.llm.test_near_duplicates import count_sets_in_tiles, frayed_copies, groups_of_all_pairs
@@ -45,6 +46,38 @@ def test_loose_copies_do_not_multiply_the_work_of_dropping_near_duplicates(spark
     assert counted.value <= 3 * len(texts)
 
 
+def test_near_copies_do_not_become_a_row_for_each_shingle(spark, monkeypatch):
+    generator, row_counts = random.Random(2), []
+
+    def counting(rows):
+        stored = materialize(rows)
+        row_counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(near_duplicates, "materialize", counting)
+    texts = [prose(generator, 1000) for _ in range(10)]
+    docs = documents(spark, enumerate([*texts, *(f"{text} again" for text in texts)]))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "unused")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(10))
+    assert max(row_counts) < 20 * 1000 / 4
+
+
+def test_exact_copies_in_other_partitions_are_not_searched_for_links(spark, monkeypatch):
+    generator, searched, links = random.Random(3), [], near_duplicates._links
+
+    def recording(sets, similarity):
+        searched.extend(row.doc_id for row in sets.collect())
+        return links(sets, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_links", recording)
+    texts = [prose(generator, 200) for _ in range(10)]
+    copies = enumerate([*texts, f"{texts[0]} again"], start=10)
+    docs = documents(spark, enumerate(texts)).union(documents(spark, copies))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "unused")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(10))
+    assert sorted(searched) == [0, 20]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENT_COLUMNS, []), tmp_path / "documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
